@@ -56,7 +56,7 @@ def is_parsed(parsed: Column) -> Column:
     """Whether the text given to ``parse_object`` was exactly one well-formed object."""
     elements = parsed["elements"]
     ended = (F.array_size(elements) == 2) & F.map_contains_key(F.get(elements, 1), _END)
-    return is_true(parsed["fault"].isNull() & ended)
+    return is_true(parsed["fault"].isNull() & ended & F.get(elements, 0).isNotNull())
 
 
 def field_names(parsed: Column) -> Column:

@@ -1,6 +1,6 @@
 -- Tables that the statements share. Days are UTC days whatever the session's time zone, and
 -- "x + sign(x) * 1e-9" makes a half that floating point has just missed round away from zero.
-WITH RECURSIVE
+WITH
 uploads_and_readings AS (
     SELECT NULL::BIGINT AS upload_id, NULL::TIMESTAMPTZ AS received_at, * FROM telemetry
     UNION ALL BY NAME
@@ -140,4 +140,63 @@ nightly_flags AS (
                battery_soc < 15 AND speed > 0 AND NOT charging_status AS low
         FROM fact
     )
+),
+health AS (
+    SELECT *, round(greatest(0, 100 - 2 * (avg_batt_temp_c - 25)) + 1e-9, 1) AS health_score
+    FROM (
+        SELECT source, vehicle_id,
+               round(COLUMNS('_(pct|c|voltage|kmh)$')
+                     + sign(COLUMNS('_(pct|c|voltage|kmh)$')) * 1e-9, 2),
+               round(power + sign(power) * 1e-9, 3) AS avg_power_kw,
+               round(COLUMNS('_(kwh|hours)$') + 1e-9, 2), total_readings
+        FROM (
+            SELECT source, vehicle_id, avg(battery_soc) AS avg_soc_pct,
+                   avg(battery_temperature) AS avg_batt_temp_c,
+                   max(battery_temperature) AS max_batt_temp_c, avg(battery_voltage) AS avg_voltage,
+                   avg(motor_temperature) AS avg_motor_temp_c, avg(speed) AS avg_speed_kmh,
+                   avg(power_consumption) AS power,
+                   sum(greatest(power_consumption, 0)) / 12 AS total_energy_kwh,
+                   sum(greatest(-power_consumption, 0)) / 12 AS total_charged_kwh,
+                   count(*) FILTER (charging_status) / 12 AS charging_hours,
+                   count(*) AS total_readings
+            FROM (
+                SELECT 'lake' AS source, * FROM fact
+                UNION ALL SELECT 'before run day', * FROM fact WHERE event_date < DATE '2025-06-04'
+                UNION ALL SELECT 'with uploads', * FROM finite_rows WHERE timestamp IS NOT NULL
+            )
+            GROUP BY ALL
+        )
+    )
+),
+daily AS (
+    SELECT source, vehicle_id, event_date,
+           round(COLUMNS('_(soc|batt_temp|voltage)$')
+                 + sign(COLUMNS('_(soc|batt_temp|voltage)$')) * 1e-9, 2),
+           round(deviation + 1e-9, 4) AS voltage_stddev,
+           round(COLUMNS('_(motor_temp|speed)$') + sign(COLUMNS('_(motor_temp|speed)$')) * 1e-9, 2),
+           round(power + sign(power) * 1e-9, 3) AS avg_power,
+           round(energy + 1e-9, 2) AS daily_energy_kwh, charging_intervals
+    FROM (
+        SELECT source, vehicle_id, event_date, avg(battery_soc) AS avg_soc,
+               min(battery_soc) AS min_soc, avg(battery_temperature) AS avg_batt_temp,
+               max(battery_temperature) AS max_batt_temp, avg(battery_voltage) AS avg_voltage,
+               stddev_samp(battery_voltage) AS deviation, avg(motor_temperature) AS avg_motor_temp,
+               avg(speed) AS avg_speed, avg(power_consumption) AS power,
+               sum(if(power_consumption < 0, 0, power_consumption)) / 12 AS energy,
+               count(*) FILTER (charging_status) AS charging_intervals
+        FROM (
+            SELECT 'lake' AS source, * FROM fact
+            UNION ALL BY NAME SELECT 'corrected' AS source, * FROM corrected
+            UNION ALL BY NAME SELECT 'topic' AS source, * FROM live
+        )
+        GROUP BY ALL
+    )
+),
+labelled AS (
+    SELECT d.* EXCLUDE (source), h.health_score, h.total_energy_kwh AS lifetime_energy_kwh,
+           h.charging_hours AS lifetime_charging_hours,
+           quantile_disc(max_batt_temp, 0.95) OVER () AS threshold,
+           max_batt_temp > threshold AS is_anomaly
+    FROM daily d LEFT JOIN health h ON h.source = 'before run day' AND h.vehicle_id = d.vehicle_id
+    WHERE d.source = 'lake'
 )

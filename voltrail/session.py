@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import atexit
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
@@ -20,6 +21,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The one subfolder that this process has made in each shared folder.
 _own_folders: dict[str, WorkFolder] = {}
+_own_folders_lock = threading.Lock()
 
 
 def get_session(
@@ -43,8 +45,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = tempfile.gettempdir()
-    if shared not in _own_folders:
-        _own_folders[shared] = WorkFolder(Location(spark, shared), "voltrail")
+    with _own_folders_lock:
+        if shared not in _own_folders:
+            _own_folders[shared] = WorkFolder(Location(spark, shared), "voltrail")
     return f"{_own_folders[shared].path}/{label}-{uuid.uuid4().hex}"
 
 
