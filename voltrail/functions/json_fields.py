@@ -7,23 +7,27 @@ Left to itself ``from_json`` ignores whatever follows the first value, and can't
 * the text becomes the first element of an array whose second is an end mark. The mark has no
   apostrophe, so no sender can forge it, and it comes second only after exactly one value.
 
-A field read this way is called a token: ``'EV-1``, ``7``, ``true``, ``[1,2]``, or null.
+A field read this way is called a token: ``'EV-1``, ``7``, ``true`` or ``[1,2]``. The token of a
+JSON null is null or empty.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltrail.functions.numbers import finite, is_true
+from voltrail.functions.numbers import is_true
 
 _MARK = "'"
 _END = "end"
 _STRING = r'"((?:[^"\\]++|\\.)*+")'
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
 
-# Values that need no parser, by column type: text without escapes or commas, decimals, booleans.
+# Values that need no parser, by column type: text without escapes or commas, numbers, booleans.
 _PLAIN_VALUES = {
     "string": r'"([\w:.+-]*+)"',
     "timestamp": r'"([\w:.+-]*+)"',
@@ -35,45 +39,37 @@ _PLAIN_VALUES = {
 def plain_tokens(text: Column, schema: T.StructType) -> Column:
     """The tokens of an object that has just the fields of ``schema``, in order, with plain values.
 
-    Nearly all senders write this layout, and one pattern reads it at under half the cost of
-    parsing. A JSON null gives an empty token. Any other text gives null.
+    Nearly all senders write this layout, and one pattern reads it at a third of the cost of
+    ``parse_object``. Any other text gives null, and so does any that isn't ASCII.
     """
     members = [f'"{field.name}": ?{_PLAIN_VALUES[field.dataType.typeName()]}' for field in schema]
-    tokens = [
+    layout = r"\{" + ", ?".join(members) + r"\}\z"
+    listing = ",".join(
         f"{_MARK}${group}" if member.endswith('"') else f"${group}"
         for group, member in enumerate(members, start=1)
-    ]
-    listed = F.regexp_replace(text, r"^\{" + ", ?".join(members) + r"\}\z", ",".join(tokens))
-    return F.split(F.nullif(listed, text), ",")
-
-
-def parse_object(text: Column) -> Column:
-    """Parse ``text`` as an object, for ``is_parsed``, ``field_names`` and ``field_tokens``."""
-    return _parse(text, "map<string, string>", f'{{"{_END}": 0}}')
-
-
-def is_parsed(parsed: Column) -> Column:
-    """Whether the text given to ``parse_object`` was exactly one well-formed object."""
-    elements = parsed["elements"]
-    ended = (F.array_size(elements) == 2) & F.map_contains_key(F.get(elements, 1), _END)
-    return is_true(parsed["fault"].isNull() & ended & F.get(elements, 0).isNotNull())
-
+    )
+    listed = F.regexp_replace(text, f"(?s)^(?:{layout}|.*+)", listing)
+    unmatched = re.sub(r"\$\d+", "", listing)
+    return F.split(F.nullif(listed, F.lit(unmatched)), ",")
 
-def field_names(parsed: Column) -> Column:
-    """The object's top-level names as tokens, in the order sent, repeated ones included."""
-    return F.map_keys(F.get(parsed["elements"], 0))
 
+def parse_object(text: Column, names: Sequence[str] | None = None) -> Column:
+    """Parse ``text`` for ``object_tokens``, reading either all its fields or those in ``names``."""
+    if names is None:
+        return _parse(text, "map<string, string>", f'{{"{_END}": 0}}')
+    fields = ", ".join(f"`{_MARK}{name}` string" for name in names)
+    return _parse(text, f"struct<{fields}, `{_END}` string>", f'{{"{_END}": 0}}')
 
-def field_tokens(parsed: Column) -> Column:
-    """The tokens that belong to ``field_names``."""
-    return F.map_values(F.get(parsed["elements"], 0))
 
+def object_tokens(parsed: Column) -> Column:
+    """The top-level fields, or null unless the text was exactly one well-formed object.
 
-def field_token(parsed: Column, name: str) -> Column:
-    """The token of the last field called ``name``."""
-    from_end = F.array_position(F.reverse(field_names(parsed)), _MARK + name).cast("int")
-    tokens = field_tokens(parsed)
-    return F.get(tokens, F.array_size(tokens) - from_end)
+    Fields that were asked for by name come as a struct, in which the last of repeated names counts.
+    Otherwise they come as a map of tokens, in the order sent and with repeated names included.
+    """
+    elements = parsed["elements"]
+    ended = (F.array_size(elements) == 2) & F.get(elements, 1)[_END].isNotNull()
+    return F.when(parsed["fault"].isNull() & ended, F.get(elements, 0))
 
 
 def is_one_value(text: Column) -> Column:
@@ -87,12 +83,12 @@ def is_one_value(text: Column) -> Column:
 def token_type(token: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``."""
     return (
-        F.when(token.isNull(), "null")
-        .when(token.startswith(_MARK), "string")
+        F.when(token.startswith(_MARK), "string")
         .when(token.isin("true", "false"), "boolean")
         .when(token.startswith("["), "array")
         .when(token.startswith("{"), "object")
-        .otherwise("number")
+        .when(token != "", "number")
+        .otherwise("null")
     )
 
 
@@ -101,7 +97,8 @@ def as_string(token: Column) -> Column:
 
 
 def as_number(token: Column) -> Column:
-    return finite(token.try_cast("double"))
+    # A cast that fails costs an exception, and a dead sensor sends nulls all day.
+    return F.when(token != "", token).try_cast("double")
 
 
 def as_boolean(token: Column) -> Column:

@@ -12,8 +12,8 @@ from voltrail import schemas
 from voltrail.functions import rules
 from voltrail.functions.clock import utc_day
 from voltrail.functions.rules import DEFAULT_LIMITS, Limits, anomaly_rules
-from voltrail.operators.readings import identified, one_per_instant
-from voltrail.operators.timeline import Total, runs
+from voltrail.operators.readings import identified
+from voltrail.operators.timeline import Total, reading_timeline, runs
 from voltrail.operators.vehicles import with_attributes
 
 _WINDOW_LENGTH, _WINDOW_STEP = "1 hour", "15 minutes"
@@ -77,7 +77,7 @@ def episodes(
     )
     extremes = {"lowest": Total(F.min, watched), "highest": Total(F.max, watched)}
     worst = F.when(kind == rules.LOW_CHARGE, F.col("lowest")).otherwise(F.col("highest"))
-    return runs(one_per_instant(fact), anomaly_rules(limits), extremes, max_gap_seconds).select(
+    return runs(reading_timeline(fact), anomaly_rules(limits), extremes, max_gap_seconds).select(
         "vehicle_id",
         kind.alias("reason"),
         "start_time",

@@ -11,8 +11,9 @@ from voltrail.functions.battery import charged_kw, times_interval
 from voltrail.functions.clock import INTERVAL_SECONDS
 from voltrail.functions.numbers import is_true, rounded
 from voltrail.functions.rules import DEFAULT_LIMITS, LOW_CHARGE, Limits, anomaly_rules, is_charging
-from voltrail.operators.readings import identified, one_per_instant
-from voltrail.operators.timeline import Total, runs, time_slice, with_neighbour
+from voltrail.operators import timeline
+from voltrail.operators.readings import identified
+from voltrail.operators.timeline import Total
 from voltrail.operators.vehicles import with_attributes
 
 FLEET_TIME_ZONE = "Asia/Kolkata"
@@ -45,17 +46,24 @@ def charge_starts(fact: DataFrame) -> DataFrame:
     """
     soc = F.col("battery_soc")
     first_soc = F.when(~F.bool_or(is_charging() & soc.isNull()), F.min(F.when(is_charging(), soc)))
-    instants = fact.groupBy(schemas.READING_KEY).agg(
+    instants = timeline.summary_timeline(
+        fact,
         F.bool_and(is_charging()).alias("begins_charging"),
         F.bool_or(is_charging()).alias("ends_charging"),
         first_soc.alias("battery_soc"),
     )
     continues = F.col("begins_charging") & is_true(F.col("previous.ends_charging"))
     is_start = F.col("ends_charging") & ~continues
-    starts = with_neighbour(instants, "previous", ["ends_charging"], is_start)
+    starts = timeline.with_neighbour(instants, "previous", ["ends_charging"], is_start)
     return starts.select(*schemas.READING_KEY, "battery_soc")
 
 
+def plug_ins(readings: DataFrame) -> DataFrame:
+    """The whole rows at which charging starts, in a timeline of ``readings``."""
+    is_start = is_charging() & ~is_true(F.col("previous.charging_status"))
+    return timeline.with_neighbour(readings, "previous", ["charging_status"], is_start)
+
+
 def charge_start_soc(fact: DataFrame) -> DataFrame:
     """One row: how many sessions the fleet began, and at what state of charge."""
     return charge_starts(fact).agg(
@@ -81,20 +89,20 @@ def charge_start_soc_by_vehicle(fact: DataFrame) -> DataFrame:
 
 def charging_sessions(fact: DataFrame, interval_seconds: int = INTERVAL_SECONDS) -> DataFrame:
     """Whole sessions. Only an unplugged reading ends one; midnight and silence don't."""
-    charge = F.struct("timestamp", "battery_soc")
     measures = {
-        "first": Total(F.min, charge),
-        "last": Total(F.max, charge),
+        "start_soc": Total(timeline.earliest, F.col("battery_soc")),
+        "end_soc": Total(timeline.latest, F.col("battery_soc")),
         "intake_kw": Total(F.sum, F.zeroifnull(-F.col("power_consumption"))),
         "max_batt_temp": Total(F.max, F.col("battery_temperature")),
     }
-    return runs(one_per_instant(fact), {"session": is_charging()}, measures).select(
+    sessions = timeline.runs(timeline.reading_timeline(fact), {"session": is_charging()}, measures)
+    return sessions.select(
         "vehicle_id",
         "start_time",
         "end_time",
         "readings",
-        F.col("first.battery_soc").alias("start_soc"),
-        F.col("last.battery_soc").alias("end_soc"),
+        "start_soc",
+        "end_soc",
         times_interval(F.col("intake_kw"), interval_seconds).alias("energy_charged_kwh"),
         "max_batt_temp",
     )
@@ -136,7 +144,7 @@ def charging_load_profile(
 
 
 def charge_events(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The readings that ``followups`` needs: low-charge warnings, and those taken while charging."""
+    """The readings that ``followups`` needs: low-charge warnings, and those while charging."""
     relevant = readings.filter(anomaly_rules(limits)[LOW_CHARGE] | is_charging())
     return relevant.select(schemas.CHARGE_EVENT.names)
 
@@ -146,7 +154,7 @@ def followups(events: DataFrame, within_seconds: int = FOLLOWUP_SECONDS) -> Data
 
     The answer is in the warning's own slice of time, or else is the first of any later slice.
     """
-    sliced = events.withColumn("slice", time_slice(events))
+    sliced = timeline.with_slice(events, events)
     instants = sliced.groupBy("vehicle_id", "slice", "timestamp").agg(
         F.min(F.when(is_charging(), F.col("timestamp"))).alias("plugged_at"),
         F.min(F.when(~is_charging(), F.col("battery_soc"))).alias("battery_soc"),

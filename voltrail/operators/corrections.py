@@ -15,14 +15,18 @@ def has_key() -> Column:
     return F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull()
 
 
-def apply_corrections(stored: DataFrame, late: DataFrame) -> DataFrame:
-    """Let the latest upload of each vehicle and instant replace all stored rows of that key.
+def latest_uploads(late: DataFrame) -> DataFrame:
+    """Per vehicle and instant, the row that was received last."""
+    return greatest_per_key(late, schemas.READING_KEY, _PRECEDENCE)
 
-    A stored row that came by upload itself competes with the new ones. The result therefore
-    doesn't depend on the order in which uploads are merged, or on how often.
+
+def apply_corrections(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Let each row of ``latest_uploads`` replace all stored rows of its vehicle and instant.
+
+    A stored row that came by upload itself competes with the new one. The result therefore doesn't
+    depend on the order in which uploads are merged, or on how often.
     """
-    key = schemas.READING_KEY
-    uploaded = F.col("upload_id").isNotNull()
-    winners = greatest_per_key(stored.filter(uploaded).unionByName(late), key, _PRECEDENCE)
-    untouched = stored.filter(~uploaded).join(late.select(key).distinct(), key, "anti")
+    uploaded = F.isnotnull("upload_id")
+    winners = latest_uploads(stored.filter(uploaded).unionByName(latest))
+    untouched = stored.filter(~uploaded).join(latest, schemas.READING_KEY, "anti")
     return untouched.unionByName(winners)

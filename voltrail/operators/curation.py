@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,62 +11,46 @@ from voltrail import schemas
 from voltrail.functions.clock import utc_day
 from voltrail.functions.numbers import is_true
 from voltrail.functions.rules import names_of_true, plausibility_violations
-from voltrail.operators.readings import one_per_instant, with_finite_measures
+from voltrail.operators.readings import greatest_per_key, with_finite_measures
+from voltrail.schemas import READING_KEY
 from voltrail.session import cut_lineage
 
 REPEAT = "repeat"
 
-# Copies of one row are written out again in lots of this size, which tasks can share.
-_COPIES_PER_LOT = 100_000
 
+class Curated(NamedTuple):
+    clean: DataFrame
+    rejected: DataFrame
 
-def clean_readings(readings: DataFrame) -> DataFrame:
-    """One plausible reading per vehicle and instant, with its ``event_date``."""
-    kept = one_per_instant(_judged(readings).filter(F.col("reasons") == ""))
-    return kept.withColumn("event_date", utc_day("timestamp"))
 
+def split_readings(readings: DataFrame) -> Curated:
+    """One plausible reading per vehicle and instant, and all other rows with their ``reasons``.
 
-def rejected_readings(readings: DataFrame) -> DataFrame:
-    """Every row that ``clean_readings`` leaves out, with its ``reasons`` joined by commas."""
-    judged = _judged(readings)
-    sound = F.col("reasons") == ""
-    repeats = _surplus(judged.filter(sound).drop("reasons")).withColumn("reasons", F.lit(REPEAT))
-    return judged.filter(~sound).unionByName(repeats)
+    Few instants are contested. They are found from the keys alone, and only their rows are ranked.
+    """
+    judged, is_sound = _judged(readings), F.col("reasons") == ""
+    sound = judged.filter(is_sound).drop("reasons")
+    counts = sound.groupBy(READING_KEY).count()
+    contested = cut_lineage(counts.filter(F.col("count") > 1).select(READING_KEY))
+
+    # Its place in the written files tells a row from its copies, also when a task is retried.
+    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    rivals = cut_lineage(sound.join(contested, READING_KEY, "semi")).withColumn("place", place)
+    winners = greatest_per_key(rivals, READING_KEY, [*schemas.READING_VALUES, "place"])
+    losers = rivals.join(winners, "place", "anti").drop("place")
+
+    clean = sound.join(contested, READING_KEY, "anti").unionByName(winners.drop("place"))
+    return Curated(
+        clean.withColumn("event_date", utc_day("timestamp")),
+        judged.filter(~is_sound).unionByName(losers.withColumn("reasons", F.lit(REPEAT))),
+    )
 
 
 def _judged(readings: DataFrame) -> DataFrame:
     faults = {
         "no_vehicle_id": ~is_true(F.col("vehicle_id") != ""),
-        "no_timestamp": F.col("timestamp").isNull(),
+        "no_timestamp": F.isnull("timestamp"),
         **plausibility_violations(),
     }
     finite = with_finite_measures(readings)
     return finite.select(*schemas.READING.names, names_of_true(faults).alias("reasons"))
-
-
-def _surplus(sound: DataFrame) -> DataFrame:
-    """All rows but the one kept per instant.
-
-    Few instants are contested. They are found from the key columns alone, so that Spark can pick
-    their rows out of the scan instead of shuffling whole readings a second time.
-    """
-    key = schemas.READING_KEY
-    contested = cut_lineage(sound.groupBy(key).count().filter(F.col("count") > 1).select(key))
-    versions = cut_lineage(sound.join(contested, key, "semi").groupBy(sound.columns).count())
-    values = F.struct(*schemas.READING_VALUES)
-    kept = one_per_instant(versions).select(*key, values.alias("kept"))
-    copies = F.col("count") - values.eqNullSafe(F.col("kept")).cast("long")
-    surplus = versions.join(kept, key).select(*sound.columns, copies.alias("copies"))
-    return _repeated(surplus.filter(F.col("copies") > 0))
-
-
-def _repeated(rows: DataFrame) -> DataFrame:
-    lots = F.sequence(F.col("copies"), F.lit(1), F.lit(-_COPIES_PER_LOT))
-    lot_size = F.least("remaining", F.lit(_COPIES_PER_LOT))
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return (
-        rows.withColumn("remaining", F.explode(lots))
-        .repartition(tasks, *schemas.READING_KEY, "remaining")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), lot_size)))
-        .drop("copies", "remaining", "copy")
-    )

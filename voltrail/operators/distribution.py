@@ -49,14 +49,25 @@ def with_running_totals(
     return placed.withColumns(below).drop("band", "group_band")
 
 
-def percentile(rows: DataFrame, column: str, percent: float) -> Column:
-    """The exact nearest-rank percentile of the non-null values, as a scalar subquery.
+def ranked_values(rows: DataFrame, column: str) -> DataFrame:
+    """Each non-null ``value`` of a column with its ``count`` and that count's running totals.
 
     Sensors report few distinct values, so counting them first leaves almost nothing to shuffle.
-    Unlike a sketch this gives the same answer in every run, which labels made from it rely on.
     """
-    tally = rows.filter(F.col(column).isNotNull()).groupBy(column).count()
-    ranked = with_running_totals(tally, column, ["count"])
+    tally = rows.groupBy(F.col(column).alias("value")).count().filter(F.isnotnull("value"))
+    return with_running_totals(tally, "value", ["count"])
+
+
+def nearest_rank(percent: float) -> Column:
+    """An aggregate over ``ranked_values``: their exact nearest-rank percentile."""
     rank = F.col("count_below") + F.col("count")
     reached = rank * 100 >= F.col("count_total") * F.lit(Decimal(str(percent)))
-    return ranked.filter(reached).agg(F.min(column)).scalar()
+    return F.min(F.when(reached, F.col("value")))
+
+
+def percentile(rows: DataFrame, column: str, percent: float) -> Column:
+    """The nearest-rank percentile of the non-null values, as a scalar subquery.
+
+    Unlike a sketch this gives the same answer in every run, which labels made from it rely on.
+    """
+    return ranked_values(rows, column).agg(nearest_rank(percent)).scalar()

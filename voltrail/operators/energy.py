@@ -12,8 +12,8 @@ from voltrail.functions.numbers import is_true, rounded
 from voltrail.functions.rules import is_driving
 from voltrail.operators import registry, totals
 from voltrail.operators.distribution import with_running_totals
-from voltrail.operators.readings import identified, one_per_instant
-from voltrail.operators.timeline import Total, step_totals, sums_as_of
+from voltrail.operators.readings import identified
+from voltrail.operators.timeline import Total, reading_timeline, step_totals, sums_as_of
 from voltrail.operators.vehicles import with_attributes
 from voltrail.session import cut_lineage
 
@@ -48,8 +48,7 @@ def time_weighted_energy(fact: DataFrame, interval_seconds: int = INTERVAL_SECON
         "charged_kwh": Total(F.sum, charged_kw() * hours),
         "nominal_energy_kwh": Total(F.sum, drawn_kw() * (interval_seconds / HOUR_SECONDS)),
     }
-    power = one_per_instant(fact).select(*schemas.READING_KEY, "power_consumption")
-    return step_totals(power, "next", measures, daily=True)
+    return step_totals(reading_timeline(fact), "next", ["power_consumption"], measures, daily=True)
 
 
 def efficiency_ranking(
@@ -81,14 +80,11 @@ def fleet_energy_as_of(
     fact: DataFrame, records: DataFrame, interval_seconds: int = INTERVAL_SECONDS
 ) -> DataFrame:
     """Daily energy by the fleet that ran the vehicle at each reading; null if none did."""
-    power = (
-        identified(fact)
-        .groupBy(schemas.READING_KEY)
-        .agg(
-            F.count("*").alias("readings"),
-            F.sum(drawn_kw()).alias("drawn_kw"),
-            F.sum(charged_kw()).alias("charged_kw"),
-        )
+    power = identified(fact).select(
+        *schemas.READING_KEY,
+        F.lit(1).alias("readings"),
+        drawn_kw().alias("drawn_kw"),
+        charged_kw().alias("charged_kw"),
     )
     handovers = registry.effective_records(records, ["fleet", "retired"]).select(
         *schemas.READING_KEY, F.when(~is_true(F.col("retired")), F.col("fleet")).alias("fleet")

@@ -13,7 +13,7 @@ from voltrail.functions.numbers import rounded, sum_or_zero
 from voltrail.functions.rules import is_driving, operating_state
 from voltrail.operators import totals
 from voltrail.operators.readings import identified, one_per_instant
-from voltrail.operators.timeline import Total, runs
+from voltrail.operators.timeline import Total, earliest_known, latest_known, reading_timeline, runs
 from voltrail.operators.vehicles import with_attributes
 
 
@@ -88,20 +88,19 @@ def driving_trips(
     fact: DataFrame, max_gap_seconds: int = 900, interval_seconds: int = INTERVAL_SECONDS
 ) -> DataFrame:
     """Stretches of driving, ended by a stop or by a silence of more than ``max_gap_seconds``."""
-    odometer = F.when(F.col("odometer").isNotNull(), F.struct("timestamp", "odometer"))
     measures = {
-        "first": Total(F.min, odometer),
-        "last": Total(F.max, odometer),
+        "first_km": Total(earliest_known, F.col("odometer")),
+        "last_km": Total(latest_known, F.col("odometer")),
         "max_speed": Total(F.max, F.col("speed")),
         "drawn_kw": Total(F.sum, drawn_kw()),
     }
-    trips = runs(one_per_instant(fact), {"trip": is_driving()}, measures, max_gap_seconds)
+    trips = runs(reading_timeline(fact), {"trip": is_driving()}, measures, max_gap_seconds)
     return trips.select(
         "vehicle_id",
         "start_time",
         "end_time",
         "readings",
-        (F.col("last.odometer") - F.col("first.odometer")).alias("distance_km"),
+        (F.col("last_km") - F.col("first_km")).alias("distance_km"),
         "max_speed",
         times_interval(F.col("drawn_kw"), interval_seconds).alias("energy_kwh"),
     )
@@ -110,13 +109,17 @@ def driving_trips(
 def resample(
     fact: DataFrame, interval_seconds: int = INTERVAL_SECONDS, bridged_slots: int = 2
 ) -> DataFrame:
-    """Each vehicle's latest reading per slot, carried on into up to ``bridged_slots`` empty ones."""
+    """Each vehicle's latest reading per slot, carried into up to ``bridged_slots`` empty ones."""
     clock.slots_per_day(interval_seconds)
     carried = ["battery_soc", "battery_temperature", "power_consumption", "charging_status"]
     slots = (
         one_per_instant(fact)
         .groupBy("vehicle_id", clock.slot_number("timestamp", interval_seconds).alias("slot"))
-        .agg(F.count("*").alias("readings"), F.max(F.struct("timestamp", *carried)).alias("latest"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.max("timestamp").alias("source_time"),
+            *[F.max_by(name, "timestamp").alias(name) for name in carried],
+        )
     )
     # However often a vehicle reports, it has at most one row here for each slot of the calendar.
     next_slot = F.lead("slot").over(Window.partitionBy("vehicle_id").orderBy("slot"))
@@ -128,6 +131,6 @@ def resample(
         "vehicle_id",
         F.timestamp_seconds((F.col("slot") + F.col("age")) * interval_seconds).alias("slot_start"),
         F.when(F.col("age") == 0, F.col("readings")).otherwise(0).alias("readings"),
-        F.col("latest.timestamp").alias("source_time"),
-        *[F.col("latest")[name].alias(name) for name in carried],
+        "source_time",
+        *carried,
     )

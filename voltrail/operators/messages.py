@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,82 +10,67 @@ from pyspark.sql import functions as F
 from voltrail import schemas
 from voltrail.functions import clock
 from voltrail.functions import json_fields as json
+from voltrail.functions.numbers import is_true
+from voltrail.operators.readings import with_finite_measures
 
-# The JSON type that a field must have, unless null, to fit its column.
-_JSON_TYPES = {
-    "vehicle_id": "string",
-    "timestamp": "string",
-    "charging_status": "boolean",
-    **dict.fromkeys(schemas.MEASURES, "number"),
-}
+_FIELDS = schemas.READING.names
+
+# The JSON type that a field must have, unless null, to fit a column of each type.
+_JSON_TYPES = {"string": "string", "timestamp": "string", "boolean": "boolean", "double": "number"}
 
 
 def with_payload(fact: DataFrame) -> DataFrame:
     """Add each reading's JSON text. Missing values are written as null, never left out."""
-    fields = F.struct(*schemas.READING.names).withField(
-        "timestamp", clock.format_instant("timestamp")
-    )
+    fields = F.struct(*_FIELDS).withField("timestamp", clock.format_instant("timestamp"))
     return fact.withColumn("payload", F.to_json(fields, {"ignoreNullFields": "false"}))
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """Every message with the reading that its ``payload`` holds, as far as it can be read.
 
-    ``fault`` says why a message is no usable reading, and ``misfit`` why it doesn't fit the raw
-    stream table; each is null otherwise. The two differ: a reading must name a vehicle and an
-    instant but survives a mistyped measure, while the table takes gaps but no wrong types.
+    ``fault`` says why a message is no usable reading, and is null otherwise. A reading must name a
+    vehicle and an instant; a missing or mistyped measure merely becomes null.
     """
-    plain, parsed = F.col("plain"), F.col("parsed")
-    tokens = {name: F.col(f"{name}_token") for name in schemas.READING.names}
-    tokenised = _opened(messages).withColumns(
-        {
-            f"{name}_token": F.when(plain.isNull(), json.field_token(parsed, name)).when(
-                plain[position] != "", plain[position]
-            )
-            for position, name in enumerate(tokens)
-        }
-    )
-
-    vehicle = tokens["vehicle_id"]
-    numeric_id = F.when(vehicle.rlike(r"^-?[1-9]\d*\z"), vehicle)
-    instant = clock.parse_instant(F.col("timestamp_text"))
-    typed = tokenised.withColumns(
-        {
-            "vehicle_id": F.coalesce(json.as_string(vehicle), numeric_id),
-            "timestamp_text": json.as_string(tokens["timestamp"]),
-            "charging_status": json.as_boolean(tokens["charging_status"]),
-            **{name: json.as_number(tokens[name]) for name in schemas.MEASURES},
-        }
-    ).withColumn("timestamp", _once(instant))
-
-    undated = F.col("timestamp").isNull()
-    unnamed = F.coalesce("vehicle_id", F.lit("")) == ""
-    fitting = [json.token_type(tokens[n]).isin("null", kind) for n, kind in _JSON_TYPES.items()]
-    mistyped = plain.isNull() & ~reduce(and_, fitting)
-    misdated = undated & tokens["timestamp"].isNotNull()
-    fault = F.when(unnamed, "bad_vehicle_id").when(undated, "bad_timestamp")
-    misfit = F.when(mistyped, "wrong_type").when(misdated, "bad_timestamp")
-    return typed.select(
+    unnamed = ~is_true(F.col("vehicle_id") != "")
+    fault = F.when(unnamed, "bad_vehicle_id").when(F.isnull("timestamp"), "bad_timestamp")
+    return _typed(messages).select(
         *messages.columns,
-        *schemas.READING.names,
+        *_FIELDS,
         "timestamp_text",
         F.coalesce("syntax_fault", fault).alias("fault"),
-        F.coalesce("syntax_fault", misfit).alias("misfit"),
+    )
+
+
+def fit_to_columns(messages: DataFrame) -> DataFrame:
+    """Like ``decode``, but ``fault`` says why a message doesn't fit the raw stream table.
+
+    That table takes any gaps, even a missing vehicle or instant, but no value of the wrong type.
+    """
+
+    def misfits(token: Column, declared: Column) -> Column:
+        return ~json.token_type(token).isin(F.lit("null"), declared)
+
+    declared_types = F.lit([_JSON_TYPES[field.dataType.typeName()] for field in schemas.READING])
+    mistyped = F.array_contains(F.zip_with("tokens", declared_types, misfits), True)
+    misdated = F.isnotnull("timestamp_text") & F.isnull("timestamp")
+    fault = F.when(F.isnull("plain") & mistyped, "wrong_type").when(misdated, "bad_timestamp")
+    return _typed(messages).select(
+        *messages.columns, *_FIELDS, F.coalesce("syntax_fault", fault).alias("fault")
     )
 
 
 def valid_readings(messages: DataFrame) -> DataFrame:
     """One reading per usable delivery, with ``event_date`` and the message's other columns."""
-    usable = decode(messages).filter(F.col("fault").isNull())
-    readings = usable.select(*messages.drop("payload").columns, *schemas.READING.names)
-    return readings.withColumn("event_date", clock.utc_day("timestamp"))
+    usable = decode(messages).filter(F.isnull("fault"))
+    day = clock.utc_day("timestamp").alias("event_date")
+    return usable.select(*messages.drop("payload").columns, *_FIELDS, day)
 
 
 def rejects(messages: DataFrame) -> DataFrame:
     """Each message that ``valid_readings`` drops, once, with the reason and its deliveries."""
     return (
         decode(messages)
-        .filter(F.col("fault").isNotNull())
+        .filter(F.isnotnull("fault"))
         .groupBy(*schemas.MESSAGE.names, F.col("fault").alias("reason"))
         .agg(F.count("*").alias("deliveries"))
         .withColumn("publish_date", clock.utc_day("publish_time"))
@@ -98,56 +82,68 @@ def field_profile(messages: DataFrame) -> DataFrame:
 
     Messages come in few shapes. They are counted by shape, and only shapes are split into fields.
     """
-    plain, parsed = F.col("plain"), F.col("parsed")
-    declared_types = [
-        F.when(plain[position] == "", "null").otherwise(_JSON_TYPES[name])
-        for position, name in enumerate(schemas.READING.names)
-    ]
-    sent_names = F.transform(json.field_names(parsed), json.as_string)
-    sent_types = F.transform(json.field_tokens(parsed), json.token_type)
+    sent_names = F.transform(F.map_keys("fields"), json.as_string)
+    sent_types = F.transform(F.coalesce("plain", F.map_values("fields")), json.token_type)
     shapes = (
-        _opened(messages)
-        .filter(F.col("syntax_fault").isNull())
-        .select(
-            "message_id",
-            "publish_time",
-            F.when(plain.isNull(), sent_names).alias("names"),
-            F.when(plain.isNull(), sent_types).otherwise(F.array(*declared_types)).alias("types"),
-        )
+        _opened(messages, names=None)
+        .filter(F.isnull("syntax_fault"))
+        .select("message_id", "publish_time", sent_names.alias("names"), sent_types.alias("types"))
         .distinct()
         .groupBy("names", "types")
         .agg(F.count("*").alias("messages"), F.min("publish_time").alias("first_published"))
     )
-    names = F.coalesce("names", F.lit(schemas.READING.names))
+    names = F.coalesce("names", F.lit(_FIELDS))
     last_use = F.size(names) - F.array_position(F.reverse(names), F.col("field"))
     return (
         shapes.withColumn("field", F.explode(F.array_distinct(names)))
         .groupBy("field", F.get("types", last_use).alias("json_type"))
         .agg(
-            F.col("field").isin(schemas.READING.names).alias("known"),
+            F.col("field").isin(_FIELDS).alias("known"),
             F.sum("messages").alias("messages"),
             F.min("first_published").alias("first_published"),
         )
     )
 
 
-def _opened(messages: DataFrame) -> DataFrame:
-    """Add the payload's ``plain`` tokens, or else its ``parsed`` form, and any ``syntax_fault``."""
-    text, plain = F.col("text"), F.col("plain")
+def _typed(messages: DataFrame) -> DataFrame:
+    """Add the ``tokens`` of the reading's fields, and the columns that they convert to."""
+    token = {name: F.get("tokens", position) for position, name in enumerate(_FIELDS)}
+    vehicle = token["vehicle_id"]
+    numeric_id = F.when(vehicle.rlike(r"^-?[1-9]\d*\z"), vehicle)
+    return (
+        _opened(messages, _FIELDS)
+        .withColumn("tokens", _once(F.coalesce("plain", F.array("fields.*"))))
+        .withColumn("timestamp_text", json.as_string(token["timestamp"]))
+        .withColumns(
+            {
+                "vehicle_id": F.coalesce(json.as_string(vehicle), numeric_id),
+                "timestamp": _once(clock.parse_instant(F.col("timestamp_text"))),
+                "charging_status": json.as_boolean(token["charging_status"]),
+                **{name: json.as_number(token[name]) for name in schemas.MEASURES},
+            }
+        )
+        .transform(with_finite_measures)
+    )
+
+
+def _opened(messages: DataFrame, names: Sequence[str] | None) -> DataFrame:
+    """Add the payload's ``plain`` tokens, or else its parsed ``fields``, or a ``syntax_fault``."""
+    raw, text = F.col("payload").cast("string"), F.col("text")
     syntax_fault = (
-        F.when(plain.isNotNull() | json.is_parsed(F.col("parsed")), None)
+        F.when(F.isnotnull("plain") | F.isnotnull("fields"), None)
         .when(text.isNull(), "not_utf8")
         .when(json.is_one_value(text), "not_object")
         .otherwise("not_json")
     )
     return (
-        messages.withColumn("text", F.try_validate_utf8(F.col("payload").cast("string")))
-        .withColumn("plain", _once(json.plain_tokens(text, schemas.READING)))
-        .withColumn("parsed", _once(F.when(plain.isNull(), json.parse_object(text))))
+        messages.withColumn("plain", _once(json.plain_tokens(raw, schemas.READING)))
+        .withColumn("text", F.when(F.isnull("plain"), F.try_validate_utf8(raw)))
+        .withColumn("parsed", _once(json.parse_object(text, names)))
+        .withColumn("fields", json.object_tokens(F.col("parsed")))
         .withColumn("syntax_fault", _once(syntax_fault))
     )
 
 
 def _once(costly: Column) -> Column:
-    """Keep the optimizer from copying ``costly`` into each filter on it: none passes a generator."""
+    """Keep the optimizer from copying ``costly`` into filters on it: none passes a generator."""
     return F.explode(F.array(costly))

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from voltrail import schemas
 from voltrail.functions import geo
-from voltrail.functions.numbers import is_true
-from voltrail.functions.rules import is_charging
+from voltrail.operators.charging import plug_ins
 from voltrail.operators.components import smallest_linked
-from voltrail.operators.readings import one_per_instant
-from voltrail.operators.timeline import with_neighbour
+from voltrail.operators.timeline import reading_timeline
 from voltrail.session import cut_lineage
 
 CELLS_PER_DEGREE = 100
@@ -22,9 +20,8 @@ _STEPS_TO_SMALLER_NEIGHBOURS = [1, _ROW_STEP - 1, _ROW_STEP, _ROW_STEP + 1]
 
 
 def station_usage(fact: DataFrame, stations: DataFrame, radius_metres: float = 200.0) -> DataFrame:
-    """Charging starts by nearest station within the radius; the others count under a null station."""
-    is_start = is_charging() & ~is_true(F.col("previous.charging_status"))
-    starts = with_neighbour(one_per_instant(fact), "previous", ["charging_status"], is_start)
+    """Charging starts by nearest station in the radius; the others count under a null station."""
+    starts = plug_ins(reading_timeline(fact))
     placed = starts.withColumn("point", geo.point_in_space()).withColumns(
         {axis: _cube(F.col("point")[axis], radius_metres) for axis in geo.AXES}
     )

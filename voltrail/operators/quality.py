@@ -16,7 +16,7 @@ from voltrail.functions.clock import INTERVAL_SECONDS
 from voltrail.functions.numbers import is_true, rounded, sum_or_zero
 from voltrail.functions.rules import plausibility_violations
 from voltrail.operators.readings import identified, with_finite_measures
-from voltrail.operators.timeline import with_neighbour
+from voltrail.operators.timeline import summary_timeline, with_neighbour
 
 _WORD_BITS = 64
 
@@ -112,12 +112,11 @@ def geofence_breaches(readings: DataFrame) -> DataFrame:
 
 
 def odometer_falls(fact: DataFrame) -> DataFrame:
-    """The instants at which a vehicle's lowest odometer is below the highest of the instant before."""
-    instants = (
-        identified(fact)
-        .dropna(subset="odometer")
-        .groupBy(schemas.READING_KEY)
-        .agg(F.min("odometer").alias("odometer"), F.max("odometer").alias("highest"))
+    """The instants whose lowest odometer is below the highest of the vehicle's instant before."""
+    instants = summary_timeline(
+        identified(fact).dropna(subset="odometer"),
+        F.min("odometer").alias("odometer"),
+        F.max("odometer").alias("highest"),
     )
     before = F.col("previous.highest")
     fell = F.col("odometer") < before
@@ -132,7 +131,7 @@ def odometer_falls(fact: DataFrame) -> DataFrame:
 
 def reporting_gaps(fact: DataFrame, interval_seconds: int = INTERVAL_SECONDS) -> DataFrame:
     """The stretches between two readings of a vehicle that are longer than the interval."""
-    instants = identified(fact).select(schemas.READING_KEY).distinct()
+    instants = summary_timeline(identified(fact))
     seconds = clock.seconds_between("previous.timestamp", "timestamp")
     return with_neighbour(instants, "previous", ["timestamp"], seconds > interval_seconds).select(
         "vehicle_id",

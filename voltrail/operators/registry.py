@@ -11,7 +11,7 @@ from voltrail import schemas
 from voltrail.functions.numbers import is_true
 from voltrail.operators.distribution import with_running_totals
 from voltrail.operators.readings import greatest_per_key, identified
-from voltrail.operators.timeline import time_slice, with_neighbour
+from voltrail.operators.timeline import with_neighbour, with_slice
 
 STATE = (*schemas.VEHICLE_ATTRIBUTES, "retired")
 _PRECEDENCE = ["updated_at", "record_id"]
@@ -29,22 +29,27 @@ def in_service(current: DataFrame) -> DataFrame:
 
 def effective_records(records: DataFrame, columns: Sequence[str] = STATE) -> DataFrame:
     """One record per vehicle and instant, with ``updated_at`` as ``timestamp``."""
-    timed = records.select("vehicle_id", F.col("updated_at").alias("timestamp"), "record_id", *columns)
+    timed = _timed(records).select(*schemas.READING_KEY, "record_id", *columns)
     return greatest_per_key(timed, schemas.READING_KEY, ["record_id"]).drop("record_id")
 
 
+def _timed(records: DataFrame) -> DataFrame:
+    return records.withColumnRenamed("updated_at", "timestamp")
+
+
 def validity_periods(records: DataFrame) -> DataFrame:
     """Each vehicle's states with the time they held. A record that changes nothing opens none."""
     states = effective_records(records).withColumn("retired", is_true(F.col("retired")))
     changed = ~F.struct(*STATE).eqNullSafe(F.col("previous"))
-    openings = with_neighbour(states, "previous", STATE, changed).drop("previous")
+    timeline = with_slice(states, _timed(records))
+    openings = with_neighbour(timeline, "previous", STATE, changed).drop("previous")
     periods = with_neighbour(openings, "next", ["timestamp"], F.lit(True))
     numbered = with_running_totals(
         periods.withColumn("periods", F.lit(1)),
         order="timestamp",
         counts=["periods"],
         groups=["vehicle_id"],
-        band=time_slice(periods),
+        band=F.col("slice"),
     )
     return numbered.select(
         "vehicle_id",

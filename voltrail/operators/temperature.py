@@ -9,22 +9,22 @@ from pyspark.sql import functions as F
 
 from voltrail import schemas
 from voltrail.functions.numbers import rounded, sum_or_zero
-from voltrail.operators.distribution import percentile
+from voltrail.operators.distribution import nearest_rank, percentile, ranked_values
 from voltrail.operators.readings import identified
+from voltrail.session import cut_lineage
 
 TEMPERATURE = "battery_temperature"
 
 
 def temperature_distribution(fact: DataFrame) -> DataFrame:
     """One row with the count, extremes, mean and 95th percentile of all battery temperatures."""
-    summary = fact.agg(
-        F.count(TEMPERATURE).alias("readings"),
-        F.min(TEMPERATURE).alias("min_temp"),
-        F.avg(TEMPERATURE).alias("avg_temp"),
-        F.max(TEMPERATURE).alias("max_temp"),
+    return ranked_values(fact, TEMPERATURE).agg(
+        sum_or_zero("count").alias("readings"),
+        F.min("value").alias("min_temp"),
+        (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("avg_temp"),
+        nearest_rank(95).alias("p95_temp"),
+        F.max("value").alias("max_temp"),
     )
-    p95 = percentile(fact, TEMPERATURE, 95).alias("p95_temp")
-    return summary.select("readings", "min_temp", "avg_temp", p95, "max_temp")
 
 
 def abnormal_temperature_vehicles(fact: DataFrame, limit: int = 5) -> DataFrame:
@@ -74,7 +74,8 @@ def threshold_sweep(fact: DataFrame, thresholds: Sequence[int] = range(30, 46))
 
 def hot_day_streaks(fact: DataFrame, percent: float = 95, min_days: int = 2) -> DataFrame:
     """Consecutive days on which a vehicle's peak was above a percentile of all daily peaks."""
-    peaks = identified(fact).groupBy(schemas.VEHICLE_DAY).agg(F.max(TEMPERATURE).alias("peak"))
+    days = identified(fact).groupBy(schemas.VEHICLE_DAY)
+    peaks = cut_lineage(days.agg(F.max(TEMPERATURE).alias("peak")))
     hot = peaks.withColumn("threshold", percentile(peaks, "peak", percent)).filter(
         F.col("peak") > F.col("threshold")
     )

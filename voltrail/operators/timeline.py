@@ -3,15 +3,17 @@
 A window partitioned by vehicle alone would send a busy logger's entire history to a single task.
 Everything here works in two steps instead. The history is cut into slices of time, which are
 handled independently. Then only the edges of the slices are brought together per vehicle, to settle
-what depends on a neighbouring slice; the calendar bounds their number, not the number of readings.
+what depends on a neighbouring slice. Results don't depend on where the cuts fall.
 
-Inputs need ``vehicle_id`` and ``timestamp``, with at most one row for each pair. Results don't
-depend on the width of a slice: an hour, unless the session sets ``spark.voltrail.sliceSeconds``.
+A *timeline* has ``vehicle_id``, ``timestamp`` and ``slice``, and one row per vehicle and instant.
+It comes from an aggregate, so that the many rows of a stuck clock are thinned out before a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,67 +21,124 @@ from pyspark.sql import functions as F
 
 from voltrail.functions import clock
 from voltrail.functions.numbers import is_true
-from voltrail.schemas import VEHICLE_DAY
+from voltrail.operators.readings import one_per_instant
+from voltrail.schemas import READING_KEY, VEHICLE_DAY
 
-SLICE_SETTING = "spark.voltrail.sliceSeconds"
+# A vehicle's day is crowded if it has more than ``CROWDED_ROWS`` rows and also more than one part
+# in ``MAX_CROWDED_DAYS`` of all rows. No table has room for more such days than that.
+CROWDED_ROWS = 1_000
+MAX_CROWDED_DAYS = 100_000
+
+_DAY_MICROS = clock.DAY_SECONDS * clock.SECOND_MICROS
 
 Side = Literal["previous", "next"]
 
 
 class Total(NamedTuple):
-    """``value``, gathered by a function that also merges its own results: sum, min or max."""
+    """``value``, gathered by an aggregate that also merges its own results, such as sum or max."""
 
-    gather: Callable[[Column | str], Column]
+    gather: Callable[[Column], Column]
     value: Column
 
 
-def time_slice(rows: DataFrame) -> Column:
-    """The number of the slice that holds a row. No slice crosses midnight."""
-    seconds = int(rows.sparkSession.conf.get(SLICE_SETTING, str(clock.HOUR_SECONDS)))
-    clock.slots_per_day(seconds)
-    return clock.slot_number("timestamp", seconds)
+def earliest(value: Column) -> Column:
+    """Gathers the value of a run's first row, even if it is null."""
+    return F.min_by(value, "timestamp")
+
+
+def latest(value: Column) -> Column:
+    return F.max_by(value, "timestamp")
+
+
+def earliest_known(value: Column) -> Column:
+    """Gathers the first value of a run that isn't null."""
+    return F.min_by(value, F.when(value.isNotNull(), F.col("timestamp")))
+
+
+def latest_known(value: Column) -> Column:
+    return F.max_by(value, F.when(value.isNotNull(), F.col("timestamp")))
+
+
+def reading_timeline(fact: DataFrame) -> DataFrame:
+    """The timeline of whole readings that ``one_per_instant`` keeps."""
+    return with_slice(one_per_instant(fact), fact)
+
+
+def summary_timeline(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """The timeline that has ``aggregates`` over the rows of each instant."""
+    instants = rows.groupBy(READING_KEY).agg(F.count("*").alias("copies"), *aggregates)
+    return with_slice(instants, rows)
+
+
+def with_slice(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Add ``slice``, the start of the stretch of time in which a row is handled.
 
+    That is its UTC day as a rule. A day that is crowded with n rows in ``source`` is cut into the
+    square root of n slices, which keeps both the slices and the number of their edges small.
+    """
+    micros = F.unix_micros("timestamp")
+    into_day = F.pmod(micros, F.lit(_DAY_MICROS))
+    # Days whose hashes collide merely share a width.
+    day_key = F.xxhash64("vehicle_id", micros - into_day).alias("day_key")
+    fair_share = source.agg(F.count("*") / MAX_CROWDED_DAYS).scalar()
+    crowded = (
+        source.groupBy(day_key)
+        .count()
+        .filter(F.col("count") > F.greatest(fair_share, F.lit(CROWDED_ROWS)))
+        .select("day_key", F.ceil(_DAY_MICROS / F.sqrt("count")).alias("width"))
+    )
+    start = micros - into_day % F.coalesce("width", F.lit(_DAY_MICROS))
+    # Two numbers for each of fewer than MAX_CROWDED_DAYS days: under 2 MB for any input.
+    widths = rows.select("*", day_key).join(F.broadcast(crowded), "day_key", "left")
+    return widths.select(*rows.columns, start.alias("slice"))
 
-def with_neighbour(rows: DataFrame, side: Side, columns: Sequence[str], keep: Column) -> DataFrame:
+
+def with_neighbour(
+    timeline: DataFrame, side: Side, columns: Sequence[str], keep: Column
+) -> DataFrame:
     """The rows that satisfy ``keep``, which may look at the vehicle's previous or next row.
 
     That row's ``columns`` are added as a struct named after ``side``, null if there is no such row.
     """
-    neighbour = F.lag(F.struct(*columns))
-    at_edge = F.col("opens_slice") | F.col("closes_slice")
+    at_edge = F.isnull(side) | F.col("closes_slice")
+    across_edge = F.lag(F.struct(*columns)).over(_along("lane", side=side))
     return (
-        _sliced(rows, side)
-        .withColumn(side, neighbour.over(_along("slice", side=side)))
+        _with_neighbour_in_slice(timeline, side, columns)
         .filter(at_edge | keep)
         .withColumn("lane", _lane(at_edge))
-        .withColumn(side, F.coalesce(side, neighbour.over(_along("lane", side=side))))
+        .withColumn(side, F.coalesce(side, across_edge))
         .filter(keep)
-        .select(*rows.columns, side)
+        .select(*timeline.columns, side)
     )
 
 
 def step_totals(
-    rows: DataFrame, side: Side, totals: Mapping[str, Total], daily: bool = False
+    timeline: DataFrame,
+    side: Side,
+    columns: Sequence[str],
+    totals: Mapping[str, Total],
+    daily: bool = False,
 ) -> DataFrame:
     """Per vehicle, or vehicle and day, totals of values that may look at each row's neighbour.
 
-    The neighbour is a struct named after ``side``, as in ``with_neighbour``. A slice is reduced to
-    its totals before the second step, which then only has to add the slice's opening row.
+    The values may use ``timestamp`` and ``columns``, of the row itself and of the struct named
+    after ``side``. A slice is reduced to its totals before the second step, which then only has to
+    add the slice's opening row.
     """
-    columns = [name for name in rows.columns if name != "vehicle_id"]
+    columns = ["timestamp", *columns]
 
-    def row_that(flag: str) -> Column:
-        return F.struct(*[F.max(F.when(F.col(flag), F.col(c))).alias(c) for c in columns])
+    def row_where(flag: Column) -> Column:
+        return F.struct(*[F.max(F.when(flag, F.col(name))).alias(name) for name in columns])
 
-    inner = [t.gather(F.when(~F.col("opens_slice"), t.value)).alias(n) for n, t in totals.items()]
+    opens_slice = F.isnull(side)
+    inner = [t.gather(F.when(~opens_slice, t.value)).alias(name) for name, t in totals.items()]
     slices = (
-        _sliced(rows, side)
-        .withColumn(side, F.lag(F.struct(*columns)).over(_along("slice", side=side)))
+        _with_neighbour_in_slice(timeline, side, columns)
         .groupBy("vehicle_id", "slice")
         .agg(
             F.struct(*inner).alias("inner"),
-            row_that("opens_slice").alias("opening"),
-            row_that("closes_slice").alias("closing"),
+            row_where(opens_slice).alias("opening"),
+            row_where(F.col("closes_slice")).alias("closing"),
         )
         .select("vehicle_id", "opening.*", "inner", "closing")
         .withColumn(side, F.lag("closing").over(_along(side=side)))
@@ -91,7 +150,7 @@ def step_totals(
 
 
 def runs(
-    rows: DataFrame,
+    timeline: DataFrame,
     kinds: Mapping[str, Column],
     totals: Mapping[str, Total],
     max_gap_seconds: int | None = None,
@@ -106,27 +165,8 @@ def runs(
         "readings": Total(F.sum, F.lit(1)),
         **totals,
     }
-
-    def start_of_run(member: Column, follows: Column, end: str, along: WindowSpec) -> Column:
-        joined = member & follows & F.lag(member).over(along)
-        if max_gap_seconds is not None:
-            joined &= clock.seconds_between(F.lag(end).over(along), "timestamp") <= max_gap_seconds
-        return F.max(F.when(~is_true(joined), F.col("timestamp"))).over(_so_far(along))
-
-    memberships = [
-        F.struct(
-            F.lit(kind).alias("kind"),
-            member.alias("member"),
-            start_of_run(member, F.lit(True), "timestamp", _along("slice")).alias("start_time"),
-        )
-        for kind, member in zip(kinds, map(is_true, kinds.values()))
-    ]
-    # A slice's last row stays even if it is no member: it keeps the runs on either side apart.
     pieces = (
-        _sliced(rows)
-        .withColumn("memberships", F.array(*memberships))
-        .select("*", F.inline("memberships"))
-        .filter(F.col("member") | F.col("closes_slice"))
+        _with_start_in_slice(timeline, kinds, max_gap_seconds)
         .groupBy("vehicle_id", "slice", "kind", "member", "start_time")
         .agg(
             F.max("opens_slice").alias("opens_slice"),
@@ -135,10 +175,11 @@ def runs(
         )
         .withColumnRenamed("start_time", "timestamp")
     )
-    start = start_of_run(F.col("member"), F.col("opens_slice"), "end_time", _along("kind", "lane"))
+    along = _along("kind", "lane")
+    joined = F.col("opens_slice") & _continues(F.col("member"), "end_time", along, max_gap_seconds)
     return (
         pieces.withColumn("lane", _lane(F.col("opens_slice") | F.col("closes_slice")))
-        .withColumn("start_time", start)
+        .withColumn("start_time", _last_break(joined, along))
         .filter("member")
         .groupBy("vehicle_id", "kind", "lane", "start_time")
         .agg(*_merged(totals))
@@ -149,47 +190,92 @@ def runs(
 def sums_as_of(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """Partial sums of the other columns of ``rows``, each with the change that was then in effect.
 
-    A change applies to its vehicle from its ``timestamp`` on. Gives ``vehicle_id``, ``event_date``,
-    the sums, and the change's other columns as a struct ``state``, null before the first change.
+    A change applies to its vehicle from its ``timestamp`` on, and no two share both. Gives
+    ``vehicle_id``, ``event_date``, the sums, and the change's other columns as a struct ``state``,
+    null before the first change.
     """
-    amounts = [name for name in rows.columns if name not in ("vehicle_id", "timestamp")]
-    state = F.struct(*changes.drop("vehicle_id").columns).alias("state")
-    events = rows.unionByName(changes.select("vehicle_id", "timestamp", state), True)
-    changes_first = _along("slice").orderBy("timestamp", F.col("state").isNull())
-    latest = F.last("state", ignorenulls=True)
+    amounts = [name for name in rows.columns if name not in READING_KEY]
+    sums = [F.sum(name).alias(name) for name in amounts]
+    instants = rows.groupBy(READING_KEY).agg(*sums)
+    states = changes.select(*READING_KEY, F.struct(*changes.columns).alias("state"))
+    events = instants.unionByName(states, allowMissingColumns=True)
+    changes_first = _along("slice").orderBy("timestamp", F.isnull("state"))
+    in_effect = F.last("state", ignorenulls=True)
     parts = (
-        events.withColumn("slice", time_slice(rows))
+        with_slice(events, rows.select(READING_KEY).union(changes.select(READING_KEY)))
         .withColumns(
             {
-                "state": latest.over(_so_far(changes_first)),
+                "state": in_effect.over(_so_far(changes_first)),
                 "closes_slice": F.lead("timestamp").over(changes_first).isNull(),
             }
         )
         .groupBy("vehicle_id", "slice", "state")
-        .agg(
-            F.min("timestamp").alias("timestamp"),
-            F.max("closes_slice").alias("closes_slice"),
-            *[F.sum(name).alias(name) for name in amounts],
-        )
+        .agg(F.min("timestamp").alias("timestamp"), F.max("closes_slice").alias("closes"), *sums)
     )
     return (
-        parts.withColumn("lane", _lane(F.col("state").isNull() | F.col("closes_slice")))
-        .withColumn("state", latest.over(_so_far(_along("lane"))))
+        parts.withColumn("lane", _lane(F.isnull("state") | F.col("closes")))
+        .withColumn("state", in_effect.over(_so_far(_along("lane"))))
         .dropna(how="all", subset=amounts)
         .select("vehicle_id", clock.utc_day("timestamp").alias("event_date"), "state", *amounts)
     )
 
 
-def _sliced(rows: DataFrame, side: Side = "previous") -> DataFrame:
+def _with_neighbour_in_slice(timeline: DataFrame, side: Side, columns: Sequence[str]) -> DataFrame:
     along = _along("slice", side=side)
-    return rows.withColumn("slice", time_slice(rows)).withColumns(
+    return timeline.withColumns(
         {
-            "opens_slice": F.lag("timestamp").over(along).isNull(),
+            side: F.lag(F.struct(*columns)).over(along),
             "closes_slice": F.lead("timestamp").over(along).isNull(),
         }
     )
 
 
+def _with_start_in_slice(
+    timeline: DataFrame, kinds: Mapping[str, Column], max_gap_seconds: int | None
+) -> DataFrame:
+    """Each row once per ``kind`` that it is a ``member`` of, with its run's start in the slice.
+
+    A slice's last row stays even where it is no member: it keeps the runs on either side apart.
+    """
+    along, closes_slice = _along("slice"), F.col("closes_slice")
+    members = {kind: is_true(condition) for kind, condition in kinds.items()}
+    flags = {
+        "opens_slice": F.lag("timestamp").over(along).isNull(),
+        "closes_slice": F.lead("timestamp").over(along).isNull(),
+        **{
+            f"continues_{kind}": _continues(member, "timestamp", along, max_gap_seconds)
+            for kind, member in members.items()
+        },
+    }
+    memberships = [
+        F.struct(
+            F.lit(kind).alias("kind"),
+            member.alias("member"),
+            _last_break(F.col(f"continues_{kind}"), along).alias("start_time"),
+        )
+        for kind, member in members.items()
+    ]
+    return (
+        timeline.withColumns(flags)
+        .filter(reduce(or_, members.values(), closes_slice))
+        .withColumn("memberships", F.array(*memberships))
+        .select("*", F.inline("memberships"))
+        .filter(F.col("member") | closes_slice)
+    )
+
+
+def _continues(member: Column, end: str, along: WindowSpec, max_gap_seconds: int | None) -> Column:
+    """Whether a row and the one before it, which lasts until ``end``, belong to one run."""
+    both = member & F.lag(member).over(along)
+    if max_gap_seconds is None:
+        return both
+    return both & (clock.seconds_between(F.lag(end).over(along), "timestamp") <= max_gap_seconds)
+
+
+def _last_break(continues: Column, along: WindowSpec) -> Column:
+    return F.max(F.when(~is_true(continues), F.col("timestamp"))).over(_so_far(along))
+
+
 def _lane(at_edge: Column) -> Column:
     """The group for the second step: one for all edges; settled rows stay in their slices."""
     return F.when(~at_edge, F.col("slice"))
@@ -206,4 +292,4 @@ def _so_far(along: WindowSpec) -> WindowSpec:
 
 
 def _merged(totals: Mapping[str, Total]) -> list[Column]:
-    return [total.gather(name).alias(name) for name, total in totals.items()]
+    return [total.gather(F.col(name)).alias(name) for name, total in totals.items()]

@@ -16,7 +16,7 @@ from voltrail.functions import battery
 
 
 def summarise(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key with the columns of ``schemas.TOTALS``."""
+    """One row per key with the columns of ``schemas.DAILY_TOTALS``."""
     return fact.groupBy(*keys).agg(
         F.count("*").alias("readings"),
         F.count_if("charging_status").alias("charging_readings"),
@@ -30,17 +30,25 @@ def summarise(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def roll_up(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge any number of summaries per key into the columns of ``schemas.TOTALS``."""
+    return summaries.groupBy(*keys).agg(*_merged())
+
+
 def combine(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge two tables of summaries, each with one row per key."""
+    """Merge two tables with one summary per key each, keeping the spread of the voltage too."""
     # Squared deviations merge with a term for the distance between the two means (Chan et al.).
     count, voltage = F.col("battery_voltage_count").cast("double"), mean("battery_voltage")
     weight = F.try_divide(F.min(count) * F.max(count), F.sum(count))
-    merged = {name: F.sum(name) for name in schemas.TOTALS.names}
-    merged["voltage_squares"] += (F.max(voltage) - F.min(voltage)) ** 2 * weight
-    merged["lowest_soc"] = F.min("lowest_soc")
-    merged["highest_batt_temp"] = F.max("highest_batt_temp")
-    both = one.select(*keys, *merged).union(other.select(*keys, *merged))
-    return both.groupBy(*keys).agg(*[total.alias(name) for name, total in merged.items()])
+    squares = F.sum("voltage_squares") + (F.max(voltage) - F.min(voltage)) ** 2 * weight
+    columns = [*keys, *schemas.DAILY_TOTALS.names]
+    both = one.select(columns).union(other.select(columns))
+    return both.groupBy(*keys).agg(*_merged(), squares.alias("voltage_squares"))
+
+
+def _merged() -> list[Column]:
+    extremes = {"lowest_soc": F.min, "highest_batt_temp": F.max}
+    return [extremes.get(name, F.sum)(name).alias(name) for name in schemas.TOTALS.names]
 
 
 def mean(measure: str) -> Column:

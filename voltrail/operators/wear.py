@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltrail import schemas
 from voltrail.functions import clock
 from voltrail.functions.battery import HALF_CHARGE_PCT, charged_kw, voltage_residual
 from voltrail.functions.clock import INTERVAL_SECONDS
 from voltrail.functions.numbers import is_true, rounded
 from voltrail.functions.rules import DEFAULT_LIMITS, SOC_RANGE
 from voltrail.operators import registry
-from voltrail.operators.readings import identified, one_per_instant, with_finite_measures
-from voltrail.operators.timeline import Total, step_totals
+from voltrail.operators.readings import identified, with_finite_measures
+from voltrail.operators.timeline import Total, reading_timeline, step_totals, summary_timeline
 
 YEAR_DAYS = 365.25
 
@@ -28,12 +29,8 @@ _CREDIBLE_RESIDUAL_VOLTS = 50.0
 def battery_cycles(fact: DataFrame, deep_soc: float = DEFAULT_LIMITS.low_soc) -> DataFrame:
     """Per vehicle, all falls of charge as equivalent full cycles, and its dips below ``deep_soc``."""
     soc, before = F.col("battery_soc"), F.col("previous.battery_soc")
-    charges = (
-        identified(fact)
-        .filter(_plausible_soc())
-        .groupBy(schemas.READING_KEY)
-        .agg(F.max(soc).alias("battery_soc"))
-    )
+    plausible = identified(fact).filter(_plausible_soc())
+    charges = summary_timeline(plausible, F.max(soc).alias("battery_soc"))
     dipped = is_true((soc < deep_soc) & (before >= deep_soc))
     measures = {
         "readings": Total(F.sum, F.lit(1)),
@@ -41,14 +38,14 @@ def battery_cycles(fact: DataFrame, deep_soc: float = DEFAULT_LIMITS.low_soc) ->
         "deep_discharges": Total(F.sum, dipped.cast("long")),
         "min_soc": Total(F.min, soc),
     }
-    return step_totals(charges, "previous", measures)
+    return step_totals(charges, "previous", ["battery_soc"], measures)
 
 
 def capacity_estimates(
     fact: DataFrame, records: DataFrame, interval_seconds: int = INTERVAL_SECONDS
 ) -> DataFrame:
     """Usable capacity from the energy charged per percent gained, beside the rated capacity."""
-    charged = step_totals(_pack_readings(fact), "previous", _charging_steps(interval_seconds))
+    charged = _pack_totals(fact, _charging_steps(interval_seconds))
     rated = registry.current_records(records, ["battery_capacity_kwh"])
     return (
         charged.filter(_has_gained_enough())
@@ -99,13 +96,12 @@ def wear_profiles(
         "odometer_km": Total(F.max, F.when(F.col("odometer") >= 0, F.col("odometer"))),
         "last_reading": Total(F.max, F.col("timestamp")),
     }
-    readings = _pack_readings(fact, "battery_voltage", "speed", "odometer")
     listed = registry.current_records(records, ["model", "manufacture_year", "battery_capacity_kwh"])
     as_of = clock.utc_day("last_reading")
     age = F.year(as_of) + F.dayofyear(as_of) / YEAR_DAYS - (F.col("manufacture_year") + 0.5)
     cycles_per_km = F.when(F.col("km") >= MIN_WATCHED_KM, F.col("cycles") / F.col("km"))
     return (
-        step_totals(readings, "previous", measures)
+        _pack_totals(fact, measures, "battery_voltage", "speed", "odometer")
         .join(listed, "vehicle_id", "left")
         .select(
             "vehicle_id",
@@ -119,10 +115,12 @@ def wear_profiles(
     )
 
 
-def _pack_readings(fact: DataFrame, *extra: str) -> DataFrame:
-    soc = F.when(_plausible_soc(), F.col("battery_soc")).alias("battery_soc")
-    columns = [*schemas.READING_KEY, soc, "charging_status", "power_consumption", *extra]
-    return one_per_instant(fact).select(columns)
+def _pack_totals(fact: DataFrame, totals: Mapping[str, Total], *extra: str) -> DataFrame:
+    """Per vehicle, ``totals`` over steps in charge and power, and in the ``extra`` columns."""
+    soc = F.when(_plausible_soc(), F.col("battery_soc"))
+    readings = reading_timeline(fact).withColumn("battery_soc", soc)
+    columns = ["battery_soc", "charging_status", "power_consumption", *extra]
+    return step_totals(readings, "previous", columns, totals)
 
 
 def _charging_steps(interval_seconds: int) -> dict[str, Total]:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from voltrail.functions.clock import INTERVAL_SECONDS, utc_day
+from voltrail.functions.clock import INTERVAL_SECONDS, during_day, utc_day
 from voltrail.functions.numbers import sum_or_zero
 from voltrail.operators import totals
 from voltrail.operators.health import battery_health, health_from_totals
@@ -52,8 +52,13 @@ def add_batch(
     anew even for a known batch, because the run that added it may have stopped before doing so.
     """
     state = warehouse.health_totals
-    with cached(totals.summarise(to_fact(readings), _VEHICLE)) as added:
-        state.merge(added, lambda stored, new: totals.combine(stored, new, _VEHICLE), batch)
+
+    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return totals.roll_up(stored.unionByName(new), _VEHICLE)
+
+    summary = totals.summarise(to_fact(readings), _VEHICLE).select(state.schema.names)
+    with cached(summary) as added:
+        state.merge(added, add, batch)
         changed = state.read_matching(added.select(_VEHICLE))
         warehouse.health.upsert(health_from_totals(changed, interval_seconds), _VEHICLE)
 
@@ -62,6 +67,6 @@ def add_uploads(
     late: DataFrame, warehouse: Warehouse, interval_seconds: int = INTERVAL_SECONDS
 ) -> None:
     """Add late uploads as one batch per UTC day of receipt. Offer only days that are over."""
-    received = utc_day("received_at")
-    for (day,) in sorted(late.select(received).distinct().collect()):
-        add_batch(late.filter(received == day), f"received-{day}", warehouse, interval_seconds)
+    for (day,) in sorted(late.select(utc_day("received_at")).distinct().collect()):
+        received = late.filter(during_day("received_at", day))
+        add_batch(received, f"received-{day}", warehouse, interval_seconds)

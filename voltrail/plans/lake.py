@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from voltrail import schemas
 from voltrail.operators.readings import to_fact, with_finite_measures
+from voltrail.session import concurrently
 from voltrail.sources.lake import Lake
 from voltrail.sources.tables import Day, require_schema
 
@@ -35,8 +36,11 @@ def ingest(readings: DataFrame, lake: Lake) -> int:
     stragglers never displace an earlier day. Those without a timestamp go to ``lake.undated``.
     """
     require_schema(readings.schema, schemas.READING, "The input")
-    files = lake.readings.insert_missing(_dated(readings), schemas.READING.names, regroup=False)
-    _keep_undated(readings, lake)
+    files, _ = concurrently(
+        lake.spark,
+        lambda: lake.readings.insert_missing(_dated(readings), schemas.READING.names),
+        lambda: lake.undated.insert_missing(_undated(readings), schemas.READING.names),
+    )
     log.info("Wrote %d files to %s", files, lake.readings.path)
     return files
 
@@ -46,17 +50,20 @@ def append_upload(readings: DataFrame, lake: Lake, upload: str) -> int:
 
     The lake remembers the name ``upload`` and takes it only once.
     """
-    _keep_undated(readings, lake)
-    return lake.readings.append(_dated(readings), upload)
+    files, _ = concurrently(
+        lake.spark,
+        lambda: lake.readings.append(_dated(readings), upload),
+        lambda: lake.undated.append(_undated(readings), upload),
+    )
+    return files
 
 
 def _dated(readings: DataFrame) -> DataFrame:
     return to_fact(readings).withColumnRenamed("event_date", "date")
 
 
-def _keep_undated(readings: DataFrame, lake: Lake) -> None:
-    undated = with_finite_measures(readings).filter(F.col("timestamp").isNull())
-    lake.undated.insert_missing(undated, schemas.READING.names)
+def _undated(readings: DataFrame) -> DataFrame:
+    return with_finite_measures(readings).filter(F.isnull("timestamp"))
 
 
 def read_as_fact(lake: Lake, first: Day | None = None, last: Day | None = None) -> DataFrame:

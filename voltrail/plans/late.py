@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltrail import schemas
-from voltrail.operators.corrections import apply_corrections, has_key
+from voltrail.operators.corrections import apply_corrections, has_key, latest_uploads
 from voltrail.operators.features import daily_measures
 from voltrail.operators.readings import to_fact
+from voltrail.session import concurrently, cut_lineage
 from voltrail.sources.warehouse import Warehouse
 
 
 def merge_late_readings(late: DataFrame, warehouse: Warehouse) -> None:
-    """Upsert uploads into the fact table, rewriting only their days; keyless ones are kept apart."""
-    warehouse.keyless_uploads.insert_missing(late.filter(~has_key()), schemas.LATE_READING.names)
-    warehouse.corrected_fact.merge(to_fact(late.filter(has_key())), apply_corrections)
+    """Upsert uploads into the fact table, rewriting only their days; keep keyless ones apart."""
+    keyless = late.filter(~has_key())
+    latest, _ = concurrently(
+        warehouse.spark,
+        lambda: cut_lineage(latest_uploads(to_fact(late.filter(has_key())))),
+        lambda: warehouse.keyless_uploads.insert_missing(keyless, schemas.LATE_READING.names),
+    )
+    warehouse.corrected_fact.merge(latest, apply_corrections)
 
 
 def rebuild_daily_measures(warehouse: Warehouse) -> None:
@@ -29,7 +35,7 @@ def recompute_touched_days(late: DataFrame, warehouse: Warehouse) -> None:
 
     They are recomputed from the readings, not adjusted, because a correction can lower a maximum.
     """
-    touched = to_fact(late.filter(has_key())).select(schemas.VEHICLE_DAY).distinct()
+    touched = cut_lineage(to_fact(late.filter(has_key())).select(schemas.VEHICLE_DAY).distinct())
     readings = warehouse.fact.read_matching(touched)
     daily = daily_measures(readings).withColumn("recomputed", F.lit(True))
     warehouse.daily.replace_groups(touched, daily)

@@ -46,9 +46,7 @@ class NightlyRun:
             "ingest": lambda: ingest(self.readings, self.lake),
             "refresh": lambda: refresh(self.lake, warehouse),
             "enrich": lambda: enrichment.enrich_day(warehouse, self.run_date, self.limits),
-            "features": lambda: scoring.refresh_features(
-                warehouse.fact.read(), warehouse, interval_seconds=self.interval_seconds
-            ),
+            "features": self._refresh_features,
             "train": lambda: scoring.train_anomaly_model(warehouse),
             "predict": lambda: scoring.refresh_predictions(warehouse),
             "alert": self._alert,
@@ -56,7 +54,8 @@ class NightlyRun:
         for step in STEPS[STEPS.index(resume_at) :]:
             started = time.monotonic()
             actions[step]()
-            log.info("Run %s finished %s in %.1f s", self.run_date, step, time.monotonic() - started)
+            seconds = time.monotonic() - started
+            log.info("Run %s finished %s in %.1f s", self.run_date, step, seconds)
         return self.summary()
 
     def summary(self) -> DataFrame:
@@ -78,6 +77,10 @@ class NightlyRun:
         counts = [rows.agg(F.count("*")).scalar().alias(name) for name, rows in counted.items()]
         return warehouse.spark.range(1).select(F.lit(self.run_date).alias("run_date"), *counts)
 
+    def _refresh_features(self) -> None:
+        days = scoring.summarise_days(self.warehouse.fact.read())
+        scoring.refresh_features(days, self.warehouse, interval_seconds=self.interval_seconds)
+
     def _alert(self) -> None:
         day = scoring.count_high_risk(self.warehouse, self.run_date).first()
         needs_attention = day.high_risk_count > 0 or day.scored_vehicles == 0

@@ -9,23 +9,29 @@ from pyspark.sql import DataFrame
 from voltrail.functions.clock import INTERVAL_SECONDS
 from voltrail.models import anomaly, next_day
 from voltrail.models.logistic import LogisticModel
-from voltrail.operators import features
-from voltrail.session import cached, cut_lineage
+from voltrail.operators import features, totals
+from voltrail.schemas import VEHICLE_DAY
+from voltrail.session import cut_lineage
 from voltrail.sources.warehouse import Warehouse
 
 
+def summarise_days(fact: DataFrame) -> DataFrame:
+    """The totals of each vehicle-day, kept aside so that the readings are scanned only once."""
+    return cut_lineage(totals.summarise(fact, VEHICLE_DAY))
+
+
 def refresh_features(
-    fact: DataFrame,
+    day_totals: DataFrame,
     warehouse: Warehouse,
     fill_missing: bool = True,
     interval_seconds: int = INTERVAL_SECONDS,
 ) -> None:
-    """Replace the feature table, using the health table as it stands; it need not exist yet."""
+    """Replace the feature table from ``summarise_days`` and the health table, if there is one."""
+    labelled = features.with_label(features.with_daily_measures(day_totals, interval_seconds))
     health = warehouse.health.read_or_empty()
-    with cached(features.daily_measures(fact, interval_seconds)) as daily:
-        labelled = features.with_label(daily)
-        rows = features.with_lifetime_health(labelled, health, fill_missing, interval_seconds)
-        warehouse.features.replace(rows)
+    warehouse.features.replace(
+        features.with_lifetime_health(labelled, health, fill_missing, interval_seconds)
+    )
 
 
 def train_anomaly_model(warehouse: Warehouse) -> None:

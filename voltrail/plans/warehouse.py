@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from voltrail.operators import curation, registry
 from voltrail.operators.vehicles import vehicle_dimension
 from voltrail.plans.lake import read_as_fact
+from voltrail.session import concurrently
 from voltrail.sources.lake import Lake
 from voltrail.sources.warehouse import Warehouse
 
@@ -18,18 +19,25 @@ def refresh(lake: Lake, warehouse: Warehouse) -> None:
     """
     warehouse.raw.replace(read_as_fact(lake), regroup=False)
     raw = warehouse.raw.read()
-    warehouse.fact.replace(raw, regroup=False)
-    warehouse.vehicles.replace(vehicle_dimension(raw))
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.fact.replace(raw, regroup=False),
+        lambda: warehouse.vehicles.replace(vehicle_dimension(raw)),
+    )
 
 
 def curate(readings: DataFrame, warehouse: Warehouse) -> None:
     """Replace the clean table and its quarantine, which together hold every one of ``readings``."""
-    warehouse.curated.replace(curation.clean_readings(readings))
-    warehouse.rejected_readings.replace(curation.rejected_readings(readings))
+    clean, rejected = curation.split_readings(readings)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.curated.replace(clean),
+        lambda: warehouse.rejected_readings.replace(rejected),
+    )
 
 
 def load_registry(records: DataFrame, warehouse: Warehouse) -> None:
-    """Merge a load of the change feed into the registered vehicles, in any order and any number of times.
+    """Merge a load of the change feed into the registered vehicles; order and repeats don't matter.
 
     Retired vehicles stay in the table, so that an older record that comes late can't revive them.
     """

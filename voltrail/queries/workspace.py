@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltrail.operators.health import battery_health
+from voltrail.operators.health import health_from_totals
 from voltrail.operators.readings import to_fact
+from voltrail.operators.totals import roll_up
 from voltrail.plans import scoring
 from voltrail.plans.lake import ingest
 from voltrail.session import scratch_path
@@ -48,14 +49,18 @@ def warehouse_with_fact(spark: SparkSession, data_dir: str) -> Warehouse:
 def warehouse_with_features(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, fill_missing: bool = True
 ) -> Warehouse:
-    """With features of all days, and a health table that was last refreshed before ``run_date``."""
-    warehouse, fact = empty_warehouse(spark), read_fact(spark, data_dir)
-    warehouse.health.replace(battery_health(fact.filter(F.col("event_date") < run_date)))
-    scoring.refresh_features(fact, warehouse, fill_missing)
+    """With features of all days, and a health table that covers the days before ``run_date``."""
+    warehouse = empty_warehouse(spark)
+    days = scoring.summarise_days(read_fact(spark, data_dir))
+    lifetimes = roll_up(days.filter(F.col("event_date") < run_date), ["vehicle_id"])
+    warehouse.health.replace(health_from_totals(lifetimes))
+    scoring.refresh_features(days, warehouse, fill_missing)
     return warehouse
 
 
-def warehouse_with_model(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> Warehouse:
+def warehouse_with_model(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> Warehouse:
     warehouse = warehouse_with_features(spark, data_dir, run_date)
     scoring.train_anomaly_model(warehouse)
     return warehouse

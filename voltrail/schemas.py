@@ -117,8 +117,8 @@ TOTALS = _struct(
     **{f"{measure}_count": LONG for measure in AVERAGED_MEASURES},
     lowest_soc=NUMBER,
     highest_batt_temp=NUMBER,
-    voltage_squares=NUMBER,
 )
+DAILY_TOTALS = _struct(TOTALS, voltage_squares=NUMBER)
 HEALTH_TOTALS = _struct(_pick(RAW, "vehicle_id"), TOTALS)
 HEALTH = _struct(
     vehicle_id=TEXT,
@@ -225,7 +225,7 @@ DELIVERY_HEALTH = _struct(
     max_lag_seconds=NUMBER,
     publish_date=DAY,
 )
-LIVE_DAILY = _struct(DAILY, TOTALS)
+LIVE_DAILY = _struct(DAILY, DAILY_TOTALS)
 RISK_SCORE = _struct(
     vehicle_id=TEXT,
     event_date=DAY,
@@ -234,7 +234,7 @@ RISK_SCORE = _struct(
     anomaly_probability=NUMBER,
     high_risk=FLAG,
 )
-LIVE_SCORE = _struct(RISK_SCORE, TOTALS)
+LIVE_SCORE = _struct(RISK_SCORE, DAILY_TOTALS)
 
 CHARGE_START = _pick(RAW, "vehicle_id", "timestamp", "battery_soc", "event_date")
 PLUG_READING = _struct(CHARGE_START, charging_status=FLAG, message_id=LONG)

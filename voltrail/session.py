@@ -6,11 +6,14 @@ import atexit
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
+from typing import Any
 
 import pyarrow as pa
 from py4j.protocol import Py4JError
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,6 +22,13 @@ from voltrail.sources.files import Location, WorkFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the source line of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # The one subfolder that this process has made in each shared folder.
 _own_folders: dict[str, WorkFolder] = {}
 _own_folders_lock = threading.Lock()
@@ -28,8 +38,8 @@ def get_session(
     name: str = "voltrail", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session that shows times in UTC. Sizing is left to ``spark-submit`` or ``settings``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName(name)
+    builder = builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -81,7 +91,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def small_table(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str) -> DataFrame:
+def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent jobs side by side, so that each uses the cores that the others leave idle.
+
+    All of them finish before the first error, if there is one, is raised.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]
+
+
+def small_table(
+    spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str
+) -> DataFrame:
     """A few rows as a DataFrame. Handed over through Arrow, they need no Python worker."""
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)

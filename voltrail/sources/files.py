@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from typing import Any, NamedTuple
+from functools import cached_property
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -16,15 +18,14 @@ class Entry(NamedTuple):
 class Location:
     """The path of a file or folder. Only names and sizes pass through it, never rows."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str, parent: Location | None = None):
         self.path = path.rstrip("/")
         self.name = self.path.rsplit("/", 1)[-1]
-        self._path: Any = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._system: Any = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._parent = parent
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.path}/{name}")
+        return Location(self._spark, f"{self.path}/{name}", self)
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -47,12 +48,22 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        if self._parent:
+            return self._parent._system
+        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
+
 
 class WorkFolder(Location):
     """A folder that this object makes under a new random name, and that it alone may remove."""
 
     def __init__(self, parent: Location, label: str):
-        super().__init__(parent._spark, f"{parent.path}/{label}.{uuid.uuid4().hex}")
+        super().__init__(parent._spark, f"{parent.path}/{label}.{uuid.uuid4().hex}", parent)
         self.make_folder()
 
     def discard(self) -> None:

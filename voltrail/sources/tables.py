@@ -284,16 +284,10 @@ class Table:
 
     def _adopt_files(self, staged: Table) -> int:
         self.create()
-        folders = [(staged.folder, self.folder)]
-        if self.day_column:
-            folders = [(staged.day_folder(day), self.day_folder(day)) for day in staged.days()]
-        files = 0
-        for source, target in folders:
-            target.make_folder()
-            for entry in source.entries():
-                (source / entry.name).move_to(target / entry.name)
-                files += 1
-        return files
+        if self.day_column is None:
+            return _move_files(staged.folder, self.folder)
+        days = staged.days()
+        return sum(_move_files(staged.day_folder(day), self.day_folder(day)) for day in days)
 
     def _copy_rows(self, staged: Table) -> None:
         self._overwrite(staged.read(), scope="dynamic")
@@ -302,6 +296,17 @@ class Table:
                 self._overwrite(self._no_rows(), day=day)
 
 
+def _move_files(source: Location, target: Location) -> int:
+    """Move a folder's files and count them. A new day moves as one, and so appears whole."""
+    files = source.entries()
+    if target.exists():
+        for file in files:
+            (source / file.name).move_to(target / file.name)
+    else:
+        source.move_to(target)
+    return len(files)
+
+
 def _without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _match(rows, others, keys, "anti")
 

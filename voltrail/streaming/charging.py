@@ -16,8 +16,9 @@ from voltrail.functions.numbers import is_true
 from voltrail.functions.rules import DEFAULT_LIMITS, Limits
 from voltrail.operators import charging
 from voltrail.operators.readings import greatest_per_key
+from voltrail.operators.timeline import with_slice
 from voltrail.schemas import READING_KEY, VEHICLE_DAY
-from voltrail.session import cached
+from voltrail.session import cached, concurrently
 from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming.subscription import Subscription
 
@@ -27,17 +28,27 @@ def start_charge_starts(subscription: Subscription, warehouse: Warehouse) -> Str
     log = subscription.state("readings", schemas.PLUG_READING)
     closings = subscription.state("closing_readings", schemas.PLUG_READING)
 
+    def close_days(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return _closing_readings(stored.unionByName(new))
+
+    def detect_anew(questioned: DataFrame) -> None:
+        days = questioned.select(VEHICLE_DAY)
+        lead_ins = questioned.dropna(subset="lead_in").select("lead_in.*")
+        with cached(log.read_matching(days).unionByName(lead_ins)) as history:
+            readings = with_slice(greatest_per_key(history, READING_KEY, ["message_id"]), history)
+            starts = charging.plug_ins(readings).join(days, VEHICLE_DAY, "semi")
+            warehouse.charge_starts.replace_groups(days, starts)
+
     def update(batch: DataFrame, load: str) -> None:
-        with cached(batch), cached(_closing_readings(batch)) as new:
-            log.append(batch, load, regroup=False)
-            closings.merge(new, lambda old, new: _closing_readings(old.unionByName(new)), load)
-            with cached(_days_in_question(closings.read(), new)) as questioned:
-                days = questioned.select(VEHICLE_DAY)
-                lead_ins = questioned.dropna(subset="lead_in").select("lead_in.*")
-                history = log.read_matching(days).unionByName(lead_ins)
-                starts = charging.charge_starts(greatest_per_key(history, READING_KEY, ["message_id"]))
-                dated = starts.withColumn("event_date", utc_day("timestamp"))
-                warehouse.charge_starts.replace_groups(days, dated.join(days, VEHICLE_DAY, "semi"))
+        with cached(batch):
+            concurrently(
+                batch.sparkSession,
+                lambda: log.append(batch, load, regroup=False),
+                lambda: closings.merge(batch, close_days, load),
+            )
+            touched = batch.select(VEHICLE_DAY).distinct()
+            with cached(_days_in_question(closings.read(), touched)) as questioned:
+                detect_anew(questioned)
 
     return subscription.start(subscription.readings(*log.schema.names), update)
 

@@ -10,7 +10,7 @@ from voltrail import schemas
 from voltrail.functions.clock import utc_day
 from voltrail.functions.rules import DEFAULT_LIMITS, Limits
 from voltrail.operators.anomalies import with_flags
-from voltrail.operators.messages import decode
+from voltrail.operators.messages import fit_to_columns
 from voltrail.operators.readings import least_per_key
 from voltrail.session import cached
 from voltrail.sources.lake import Lake
@@ -37,9 +37,8 @@ def start_landing(subscription: Subscription, warehouse: Warehouse) -> Streaming
     """Land each delivery that fits the raw stream table; keep the others apart with their payloads."""
     fits = F.col("reason").isNull()
     stream = (
-        decode(subscription.topic.stream())
-        .drop("fault")
-        .withColumnRenamed("misfit", "reason")
+        fit_to_columns(subscription.topic.stream())
+        .withColumnRenamed("fault", "reason")
         .withColumn("payload", F.when(~fits, F.col("payload")))
         .withColumn("ingest_time", F.current_timestamp())
     )
