@@ -1,7 +1,7 @@
 """Rows, all made up for the tests, that crowd the awkward cases into a small space.
 
 Values sit on and beside every threshold, instants on and beside every slot, gap and midnight, and
-a third of the readings belong to one vehicle. The broken payloads are corrupted on purpose.
+most of the readings belong to one vehicle. The broken payloads are corrupted on purpose.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import math
 import random
 from datetime import timedelta, timezone
 
-from tests.support import DAY, HOUR, Record, at, message
+from tests.support import DAY, HOUR, Record, at, message, reading
 
 BUSY = "EV-9000"
 VEHICLES = [
@@ -79,14 +79,14 @@ BROKEN_PAYLOADS = [
 def awkward_tables(seed: int = 1, size: int = 1_500) -> dict[str, list[Record]]:
     dice = random.Random(seed)
     readings = _with_repeats(dice, [_reading(dice) for _ in range(size)])
-    recent = [row for row in readings if row["timestamp"] is None or row["timestamp"] >= at(-3 * DAY)]
+    recent = [row for row in readings if (row["timestamp"] or at(0)) >= at(-3 * DAY)]
     sent = dice.sample(recent, size // 3) + dice.sample(readings, 20)
     contents = [_in_some_zone(dice, row) for row in _with_repeats(dice, sent)] + BROKEN_PAYLOADS
     dice.shuffle(contents)
     messages = [message(n, body, dice.randrange(-6, 6) * 1_500) for n, body in enumerate(contents)]
     late = _with_repeats(dice, dice.sample(recent, 60) + [_reading(dice) for _ in range(10)])
     return {
-        "telemetry": readings,
+        "telemetry": readings + _crowded_day(dice) + _failing_unit(),
         "telemetry_late": [_uploaded(dice, row) for row in late],
         "telemetry_messages": messages + dice.choices(messages, k=size // 10),
         "vehicle_registry": [_record(dice, 10**9 + n) for n in range(80)],
@@ -118,6 +118,25 @@ def _reading(dice: random.Random) -> Record:
     }
 
 
+def _crowded_day(dice: random.Random) -> list[Record]:
+    """Enough readings of one vehicle, in stretches of like ones, for its day to be sliced."""
+    rows = []
+    for stretch in range(150):
+        like = {**_reading(dice), "vehicle_id": BUSY}
+        rows += [{**like, "timestamp": at(stretch * 500 + 60 * step)} for step in range(8)]
+    return rows
+
+
+def _failing_unit() -> list[Record]:
+    """A voltage sensor that dies, recovers and dies for good, and a pack that stays hot."""
+    voltages = {-6: None, -5: 404.0, -4: math.nan, -2: None, -1: None}
+    return [
+        reading("EV-9100", day * DAY + n * 300, battery_voltage=volts, battery_temperature=199.0)
+        for day, volts in voltages.items()
+        for n in range(10)
+    ]
+
+
 def _with_repeats(dice: random.Random, rows: list[Record]) -> list[Record]:
     """``rows`` with exact copies, near copies and wholly different rows for the same instants."""
     share = len(rows) // 8
@@ -143,7 +162,7 @@ def _uploaded(dice: random.Random, row: Record) -> Record:
 def _record(dice: random.Random, record_id: int) -> Record:
     return {
         "record_id": record_id,
-        "vehicle_id": dice.choice([BUSY, BUSY, BUSY, "EV-9001", "EV-9002", "", "EV-9500", "EV-9501"]),
+        "vehicle_id": dice.choice([*[BUSY] * 3, "EV-9001", "EV-9002", "", "EV-9500", "EV-9501"]),
         "model": dice.choice(["Van", "Van", "Van", "van ", None]),
         "manufacture_year": 2021,
         "battery_capacity_kwh": dice.choice([50.0, 50.0, 50.0, 0.0, None]),

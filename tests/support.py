@@ -4,24 +4,30 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime, timedelta, timezone
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
+from datetime import date, datetime, timedelta, timezone
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from voltrail import schemas
 from voltrail.operators.readings import to_fact
+from voltrail.sources.tables import Table
 
 Record = dict[str, Any]
 
 MIDNIGHT = datetime(2025, 6, 4, tzinfo=timezone.utc)
+TODAY, YESTERDAY = date(2025, 6, 4), date(2025, 6, 3)
 HOUR, DAY = 3_600, 86_400
 
 INPUT_SCHEMAS = {
@@ -38,7 +44,9 @@ def at(seconds: float) -> datetime:
     return MIDNIGHT + timedelta(seconds=seconds)
 
 
-def reading(vehicle_id: str | None = "EV-0001", seconds: float | None = 0, **changes: Any) -> Record:
+def reading(
+    vehicle_id: str | None = "EV-0001", seconds: float | None = 0, **changes: Any
+) -> Record:
     """An unremarkable reading of a driving vehicle, with ``changes``."""
     return {
         "vehicle_id": vehicle_id,
@@ -96,9 +104,37 @@ def records(rows: DataFrame) -> list[Record]:
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
-    """The rows, or some of their columns, in a fixed order."""
-    chosen = records(rows.select(*columns) if columns else rows)
-    return sorted((tuple(row.values()) for row in chosen), key=_sort_key)
+    """The rows, or some of their columns, in ascending order with nulls first."""
+    return _ordered((rows.select(*columns) if columns else rows).toArrow())
+
+
+def values(rows: DataFrame, column: str) -> list:
+    return [value for (value,) in tuples(rows, column)]
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def data_files(table: Table, day: date | None = None) -> list[Path]:
+    folder = table.day_folder(day) if day else table.folder
+    return sorted(Path(folder.path).rglob("part-*"))
+
+
+def run_ahead(
+    request: pytest.FixtureRequest, parameter: str, job: Callable[[Any], Any]
+) -> Iterator[dict[Any, Future]]:
+    """A fixture's body: start ``job`` for each value of ``parameter`` in the tests that use it.
+
+    Small inputs leave most cores idle, so running several at once saves most of the time.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    wanted = dict.fromkeys(item.callspec.params[parameter] for item in users)
+    pool = ThreadPoolExecutor(6)
+    yield {value: pool.submit(job, value) for value in wanted}
+    pool.shutdown(cancel_futures=True)
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
@@ -108,15 +144,19 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Compare the columns of ``expected``, in any row order and up to floating-point noise."""
-    found = tuples(actual, *expected.column_names)
-    wanted = sorted((tuple(row.values()) for row in expected.to_pylist()), key=_sort_key)
+    actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
+    found, wanted = _ordered(actual.select(expected.column_names)), _ordered(expected)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for one, other in zip(found, wanted):
         assert all(map(_alike, one, other)), f"{expected.column_names}: {one} instead of {other}"
 
 
+def _ordered(table: pa.Table) -> list[tuple]:
+    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+
+
 def _alike(one: Any, other: Any) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)

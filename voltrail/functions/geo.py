@@ -23,6 +23,11 @@ def on_globe() -> Column:
     return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
 
 
+def has_no_fix() -> Column:
+    """A receiver that doesn't know where it is reports (0, 0)."""
+    return (F.col("latitude") == 0) & (F.col("longitude") == 0)
+
+
 def point_in_space() -> Column:
     """The row's position in metres from the Earth's centre; null if it isn't on the globe.
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from voltrail.schemas import VEHICLE
 
+ID_FORMAT = "EV-%04d"
+
 # Attribute values, picked by the vehicle's number modulo the length of each list.
 ATTRIBUTE_CYCLES = {
     "model": ["Model A", "Model B", "Model C", "Model D"],
@@ -22,6 +24,16 @@ def vehicle_number(vehicle_id: Column | str) -> Column:
     return F.regexp_extract(vehicle_id, r"(?<![0-9])[0-9]++\z", 0).try_cast("long")
 
 
+def intended_id(vehicle_id: Column | str) -> Column:
+    """The proper spelling of an id that is off only in case, white space, digit width or padding.
+
+    Null if the id can't be read as a vehicle's at all.
+    """
+    narrow = F.translate(vehicle_id, "０１２３４５６７８９", "0123456789")
+    number = F.regexp_extract(narrow, r"(?i)^\s*+EV-([0-9]++)\s*+\z", 1).try_cast("long")
+    return F.when(number.isNotNull(), F.format_string(ID_FORMAT, number))
+
+
 def vehicle_attribute(name: str, number: Column) -> Column:
     values = ATTRIBUTE_CYCLES[name]
     picked = F.get(F.lit(values), (number % len(values)).cast("int"))

@@ -24,7 +24,7 @@ def train(features: DataFrame) -> LogisticModel:
 
 
 def score(features: DataFrame, model: LogisticModel) -> DataFrame:
-    """Add the exact ``probability``, the rounded ``anomaly_probability`` and the predicted class."""
+    """Add ``probability``, the rounded ``anomaly_probability`` and the predicted class."""
     probability = F.col("probability")
     return features.withColumn("probability", model.probability()).withColumns(
         {"predicted_is_anomaly": probability > 0.5, "anomaly_probability": rounded(probability, 4)}

@@ -73,7 +73,8 @@ def forecast(
     """
     health, fade, years = F.col("state_of_health"), F.col("fade_per_year"), F.col("remaining_years")
     pace = curve.stress("lifetime_cycles") / F.greatest(curve.stress("age_years"), F.lit(1.0))
-    remaining = F.when(health <= end_of_life, 0.0).otherwise(F.try_divide(health - end_of_life, fade))
+    margin = health - end_of_life
+    remaining = F.when(margin <= 0, 0.0).otherwise(F.try_divide(margin, fade))
     last_day = F.date_add("as_of", F.ceil(years * YEAR_DAYS).cast("int"))
     return (
         profiles.withColumns(

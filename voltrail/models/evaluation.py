@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,14 +38,15 @@ def evaluate(scored: DataFrame) -> DataFrame:
     ranked = with_running_totals(tally, "probability", ["negatives"], ["scope"], band)
 
     alerted = probability > 0.5
-    cells = [(alerted, positives), (alerted, negatives), (~alerted, positives), (~alerted, negatives)]
+    cells = product((alerted, ~alerted), (positives, negatives))
     loss = positives * _surprise(probability) + negatives * _surprise(1 - probability)
     wins = positives * (F.col("negatives_below") + negatives / 2)
+    pairs = F.sum(positives).cast("double") * F.sum(negatives)
     measured = ranked.groupBy("scope").agg(
         F.sum(positives + negatives).alias("row_count"),
         *[F.sum(F.when(*cell)).alias(name) for name, cell in zip(_CONFUSION, cells)],
         (F.sum(loss) / F.sum(positives + negatives)).alias("log_loss"),
-        F.try_divide(F.try_divide(F.sum(wins), F.sum(positives)), F.sum(negatives)).alias("roc_auc"),
+        F.try_divide(F.sum(wins), pairs).alias("roc_auc"),
     )
 
     hits, false_alarms, misses, passes = map(F.col, _CONFUSION)
@@ -92,7 +94,10 @@ def feature_drift(daily: DataFrame, run_date: date) -> DataFrame:
         .unpivot("event_date", features, "feature", "value")
         .dropna(subset="value")
         .groupBy("feature", "value")
-        .agg(F.count_if(day < run_date).alias("baseline"), F.count_if(day == run_date).alias("current"))
+        .agg(
+            F.count_if(day < run_date).alias("baseline"),
+            F.count_if(day == run_date).alias("current"),
+        )
     )
     sides = ["baseline", "current"]
     baseline_share, current_share = (

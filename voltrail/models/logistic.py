@@ -44,7 +44,7 @@ class LogisticModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], label: str) -> LogisticModel:
-        """Fit to labelled ``rows``, both classes weighing the same; a gap takes the column's mean."""
+        """Fit to labelled ``rows``, weighing both classes alike; a gap takes its column's mean."""
         is_positive = F.col(label)
         positives, negatives, *means = rows.agg(
             F.count_if(is_positive), F.count_if(~is_positive), *[F.avg(name) for name in features]

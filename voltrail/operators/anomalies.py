@@ -25,8 +25,8 @@ def with_flags(
     """Add ``is_anomaly``, ``anomaly_reason`` and ``processed_at`` to a table or a stream.
 
     By default every reading gets a verdict, and a sound one has a null reason. ``keep_unknown``
-    gives the nightly reading of the rules: the verdict is null where a missing value leaves it open,
-    and the reason is empty text when no rule fires.
+    gives the nightly reading of the rules: the verdict is null where a missing value leaves it
+    open, and the reason is empty text when no rule fires.
     """
     fired = anomaly_rules(limits, keep_unknown)
     verdict, reason = reduce(or_, fired.values()), rules.names_of_true(fired)

@@ -15,7 +15,8 @@ def hourly_counts(messages: DataFrame) -> DataFrame:
     """Counts per hour of publication, from one row per message.
 
     A message has its number of ``deliveries``, and a null ``timestamp`` if it is invalid. Unless it
-    ``is_new`` only its deliveries count. It is late if published over one interval after the reading.
+    ``is_new`` only its deliveries count. It is late if published more than one interval after its
+    reading.
     """
     is_new = F.col("is_new")
     lag = F.when(is_new, clock.seconds_between("timestamp", "publish_time"))

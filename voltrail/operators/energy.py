@@ -9,7 +9,7 @@ from voltrail import schemas
 from voltrail.functions.battery import charged_kw, drawn_kw, times_interval
 from voltrail.functions.clock import HOUR_SECONDS, INTERVAL_SECONDS, seconds_between
 from voltrail.functions.numbers import is_true, rounded
-from voltrail.functions.rules import is_driving
+from voltrail.functions.rules import SOC_RANGE, is_driving
 from voltrail.operators import registry, totals
 from voltrail.operators.distribution import with_running_totals
 from voltrail.operators.readings import identified
@@ -76,6 +76,32 @@ def efficiency_ranking(
     return vehicles.select("*", place).join(ranks, "place").drop("place")
 
 
+def remaining_range(fact: DataFrame, records: DataFrame) -> DataFrame:
+    """How far each vehicle gets on its last reported charge, at its own past consumption.
+
+    The range is null without a rated capacity in the registry or without driving to judge by.
+    """
+    charge = F.when(F.col("battery_soc").between(*SOC_RANGE), F.struct("timestamp", "battery_soc"))
+    judged = is_driving() & F.isnotnull("power_consumption")
+    kwh_per_km = F.try_divide(*[F.sum(F.when(judged, x)) for x in (drawn_kw(), F.col("speed"))])
+    capacity = F.col("battery_capacity_kwh")
+    stored_kwh = F.when(capacity > 0, capacity * F.col("last.battery_soc") / 100)
+    return (
+        identified(fact)
+        .groupBy("vehicle_id")
+        .agg(F.max(charge).alias("last"), kwh_per_km.alias("kwh_per_km"))
+        .dropna(subset="last")
+        .join(registry.current_records(records, ["battery_capacity_kwh"]), "vehicle_id", "left")
+        .select(
+            "vehicle_id",
+            "last.*",
+            stored_kwh.alias("stored_kwh"),
+            "kwh_per_km",
+            F.try_divide(stored_kwh, "kwh_per_km").alias("range_km"),
+        )
+    )
+
+
 def fleet_energy_as_of(
     fact: DataFrame, records: DataFrame, interval_seconds: int = INTERVAL_SECONDS
 ) -> DataFrame:

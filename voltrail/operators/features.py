@@ -92,7 +92,7 @@ def label_balance(labelled: DataFrame) -> DataFrame:
 
 
 def is_held_out(percent: int = HOLDOUT_PERCENT) -> Column:
-    """Whether a vehicle-day is kept for evaluation. A hash of its key decides, so it never moves."""
+    """Whether a vehicle-day is kept for evaluation. A hash of its key alone decides."""
     return F.pmod(F.xxhash64(*schemas.VEHICLE_DAY), F.lit(100)) < percent
 
 

@@ -54,7 +54,7 @@ def bounds(readings: DataFrame) -> DataFrame:
 def completeness(fact: DataFrame, interval_seconds: int = INTERVAL_SECONDS) -> DataFrame:
     """Whether each vehicle-day has a reading in every slot. Repeats don't make up for a hole."""
     expected = clock.slots_per_day(interval_seconds)
-    # Filled slots are bits in 64-bit words, which merge before the shuffle; distinct slots wouldn't.
+    # Filled slots are bits in 64-bit words, which unlike distinct slots merge before the shuffle.
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot") % _WORD_BITS)
     slot = F.pmod(clock.slot_number("timestamp", interval_seconds), F.lit(expected)).cast("int")
     status = (
@@ -94,7 +94,7 @@ def voltage_deviations(readings: DataFrame, tolerance_volts: float = 0.01) -> Da
 
 
 def geofence_breaches(readings: DataFrame) -> DataFrame:
-    """The vehicles seen outside the service area. A receiver without a fix reports (0, 0)."""
+    """The vehicles seen outside the service area, where positions without a fix also lie."""
     outside = ~geo.in_service_area()
     return (
         identified(with_finite_measures(readings))
@@ -103,7 +103,7 @@ def geofence_breaches(readings: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("located"),
             F.count_if(outside).alias("outside"),
-            F.count_if((F.col("latitude") == 0) & (F.col("longitude") == 0)).alias("no_fix"),
+            F.count_if(geo.has_no_fix()).alias("no_fix"),
             F.min(F.when(outside, F.col("timestamp"))).alias("first_outside"),
             F.max(F.when(outside, F.col("timestamp"))).alias("last_outside"),
         )
@@ -142,9 +142,11 @@ def reporting_gaps(fact: DataFrame, interval_seconds: int = INTERVAL_SECONDS) ->
     )
 
 
-def freshness(fact: DataFrame, as_of: datetime, max_age_hours: float = 25.0) -> DataFrame:
-    """The age at ``as_of`` of each vehicle's latest reading, and of the whole fleet's."""
-    now = clock.instant_literal(as_of)
+def freshness(
+    fact: DataFrame, as_of: datetime | None = None, max_age_hours: float = 25.0
+) -> DataFrame:
+    """The age, now or at ``as_of``, of each vehicle's latest reading and of the whole fleet's."""
+    now = clock.instant_literal(as_of) if as_of else F.current_timestamp()
     latest = (
         fact.filter(F.col("timestamp") <= now)
         .groupBy("vehicle_id")

@@ -1,4 +1,4 @@
-"""Small mergeable daily summaries, from which figures over many days follow without the readings."""
+"""Small mergeable daily summaries, which give figures over many days without the readings."""
 
 from __future__ import annotations
 
@@ -47,13 +47,13 @@ def running_percentiles(sketches: DataFrame) -> DataFrame:
 
 def activity_sketches(fact: DataFrame) -> DataFrame:
     """One sketch of the vehicles seen for each one-degree map cell and day."""
-    cell = {"cell_lat": F.floor("latitude").cast("int"), "cell_lon": F.floor("longitude").cast("int")}
+    corner = [F.floor(degrees).cast("int") for degrees in ("latitude", "longitude")]
     # Ids are hashed first because the sketch would skip the empty one.
     sketch = F.hll_sketch_agg(F.xxhash64("vehicle_id"), DISTINCT_SKETCH_BITS)
     return (
         identified(fact)
         .filter(geo.on_globe())
-        .withColumns(cell)
+        .withColumns(dict(zip(_CELL, corner)))
         .groupBy(*_CELL, "event_date", "vehicle_id")
         .count()
         .groupBy(*_CELL, "event_date")

@@ -1,4 +1,4 @@
-"""Battery temperatures: their distribution, the vehicles that stand out, and where to set limits."""
+"""Battery temperatures: their distribution, the vehicles that stand out, and alert limits."""
 
 from __future__ import annotations
 

@@ -9,6 +9,8 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ class _Spread(NamedTuple):
 
     def trimmed_range(self, deviations: float) -> tuple[float, float] | None:
         """The range left without the outliers; none if there are no outliers."""
+        if self.lowest == self.highest:
+            return None
         reach = deviations * self.deviation + _SLACK_DEGREES
         left = max(self.lowest, self.mean - reach), min(self.highest, self.mean + reach)
         return None if left == (self.lowest, self.highest) else left
@@ -44,7 +48,7 @@ def robust_temperature_limits(
     """Mean, deviation and alert limit per model, once sensor faults no longer distort them.
 
     The readings are scanned once, into a count per model and value. Each pass aggregates only that
-    tally, and brings back one row per model that hasn't settled: five at most, the null one included.
+    tally, and brings back one row per model that hasn't settled: five at most, counting null.
     """
     tally = cut_lineage(
         with_attributes(identified(fact).dropna(subset="battery_temperature"), ["model"])
@@ -74,13 +78,14 @@ def _within(ranges: Mapping[str | None, tuple[float, float]]) -> Column:
 
 def _spreads(tally: DataFrame) -> dict[str | None, _Spread]:
     value, weight = F.col("value"), F.col("weight")
-    moments = [F.sum(weight * value**power) / F.sum(weight) for power in (1, 2)]
-    summary = tally.groupBy("model").agg(F.sum(weight), *moments, F.min(value), F.max(value))
-    spreads = {}
-    for model, size, mean, mean_square, lowest, highest in summary.collect():
-        if lowest == highest:
-            spreads[model] = _Spread(size, lowest, 0.0, lowest, highest)
-        else:
-            deviation = math.sqrt(max(mean_square - mean * mean, 0.0))
-            spreads[model] = _Spread(size, mean, deviation, lowest, highest)
-    return spreads
+    # Sums of squares would lose the digits of a narrow spread; the summarizer's updates keep them.
+    summarizer = Summarizer.metrics("mean", "variance")
+    moments = summarizer.summary(array_to_vector(F.array(value)), weight)
+    sample_to_population = 1 - F.sum(weight**2) / F.sum(weight) ** 2
+    summary = tally.groupBy("model").agg(
+        F.sum(weight), moments, sample_to_population, F.min(value), F.max(value)
+    )
+    return {
+        model: _Spread(size, float(mean[0]), math.sqrt(variance[0] * correction), lowest, highest)
+        for model, size, (mean, variance), correction, lowest, highest in summary.collect()
+    }

@@ -1,4 +1,4 @@
-"""Signs of battery wear: cycling, lost capacity and a voltage that leaves its line."""
+"""Signs of battery wear: cycling, lost capacity, drain at rest and a straying voltage."""
 
 from __future__ import annotations
 
@@ -24,10 +24,12 @@ MIN_WATCHED_KM = 20.0
 
 # A reading further than this from the nominal line shows a sensor fault, not the pack.
 _CREDIBLE_RESIDUAL_VOLTS = 50.0
+# The reported charge of a resting pack wanders by up to this much.
+_SOC_NOISE_PCT = 1.0
 
 
 def battery_cycles(fact: DataFrame, deep_soc: float = DEFAULT_LIMITS.low_soc) -> DataFrame:
-    """Per vehicle, all falls of charge as equivalent full cycles, and its dips below ``deep_soc``."""
+    """Per vehicle, its falls of charge as equivalent full cycles, and dips below ``deep_soc``."""
     soc, before = F.col("battery_soc"), F.col("previous.battery_soc")
     plausible = identified(fact).filter(_plausible_soc())
     charges = summary_timeline(plausible, F.max(soc).alias("battery_soc"))
@@ -60,6 +62,35 @@ def capacity_estimates(
     )
 
 
+def standstill_drain(fact: DataFrame, interval_seconds: int = INTERVAL_SECONDS) -> DataFrame:
+    """The charge that each vehicle loses per day while it stands unplugged.
+
+    It is ``idle`` while it keeps reporting, and ``asleep`` in longer silences. A step in which the
+    charge rose by more than sensor noise hides a charging session and is left out.
+    """
+    seconds = clock.seconds_between("previous.timestamp", "timestamp")
+    stood = (
+        (F.col("odometer") == F.col("previous.odometer"))
+        & (F.col("speed") == 0)
+        & ~(F.col("charging_status") | F.col("previous.charging_status"))
+        & (_gain() <= _SOC_NOISE_PCT)
+    )
+    modes = {"idle": seconds <= interval_seconds, "asleep": seconds > interval_seconds}
+    amounts = {"hours": seconds / clock.HOUR_SECONDS, "loss": 0.0 - _gain()}
+    totals = {
+        f"{mode}_{name}": Total(F.sum, F.when(stood & applies, amount).otherwise(0.0))
+        for mode, applies in modes.items()
+        for name, amount in amounts.items()
+    }
+    rates = {f"{m}_pct_per_day": 24 * F.try_divide(f"{m}_loss", f"{m}_hours") for m in modes}
+    return (
+        _pack_totals(fact, totals, "speed", "odometer")
+        .filter(F.col("idle_hours") + F.col("asleep_hours") > 0)
+        .withColumns(rates)
+        .drop("idle_loss", "asleep_loss")
+    )
+
+
 def voltage_curves(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     """Each vehicle's least-squares line of voltage against charge, where there is enough to fit."""
     charge = F.col("battery_soc") - HALF_CHARGE_PCT
@@ -96,7 +127,7 @@ def wear_profiles(
         "odometer_km": Total(F.max, F.when(F.col("odometer") >= 0, F.col("odometer"))),
         "last_reading": Total(F.max, F.col("timestamp")),
     }
-    listed = registry.current_records(records, ["model", "manufacture_year", "battery_capacity_kwh"])
+    listed = registry.current_records(records)
     as_of = clock.utc_day("last_reading")
     age = F.year(as_of) + F.dayofyear(as_of) / YEAR_DAYS - (F.col("manufacture_year") + 0.5)
     cycles_per_km = F.when(F.col("km") >= MIN_WATCHED_KM, F.col("cycles") / F.col("km"))
@@ -128,7 +159,8 @@ def _charging_steps(interval_seconds: int) -> dict[str, Total]:
     seconds = clock.seconds_between("previous.timestamp", "timestamp")
     plugged = F.col("charging_status") & F.col("previous.charging_status")
     is_step = plugged & _gain().isNotNull() & (charged_kw() > 0) & (seconds <= interval_seconds)
-    amounts = {"steps": F.lit(1), "kwh": charged_kw() * seconds / clock.HOUR_SECONDS, "gain": _gain()}
+    kwh = charged_kw() * seconds / clock.HOUR_SECONDS
+    amounts = {"steps": F.lit(1), "kwh": kwh, "gain": _gain()}
     return {name: Total(F.sum, F.when(is_step, amount)) for name, amount in amounts.items()}
 
 

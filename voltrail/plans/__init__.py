@@ -1 +1 @@
-"""Batch jobs: each reads stored tables, applies operators and stores the result. All can be rerun."""
+"""Repeatable batch jobs: each reads stored tables, applies operators and stores the result."""

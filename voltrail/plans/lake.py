@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltrail import schemas
+from voltrail.operators.quality import schema_drift
 from voltrail.operators.readings import to_fact, with_finite_measures
 from voltrail.session import concurrently
 from voltrail.sources.lake import Lake
@@ -71,17 +72,25 @@ def read_as_fact(lake: Lake, first: Day | None = None, last: Day | None = None)
     return lake.readings.read_between(first, last).withColumnRenamed("date", "event_date")
 
 
+def check_schemas(lake: Lake) -> DataFrame:
+    """Per day, its rows and the gravest way in which one of its files has drifted, if any has."""
+    return schema_drift(lake.footers())
+
+
 def compact(
-    lake: Lake, days: Iterable[Day] | None = None, target_bytes: int = TARGET_FILE_BYTES
+    lake: Lake,
+    first: Day | None = None,
+    last: Day | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
 ) -> list[CompactedDay]:
-    """Rewrite ``days``, or all days, into few files that are sorted by vehicle and time.
+    """Rewrite each day from ``first`` to ``last`` into few files, sorted by vehicle and time.
 
     The old files go only after the new ones are complete and hold as many rows for every day.
     """
     table = lake.readings
     table.recover()
-    chosen = table.days() if days is None else map(str, days)
-    before = {day: files for day in chosen if (files := table.day_folder(day).entries())}
+    days = table.days(first, last)
+    before = {day: files for day in days if (files := table.day_folder(day).entries())}
     if not before:
         return []
     wanted = {

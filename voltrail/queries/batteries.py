@@ -43,6 +43,11 @@ def battery_capacity_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return wear.capacity_estimates(read_fact(spark, data_dir), Inputs(spark, data_dir).registry())
 
 
+def standstill_drain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charge that each vehicle loses per day while idling and while switched off."""
+    return wear.standstill_drain(read_fact(spark, data_dir))
+
+
 def voltage_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's own line of voltage against state of charge."""
     return wear.voltage_curves(Inputs(spark, data_dir).readings())

@@ -27,6 +27,11 @@ def efficiency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.efficiency_ranking(read_fact(spark, data_dir), Inputs(spark, data_dir).registry())
 
 
+def remaining_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each vehicle can still drive on its last reported charge."""
+    return energy.remaining_range(read_fact(spark, data_dir), Inputs(spark, data_dir).registry())
+
+
 def fleet_energy_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily energy, charged to the fleet that ran the vehicle at the moment of each reading."""
     return energy.fleet_energy_as_of(read_fact(spark, data_dir), Inputs(spark, data_dir).registry())

@@ -6,7 +6,7 @@ from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.operators import quality
+from voltrail.operators import faults, quality
 from voltrail.operators.messages import valid_readings
 from voltrail.queries.workspace import RUN_DATE, read_fact
 from voltrail.sources.inputs import Inputs
@@ -39,7 +39,9 @@ def dq_odometer(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.odometer_falls(read_fact(spark, data_dir))
 
 
-def dq_freshness(spark: SparkSession, data_dir: str, as_of: datetime = END_OF_RUN_DATE) -> DataFrame:
+def dq_freshness(
+    spark: SparkSession, data_dir: str, as_of: datetime = END_OF_RUN_DATE
+) -> DataFrame:
     """Whether the fleet, and each vehicle, has reported within the last 25 hours."""
     return quality.freshness(read_fact(spark, data_dir), as_of)
 
@@ -54,6 +56,21 @@ def dq_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reporting_gaps(read_fact(spark, data_dir))
 
 
+def dq_dead_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days on which a vehicle reported while one of its sensors gave nothing."""
+    return faults.dead_sensors(read_fact(spark, data_dir))
+
+
+def dq_position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions that a vehicle can't have reached from its previous one."""
+    return faults.position_jumps(read_fact(spark, data_dir))
+
+
+def dq_vehicle_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelled vehicle ids, each with the id that it probably stands for."""
+    return faults.malformed_ids(Inputs(spark, data_dir).readings())
+
+
 def stream_lake_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the readings that only the lake or only the topic has, and those that disagree."""
     streamed = valid_readings(Inputs(spark, data_dir).topic().read())

@@ -80,7 +80,7 @@ def high_risk_count(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 def next_day_risk(
     spark: SparkSession, data_dir: str, test_from: date = date(2025, 6, 1)
 ) -> DataFrame:
-    """The chance that each battery runs hot the next day, learned from days before ``test_from``."""
+    """The chance that each battery runs hot the next day, learned before ``test_from``."""
     warehouse = workspace.empty_warehouse(spark)
     return scoring.backtest_next_day_model(_daily(spark, data_dir), warehouse, test_from)
 

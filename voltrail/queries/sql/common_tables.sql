@@ -87,7 +87,8 @@ typed_fields AS (
               try_cast(value AS DOUBLE), NULL) AS number,
            CASE WHEN json_type = 'string' AND regexp_full_match(value,
                     '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?')
-                THEN try_cast(value || if(regexp_matches(value, 'T.*[Z+-]'), '', 'Z') AS TIMESTAMPTZ)
+                THEN try_cast(value || if(regexp_matches(value, 'T.*[Z+-]'), '', 'Z')
+                              AS TIMESTAMPTZ)
            END AS instant
     FROM fields
 ),
@@ -133,7 +134,8 @@ landed AS (
 nightly_flags AS (
     SELECT vehicle_id, timestamp, battery_soc, battery_temperature, motor_temperature, speed,
            power_consumption, charging_status, battery OR motor OR low AS is_anomaly,
-           concat_ws(',', if(battery, 'battery_temp_high', NULL), if(motor, 'motor_temp_high', NULL),
+           concat_ws(',', if(battery, 'battery_temp_high', NULL),
+                     if(motor, 'motor_temp_high', NULL),
                      if(low, 'low_soc_while_driving', NULL)) AS anomaly_reason, event_date
     FROM (
         SELECT *, battery_temperature > 38 AS battery, motor_temperature > 70 AS motor,

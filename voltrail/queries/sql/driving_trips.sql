@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, (lag(driving) OVER w AND epoch_us(timestamp) - epoch_us(lag(timestamp) OVER w) <= 900e6)
+    SELECT *,
+           (lag(driving) OVER w AND epoch_us(timestamp) - epoch_us(lag(timestamp) OVER w) <= 900e6)
               IS NOT TRUE AS opens
     FROM (SELECT *, speed > 0 AND charging_status IS NOT TRUE AS driving FROM instants)
     WINDOW w AS (PARTITION BY vehicle_id ORDER BY timestamp)

@@ -14,6 +14,7 @@ SELECT feature, count(earlier) AS baseline_rows, count(today) AS current_rows,
 FROM (
     SELECT *, abs(count(earlier) OVER so_far / nullif(count(earlier) OVER whole, 0)
                   - count(today) OVER so_far / nullif(count(today) OVER whole, 0)) AS distance
-    FROM sides WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY value)
+    FROM sides
+    WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY value)
 )
 GROUP BY feature

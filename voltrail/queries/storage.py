@@ -44,7 +44,7 @@ def lake_day_scan(
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's content and file counts after compacting a lake that late uploads were added to."""
+    """Each day's content and file counts after compacting a lake with late uploads in it."""
     lake = workspace.filled_lake(spark, data_dir)
     append_upload(Inputs(spark, data_dir).late_readings(), lake, "late")
     files = small_table(spark, compact(lake), "day string, files_before long, files_after long")

@@ -29,7 +29,9 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drained(spark, data_dir, _start_enrichment).enriched.read().drop("event_date")
 
 
-def replace_streamed_day(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def replace_streamed_day(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """The enriched table after the nightly flags have superseded one day of the stream's."""
     enriched = _drained(spark, data_dir, _start_enrichment).enriched
     replace_day(workspace.read_fact(spark, data_dir), enriched, run_date)

@@ -69,11 +69,12 @@ class Table:
 
     # Reading
 
-    def days(self) -> list[str]:
-        """The days that have a folder, as ISO text."""
+    def days(self, first: Day | None = None, last: Day | None = None) -> list[str]:
+        """The days that have a folder, as ISO text; either end of their range may be left open."""
         prefix = f"{self.day_column}="
         names = [entry.name for entry in self.folder.entries()]
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        days = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        return [day for day in days if str(first or day) <= day <= str(last or day)]
 
     def days_in(self, rows: DataFrame) -> list[str]:
         """The days to which ``rows`` belong; the calendar bounds their number."""
@@ -99,7 +100,7 @@ class Table:
         """The rows from day ``first`` to day ``last``; either end may be left open."""
         if first is None and last is None:
             return self.read()
-        return self.read_days(d for d in self.days() if str(first or d) <= d <= str(last or d))
+        return self.read_days(self.days(first, last))
 
     def read_matching(self, groups: DataFrame) -> DataFrame:
         """The rows that match a row of ``groups`` in all its columns, which include any day."""

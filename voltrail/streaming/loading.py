@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,11 +32,11 @@ def start_enrichment(
     """Append every valid delivery, with its anomaly flags, to a table that must already exist."""
     enriched.require()
     flagged = with_flags(subscription.readings(*schemas.ENRICHED_INPUT.names, "event_date"), limits)
-    return subscription.start(flagged, lambda rows, load: enriched.append(rows, load, regroup=False))
+    return subscription.start(flagged, partial(enriched.append, regroup=False))
 
 
 def start_landing(subscription: Subscription, warehouse: Warehouse) -> StreamingQuery:
-    """Land each delivery that fits the raw stream table; keep the others apart with their payloads."""
+    """Land each delivery that fits the raw stream table; keep the others' payloads apart."""
     fits = F.col("reason").isNull()
     stream = (
         fit_to_columns(subscription.topic.stream())
@@ -89,7 +91,7 @@ def start_lake_load(lake: Lake, warehouse: Warehouse, every: str | None = None)
     )
     return start_batches(
         files.withColumnRenamed("date", "event_date"),
-        lambda rows, load: warehouse.fact.append(rows, load, regroup=False),
+        partial(warehouse.fact.append, regroup=False),
         warehouse.progress_folder("lake-load"),
         every,
     )

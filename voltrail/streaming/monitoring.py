@@ -33,7 +33,7 @@ def start_vehicle_state(subscription: Subscription, warehouse: Warehouse) -> Str
 def start_fleet_alerts(
     subscription: Subscription, warehouse: Warehouse, limits: Limits = DEFAULT_LIMITS
 ) -> StreamingQuery:
-    """Append one alert per anomalous message, addressed by the registry as it stands at that batch."""
+    """Append one alert per anomalous message, addressed by the registry as it then stands."""
 
     def route(batch: DataFrame, load: str) -> None:
         owners = warehouse.registry.read_or_empty().select(
@@ -88,4 +88,5 @@ def start_delivery_health(subscription: Subscription, warehouse: Warehouse) -> S
 
     decoded = decode(subscription.topic.stream())
     taken = F.when(F.col("fault").isNull(), F.col("timestamp")).alias("timestamp")
-    return subscription.start_per_message(decoded.select("message_id", "publish_time", taken), count)
+    stream = decoded.select("message_id", "publish_time", taken)
+    return subscription.start_per_message(stream, count)

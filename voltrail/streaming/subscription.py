@@ -26,7 +26,7 @@ def start_batches(
     """Call ``handle(batch, load)`` for each micro-batch, keeping the checkpoint in ``folder``.
 
     ``load`` names the batch, and is the same when Spark replays it after a stop; tables use it to
-    take a batch only once. With ``every``, such as ``"1 minute"``, the job runs until it is stopped.
+    take a batch only once. With ``every``, such as ``"1 minute"``, the job runs until stopped.
     Without, it drains: it finishes what has arrived and ends.
     """
 
@@ -78,9 +78,11 @@ class Subscription:
         return self.start(stream, on_batch)
 
     def start_on_new_readings(self, columns: list[str], handle: BatchHandler) -> StreamingQuery:
-        """Hand ``columns`` of each valid message to ``handle`` once, however often it is delivered."""
+        """Hand ``columns`` of each valid message to ``handle`` once, however often it comes."""
         stream = self.readings("message_id", "publish_time", *columns)
-        return self.start_per_message(stream, lambda rows, load: handle(rows.filter("is_new"), load))
+        return self.start_per_message(
+            stream, lambda messages, load: handle(messages.filter("is_new"), load)
+        )
 
 
 def _with_novelty(messages: DataFrame, seen: Table) -> DataFrame:
@@ -88,7 +90,9 @@ def _with_novelty(messages: DataFrame, seen: Table) -> DataFrame:
         return messages.withColumn("is_new", F.lit(True))
     # Copies share their day of publication, and the range of ids lets the scan skip most files.
     days, lowest, highest = messages.agg(
-        F.collect_set(F.col("publish_date").cast("string")), F.min("message_id"), F.max("message_id")
+        F.collect_set(F.col("publish_date").cast("string")),
+        F.min("message_id"),
+        F.max("message_id"),
     ).first()
     known = seen.read_days(days).filter(F.col("message_id").between(lowest, highest))
     flags = known.select("message_id").distinct().withColumn("is_new", F.lit(False))
