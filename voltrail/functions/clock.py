@@ -15,9 +15,8 @@ SECOND_MICROS = 1_000_000
 INTERVAL_SECONDS = 300
 
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_INSTANT_PATTERN = (
-    rf"^(?!0000)\d{{4}}-\d\d-\d\dT{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?(?:Z|[+-]{_HOUR_MINUTE})?\z"
-)
+_WALL_CLOCK = rf"(?!0000)\d{{4}}-\d\d-\d\dT{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?"
+_INSTANT = rf"^({_WALL_CLOCK})(?:Z|[+-]{_HOUR_MINUTE})?\z"
 
 
 def slots_per_day(seconds: int) -> int:
@@ -83,14 +82,11 @@ def parse_instant(text: Column) -> Column:
     Text without a zone is UTC. A plain cast would read it in the session's zone, and would also
     accept bare dates, zone names and words such as ``epoch``.
     """
+    as_if_utc = F.concat(F.regexp_extract(text, _INSTANT, 1), F.lit("Z")).try_cast("timestamp")
     sign = F.substring(text, -6, 1)
-    has_offset = sign.isin("+", "-")
-    minutes = F.substring(text, -5, 2).cast("long") * 60 + F.substring(text, -2, 2).cast("long")
-    offset = F.when(~has_offset, 0).when(sign == "+", minutes).otherwise(-minutes)
-    zone_length = F.when(has_offset, 6).when(text.endswith("Z"), 1).otherwise(0)
-    wall_clock = F.concat(F.left(text, F.length(text) - zone_length), F.lit("Z"))
-    micros = F.unix_micros(wall_clock.try_cast("timestamp")) - offset * 60 * SECOND_MICROS
-    return F.when(text.rlike(_INSTANT_PATTERN), F.timestamp_micros(micros))
+    hours, minutes = F.substring(text, -6, 3), F.concat(sign, F.substring(text, -2, 2))
+    ahead = F.when(sign.isin("+", "-"), hours.try_cast("long") * 60 + minutes.try_cast("long"))
+    return F.timestamp_micros(F.unix_micros(as_if_utc) - ahead.otherwise(0) * 60 * SECOND_MICROS)
 
 
 def _padded(number: Column, width: int) -> Column:

@@ -36,8 +36,8 @@ _PLAIN_VALUES = {
 }
 
 
-def plain_tokens(text: Column, schema: T.StructType) -> Column:
-    """The tokens of an object that has just the fields of ``schema``, in order, with plain values.
+def plain_listing(text: Column, schema: T.StructType) -> Column:
+    """The tokens, joined by commas, of an object with just the fields of ``schema``, all plain.
 
     Nearly all senders write this layout, and one pattern reads it at a third of the cost of
     ``parse_object``. Any other text gives null, and so does any that isn't ASCII.
@@ -50,7 +50,7 @@ def plain_tokens(text: Column, schema: T.StructType) -> Column:
     )
     listed = F.regexp_replace(text, f"(?s)^(?:{layout}|.*+)", listing)
     unmatched = re.sub(r"\$\d+", "", listing)
-    return F.split(F.nullif(listed, F.lit(unmatched)), ",")
+    return F.nullif(listed, F.lit(unmatched))
 
 
 def parse_object(text: Column, names: Sequence[str] | None = None) -> Column:
@@ -72,9 +72,13 @@ def object_tokens(parsed: Column) -> Column:
     return F.when(parsed["fault"].isNull() & ended, F.get(elements, 0))
 
 
-def is_one_value(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON value, of any type."""
-    parsed = _parse(text, "string", f'"{_END}"')
+def parse_value(text: Column) -> Column:
+    """Parse ``text`` for ``is_one_value``."""
+    return _parse(text, "string", f'"{_END}"')
+
+
+def is_one_value(parsed: Column) -> Column:
+    """Whether the text was exactly one JSON value, of any type."""
     elements = parsed["elements"]
     ended = (F.array_size(elements) == 2) & (F.get(elements, 1) == _END)
     return is_true(parsed["fault"].isNull() & ended)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.functions import clock
+from voltrail.operators.messages import decode
 
 _HOUR = ["publish_date", "hour_start"]
 _COUNTS = ["deliveries", "messages", "invalid", "late", "early"]
@@ -14,14 +15,14 @@ _COUNTS = ["deliveries", "messages", "invalid", "late", "early"]
 def hourly_counts(messages: DataFrame) -> DataFrame:
     """Counts per hour of publication, from one row per message.
 
-    A message has its number of ``deliveries``, and a null ``timestamp`` if it is invalid. Unless it
-    ``is_new`` only its deliveries count. It is late if published more than one interval after its
-    reading.
+    A message has its number of ``deliveries``, and unless it ``is_new`` only those count. It is
+    late if it was published more than one interval after its reading.
     """
     is_new = F.col("is_new")
-    lag = F.when(is_new, clock.seconds_between("timestamp", "publish_time"))
+    lag = F.when(is_new & F.isnull("fault"), clock.seconds_between("timestamp", "publish_time"))
     return (
-        messages.withColumn("hour_start", clock.slot_start("publish_time", clock.HOUR_SECONDS))
+        decode(messages, ["timestamp"])
+        .withColumn("hour_start", clock.slot_start("publish_time", clock.HOUR_SECONDS))
         .groupBy(_HOUR)
         .agg(
             F.sum("deliveries").alias("deliveries"),

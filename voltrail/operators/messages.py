@@ -25,20 +25,15 @@ def with_payload(fact: DataFrame) -> DataFrame:
     return fact.withColumn("payload", F.to_json(fields, {"ignoreNullFields": "false"}))
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Every message with the reading that its ``payload`` holds, as far as it can be read.
+def decode(messages: DataFrame, fields: Sequence[str] = _FIELDS) -> DataFrame:
+    """Every message with the ``fields`` of the reading in its ``payload``, or ``timestamp_text``.
 
     ``fault`` says why a message is no usable reading, and is null otherwise. A reading must name a
     vehicle and an instant; a missing or mistyped measure merely becomes null.
     """
     unnamed = ~is_true(F.col("vehicle_id") != "")
     fault = F.when(unnamed, "bad_vehicle_id").when(F.isnull("timestamp"), "bad_timestamp")
-    return _typed(messages).select(
-        *messages.columns,
-        *_FIELDS,
-        "timestamp_text",
-        F.coalesce("syntax_fault", fault).alias("fault"),
-    )
+    return _typed(_opened(messages)).select(*messages.columns, _with_fault(fields, fault))
 
 
 def fit_to_columns(messages: DataFrame) -> DataFrame:
@@ -51,12 +46,11 @@ def fit_to_columns(messages: DataFrame) -> DataFrame:
         return ~json.token_type(token).isin(F.lit("null"), declared)
 
     declared_types = F.lit([_JSON_TYPES[field.dataType.typeName()] for field in schemas.READING])
-    mistyped = F.array_contains(F.zip_with("tokens", declared_types, misfits), True)
+    mistyped = F.array_contains(F.zip_with(F.array("fields.*"), declared_types, misfits), True)
     misdated = F.isnotnull("timestamp_text") & F.isnull("timestamp")
-    fault = F.when(F.isnull("plain") & mistyped, "wrong_type").when(misdated, "bad_timestamp")
-    return _typed(messages).select(
-        *messages.columns, *_FIELDS, F.coalesce("syntax_fault", fault).alias("fault")
-    )
+    fault = F.when(F.col("mistyped"), "wrong_type").when(misdated, "bad_timestamp")
+    typed = _typed(_opened(messages).withColumn("mistyped", mistyped))
+    return typed.select(*messages.columns, _with_fault(_FIELDS, fault))
 
 
 def valid_readings(messages: DataFrame) -> DataFrame:
@@ -69,7 +63,7 @@ def valid_readings(messages: DataFrame) -> DataFrame:
 def rejects(messages: DataFrame) -> DataFrame:
     """Each message that ``valid_readings`` drops, once, with the reason and its deliveries."""
     return (
-        decode(messages)
+        decode(messages, fields=())
         .filter(F.isnotnull("fault"))
         .groupBy(*schemas.MESSAGE.names, F.col("fault").alias("reason"))
         .agg(F.count("*").alias("deliveries"))
@@ -83,16 +77,17 @@ def field_profile(messages: DataFrame) -> DataFrame:
     Messages come in few shapes. They are counted by shape, and only shapes are split into fields.
     """
     sent_names = F.transform(F.map_keys("fields"), json.as_string)
-    sent_types = F.transform(F.coalesce("plain", F.map_values("fields")), json.token_type)
+    tokens = F.coalesce(F.split("plain", ","), F.map_values("fields"))
+    sent_types = F.transform(tokens, json.token_type)
     shapes = (
         _opened(messages, names=None)
-        .filter(F.isnull("syntax_fault"))
         .select("message_id", "publish_time", sent_names.alias("names"), sent_types.alias("types"))
         .distinct()
         .groupBy("names", "types")
         .agg(F.count("*").alias("messages"), F.min("publish_time").alias("first_published"))
     )
-    names = F.coalesce("names", F.lit(_FIELDS))
+    # A plain message has types but no names of its own, and an unreadable one has neither.
+    names = F.when(F.isnotnull("types"), F.coalesce("names", F.lit(_FIELDS)))
     last_use = F.size(names) - F.array_position(F.reverse(names), F.col("field"))
     return (
         shapes.withColumn("field", F.explode(F.array_distinct(names)))
@@ -105,45 +100,48 @@ def field_profile(messages: DataFrame) -> DataFrame:
     )
 
 
-def _typed(messages: DataFrame) -> DataFrame:
+def _with_fault(fields: Sequence[str], content_fault: Column) -> Column:
+    """Selects ``fields``, and as ``fault`` one of syntax or else ``content_fault``."""
+    fault = (
+        F.when(F.isnotnull("plain") | F.isnotnull("fields"), content_fault)
+        .when(F.isnull("text"), "not_utf8")
+        .when(json.is_one_value(F.col("other_value")), "not_object")
+        .otherwise("not_json")
+    )
+    # No filter passes a generator. Without one, each later filter would get its own copy of the
+    # whole decoding when the optimizer pushes it down.
+    return F.inline(F.array(F.struct(*fields, fault.alias("fault"))))
+
+
+def _typed(opened: DataFrame) -> DataFrame:
     """Add the ``tokens`` of the reading's fields, and the columns that they convert to."""
     token = {name: F.get("tokens", position) for position, name in enumerate(_FIELDS)}
     vehicle = token["vehicle_id"]
     numeric_id = F.when(vehicle.rlike(r"^-?[1-9]\d*\z"), vehicle)
+    values = {
+        "vehicle_id": F.coalesce(json.as_string(vehicle), numeric_id),
+        "timestamp_text": json.as_string(token["timestamp"]),
+        "charging_status": json.as_boolean(token["charging_status"]),
+        **{name: json.as_number(token[name]) for name in schemas.MEASURES},
+    }
     return (
-        _opened(messages, _FIELDS)
-        .withColumn("tokens", _once(F.coalesce("plain", F.array("fields.*"))))
-        .withColumn("timestamp_text", json.as_string(token["timestamp"]))
-        .withColumns(
-            {
-                "vehicle_id": F.coalesce(json.as_string(vehicle), numeric_id),
-                "timestamp": _once(clock.parse_instant(F.col("timestamp_text"))),
-                "charging_status": json.as_boolean(token["charging_status"]),
-                **{name: json.as_number(token[name]) for name in schemas.MEASURES},
-            }
-        )
+        opened.withColumn("tokens", F.coalesce(F.split("plain", ","), F.array("fields.*")))
+        .withColumns(values)
+        .withColumn("timestamp", clock.parse_instant(F.col("timestamp_text")))
         .transform(with_finite_measures)
     )
 
 
-def _opened(messages: DataFrame, names: Sequence[str] | None) -> DataFrame:
-    """Add the payload's ``plain`` tokens, or else its parsed ``fields``, or a ``syntax_fault``."""
+def _opened(messages: DataFrame, names: Sequence[str] | None = _FIELDS) -> DataFrame:
+    """Add the payload's ``plain`` listing, or else its ``text`` and the ``fields`` in that."""
     raw, text = F.col("payload").cast("string"), F.col("text")
-    syntax_fault = (
-        F.when(F.isnotnull("plain") | F.isnotnull("fields"), None)
-        .when(text.isNull(), "not_utf8")
-        .when(json.is_one_value(text), "not_object")
-        .otherwise("not_json")
-    )
+    parses = {
+        "parsed": json.parse_object(text, names),
+        "other_value": F.when(~text.startswith("{"), json.parse_value(text)),
+    }
     return (
-        messages.withColumn("plain", _once(json.plain_tokens(raw, schemas.READING)))
+        messages.withColumn("plain", json.plain_listing(raw, schemas.READING))
         .withColumn("text", F.when(F.isnull("plain"), F.try_validate_utf8(raw)))
-        .withColumn("parsed", _once(json.parse_object(text, names)))
+        .withColumns(parses)
         .withColumn("fields", json.object_tokens(F.col("parsed")))
-        .withColumn("syntax_fault", _once(syntax_fault))
     )
-
-
-def _once(costly: Column) -> Column:
-    """Keep the optimizer from copying ``costly`` into filters on it: none passes a generator."""
-    return F.explode(F.array(costly))

@@ -35,16 +35,16 @@ def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading as a published message, beside the fields decoded from it again."""
-    payload = F.col("payload").cast("string")
-    return decode(_published(spark, data_dir, limit=None)).select(
-        payload.alias("payload"), "vehicle_id", "timestamp_text", *schemas.READING_VALUES
-    )
+    fields = ["vehicle_id", "timestamp_text", *schemas.READING_VALUES]
+    decoded = decode(_published(spark, data_dir, limit=None), fields)
+    return decoded.select(F.col("payload").cast("string"), *fields)
 
 
 def publish_capped(spark: SparkSession, data_dir: str, limit: int | None = 500) -> DataFrame:
     """A trial run of the first ``limit`` readings by vehicle and time, numbered as published."""
     messages = _published(spark, data_dir, limit).withColumn("sent", F.lit(1))
-    return decode(with_running_totals(messages, "message_id", ["sent"])).select(
+    numbered = with_running_totals(messages, "message_id", ["sent"])
+    return decode(numbered, schemas.READING_KEY).select(
         (F.col("sent_below") + 1).cast("int").alias("position"),
         *schemas.READING_KEY,
         F.col("payload").cast("string"),

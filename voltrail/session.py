@@ -44,11 +44,12 @@ def get_session(
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path that all executors can reach, for data that needn't outlive this process.
+    """A new path that all executors can reach, for data that needn't outlive this process."""
+    return f"{_own_folder(spark).path}/{label}-{uuid.uuid4().hex}"
 
-    A cluster must name its shared folder in ``spark.checkpoint.dir``. Only a local session falls
-    back on the machine's temporary folder.
-    """
+
+def _own_folder(spark: SparkSession) -> WorkFolder:
+    """A cluster must name a shared folder. Only a local session falls back on the temporary one."""
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
@@ -58,7 +59,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     with _own_folders_lock:
         if shared not in _own_folders:
             _own_folders[shared] = WorkFolder(Location(spark, shared), "voltrail")
-    return f"{_own_folders[shared].path}/{label}-{uuid.uuid4().hex}"
+    return _own_folders[shared]
 
 
 @atexit.register
@@ -74,7 +75,20 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
     The copy outlives any executor, and Spark knows its true size when it chooses a join.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def written(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cut_lineage``, but the copy goes afterwards, so an endless stream piles up none."""
+    folder = WorkFolder(_own_folder(rows.sparkSession), "batch")
+    try:
+        yield _write_and_read(rows, f"{folder.path}/rows")
+    finally:
+        folder.discard()
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

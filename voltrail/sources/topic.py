@@ -15,6 +15,9 @@ from voltrail.sources.tables import Table
 KAFKA = "kafka"
 _OFFSET_BITS = 48
 
+# A stream would otherwise skip a file that is a week older than the newest, such as a restored one.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -48,7 +51,8 @@ class Topic:
             return from_kafka(reader.option("subscribe", self.location).load())
         # A pattern, because the file source takes no plain path of a single file.
         parent, name = split(self.location.rstrip("/"))
-        return reader.schema(schemas.MESSAGE).load(join(parent, f"{{{name}}}"))
+        pattern = join(parent, f"{{{name}}}")
+        return reader.load(pattern, schema=schemas.MESSAGE, maxFileAge=ANY_FILE_AGE)
 
     def send(self, rows: DataFrame) -> None:
         """Deliver the ``payload`` of each row as a new message."""

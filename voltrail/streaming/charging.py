@@ -18,7 +18,7 @@ from voltrail.operators import charging
 from voltrail.operators.readings import greatest_per_key
 from voltrail.operators.timeline import with_slice
 from voltrail.schemas import READING_KEY, VEHICLE_DAY
-from voltrail.session import cached, concurrently
+from voltrail.session import concurrently, written
 from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming.subscription import Subscription
 
@@ -34,20 +34,21 @@ def start_charge_starts(subscription: Subscription, warehouse: Warehouse) -> Str
     def detect_anew(questioned: DataFrame) -> None:
         days = questioned.select(VEHICLE_DAY)
         lead_ins = questioned.dropna(subset="lead_in").select("lead_in.*")
-        with cached(log.read_matching(days).unionByName(lead_ins)) as history:
-            readings = with_slice(greatest_per_key(history, READING_KEY, ["message_id"]), history)
-            starts = charging.plug_ins(readings).join(days, VEHICLE_DAY, "semi")
-            warehouse.charge_starts.replace_groups(days, starts)
+        logged = log.read_days(log.days_in(days))
+        history = logged.join(days, VEHICLE_DAY, "semi").unionByName(lead_ins)
+        readings = with_slice(greatest_per_key(history, READING_KEY, ["message_id"]), logged)
+        starts = charging.plug_ins(readings).join(days, VEHICLE_DAY, "semi")
+        warehouse.charge_starts.replace_groups(days, starts)
 
     def update(batch: DataFrame, load: str) -> None:
-        with cached(batch):
+        with written(batch) as readings:
             concurrently(
                 batch.sparkSession,
-                lambda: log.append(batch, load, regroup=False),
-                lambda: closings.merge(batch, close_days, load),
+                lambda: log.append(readings, load, regroup=False),
+                lambda: closings.merge(_closing_readings(readings), close_days, load),
             )
-            touched = batch.select(VEHICLE_DAY).distinct()
-            with cached(_days_in_question(closings.read(), touched)) as questioned:
+            touched = readings.select(VEHICLE_DAY).distinct()
+            with written(_days_in_question(closings.read(), touched)) as questioned:
                 detect_anew(questioned)
 
     return subscription.start(subscription.readings(*log.schema.names), update)
@@ -86,11 +87,11 @@ def start_low_charge_followup(
         return rows.select("vehicle_id", both).distinct()
 
     def update(batch: DataFrame, load: str) -> None:
-        with cached(batch), cached(own_and(batch, answerable_from)) as days:
-            log.append(batch, load, regroup=False)
-            events = log.read_matching(own_and(days, F.date_add("event_date", 1)))
-            dated = charging.followups(events).withColumn("event_date", utc_day("warned_at"))
-            warehouse.followups.replace_groups(days, dated.join(days, VEHICLE_DAY, "semi"))
+        with written(batch) as new, written(own_and(new, answerable_from)) as days:
+            log.append(new, load, regroup=False)
+            with written(log.read_matching(own_and(days, F.date_add("event_date", 1)))) as events:
+                found = charging.followups(events).withColumn("event_date", utc_day("warned_at"))
+                warehouse.followups.replace_groups(days, found.join(days, VEHICLE_DAY, "semi"))
 
     readings = subscription.readings(*schemas.ENRICHED_INPUT.names, "event_date")
     return subscription.start(charging.charge_events(readings, limits), update)

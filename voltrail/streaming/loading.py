@@ -17,14 +17,12 @@ from voltrail.operators.readings import least_per_key
 from voltrail.session import cached
 from voltrail.sources.lake import Lake
 from voltrail.sources.tables import Table
+from voltrail.sources.topic import ANY_FILE_AGE
 from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming.subscription import Subscription, start_batches
 
 _FIRST_PUBLISHED = ["publish_time", "message_id"]
 
-# Spark would otherwise skip a file that is a week older than the newest, such as a restored one.
-_ANY_FILE_AGE = "36500d"
-
 
 def start_enrichment(
     subscription: Subscription, enriched: Table, limits: Limits = DEFAULT_LIMITS
@@ -86,7 +84,7 @@ def start_lake_load(lake: Lake, warehouse: Warehouse, every: str | None = None)
     """
     files = (
         lake.spark.readStream.schema(schemas.LAKE)
-        .option("maxFileAge", _ANY_FILE_AGE)
+        .option("maxFileAge", ANY_FILE_AGE)
         .parquet(lake.readings.path)
     )
     return start_batches(

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from voltrail import schemas
 from voltrail.functions.rules import DEFAULT_LIMITS, Limits, operating_state
 from voltrail.operators import anomalies, delivery, presence
-from voltrail.operators.messages import decode
 from voltrail.operators.readings import greatest_per_key
+from voltrail.session import cached
 from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming.subscription import Subscription
 
@@ -39,14 +39,14 @@ def start_fleet_alerts(
         owners = warehouse.registry.read_or_empty().select(
             "vehicle_id", "fleet", "region", F.lit(True).alias("registered")
         )
-        alerts = batch.filter("is_new").join(owners, "vehicle_id", "left")
-        warehouse.alerts.append(alerts.fillna(False, "registered"), load)
+        alerts = batch.distinct().join(owners, "vehicle_id", "left").fillna(False, "registered")
+        with cached(alerts):
+            warehouse.alerts.insert_missing(alerts, ["message_id"])
 
-    envelope = ["message_id", "publish_time", "event_date"]
-    readings = subscription.readings(*envelope, *schemas.ENRICHED_INPUT.names)
+    readings = subscription.readings("message_id", *schemas.RAW.names)
     anomalous = anomalies.with_flags(readings, limits).filter("is_anomaly")
-    stream = anomalous.select(*envelope, *schemas.READING_KEY, "anomaly_reason")
-    return subscription.start_per_message(stream, route)
+    stream = anomalous.select("message_id", *schemas.READING_KEY, "anomaly_reason", "event_date")
+    return subscription.start(stream, route)
 
 
 def start_anomaly_windows(
@@ -61,7 +61,7 @@ def start_anomaly_windows(
         counts = anomalies.window_counts(readings, limits)
         warehouse.anomaly_windows.merge(counts, anomalies.add_window_counts, load)
 
-    return subscription.start_on_new_readings(schemas.ENRICHED_INPUT.names, count)
+    return subscription.start_on_new_readings(count)
 
 
 def start_online_periods(subscription: Subscription, warehouse: Warehouse) -> StreamingQuery:
@@ -76,8 +76,7 @@ def start_online_periods(subscription: Subscription, warehouse: Warehouse) -> St
     def track(readings: DataFrame, load: str) -> None:
         warehouse.online_periods.merge(presence.short_periods(readings), extend, load)
 
-    columns = [*schemas.READING_KEY, "event_date", "battery_soc"]
-    return subscription.start_on_new_readings(columns, track)
+    return subscription.start_on_new_readings(track)
 
 
 def start_delivery_health(subscription: Subscription, warehouse: Warehouse) -> StreamingQuery:
@@ -86,7 +85,4 @@ def start_delivery_health(subscription: Subscription, warehouse: Warehouse) -> S
     def count(messages: DataFrame, load: str) -> None:
         warehouse.delivery_health.merge(delivery.hourly_counts(messages), delivery.add_counts, load)
 
-    decoded = decode(subscription.topic.stream())
-    taken = F.when(F.col("fault").isNull(), F.col("timestamp")).alias("timestamp")
-    stream = decoded.select("message_id", "publish_time", taken)
-    return subscription.start_per_message(stream, count)
+    return subscription.start_per_message(count)

@@ -50,5 +50,4 @@ def _start_daily(
     def update(readings: DataFrame, load: str) -> None:
         table.merge(totals.summarise(readings, key), add, load)
 
-    columns = [*key, *schemas.AVERAGED_MEASURES, "charging_status"]
-    return subscription.start_on_new_readings(columns, update)
+    return subscription.start_on_new_readings(update)

@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from voltrail import schemas
 from voltrail.functions.clock import utc_day
 from voltrail.operators.messages import valid_readings
-from voltrail.session import cached
 from voltrail.sources.tables import Table
 from voltrail.sources.topic import Topic
 
@@ -48,7 +47,7 @@ class Subscription:
     every: str | None = None
 
     def readings(self, *columns: str) -> DataFrame:
-        """The stream of valid readings. Only ``columns`` are converted from the payload."""
+        """The stream of valid readings, one per delivery, with just ``columns``."""
         return valid_readings(self.topic.stream()).select(*columns)
 
     def state(self, name: str, schema: T.StructType, day_column: str = "event_date") -> Table:
@@ -58,38 +57,36 @@ class Subscription:
     def start(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         return start_batches(stream, handle, self.folder, self.every)
 
-    def start_per_message(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
-        """Like ``start``, but a batch has one row per ``message_id``.
+    def start_per_message(self, handle: BatchHandler) -> StreamingQuery:
+        """Hand over each batch with one row per ``message_id``, and its ``publish_date``.
 
-        ``deliveries`` counts its copies in the batch, and ``is_new`` is false if an earlier batch
-        had the message, however long ago. ``stream`` must keep ``message_id`` and ``publish_time``.
+        ``deliveries`` counts the message's copies in the batch, and ``is_new`` is false if an
+        earlier batch had it, however long ago.
         """
         seen = self.state("seen_messages", schemas.SEEN_MESSAGE, "publish_date")
 
         def on_batch(batch: DataFrame, load: str) -> None:
-            if seen.has_load(load):
-                return
-            copies = batch.groupBy(batch.columns).agg(F.count("*").alias("deliveries"))
-            with cached(copies.withColumn("publish_date", utc_day("publish_time"))) as messages:
-                handle(_with_novelty(messages, seen), load)
+            if not seen.has_load(load):
+                handle(_distinct_messages(batch, seen), load)
                 # Last, so that a replayed batch finds the same messages new.
-                seen.append(messages, load)
+                seen.append(batch, load, regroup=False)
 
-        return self.start(stream, on_batch)
+        dated = self.topic.stream().withColumn("publish_date", utc_day("publish_time"))
+        return self.start(dated, on_batch)
 
-    def start_on_new_readings(self, columns: list[str], handle: BatchHandler) -> StreamingQuery:
-        """Hand ``columns`` of each valid message to ``handle`` once, however often it comes."""
-        stream = self.readings("message_id", "publish_time", *columns)
+    def start_on_new_readings(self, handle: BatchHandler) -> StreamingQuery:
+        """Hand over the reading of each valid message once, however often it is delivered."""
         return self.start_per_message(
-            stream, lambda messages, load: handle(messages.filter("is_new"), load)
+            lambda messages, load: handle(valid_readings(messages.filter("is_new")), load)
         )
 
 
-def _with_novelty(messages: DataFrame, seen: Table) -> DataFrame:
+def _distinct_messages(batch: DataFrame, seen: Table) -> DataFrame:
+    messages = batch.groupBy(batch.columns).agg(F.count("*").alias("deliveries"))
     if seen.is_empty():
         return messages.withColumn("is_new", F.lit(True))
     # Copies share their day of publication, and the range of ids lets the scan skip most files.
-    days, lowest, highest = messages.agg(
+    days, lowest, highest = batch.agg(
         F.collect_set(F.col("publish_date").cast("string")),
         F.min("message_id"),
         F.max("message_id"),
