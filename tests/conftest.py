@@ -27,6 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC and not by whole hours, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = get_session("voltrail-tests", "local[*]", settings)

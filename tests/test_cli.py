@@ -134,6 +134,9 @@ def test_the_remaining_loads_fill_their_tables(site):
     assert not any(t.is_empty() for t in (stored.curated, stored.registry_history, stored.health))
 
 
-def test_a_query_shows_its_rows(site, capsys):
-    site.run("query model_averages --data {data}")
-    assert "Model D" in capsys.readouterr().out
+def test_a_query_takes_its_own_parameters_and_shows_its_rows(site, capsys):
+    site.run("query dq_freshness --data {data} --set as_of 2019-01-01T00:00:00")
+    shown = capsys.readouterr().out
+    assert "|fleet" in shown and "EV-" not in shown
+    with pytest.raises(ValueError, match="as_of"):
+        site.run("query dq_freshness --data {data} --set run_date 2019-01-01")

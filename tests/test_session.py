@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
-from voltrail.session import SHARED_FOLDER_SETTING, concurrently, cut_lineage, scratch_path
+from voltrail.session import SHARED_FOLDER_SETTING, concurrently, cut_lineage, scratch_path, written
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
@@ -15,6 +17,13 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in copy.inputFiles())
 
 
+def test_a_written_batch_leaves_nothing_behind(spark):
+    with written(spark.range(5)) as copy:
+        files = [Path(urlparse(file).path) for file in copy.inputFiles()]
+        assert copy.count() == 5 and all(file.exists() for file in files)
+    assert not any(file.parent.exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -17,7 +17,7 @@ from voltrail.functions.rules import DEFAULT_LIMITS, Limits
 from voltrail.plans import enrichment, health, lake, late, messages, reports, scoring, summaries
 from voltrail.plans import warehouse as loads
 from voltrail.plans.nightly import STEPS, NightlyRun
-from voltrail.queries.catalogue import QUERIES
+from voltrail.queries.catalogue import QUERIES, run_query
 from voltrail.session import get_session
 from voltrail.sources.lake import Lake
 from voltrail.sources.tables import Table
@@ -59,6 +59,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--output": dict(help="new folder for the result; without it the first rows are shown"),
     "--format": dict(default="parquet", help="Spark data source (default: %(default)s)"),
     "--option": dict(nargs=2, action="append", metavar=("KEY", "VALUE"), help="for the source"),
+    "--set": dict(nargs=2, action="append", metavar=("KEY", "VALUE"), help="such as run_date"),
     "--every": dict(help="keep running, with a batch at this interval, such as '1 minute'"),
     "--limit": dict(type=int, help="at most this many messages"),
     "--upload": dict(help="append every row, even repeated ones, once under this name"),
@@ -270,10 +271,10 @@ def report(spark: SparkSession, args: Namespace) -> None:
     _deliver(reports.report(args.report, warehouse, args.first, args.last), args)
 
 
-@_command("query", "--data", "--output", "--format")
+@_command("query", "--data", "--set", "--output", "--format")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Answer a question straight from a folder of raw exports."""
-    _deliver(QUERIES[args.query](spark, args.data), args)
+    _deliver(run_query(args.query, spark, args.data, dict(args.set or ())), args)
 
 
 def _run_date(args: Namespace) -> date:

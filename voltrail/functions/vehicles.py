@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from voltrail.schemas import VEHICLE
 
+# How an id is spelled, and a pattern for such ids with up to 18 digits.
 ID_FORMAT = "EV-%04d"
+ID_PATTERN = r"^EV-(?:[0-9]{4}|[1-9][0-9]{4,17})\z"
 
 # Attribute values, picked by the vehicle's number modulo the length of each list.
 ATTRIBUTE_CYCLES = {

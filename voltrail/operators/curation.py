@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,31 +28,27 @@ class Curated(NamedTuple):
 def split_readings(readings: DataFrame) -> Curated:
     """One plausible reading per vehicle and instant, and all other rows with their ``reasons``.
 
-    Few instants are contested. They are found from the keys alone, and only their rows are ranked.
+    Few instants are contested. They are found from hashes of the keys alone, and only their rows
+    are ranked; a collision of hashes merely sends one more row through the ranking.
     """
-    judged, is_sound = _judged(readings), F.col("reasons") == ""
-    sound = judged.filter(is_sound).drop("reasons")
-    counts = sound.groupBy(READING_KEY).count()
-    contested = cut_lineage(counts.filter(F.col("count") > 1).select(READING_KEY))
+    faults = {
+        "no_vehicle_id": ~is_true(F.col("vehicle_id") != ""),
+        "no_timestamp": F.isnull("timestamp"),
+        **plausibility_violations(),
+    }
+    is_faulty = is_true(reduce(or_, faults.values()))
+    rows = with_finite_measures(readings).select(schemas.READING.names)
+    sound = rows.filter(~is_faulty).withColumn("key", F.xxhash64(*READING_KEY))
+    contested = cut_lineage(sound.groupBy("key").count().filter(F.col("count") > 1).select("key"))
 
     # Its place in the written files tells a row from its copies, also when a task is retried.
     place = F.struct("_metadata.file_name", "_metadata.row_index")
-    rivals = cut_lineage(sound.join(contested, READING_KEY, "semi")).withColumn("place", place)
+    rivals = cut_lineage(sound.join(contested, "key", "semi")).withColumn("place", place)
     winners = greatest_per_key(rivals, READING_KEY, [*schemas.READING_VALUES, "place"])
-    losers = rivals.join(winners, "place", "anti").drop("place")
+    repeats = rivals.join(winners, "place", "anti").select(*rows.columns, F.lit(REPEAT))
 
-    clean = sound.join(contested, READING_KEY, "anti").unionByName(winners.drop("place"))
+    clean = sound.join(contested, "key", "anti").unionByName(winners.drop("place"))
     return Curated(
-        clean.withColumn("event_date", utc_day("timestamp")),
-        judged.filter(~is_sound).unionByName(losers.withColumn("reasons", F.lit(REPEAT))),
+        clean.select(*rows.columns, utc_day("timestamp").alias("event_date")),
+        rows.filter(is_faulty).withColumn("reasons", names_of_true(faults)).union(repeats),
     )
-
-
-def _judged(readings: DataFrame) -> DataFrame:
-    faults = {
-        "no_vehicle_id": ~is_true(F.col("vehicle_id") != ""),
-        "no_timestamp": F.isnull("timestamp"),
-        **plausibility_violations(),
-    }
-    finite = with_finite_measures(readings)
-    return finite.select(*schemas.READING.names, names_of_true(faults).alias("reasons"))

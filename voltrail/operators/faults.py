@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from voltrail import schemas
 from voltrail.functions import clock, geo
-from voltrail.functions.numbers import is_true
-from voltrail.functions.vehicles import intended_id
+from voltrail.functions.vehicles import ID_PATTERN, intended_id
 from voltrail.operators.readings import greatest_per_key, identified
 from voltrail.operators.timeline import with_neighbour, with_slice
 
@@ -67,12 +66,12 @@ def malformed_ids(readings: DataFrame) -> DataFrame:
     All other jobs compare ids exactly, so each of these counts as a vehicle of its own there.
     """
     return (
-        identified(readings)
+        readings.filter(~F.col("vehicle_id").rlike(ID_PATTERN))
         .groupBy("vehicle_id")
         .agg(
             intended_id("vehicle_id").alias("intended_id"),
             F.count("*").alias("readings"),
             F.max("timestamp").alias("last_reading"),
         )
-        .filter(~is_true(F.col("intended_id") == F.col("vehicle_id")))
+        .filter(~F.col("intended_id").eqNullSafe(F.col("vehicle_id")))
     )

@@ -39,7 +39,7 @@ def ingest(readings: DataFrame, lake: Lake) -> int:
     require_schema(readings.schema, schemas.READING, "The input")
     files, _ = concurrently(
         lake.spark,
-        lambda: lake.readings.insert_missing(_dated(readings), schemas.READING.names),
+        lambda: lake.readings.insert_missing(_dated(readings), schemas.LAKE.names),
         lambda: lake.undated.insert_missing(_undated(readings), schemas.READING.names),
     )
     log.info("Wrote %d files to %s", files, lake.readings.path)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,3 +16,19 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def run_query(
+    name: str, spark: SparkSession, data_dir: str, settings: Mapping[str, str]
+) -> DataFrame:
+    """Run a query with some of its optional parameters, such as ``run_date``, given as text."""
+    parameters = inspect.signature(QUERIES[name]).parameters.values()
+    defaults = {p.name: p.default for p in parameters if p.default is not p.empty}
+    if not settings.keys() <= defaults.keys():
+        raise ValueError(f"Query {name} takes {list(defaults)}, not {list(settings)}")
+    values = {key: _parsed_like(defaults[key], text) for key, text in settings.items()}
+    return QUERIES[name](spark, data_dir, **values)
+
+
+def _parsed_like(default: date | int, text: str) -> date | int:
+    return default.fromisoformat(text) if isinstance(default, date) else int(text)

@@ -9,18 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from voltrail.models import anomaly, evaluation
 from voltrail.operators import features
 from voltrail.plans import scoring
-from voltrail.queries import workspace
-from voltrail.queries.workspace import RUN_DATE, read_fact, warehouse_with_model
+from voltrail.queries.workspace import (
+    RUN_DATE,
+    empty_warehouse,
+    read_fact,
+    warehouse_with_features,
+    warehouse_with_model,
+)
 
 
-def ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table, with fallbacks for vehicles that the health table lacks."""
-    return workspace.warehouse_with_features(spark, data_dir).features.read()
+def ml_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The feature table, with fallbacks for vehicles that are new on the run day."""
+    return warehouse_with_features(spark, data_dir, run_date).features.read()
 
 
-def ml_features_nullable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table, with nulls for vehicles that the health table lacks."""
-    return workspace.warehouse_with_features(spark, data_dir, fill_missing=False).features.read()
+def ml_features_nullable(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The feature table, with null lifetime health for vehicles that are new on the run day."""
+    return warehouse_with_features(spark, data_dir, run_date, fill_missing=False).features.read()
 
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +88,7 @@ def next_day_risk(
     spark: SparkSession, data_dir: str, test_from: date = date(2025, 6, 1)
 ) -> DataFrame:
     """The chance that each battery runs hot the next day, learned before ``test_from``."""
-    warehouse = workspace.empty_warehouse(spark)
+    warehouse = empty_warehouse(spark)
     return scoring.backtest_next_day_model(_daily(spark, data_dir), warehouse, test_from)
 
 

@@ -46,7 +46,8 @@ class Lake:
                     yield pa.RecordBatch.from_pylist([row])
 
         listing = self.spark.read.format("binaryFile").load(self.readings.path)
-        uri = F.col("_metadata.file_path")
+        # Hadoop and Arrow have different names for the same store.
+        uri = F.regexp_replace("_metadata.file_path", "^s3a:", "s3:")
         day = F.regexp_extract(uri, r"/date=([^/]+)/[^/]+\z", 1).try_cast("date")
         files = listing.select(uri.alias("uri"), day.alias("date")).dropna()
         return files.mapInArrow(read_footers, _FOOTER)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltrail.schemas import READING_KEY
-from voltrail.session import cached
+from voltrail.session import cached, written
 from voltrail.sources.files import Location, WorkFolder
 
 log = logging.getLogger(__name__)
@@ -32,6 +32,17 @@ Day = date | str
 _APPEND, _REWRITE, _PUBLISHED = "_APPEND", "_REWRITE", "_PUBLISHED"
 _UNNAMED_LOAD = "change"
 
+# Enough for days to rarely share a bucket. Spark then merges and splits the buckets by their size.
+_DAY_BUCKETS = 200
+
+# Positions and odometers hardly repeat, so a dictionary would only make their files larger.
+_PARQUET_OPTIONS = {
+    "compression": "snappy",
+    "parquet.enable.dictionary#latitude": "false",
+    "parquet.enable.dictionary#longitude": "false",
+    "parquet.enable.dictionary#odometer": "false",
+}
+
 
 class SchemaMismatch(ValueError):
     """Data doesn't have the declared columns, in order and with their types."""
@@ -148,12 +159,18 @@ class Table:
             return 0
         return self._change(_APPEND, rows, load, regroup=regroup)
 
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str], *, regroup: bool = True) -> int:
-        """Add the rows whose ``keys`` aren't stored yet and return the number of new files."""
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> int:
+        """Add the rows whose ``keys``, which include any day, aren't stored; count the new files.
+
+        Only rows of stored days are checked. If they are few, those days are scanned, not shuffled.
+        """
         self.recover()
-        if not self.is_empty():
-            rows = _without(rows, self._read_days_of(rows), keys)
-        return self._change(_APPEND, rows, regroup=regroup)
+        if self.is_empty():
+            return self._change(_APPEND, rows)
+        of_stored_day = F.col(self.day_column).isin(self.days()) if self.day_column else F.lit(True)
+        with written(rows.filter(of_stored_day)) as doubtful:
+            missing = _without(doubtful, self.read_matching(doubtful.select(*keys)), keys)
+            return self._change(_APPEND, rows.filter(~of_stored_day).union(missing))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Let ``rows`` take the place of the stored rows with the same ``keys``."""
@@ -226,7 +243,7 @@ class Table:
         if self.day_column is None:
             return rows
         if regroup:
-            rows = rows.hint("rebalance", self.day_column)
+            rows = rows.hint("rebalance", _DAY_BUCKETS, self.day_column)
         clustering = [name for name in READING_KEY if name in self.schema.names]
         return rows.sortWithinPartitions(self.day_column, *clustering)
 
@@ -237,7 +254,7 @@ class Table:
         rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         options = {"format": self.format, "mode": "overwrite", "partitionOverwriteMode": scope}
         if self.format == "parquet":
-            options["compression"] = "snappy"
+            options.update(_PARQUET_OPTIONS)
         rows = self._lay_out(rows, regroup)
         if day is None:
             rows.write.save(self.path, partitionBy=self.day_column, **options)
@@ -313,6 +330,6 @@ def _without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join in which null matches null."""
+    """A semi or anti join in which null matches null. Spark's skew handling splits a large key."""
     found = others.select([F.col(key).alias(f"other_{key}") for key in keys]).distinct()
     return rows.join(found, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys], how)

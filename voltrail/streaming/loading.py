@@ -14,7 +14,7 @@ from voltrail.functions.rules import DEFAULT_LIMITS, Limits
 from voltrail.operators.anomalies import with_flags
 from voltrail.operators.messages import fit_to_columns
 from voltrail.operators.readings import least_per_key
-from voltrail.session import cached
+from voltrail.session import cached, written
 from voltrail.sources.lake import Lake
 from voltrail.sources.tables import Table
 from voltrail.sources.topic import ANY_FILE_AGE
@@ -68,9 +68,10 @@ def start_deduplication(subscription: Subscription, warehouse: Warehouse) -> Str
         if table.is_empty():
             table.append(firsts, load)
             return
-        with cached(firsts):
-            rivals = table.read_days(table.days_in(firsts)).select(*key, order.alias("rival"))
-            with cached(firsts.join(rivals, key, "left")) as compared:
+        with written(firsts) as new:
+            stored = table.read_matching(new.select(*key, "event_date"))
+            rivals = stored.select(*key, order.alias("rival"))
+            with cached(new.join(rivals, key, "left")) as compared:
                 table.append(compared.filter(F.col("rival").isNull()), load)
                 table.upsert(compared.filter(order < F.col("rival")).drop("rival"), key)
 

@@ -41,7 +41,7 @@ def start_fleet_alerts(
         )
         alerts = batch.distinct().join(owners, "vehicle_id", "left").fillna(False, "registered")
         with cached(alerts):
-            warehouse.alerts.insert_missing(alerts, ["message_id"])
+            warehouse.alerts.insert_missing(alerts, ["message_id", "event_date"])
 
     readings = subscription.readings("message_id", *schemas.RAW.names)
     anomalous = anomalies.with_flags(readings, limits).filter("is_anomaly")
