@@ -12,10 +12,10 @@ from datetime import timedelta, timezone
 
 from tests.support import DAY, HOUR, Record, at, message, reading
 
-BUSY = "EV-9000"
+BUSY, STUCK = "EV-9000", "EV-9001"
 VEHICLES = [
     *[BUSY] * 6,
-    "EV-9001",
+    STUCK,
     "EV-9002",
     "ev-9002",
     "EV-9002 ",
@@ -86,7 +86,7 @@ def awkward_tables(seed: int = 1, size: int = 1_500) -> dict[str, list[Record]]:
     messages = [message(n, body, dice.randrange(-6, 6) * 1_500) for n, body in enumerate(contents)]
     late = _with_repeats(dice, dice.sample(recent, 60) + [_reading(dice) for _ in range(10)])
     return {
-        "telemetry": readings + _crowded_day(dice) + _failing_unit(),
+        "telemetry": readings + _crowded_day(dice) + _stuck_clock(dice) + _failing_unit(),
         "telemetry_late": [_uploaded(dice, row) for row in late],
         "telemetry_messages": messages + dice.choices(messages, k=size // 10),
         "vehicle_registry": [_record(dice, 10**9 + n) for n in range(80)],
@@ -127,6 +127,11 @@ def _crowded_day(dice: random.Random) -> list[Record]:
     return rows
 
 
+def _stuck_clock(dice: random.Random) -> list[Record]:
+    """Conflicting readings that crowd a day although they all have the same timestamp."""
+    return [{**_reading(dice), "vehicle_id": STUCK, "timestamp": at(1_200)} for _ in range(1_800)]
+
+
 def _failing_unit() -> list[Record]:
     """A voltage sensor that dies, recovers and dies for good, and a pack that stays hot."""
     voltages = {-6: None, -5: 404.0, -4: math.nan, -2: None, -1: None}
@@ -162,7 +167,7 @@ def _uploaded(dice: random.Random, row: Record) -> Record:
 def _record(dice: random.Random, record_id: int) -> Record:
     return {
         "record_id": record_id,
-        "vehicle_id": dice.choice([*[BUSY] * 3, "EV-9001", "EV-9002", "", "EV-9500", "EV-9501"]),
+        "vehicle_id": dice.choice([*[BUSY] * 3, STUCK, "EV-9002", "", "EV-9500", "EV-9501"]),
         "model": dice.choice(["Van", "Van", "Van", "van ", None]),
         "manufacture_year": 2021,
         "battery_capacity_kwh": dice.choice([50.0, 50.0, 50.0, 0.0, None]),

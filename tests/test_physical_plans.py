@@ -55,8 +55,8 @@ def test_a_fleet_report_reads_only_its_columns_and_shuffles_only_totals(at_scale
 def test_walks_along_time_shuffle_by_slice_and_broadcast_only_widths(at_scale, sample_dir, name):
     rows = QUERIES[name](at_scale, sample_dir)
     plan = plan_of(rows, "simple")
-    assert re.search(r"hashpartitioning\(vehicle_id#\d+, slice#", plan)
-    assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["day_key"]
+    assert len(re.findall(r"hashpartitioning\(vehicle_id#\d+, slice#\w+, \d", plan)) == 1
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["day_key", "day_key"]
     assert not re.search("Cartesian|NestedLoop|Python", plan)
     assert largest_method(rows) <= LARGEST_COMPILED_METHOD
 

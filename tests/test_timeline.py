@@ -9,9 +9,11 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, HOUR, Record, at, fact_of, frame, reading, tuples, values
-from voltrail.operators import charging, timeline
+from tests.awkward import STUCK
+from tests.support import DAY, HOUR, TODAY, Record, at, fact_of, frame, reading, tuples, values
+from voltrail.operators import charging, slices, timeline
 from voltrail.operators.timeline import Total
+from voltrail.queries.workspace import read_fact
 
 
 def history(vehicle: str, size: int, pauses: list[float]) -> list[Record]:
@@ -31,11 +33,13 @@ HISTORIES = [
     history("sparse", 700, [300, 900, 901, HOUR, DAY]),
 ]
 ROWS = [row for rows in HISTORIES for row in rows]
+# As delivered: out of order, with repeats, and with a clock that was stuck for a while.
+DELIVERED = ROWS[::-1] + ROWS[::7] + [ROWS[300]] * 2_000
 
 
 @pytest.fixture(scope="module")
 def readings(spark):
-    return timeline.reading_timeline(fact_of(spark, ROWS[::-1] + ROWS[::7]))
+    return timeline.reading_timeline(fact_of(spark, DELIVERED))
 
 
 def with_neighbours(side: str) -> list[tuple[Record, Record | None]]:
@@ -50,17 +54,31 @@ def test_only_crowded_days_are_cut_into_slices(readings):
         .groupBy("vehicle_id", "day")
         .agg(F.sum("count").alias("rows"), F.count("*").alias("slices"), F.max("count"))
     )
-    for _, _, rows, slices, largest in tuples(days):
-        assert largest < rows / 10 if rows > timeline.CROWDED_ROWS else slices == 1
+    for _, _, rows, pieces, largest in tuples(days):
+        assert largest < rows / 10 if rows > slices.CROWDED_ROWS else pieces == 1
     assert max(values(days, "slices")) > 30
 
 
-def test_the_number_of_crowded_days_is_bounded(spark, monkeypatch):
-    monkeypatch.setattr(timeline, "MAX_CROWDED_DAYS", 3)
+def test_days_beyond_the_bound_on_crowded_ones_stay_whole_and_lose_no_row(spark, monkeypatch):
+    monkeypatch.setattr(slices, "MAX_CROWDED_DAYS", 1)
     sizes = {"a": 1_100, "b": 1_100, "c": 1_100, "d": 2_000}
     rows = frame(spark, [reading(name, n * 40) for name in sizes for n in range(sizes[name])])
-    sliced = timeline.with_slice(rows, rows).select("vehicle_id", "slice").distinct()
-    assert Counter(values(sliced, "vehicle_id")) == {"a": 1, "b": 1, "c": 1, "d": 42}
+    sliced = slices.sliced(rows, lambda crowd: crowd.distinct()).select("vehicle_id", "slice")
+    assert Counter(values(sliced, "vehicle_id")) == sizes
+    assert Counter(values(sliced.distinct(), "vehicle_id")) == {"a": 1, "b": 1, "c": 1, "d": 42}
+
+
+def test_only_the_day_of_a_stuck_clock_is_thinned(spark, awkward_dir):
+    rows = read_fact(spark, awkward_dir).withColumn("thinned", F.lit(False))
+    marked = slices.sliced(rows, lambda crowd: crowd.withColumn("thinned", F.lit(True)))
+    assert set(tuples(marked.filter("thinned"), "vehicle_id", "event_date")) == {(STUCK, TODAY)}
+
+
+def test_thinned_rows_all_still_count(spark):
+    rows = frame(spark, [reading(None)] * 5_000 + [reading()] * 3)
+    assert slices.sliced(rows, lambda crowd: crowd.distinct()).count() == 1 + 3
+    counted = timeline.summary_timeline(rows, {"copies": Total(F.sum, F.lit(1))})
+    assert tuples(counted, "vehicle_id", "copies") == [(None, 5_000), ("EV-0001", 3)]
 
 
 @pytest.mark.parametrize("side", ["previous", "next"])
@@ -116,16 +134,16 @@ def test_each_row_is_summed_under_the_change_then_in_effect(spark):
     on_readings = [{**row, "odometer": float(n)} for n, row in enumerate(ROWS[300::230])]
     changes = on_readings + [reading("busy", n + 0.5, odometer=-n - 1.0) for n in range(40)]
     expected = Counter()
-    for row in ROWS:
+    for row in DELIVERED:
         earlier = [
             (change["timestamp"], change["odometer"])
             for change in changes
             if change["vehicle_id"] == row["vehicle_id"] and change["timestamp"] <= row["timestamp"]
         ]
-        expected[row["timestamp"].date(), max(earlier)[1] if earlier else None] += 2
+        expected[row["timestamp"].date(), max(earlier)[1] if earlier else None] += 1
 
     sums = timeline.sums_as_of(
-        frame(spark, ROWS * 2).select("vehicle_id", "timestamp", F.lit(1).alias("rows")),
+        frame(spark, DELIVERED).select("vehicle_id", "timestamp", F.lit(1).alias("rows")),
         frame(spark, changes).select("vehicle_id", "timestamp", "odometer"),
     )
     found = tuples(sums.groupBy("event_date", "state.odometer").sum("rows"))
@@ -142,7 +160,7 @@ def test_followups_find_the_next_charging_across_slices(spark):
             elif row["battery_soc"] is not None and row["battery_soc"] < 15:
                 in_time = plugged_at and (plugged_at - row["timestamp"]).total_seconds() <= HOUR
                 expected.append((vehicle, row["timestamp"], plugged_at if in_time else None))
-    found = charging.followups(charging.charge_events(fact_of(spark, ROWS)))
+    found = charging.followups(charging.charge_events(fact_of(spark, DELIVERED)))
     assert tuples(found, "vehicle_id", "warned_at", "charging_at") == sorted(expected)
 
 

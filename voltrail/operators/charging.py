@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,18 +46,19 @@ def charge_starts(fact: DataFrame) -> DataFrame:
     Among readings of one instant the unplugged ones come first, then the charging ones by rising
     charge, unknown first. Repeats and row order therefore change nothing.
     """
-    soc = F.col("battery_soc")
-    first_soc = F.when(~F.bool_or(is_charging() & soc.isNull()), F.min(F.when(is_charging(), soc)))
-    instants = timeline.summary_timeline(
-        fact,
-        F.bool_and(is_charging()).alias("begins_charging"),
-        F.bool_or(is_charging()).alias("ends_charging"),
-        first_soc.alias("battery_soc"),
-    )
+    unknown = -math.inf
+    charge = F.when(is_charging(), F.coalesce("battery_soc", F.lit(unknown)))
+    totals = {
+        "begins_charging": Total(F.min, is_charging()),
+        "ends_charging": Total(F.max, is_charging()),
+        "charge": Total(F.min, charge),
+    }
+    instants = timeline.summary_timeline(fact, totals)
     continues = F.col("begins_charging") & is_true(F.col("previous.ends_charging"))
     is_start = F.col("ends_charging") & ~continues
     starts = timeline.with_neighbour(instants, "previous", ["ends_charging"], is_start)
-    return starts.select(*schemas.READING_KEY, "battery_soc")
+    soc = F.nullif("charge", F.lit(unknown))
+    return starts.select(*schemas.READING_KEY, soc.alias("battery_soc"))
 
 
 def plug_ins(readings: DataFrame) -> DataFrame:
@@ -154,11 +157,11 @@ def followups(events: DataFrame, within_seconds: int = FOLLOWUP_SECONDS) -> Data
 
     The answer is in the warning's own slice of time, or else is the first of any later slice.
     """
-    sliced = timeline.with_slice(events, events)
-    instants = sliced.groupBy("vehicle_id", "slice", "timestamp").agg(
-        F.min(F.when(is_charging(), F.col("timestamp"))).alias("plugged_at"),
-        F.min(F.when(~is_charging(), F.col("battery_soc"))).alias("battery_soc"),
-    )
+    totals = {
+        "plugged_at": Total(F.min, F.when(is_charging(), F.col("timestamp"))),
+        "battery_soc": Total(F.min, F.when(~is_charging(), F.col("battery_soc"))),
+    }
+    instants = timeline.summary_timeline(events, totals)
 
     def next_plugged(order: str, *groups: str) -> Column:
         later = Window.partitionBy("vehicle_id", *groups).orderBy(F.desc(order))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from voltrail import schemas
 from voltrail.functions import clock, geo
 from voltrail.functions.vehicles import ID_PATTERN, intended_id
-from voltrail.operators.readings import greatest_per_key, identified
-from voltrail.operators.timeline import with_neighbour, with_slice
+from voltrail.operators.readings import identified
+from voltrail.operators.timeline import greatest_timeline, with_neighbour
 
 _POSITION = ["latitude", "longitude"]
 
@@ -50,11 +50,10 @@ def position_jumps(fact: DataFrame, max_kmh: float = 300.0, noise_km: float = 1.
     """The fixes that lie further from the one before than driving and receiver noise explain."""
     located = identified(fact).filter(geo.on_globe() & ~geo.has_no_fix())
     fixes = located.select(*schemas.READING_KEY, *_POSITION)
-    timeline = with_slice(greatest_per_key(fixes, schemas.READING_KEY, _POSITION), fixes)
     km = geo.great_circle_metres(F.col("previous.point"), F.col("point")) / 1_000
     seconds = clock.seconds_between("previous.timestamp", "timestamp")
     jumped = km > noise_km + max_kmh * seconds / clock.HOUR_SECONDS
-    points = timeline.withColumn("point", geo.point_in_space())
+    points = greatest_timeline(fixes, _POSITION).withColumn("point", geo.point_in_space())
     return with_neighbour(points, "previous", ["timestamp", "point"], jumped).select(
         *fixes.columns, seconds.alias("seconds"), km.alias("jump_km")
     )

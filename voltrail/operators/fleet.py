@@ -12,7 +12,7 @@ from voltrail.functions.clock import INTERVAL_SECONDS
 from voltrail.functions.numbers import rounded, sum_or_zero
 from voltrail.functions.rules import is_driving, operating_state
 from voltrail.operators import totals
-from voltrail.operators.readings import identified, one_per_instant
+from voltrail.operators.readings import identified
 from voltrail.operators.timeline import Total, earliest_known, latest_known, reading_timeline, runs
 from voltrail.operators.vehicles import with_attributes
 
@@ -112,20 +112,25 @@ def resample(
     """Each vehicle's latest reading per slot, carried into up to ``bridged_slots`` empty ones."""
     clock.slots_per_day(interval_seconds)
     carried = ["battery_soc", "battery_temperature", "power_consumption", "charging_status"]
-    slots = (
-        one_per_instant(fact)
-        .groupBy("vehicle_id", clock.slot_number("timestamp", interval_seconds).alias("slot"))
+    slot = clock.slot_number("timestamp", interval_seconds).alias("slot")
+    pieces = (
+        reading_timeline(fact)
+        .groupBy("vehicle_id", "slice", slot)
         .agg(
             F.count("*").alias("readings"),
             F.max("timestamp").alias("source_time"),
             *[F.max_by(name, "timestamp").alias(name) for name in carried],
         )
     )
-    # However often a vehicle reports, it has at most one row here for each slot of the calendar.
-    next_slot = F.lead("slot").over(Window.partitionBy("vehicle_id").orderBy("slot"))
-    reach = F.least(next_slot - F.col("slot") - 1, F.lit(bridged_slots))
-    spread = slots.withColumn("reach", reach).withColumn(
-        "age", F.explode(F.sequence(F.lit(0), "reach"))
+    # However often a vehicle reports, it has one row here for each slot, or for each slice of one.
+    along = Window.partitionBy("vehicle_id").orderBy("slot", "source_time")
+    whole_slot = along.orderBy("slot").rangeBetween(Window.currentRow, Window.currentRow)
+    empty_slots_after = F.lead("slot").over(along) - F.col("slot") - 1
+    spread = (
+        pieces.withColumn("reach", F.least(empty_slots_after, F.lit(bridged_slots)))
+        .withColumn("readings", F.sum("readings").over(whole_slot))
+        .filter(F.col("reach") >= 0)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), "reach")))
     )
     return spread.select(
         "vehicle_id",

@@ -16,7 +16,7 @@ from voltrail.functions.clock import INTERVAL_SECONDS
 from voltrail.functions.numbers import is_true, rounded, sum_or_zero
 from voltrail.functions.rules import plausibility_violations
 from voltrail.operators.readings import identified, with_finite_measures
-from voltrail.operators.timeline import summary_timeline, with_neighbour
+from voltrail.operators.timeline import Total, summary_timeline, with_neighbour
 
 _WORD_BITS = 64
 
@@ -113,25 +113,22 @@ def geofence_breaches(readings: DataFrame) -> DataFrame:
 
 def odometer_falls(fact: DataFrame) -> DataFrame:
     """The instants whose lowest odometer is below the highest of the vehicle's instant before."""
-    instants = summary_timeline(
-        identified(fact).dropna(subset="odometer"),
-        F.min("odometer").alias("odometer"),
-        F.max("odometer").alias("highest"),
-    )
+    km = F.col("odometer")
+    extremes = {"odometer": Total(F.min, km), "highest": Total(F.max, km)}
+    instants = summary_timeline(identified(fact).dropna(subset="odometer"), extremes)
     before = F.col("previous.highest")
-    fell = F.col("odometer") < before
-    return with_neighbour(instants, "previous", ["timestamp", "highest"], fell).select(
+    return with_neighbour(instants, "previous", ["timestamp", "highest"], km < before).select(
         *schemas.READING_KEY,
         F.col("previous.timestamp").alias("previous_timestamp"),
         "odometer",
         before.alias("previous_odometer"),
-        (before - F.col("odometer")).alias("drop_km"),
+        (before - km).alias("drop_km"),
     )
 
 
 def reporting_gaps(fact: DataFrame, interval_seconds: int = INTERVAL_SECONDS) -> DataFrame:
     """The stretches between two readings of a vehicle that are longer than the interval."""
-    instants = summary_timeline(identified(fact))
+    instants = summary_timeline(identified(fact), {})
     seconds = clock.seconds_between("previous.timestamp", "timestamp")
     return with_neighbour(instants, "previous", ["timestamp"], seconds > interval_seconds).select(
         "vehicle_id",

@@ -28,16 +28,6 @@ def identified(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("vehicle_id").isNotNull())
 
 
-def one_per_instant(fact: DataFrame) -> DataFrame:
-    """One reading per named vehicle and instant.
-
-    Of conflicting readings the greatest is kept, comparing columns in table order. The choice is
-    arbitrary, but the same in every run.
-    """
-    readings = identified(fact).select(schemas.READING.names)
-    return greatest_per_key(readings, schemas.READING_KEY, schemas.READING_VALUES)
-
-
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that comes last by ``order``; nulls come first.
 

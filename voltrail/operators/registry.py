@@ -11,7 +11,7 @@ from voltrail import schemas
 from voltrail.functions.numbers import is_true
 from voltrail.operators.distribution import with_running_totals
 from voltrail.operators.readings import greatest_per_key, identified
-from voltrail.operators.timeline import with_neighbour, with_slice
+from voltrail.operators.timeline import greatest_timeline, with_neighbour
 
 STATE = (*schemas.VEHICLE_ATTRIBUTES, "retired")
 _PRECEDENCE = ["updated_at", "record_id"]
@@ -29,19 +29,20 @@ def in_service(current: DataFrame) -> DataFrame:
 
 def effective_records(records: DataFrame, columns: Sequence[str] = STATE) -> DataFrame:
     """One record per vehicle and instant, with ``updated_at`` as ``timestamp``."""
-    timed = _timed(records).select(*schemas.READING_KEY, "record_id", *columns)
+    timed = _timed(records, columns)
     return greatest_per_key(timed, schemas.READING_KEY, ["record_id"]).drop("record_id")
 
 
-def _timed(records: DataFrame) -> DataFrame:
-    return records.withColumnRenamed("updated_at", "timestamp")
+def _timed(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    instant = F.col("updated_at").alias("timestamp")
+    return records.select("vehicle_id", instant, "record_id", *columns)
 
 
 def validity_periods(records: DataFrame) -> DataFrame:
     """Each vehicle's states with the time they held. A record that changes nothing opens none."""
-    states = effective_records(records).withColumn("retired", is_true(F.col("retired")))
+    states = _timed(records, STATE).withColumn("retired", is_true(F.col("retired")))
     changed = ~F.struct(*STATE).eqNullSafe(F.col("previous"))
-    timeline = with_slice(states, _timed(records))
+    timeline = greatest_timeline(states, ["record_id"])
     openings = with_neighbour(timeline, "previous", STATE, changed).drop("previous")
     periods = with_neighbour(openings, "next", ["timestamp"], F.lit(True))
     numbered = with_running_totals(

@@ -6,7 +6,7 @@ handled independently. Then only the edges of the slices are brought together pe
 what depends on a neighbouring slice. Results don't depend on where the cuts fall.
 
 A *timeline* has ``vehicle_id``, ``timestamp`` and ``slice``, and one row per vehicle and instant.
-It comes from an aggregate, so that the many rows of a stuck clock are thinned out before a shuffle.
+Making one shuffles the readings once, by vehicle and slice; the first step then needs no shuffle.
 """
 
 from __future__ import annotations
@@ -19,18 +19,13 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from voltrail import schemas
 from voltrail.functions import clock
 from voltrail.functions.numbers import is_true
-from voltrail.operators.readings import one_per_instant
+from voltrail.operators.readings import greatest_per_key, identified
+from voltrail.operators.slices import INSTANT_KEY, sliced
 from voltrail.schemas import READING_KEY, VEHICLE_DAY
 
-# A vehicle's day is crowded if it has more than ``CROWDED_ROWS`` rows and also more than one part
-# in ``MAX_CROWDED_DAYS`` of all rows. No table has room for more such days than that.
-CROWDED_ROWS = 1_000
-MAX_CROWDED_DAYS = 100_000
-
-_DAY_MICROS = clock.DAY_SECONDS * clock.SECOND_MICROS
-
 Side = Literal["previous", "next"]
 
 
@@ -60,37 +55,30 @@ def latest_known(value: Column) -> Column:
 
 
 def reading_timeline(fact: DataFrame) -> DataFrame:
-    """The timeline of whole readings that ``one_per_instant`` keeps."""
-    return with_slice(one_per_instant(fact), fact)
+    """One whole reading per named vehicle and instant.
 
+    Of conflicting readings the greatest is kept, comparing columns in table order. The choice is
+    arbitrary, but the same in every run.
+    """
+    return greatest_timeline(identified(fact).select(schemas.READING.names), schemas.READING_VALUES)
 
-def summary_timeline(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """The timeline that has ``aggregates`` over the rows of each instant."""
-    instants = rows.groupBy(READING_KEY).agg(F.count("*").alias("copies"), *aggregates)
-    return with_slice(instants, rows)
 
+def greatest_timeline(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Of each instant's rows, the one that comes last by ``order``; nulls come first."""
+    thinned = sliced(rows, lambda crowd: greatest_per_key(crowd, INSTANT_KEY, order))
+    return _last_of_instant(thinned, order, {})
 
-def with_slice(rows: DataFrame, source: DataFrame) -> DataFrame:
-    """Add ``slice``, the start of the stretch of time in which a row is handled.
 
-    That is its UTC day as a rule. A day that is crowded with n rows in ``source`` is cut into the
-    square root of n slices, which keeps both the slices and the number of their edges small.
-    """
-    micros = F.unix_micros("timestamp")
-    into_day = F.pmod(micros, F.lit(_DAY_MICROS))
-    # Days whose hashes collide merely share a width.
-    day_key = F.xxhash64("vehicle_id", micros - into_day).alias("day_key")
-    fair_share = source.agg(F.count("*") / MAX_CROWDED_DAYS).scalar()
-    crowded = (
-        source.groupBy(day_key)
-        .count()
-        .filter(F.col("count") > F.greatest(fair_share, F.lit(CROWDED_ROWS)))
-        .select("day_key", F.ceil(_DAY_MICROS / F.sqrt("count")).alias("width"))
-    )
-    start = micros - into_day % F.coalesce("width", F.lit(_DAY_MICROS))
-    # Two numbers for each of fewer than MAX_CROWDED_DAYS days: under 2 MB for any input.
-    widths = rows.select("*", day_key).join(F.broadcast(crowded), "day_key", "left")
-    return widths.select(*rows.columns, start.alias("slice"))
+def summary_timeline(rows: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
+    """The ``totals`` over each instant's rows."""
+    valued = rows.select(*READING_KEY, *[total.value.alias(n) for n, total in totals.items()])
+
+    def thin(crowd: DataFrame) -> DataFrame:
+        return crowd.groupBy(INSTANT_KEY).agg(*_merged(totals)) if totals else crowd.distinct()
+
+    instant = _along("slice").rangeBetween(Window.currentRow, Window.currentRow)
+    summed = {name: total.gather(F.col(name)).over(instant) for name, total in totals.items()}
+    return _last_of_instant(sliced(valued, thin), [], summed)
 
 
 def with_neighbour(
@@ -196,13 +184,12 @@ def sums_as_of(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """
     amounts = [name for name in rows.columns if name not in READING_KEY]
     sums = [F.sum(name).alias(name) for name in amounts]
-    instants = rows.groupBy(READING_KEY).agg(*sums)
     states = changes.select(*READING_KEY, F.struct(*changes.columns).alias("state"))
-    events = instants.unionByName(states, allowMissingColumns=True)
+    events = rows.unionByName(states, allowMissingColumns=True)
     changes_first = _along("slice").orderBy("timestamp", F.isnull("state"))
     in_effect = F.last("state", ignorenulls=True)
     parts = (
-        with_slice(events, rows.select(READING_KEY).union(changes.select(READING_KEY)))
+        sliced(events, lambda crowd: crowd.groupBy(*INSTANT_KEY, "state").agg(*sums))
         .withColumns(
             {
                 "state": in_effect.over(_so_far(changes_first)),
@@ -220,6 +207,12 @@ def sums_as_of(rows: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def _last_of_instant(rows: DataFrame, order: Sequence[str], added: dict[str, Column]) -> DataFrame:
+    next_instant = F.lead("timestamp").over(_along("slice").orderBy("timestamp", *order))
+    flagged = rows.withColumns({**added, "is_last": ~is_true(next_instant == F.col("timestamp"))})
+    return flagged.filter("is_last").drop("is_last")
+
+
 def _with_neighbour_in_slice(timeline: DataFrame, side: Side, columns: Sequence[str]) -> DataFrame:
     along = _along("slice", side=side)
     return timeline.withColumns(

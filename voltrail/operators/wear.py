@@ -14,7 +14,8 @@ from voltrail.functions.numbers import is_true, rounded
 from voltrail.functions.rules import DEFAULT_LIMITS, SOC_RANGE
 from voltrail.operators import registry
 from voltrail.operators.readings import identified, with_finite_measures
-from voltrail.operators.timeline import Total, reading_timeline, step_totals, summary_timeline
+from voltrail.operators.timeline import Total, greatest_timeline, reading_timeline, step_totals
+from voltrail.schemas import READING_KEY
 
 YEAR_DAYS = 365.25
 
@@ -31,8 +32,8 @@ _SOC_NOISE_PCT = 1.0
 def battery_cycles(fact: DataFrame, deep_soc: float = DEFAULT_LIMITS.low_soc) -> DataFrame:
     """Per vehicle, its falls of charge as equivalent full cycles, and dips below ``deep_soc``."""
     soc, before = F.col("battery_soc"), F.col("previous.battery_soc")
-    plausible = identified(fact).filter(_plausible_soc())
-    charges = summary_timeline(plausible, F.max(soc).alias("battery_soc"))
+    plausible = identified(fact).filter(_plausible_soc()).select(*READING_KEY, soc)
+    charges = greatest_timeline(plausible, ["battery_soc"])
     dipped = is_true((soc < deep_soc) & (before >= deep_soc))
     measures = {
         "readings": Total(F.sum, F.lit(1)),

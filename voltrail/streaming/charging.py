@@ -16,8 +16,8 @@ from voltrail.functions.numbers import is_true
 from voltrail.functions.rules import DEFAULT_LIMITS, Limits
 from voltrail.operators import charging
 from voltrail.operators.readings import greatest_per_key
-from voltrail.operators.timeline import with_slice
-from voltrail.schemas import READING_KEY, VEHICLE_DAY
+from voltrail.operators.timeline import greatest_timeline
+from voltrail.schemas import VEHICLE_DAY
 from voltrail.session import concurrently, written
 from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming.subscription import Subscription
@@ -34,9 +34,7 @@ def start_charge_starts(subscription: Subscription, warehouse: Warehouse) -> Str
     def detect_anew(questioned: DataFrame) -> None:
         days = questioned.select(VEHICLE_DAY)
         lead_ins = questioned.dropna(subset="lead_in").select("lead_in.*")
-        logged = log.read_days(log.days_in(days))
-        history = logged.join(days, VEHICLE_DAY, "semi").unionByName(lead_ins)
-        readings = with_slice(greatest_per_key(history, READING_KEY, ["message_id"]), logged)
+        readings = greatest_timeline(log.read_matching(days).unionByName(lead_ins), ["message_id"])
         starts = charging.plug_ins(readings).join(days, VEHICLE_DAY, "semi")
         warehouse.charge_starts.replace_groups(days, starts)
 
