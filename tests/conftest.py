@@ -30,7 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = get_session("voltrail-tests", "local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = get_session("voltrail-tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -129,10 +129,16 @@ def test_the_two_classes_of_every_vehicle_day_add_up_to_one(scored):
         assert sound[4] == hot[4] == (hot[3] > 0.5)
 
 
-def test_ranking_and_alert_count_follow_from_the_stored_predictions(trained, scored):
+def test_predictions_carry_the_measures_of_their_feature_rows(trained):
+    copied = ["vehicle_id", "event_date", "max_batt_temp", "avg_batt_temp", "health_score"]
+    predicted, features = trained.predictions.read(), trained.features.read()
+    assert tuples(predicted, *copied) == tuples(features.dropna(subset="vehicle_id"), *copied)
+    assert len(set(values(predicted, "refreshed_at"))) == 1
+
+
+def test_ranking_and_alert_count_follow_from_the_stored_predictions(trained):
     predicted = trained.predictions.read()
     rows = tuples(predicted, "anomaly_probability", "vehicle_id", "event_date")
-    assert len(rows) == scored.dropna(subset="vehicle_id").count()
 
     riskiest = sorted(rows, key=lambda row: -row[0])[:20]
     ranking = tuples(anomaly.top_risk_days(predicted), "risk_rank", "vehicle_id", "event_date")

@@ -34,6 +34,7 @@ from voltrail.operators import features
 from voltrail.operators.messages import valid_readings
 from voltrail.operators.presence import join_periods
 from voltrail.plans.lake import append_upload
+from voltrail.plans.messages import publish
 from voltrail.plans.warehouse import load_registry
 from voltrail.queries.definitions import definition
 from voltrail.queries.workspace import empty_warehouse, warehouse_with_model
@@ -194,6 +195,17 @@ def test_landing_keeps_misfits_apart_and_takes_an_empty_object(warehouse):
     assert apart == [(b'{"speed": "3"}', "wrong_type")] * 2
 
 
+def test_a_replay_is_paced_by_the_size_and_number_of_files(spark, warehouse, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "20")
+    topic = Topic(session, str(tmp_path / "topic"), options={"maxFilesPerTrigger": "1"})
+    publish(frame(session, [reading(seconds=n) for n in range(70)]), topic, limit=50)
+    stream = start_enrichment(Subscription(topic, str(tmp_path / "progress")), warehouse)
+    stream.awaitTermination()
+    assert sorted(batch.numInputRows for batch in stream.recentProgress) == [10, 20, 20]
+    assert warehouse.enriched.read().count() == 50
+
+
 def test_enrichment_needs_a_table_of_the_declared_schema(spark, warehouse, tmp_path):
     subscription = Subscription(Topic(spark, str(tmp_path)), str(tmp_path / "progress"))
     with pytest.raises(FileNotFoundError):

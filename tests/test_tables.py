@@ -6,6 +6,7 @@ from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tests.support import DAY, TODAY, YESTERDAY, data_files, fact_of, reading, tuples, values
 from voltrail import schemas
@@ -68,6 +69,24 @@ def test_rows_of_another_type_are_refused(spark, table):
     assert table.read().count() == len(STORED)
 
 
+@pytest.mark.parametrize("name", ["", "..", "a/b"])
+def test_a_load_name_must_be_fit_for_a_file(spark, warehouse, name):
+    with pytest.raises(ValueError, match="name a load"):
+        warehouse.fact.append(fact_of(spark, CHANGES), name)
+
+
+def test_tasks_that_fail_halfway_and_are_retried_write_each_row_once(spark, tmp_path):
+    def fail_first_attempts(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("Failure made up for the test")
+
+    rows = spark.range(50_000, numPartitions=2)
+    table = Table(spark, str(tmp_path / "numbers"), rows.schema)
+    table.append(rows.mapInArrow(fail_first_attempts, rows.schema))
+    assert values(table.read(), "id") == list(range(50_000))
+
+
 def test_a_table_can_have_another_format(spark, tmp_path):
     table = Table(spark, str(tmp_path / "raw"), schemas.RAW, "event_date", format="orc")
     table.append(fact_of(spark, STORED))

@@ -85,8 +85,9 @@ def parse_instant(text: Column) -> Column:
     as_if_utc = F.concat(F.regexp_extract(text, _INSTANT, 1), F.lit("Z")).try_cast("timestamp")
     sign = F.substring(text, -6, 1)
     hours, minutes = F.substring(text, -6, 3), F.concat(sign, F.substring(text, -2, 2))
-    ahead = F.when(sign.isin("+", "-"), hours.try_cast("long") * 60 + minutes.try_cast("long"))
-    return F.timestamp_micros(F.unix_micros(as_if_utc) - ahead.otherwise(0) * 60 * SECOND_MICROS)
+    is_utc = text.endswith("+00:00") | ~sign.isin("+", "-")
+    ahead = F.when(is_utc, 0).otherwise(hours.try_cast("long") * 60 + minutes.try_cast("long"))
+    return F.timestamp_micros(F.unix_micros(as_if_utc) - ahead * 60 * SECOND_MICROS)
 
 
 def _padded(number: Column, width: int) -> Column:

@@ -29,26 +29,27 @@ _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
 
 # Values that need no parser, by column type: text without escapes or commas, numbers, booleans.
 _PLAIN_VALUES = {
-    "string": r'"([\w:.+-]*+)"',
-    "timestamp": r'"([\w:.+-]*+)"',
-    "double": r"(?:(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+)|null)",
+    "string": r'"([\w:.+-]*)"',
+    "timestamp": r'"([\w:.+-]*)"',
+    "double": r"(?:(-?(?:0|[1-9]\d*)(?:\.\d+)?)|null)",
     "boolean": "(?:(true|false)|null)",
 }
 
 
-def plain_listing(text: Column, schema: T.StructType) -> Column:
-    """The tokens, joined by commas, of an object with just the fields of ``schema``, all plain.
+def plain_listing(text: Column, schema: T.StructType, names: Sequence[str]) -> Column:
+    """The tokens of ``names``, joined by commas, if ``text`` has the plain layout of ``schema``.
 
-    Nearly all senders write this layout, and one pattern reads it at a third of the cost of
-    ``parse_object``. Any other text gives null, and so does any that isn't ASCII.
+    That means all its fields and no others, in order and with plain values. Nearly all senders
+    write it, and one pattern reads it far faster than ``parse_object``. Other text gives null.
     """
     members = [f'"{field.name}": ?{_PLAIN_VALUES[field.dataType.typeName()]}' for field in schema]
     layout = r"\{" + ", ?".join(members) + r"\}\z"
-    listing = ",".join(
-        f"{_MARK}${group}" if member.endswith('"') else f"${group}"
-        for group, member in enumerate(members, start=1)
-    )
-    listed = F.regexp_replace(text, f"(?s)^(?:{layout}|.*+)", listing)
+    tokens = {
+        name: f"{_MARK}${group}" if member.endswith('"') else f"${group}"
+        for group, (name, member) in enumerate(zip(schema.names, members), start=1)
+    }
+    listing = ",".join(tokens[name] for name in names)
+    listed = F.regexp_replace(text, f"(?s)^(?:{layout}|.*)", listing)
     unmatched = re.sub(r"\$\d+", "", listing)
     return F.nullif(listed, F.lit(unmatched))
 

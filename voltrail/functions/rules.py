@@ -14,6 +14,15 @@ BATTERY_HOT = "battery_temp_high"
 MOTOR_HOT = "motor_temp_high"
 LOW_CHARGE = "low_soc_while_driving"
 
+# The columns that the anomaly rules look at.
+RULE_INPUTS = [
+    "battery_soc",
+    "battery_temperature",
+    "motor_temperature",
+    "speed",
+    "charging_status",
+]
+
 # What a working sensor can report, bounds included.
 SOC_RANGE = (0.0, 100.0)
 BATTERY_TEMPERATURE_RANGE = (-40.0, 120.0)

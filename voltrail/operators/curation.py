@@ -1,4 +1,4 @@
-"""Splitting raw readings into a clean table and a quarantine that together hold every row."""
+"""Repeated readings: finding them, and curating a clean table beside a quarantine."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from voltrail import schemas
 from voltrail.functions.clock import utc_day
 from voltrail.functions.numbers import is_true
 from voltrail.functions.rules import names_of_true, plausibility_violations
-from voltrail.operators.readings import greatest_per_key, with_finite_measures
+from voltrail.operators.readings import greatest_per_key, identified, with_finite_measures
 from voltrail.schemas import READING_KEY
 from voltrail.session import cut_lineage
 
@@ -25,12 +25,20 @@ class Curated(NamedTuple):
     rejected: DataFrame
 
 
-def split_readings(readings: DataFrame) -> Curated:
-    """One plausible reading per vehicle and instant, and all other rows with their ``reasons``.
+def repeated_readings(fact: DataFrame) -> DataFrame:
+    """The instants at which a vehicle has several rows, and whether these conflict."""
+    rivals, _ = _split_by_rivalry(identified(fact))
+    versions = rivals.groupBy(schemas.READING.names).count()
+    return (
+        versions.groupBy(READING_KEY)
+        .agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
+        .filter(F.col("copies") > 1)
+        .withColumn("conflicting", F.col("versions") > 1)
+    )
 
-    Few instants are contested. They are found from hashes of the keys alone, and only their rows
-    are ranked; a collision of hashes merely sends one more row through the ranking.
-    """
+
+def split_readings(readings: DataFrame) -> Curated:
+    """One plausible reading per vehicle and instant, and all other rows with their ``reasons``."""
     faults = {
         "no_vehicle_id": ~is_true(F.col("vehicle_id") != ""),
         "no_timestamp": F.isnull("timestamp"),
@@ -38,17 +46,28 @@ def split_readings(readings: DataFrame) -> Curated:
     }
     is_faulty = is_true(reduce(or_, faults.values()))
     rows = with_finite_measures(readings).select(schemas.READING.names)
-    sound = rows.filter(~is_faulty).withColumn("key", F.xxhash64(*READING_KEY))
-    contested = cut_lineage(sound.groupBy("key").count().filter(F.col("count") > 1).select("key"))
+    rivals, unrivalled = _split_by_rivalry(rows.filter(~is_faulty))
 
     # Its place in the written files tells a row from its copies, also when a task is retried.
     place = F.struct("_metadata.file_name", "_metadata.row_index")
-    rivals = cut_lineage(sound.join(contested, "key", "semi")).withColumn("place", place)
+    rivals = cut_lineage(rivals).withColumn("place", place)
     winners = greatest_per_key(rivals, READING_KEY, [*schemas.READING_VALUES, "place"])
     repeats = rivals.join(winners, "place", "anti").select(*rows.columns, F.lit(REPEAT))
 
-    clean = sound.join(contested, "key", "anti").unionByName(winners.drop("place"))
+    clean = unrivalled.unionByName(winners.drop("place"))
     return Curated(
-        clean.select(*rows.columns, utc_day("timestamp").alias("event_date")),
+        clean.withColumn("event_date", utc_day("timestamp")),
         rows.filter(is_faulty).withColumn("reasons", names_of_true(faults)).union(repeats),
     )
+
+
+def _split_by_rivalry(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their vehicle and instant with another, and those that don't.
+
+    Few instants are contested. They are found from hashes of the keys, so that only their rows need
+    comparing. A collision of hashes merely puts two more rows into the first part.
+    """
+    keyed = rows.withColumn("key", F.xxhash64(*READING_KEY))
+    contested = cut_lineage(keyed.groupBy("key").count().filter(F.col("count") > 1).select("key"))
+    rivals, others = (keyed.join(contested, "key", how).drop("key") for how in ("semi", "anti"))
+    return rivals, others

@@ -21,7 +21,7 @@ def hourly_counts(messages: DataFrame) -> DataFrame:
     is_new = F.col("is_new")
     lag = F.when(is_new & F.isnull("fault"), clock.seconds_between("timestamp", "publish_time"))
     return (
-        decode(messages, ["timestamp"])
+        decode(messages, values=())
         .withColumn("hour_start", clock.slot_start("publish_time", clock.HOUR_SECONDS))
         .groupBy(_HOUR)
         .agg(

@@ -12,6 +12,7 @@ from voltrail.functions import clock
 from voltrail.functions import json_fields as json
 from voltrail.functions.numbers import is_true
 from voltrail.operators.readings import with_finite_measures
+from voltrail.schemas import READING_KEY, READING_VALUES
 
 _FIELDS = schemas.READING.names
 
@@ -25,15 +26,17 @@ def with_payload(fact: DataFrame) -> DataFrame:
     return fact.withColumn("payload", F.to_json(fields, {"ignoreNullFields": "false"}))
 
 
-def decode(messages: DataFrame, fields: Sequence[str] = _FIELDS) -> DataFrame:
-    """Every message with the ``fields`` of the reading in its ``payload``, or ``timestamp_text``.
+def decode(messages: DataFrame, values: Sequence[str] = READING_VALUES) -> DataFrame:
+    """Every message with the key, ``timestamp_text`` and ``values`` of the reading in its payload.
 
     ``fault`` says why a message is no usable reading, and is null otherwise. A reading must name a
     vehicle and an instant; a missing or mistyped measure merely becomes null.
     """
     unnamed = ~is_true(F.col("vehicle_id") != "")
     fault = F.when(unnamed, "bad_vehicle_id").when(F.isnull("timestamp"), "bad_timestamp")
-    return _typed(_opened(messages)).select(*messages.columns, _with_fault(fields, fault))
+    names = [*READING_KEY, *values]
+    typed = _typed(_opened(messages, names), names)
+    return typed.select(*messages.columns, _with_fault([*names, "timestamp_text"], fault))
 
 
 def fit_to_columns(messages: DataFrame) -> DataFrame:
@@ -49,21 +52,21 @@ def fit_to_columns(messages: DataFrame) -> DataFrame:
     mistyped = F.array_contains(F.zip_with(F.array("fields.*"), declared_types, misfits), True)
     misdated = F.isnotnull("timestamp_text") & F.isnull("timestamp")
     fault = F.when(F.col("mistyped"), "wrong_type").when(misdated, "bad_timestamp")
-    typed = _typed(_opened(messages).withColumn("mistyped", mistyped))
+    typed = _typed(_opened(messages, _FIELDS).withColumn("mistyped", mistyped), _FIELDS)
     return typed.select(*messages.columns, _with_fault(_FIELDS, fault))
 
 
-def valid_readings(messages: DataFrame) -> DataFrame:
+def valid_readings(messages: DataFrame, values: Sequence[str] = READING_VALUES) -> DataFrame:
     """One reading per usable delivery, with ``event_date`` and the message's other columns."""
-    usable = decode(messages).filter(F.isnull("fault"))
+    usable = decode(messages, values).filter(F.isnull("fault"))
     day = clock.utc_day("timestamp").alias("event_date")
-    return usable.select(*messages.drop("payload").columns, *_FIELDS, day)
+    return usable.select(*messages.drop("payload").columns, *READING_KEY, *values, day)
 
 
 def rejects(messages: DataFrame) -> DataFrame:
     """Each message that ``valid_readings`` drops, once, with the reason and its deliveries."""
     return (
-        decode(messages, fields=())
+        decode(messages, values=())
         .filter(F.isnotnull("fault"))
         .groupBy(*schemas.MESSAGE.names, F.col("fault").alias("reason"))
         .agg(F.count("*").alias("deliveries"))
@@ -113,26 +116,27 @@ def _with_fault(fields: Sequence[str], content_fault: Column) -> Column:
     return F.inline(F.array(F.struct(*fields, fault.alias("fault"))))
 
 
-def _typed(opened: DataFrame) -> DataFrame:
-    """Add the ``tokens`` of the reading's fields, and the columns that they convert to."""
-    token = {name: F.get("tokens", position) for position, name in enumerate(_FIELDS)}
-    vehicle = token["vehicle_id"]
+def _typed(opened: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the columns that the tokens of ``names`` convert to."""
+    token = {name: F.get("tokens", position) for position, name in enumerate(names)}
+    vehicle = token.pop("vehicle_id")
     numeric_id = F.when(vehicle.rlike(r"^-?[1-9]\d*\z"), vehicle)
-    values = {
+    columns = {
         "vehicle_id": F.coalesce(json.as_string(vehicle), numeric_id),
-        "timestamp_text": json.as_string(token["timestamp"]),
-        "charging_status": json.as_boolean(token["charging_status"]),
-        **{name: json.as_number(token[name]) for name in schemas.MEASURES},
+        "timestamp_text": json.as_string(token.pop("timestamp")),
     }
+    for name, value in token.items():
+        convert = json.as_number if name in schemas.MEASURES else json.as_boolean
+        columns[name] = convert(value)
     return (
         opened.withColumn("tokens", F.coalesce(F.split("plain", ","), F.array("fields.*")))
-        .withColumns(values)
+        .withColumns(columns)
         .withColumn("timestamp", clock.parse_instant(F.col("timestamp_text")))
         .transform(with_finite_measures)
     )
 
 
-def _opened(messages: DataFrame, names: Sequence[str] | None = _FIELDS) -> DataFrame:
+def _opened(messages: DataFrame, names: Sequence[str] | None) -> DataFrame:
     """Add the payload's ``plain`` listing, or else its ``text`` and the ``fields`` in that."""
     raw, text = F.col("payload").cast("string"), F.col("text")
     parses = {
@@ -140,7 +144,7 @@ def _opened(messages: DataFrame, names: Sequence[str] | None = _FIELDS) -> DataF
         "other_value": F.when(~text.startswith("{"), json.parse_value(text)),
     }
     return (
-        messages.withColumn("plain", json.plain_listing(raw, schemas.READING))
+        messages.withColumn("plain", json.plain_listing(raw, schemas.READING, names or _FIELDS))
         .withColumn("text", F.when(F.isnull("plain"), F.try_validate_utf8(raw)))
         .withColumns(parses)
         .withColumn("fields", json.object_tokens(F.col("parsed")))

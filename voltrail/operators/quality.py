@@ -157,17 +157,6 @@ def freshness(
     )
 
 
-def repeated_readings(fact: DataFrame) -> DataFrame:
-    """The instants at which a vehicle has several rows, and whether these conflict."""
-    versions = identified(fact).groupBy(schemas.READING.names).count()
-    return (
-        versions.groupBy(schemas.READING_KEY)
-        .agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
-        .filter(F.col("copies") > 1)
-        .withColumn("conflicting", F.col("versions") > 1)
-    )
-
-
 def reconcile(lake: DataFrame, stream: DataFrame) -> DataFrame:
     """Per day, how many vehicle instants came by only one path, and how many agree on both."""
 

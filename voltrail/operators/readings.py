@@ -14,7 +14,8 @@ from voltrail.functions.numbers import finite
 
 def with_finite_measures(readings: DataFrame) -> DataFrame:
     """Replace NaN and infinities, which a failing sensor sends, by null."""
-    return readings.withColumns({name: finite(F.col(name)) for name in schemas.MEASURES})
+    measures = [name for name in readings.columns if name in schemas.MEASURES]
+    return readings.withColumns({name: finite(F.col(name)) for name in measures})
 
 
 def to_fact(readings: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from voltrail.models import anomaly, evaluation
 from voltrail.operators import (
     anomalies,
     charging,
+    curation,
     energy,
     faults,
     fleet,
@@ -55,7 +56,7 @@ _OF_READINGS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "dq_geofence": quality.geofence_breaches,
     "dq_odometer": quality.odometer_falls,
     "dq_freshness": quality.freshness,
-    "dq_repeated_readings": quality.repeated_readings,
+    "dq_repeated_readings": curation.repeated_readings,
     "dq_reporting_gaps": quality.reporting_gaps,
     "dq_dead_sensors": faults.dead_sensors,
     "dq_position_jumps": faults.position_jumps,

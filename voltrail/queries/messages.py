@@ -36,7 +36,7 @@ def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading as a published message, beside the fields decoded from it again."""
     fields = ["vehicle_id", "timestamp_text", *schemas.READING_VALUES]
-    decoded = decode(_published(spark, data_dir, limit=None), fields)
+    decoded = decode(_published(spark, data_dir, limit=None))
     return decoded.select(F.col("payload").cast("string"), *fields)
 
 
@@ -44,7 +44,7 @@ def publish_capped(spark: SparkSession, data_dir: str, limit: int | None = 500)
     """A trial run of the first ``limit`` readings by vehicle and time, numbered as published."""
     messages = _published(spark, data_dir, limit).withColumn("sent", F.lit(1))
     numbered = with_running_totals(messages, "message_id", ["sent"])
-    return decode(numbered, schemas.READING_KEY).select(
+    return decode(numbered, values=()).select(
         (F.col("sent_below") + 1).cast("int").alias("position"),
         *schemas.READING_KEY,
         F.col("payload").cast("string"),

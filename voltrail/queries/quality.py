@@ -6,7 +6,7 @@ from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.operators import faults, quality
+from voltrail.operators import curation, faults, quality
 from voltrail.operators.messages import valid_readings
 from voltrail.queries.workspace import RUN_DATE, read_fact
 from voltrail.sources.inputs import Inputs
@@ -48,7 +48,7 @@ def dq_freshness(
 
 def dq_repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that are stored more than once, and whether their copies conflict."""
-    return quality.repeated_readings(read_fact(spark, data_dir))
+    return curation.repeated_readings(read_fact(spark, data_dir))
 
 
 def dq_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

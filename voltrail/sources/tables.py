@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import dataclasses
 import logging
+import re
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import cached_property
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltrail.functions.numbers import is_true
 from voltrail.schemas import READING_KEY
 from voltrail.session import cached, written
 from voltrail.sources.files import Location, WorkFolder
@@ -30,7 +32,7 @@ Day = date | str
 
 # The marks of a complete staged change, named for what is to be done with its rows.
 _APPEND, _REWRITE, _PUBLISHED = "_APPEND", "_REWRITE", "_PUBLISHED"
-_UNNAMED_LOAD = "change"
+_LOAD_PREFIX = "load-"
 
 # Enough for days to rarely share a bucket. Spark then merges and splits the buckets by their size.
 _DAY_BUCKETS = 200
@@ -167,7 +169,9 @@ class Table:
         self.recover()
         if self.is_empty():
             return self._change(_APPEND, rows)
-        of_stored_day = F.col(self.day_column).isin(self.days()) if self.day_column else F.lit(True)
+        of_stored_day = F.lit(True)
+        if self.day_column:
+            of_stored_day = is_true(F.col(self.day_column).cast("string").isin(self.days()))
         with written(rows.filter(of_stored_day)) as doubtful:
             missing = _without(doubtful, self.read_matching(doubtful.select(*keys)), keys)
             return self._change(_APPEND, rows.filter(~of_stored_day).union(missing))
@@ -210,7 +214,7 @@ class Table:
     def has_load(self, load: str | None) -> bool:
         """Whether the load of this name is in the table, once interrupted changes are finished."""
         self.recover()
-        return load is not None and (self._changes / f"applied/{load}").exists()
+        return load is not None and self._receipt(load).exists()
 
     def recover(self) -> None:
         """Finish a change that an earlier run staged completely but didn't get to publish."""
@@ -223,6 +227,11 @@ class Table:
 
     # Helpers
 
+    def _receipt(self, load: str) -> Location:
+        if not re.fullmatch(r"\w[\w.-]*", load):
+            raise ValueError(f"{load!r} can't name a load: use letters, digits, '.', '-' and '_'")
+        return self._changes / f"applied/{load}"
+
     def _scan(self, paths: str | list[str], **options: str) -> DataFrame:
         reader = self.spark.read.format(self.format).schema(self.schema).options(**options)
         return reader.load(paths).select(self.schema.names)
@@ -270,7 +279,7 @@ class Table:
         regroup: bool = True,
         check: Callable[[DataFrame], None] | None = None,
     ) -> int:
-        stage = WorkFolder(self._changes / "staged", load or _UNNAMED_LOAD)
+        stage = WorkFolder(self._changes / "staged", _LOAD_PREFIX + load if load else "change")
         staged = self.at(stage.path)
         try:
             staged._overwrite(rows, regroup)
@@ -294,9 +303,8 @@ class Table:
             files = self._adopt_files(staged)
         else:
             self._copy_rows(staged)
-        load = stage.name.rpartition(".")[0]
-        if load != _UNNAMED_LOAD:
-            (self._changes / f"applied/{load}").touch()
+        if stage.name.startswith(_LOAD_PREFIX):
+            self._receipt(stage.name.removeprefix(_LOAD_PREFIX).rpartition(".")[0]).touch()
         (stage / mark).move_to(stage / _PUBLISHED)
         return files
 

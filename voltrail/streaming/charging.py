@@ -91,5 +91,5 @@ def start_low_charge_followup(
                 found = charging.followups(events).withColumn("event_date", utc_day("warned_at"))
                 warehouse.followups.replace_groups(days, found.join(days, VEHICLE_DAY, "semi"))
 
-    readings = subscription.readings(*schemas.ENRICHED_INPUT.names, "event_date")
+    readings = subscription.readings(*log.schema.names, "speed")
     return subscription.start(charging.charge_events(readings, limits), update)

@@ -14,7 +14,7 @@ from voltrail.functions.rules import DEFAULT_LIMITS, Limits
 from voltrail.operators.anomalies import with_flags
 from voltrail.operators.messages import fit_to_columns
 from voltrail.operators.readings import least_per_key
-from voltrail.session import cached, written
+from voltrail.session import cached, concurrently, written
 from voltrail.sources.lake import Lake
 from voltrail.sources.tables import Table
 from voltrail.sources.topic import ANY_FILE_AGE
@@ -44,11 +44,14 @@ def start_landing(subscription: Subscription, warehouse: Warehouse) -> Streaming
     )
 
     def land(batch: DataFrame, load: str) -> None:
-        with cached(batch):
-            landed = batch.filter(fits).withColumn("event_date", utc_day("timestamp"))
-            warehouse.landed.append(landed, load, regroup=False)
-            apart = batch.filter(~fits).withColumn("publish_date", utc_day("publish_time"))
-            warehouse.unlanded_messages.append(apart, load)
+        with written(batch) as decoded:
+            landed = decoded.filter(fits).withColumn("event_date", utc_day("timestamp"))
+            apart = decoded.filter(~fits).withColumn("publish_date", utc_day("publish_time"))
+            concurrently(
+                batch.sparkSession,
+                lambda: warehouse.landed.append(landed, load, regroup=False),
+                lambda: warehouse.unlanded_messages.append(apart, load),
+            )
 
     return subscription.start(stream, land)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltrail import schemas
-from voltrail.functions.rules import DEFAULT_LIMITS, Limits, operating_state
+from voltrail.functions.rules import DEFAULT_LIMITS, RULE_INPUTS, Limits, operating_state
 from voltrail.operators import anomalies, delivery, presence
 from voltrail.operators.readings import greatest_per_key
 from voltrail.session import cached
@@ -25,7 +25,8 @@ def start_vehicle_state(subscription: Subscription, warehouse: Warehouse) -> Str
     def update(batch: DataFrame, load: str) -> None:
         table.merge(batch, lambda stored, new: latest(stored.unionByName(new)), load)
 
-    readings = subscription.readings(*schemas.READING.names, "message_id")
+    reported = [name for name in table.schema.names if name != "state"]
+    readings = subscription.readings(*reported, "speed", "charging_status")
     states = readings.withColumn("state", operating_state()).select(table.schema.names)
     return subscription.start(states, update)
 
@@ -43,10 +44,9 @@ def start_fleet_alerts(
         with cached(alerts):
             warehouse.alerts.insert_missing(alerts, ["message_id", "event_date"])
 
-    readings = subscription.readings("message_id", *schemas.RAW.names)
-    anomalous = anomalies.with_flags(readings, limits).filter("is_anomaly")
-    stream = anomalous.select("message_id", *schemas.READING_KEY, "anomaly_reason", "event_date")
-    return subscription.start(stream, route)
+    origin = ["message_id", *schemas.READING_KEY, "event_date"]
+    flagged = anomalies.with_flags(subscription.readings(*origin, *RULE_INPUTS), limits)
+    return subscription.start(flagged.filter("is_anomaly").select(*origin, "anomaly_reason"), route)
 
 
 def start_anomaly_windows(
@@ -61,7 +61,7 @@ def start_anomaly_windows(
         counts = anomalies.window_counts(readings, limits)
         warehouse.anomaly_windows.merge(counts, anomalies.add_window_counts, load)
 
-    return subscription.start_on_new_readings(count)
+    return subscription.start_on_new_readings(RULE_INPUTS, count)
 
 
 def start_online_periods(subscription: Subscription, warehouse: Warehouse) -> StreamingQuery:
@@ -76,7 +76,7 @@ def start_online_periods(subscription: Subscription, warehouse: Warehouse) -> St
     def track(readings: DataFrame, load: str) -> None:
         warehouse.online_periods.merge(presence.short_periods(readings), extend, load)
 
-    return subscription.start_on_new_readings(track)
+    return subscription.start_on_new_readings(["battery_soc"], track)
 
 
 def start_delivery_health(subscription: Subscription, warehouse: Warehouse) -> StreamingQuery:

@@ -50,4 +50,5 @@ def _start_daily(
     def update(readings: DataFrame, load: str) -> None:
         table.merge(totals.summarise(readings, key), add, load)
 
-    return subscription.start_on_new_readings(update)
+    values = [*schemas.AVERAGED_MEASURES, "charging_status"]
+    return subscription.start_on_new_readings(values, update)

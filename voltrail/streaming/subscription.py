@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -48,7 +48,8 @@ class Subscription:
 
     def readings(self, *columns: str) -> DataFrame:
         """The stream of valid readings, one per delivery, with just ``columns``."""
-        return valid_readings(self.topic.stream()).select(*columns)
+        values = [name for name in columns if name in schemas.READING_VALUES]
+        return valid_readings(self.topic.stream(), values).select(*columns)
 
     def state(self, name: str, schema: T.StructType, day_column: str = "event_date") -> Table:
         """A table that only this consumer uses."""
@@ -74,10 +75,10 @@ class Subscription:
         dated = self.topic.stream().withColumn("publish_date", utc_day("publish_time"))
         return self.start(dated, on_batch)
 
-    def start_on_new_readings(self, handle: BatchHandler) -> StreamingQuery:
-        """Hand over the reading of each valid message once, however often it is delivered."""
+    def start_on_new_readings(self, values: Sequence[str], handle: BatchHandler) -> StreamingQuery:
+        """Hand over each valid message's key and ``values`` once, however often it is delivered."""
         return self.start_per_message(
-            lambda messages, load: handle(valid_readings(messages.filter("is_new")), load)
+            lambda messages, load: handle(valid_readings(messages.filter("is_new"), values), load)
         )
 
 
