@@ -1,7 +1,7 @@
 """Streams about charging, whose results a late reading can overturn.
 
-Each logs the few columns that it needs. A batch applies the batch operator anew to the vehicle-days
-that it can have changed, and replaces just their results.
+Each logs the few columns that it needs, without a batch's copies. A batch then applies the batch
+operator anew to the vehicle-days that it can have changed, and replaces just their results.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from voltrail.functions.rules import DEFAULT_LIMITS, Limits
 from voltrail.operators import charging
 from voltrail.operators.readings import greatest_per_key
 from voltrail.operators.timeline import greatest_timeline
-from voltrail.schemas import VEHICLE_DAY
+from voltrail.schemas import READING_KEY, VEHICLE_DAY
 from voltrail.session import concurrently, written
 from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming.subscription import Subscription
@@ -34,15 +34,15 @@ def start_charge_starts(subscription: Subscription, warehouse: Warehouse) -> Str
     def detect_anew(questioned: DataFrame) -> None:
         days = questioned.select(VEHICLE_DAY)
         lead_ins = questioned.dropna(subset="lead_in").select("lead_in.*")
-        readings = greatest_timeline(log.read_matching(days).unionByName(lead_ins), ["message_id"])
-        starts = charging.plug_ins(readings).join(days, VEHICLE_DAY, "semi")
-        warehouse.charge_starts.replace_groups(days, starts)
+        history = log.read_matching(days).unionByName(lead_ins)
+        starts = charging.plug_ins(greatest_timeline(history, ["message_id"]))
+        warehouse.charge_starts.replace_groups(days, starts.join(days, VEHICLE_DAY, "semi"))
 
     def update(batch: DataFrame, load: str) -> None:
-        with written(batch) as readings:
+        with written(greatest_per_key(batch, READING_KEY, ["message_id"])) as readings:
             concurrently(
                 batch.sparkSession,
-                lambda: log.append(readings, load, regroup=False),
+                lambda: log.append(readings, load),
                 lambda: closings.merge(_closing_readings(readings), close_days, load),
             )
             touched = readings.select(VEHICLE_DAY).distinct()
@@ -85,8 +85,8 @@ def start_low_charge_followup(
         return rows.select("vehicle_id", both).distinct()
 
     def update(batch: DataFrame, load: str) -> None:
-        with written(batch) as new, written(own_and(new, answerable_from)) as days:
-            log.append(new, load, regroup=False)
+        with written(batch.distinct()) as new, written(own_and(new, answerable_from)) as days:
+            log.append(new, load)
             with written(log.read_matching(own_and(days, F.date_add("event_date", 1)))) as events:
                 found = charging.followups(events).withColumn("event_date", utc_day("warned_at"))
                 warehouse.followups.replace_groups(days, found.join(days, VEHICLE_DAY, "semi"))
