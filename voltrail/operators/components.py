@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltrail.operators.skew import salted_join
 from voltrail.session import cut_lineage
 
 
@@ -29,7 +30,7 @@ def _lowest_targets(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link on to the lowest target of its target."""
     onward = _lowest_targets(links).withColumnRenamed("node", "target")
-    moved = links.join(onward, "target", "left")
+    moved = salted_join(links, onward, ["target"], ["node"], "left")
     return moved.select("node", F.coalesce("lowest", "target").alias("target"))
 
 

@@ -27,6 +27,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}", self)
 
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same to any client on any machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
