@@ -22,6 +22,7 @@ from voltrail.llm.token_files import read_tokens, write_tokens
 ROWS = [
     *((n, prose(n, 40), "a") for n in range(60)),
     (70, "It's <|endoftext|>x <|STARTOFTEXT|> İSTANBUL 'll　ﬁn 12\u00853", "a"),
+    (71, "a divider \x7f and x\x7f", "a"),
     *odd_rows(),
 ]
 

@@ -12,6 +12,7 @@ Tasks reach them through ``pyarrow.fs``, which takes its credentials from the en
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from itertools import chain, count, pairwise
 from pathlib import Path
@@ -51,7 +52,9 @@ _DROPPING_SPACES = (
 # A worker remembers the ids of so many words, and then starts afresh.
 _REMEMBERED = 1_000_000
 _LONGEST_REMEMBERED = 64
-_WORDS_PER_CALL = 2_000
+
+_WORDS_PER_CALL = 500
+_DIVIDER = "\x7f"
 
 
 class _Encoder:
@@ -61,6 +64,8 @@ class _Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and the library would otherwise start a thread for each of the host's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -80,20 +85,35 @@ class _Encoder:
         return ids, offsets_of(sizes[places])[words.offsets]
 
     def _look_up(self, vocabulary: list[str]) -> list[bytes]:
+        """The packed ids of each word."""
         if len(self._known) >= _REMEMBERED:
             self._known.clear()
         packed = list(map(self._known.get, vocabulary))
         missing = [place for place, ids in enumerate(packed) if ids is None]
         for first in range(0, len(missing), _WORDS_PER_CALL):
             places = missing[first : first + _WORDS_PER_CALL]
-            ids, offsets = self._encode_each([vocabulary[place] for place in places])
-            data = ids.tobytes()
-            for place, (start, end) in zip(places, pairwise((offsets * ids.itemsize).tolist())):
-                packed[place] = data[start:end]
-                if len(vocabulary[place]) <= _LONGEST_REMEMBERED:
-                    self._known[vocabulary[place]] = packed[place]
+            words = [vocabulary[place] for place in places]
+            for place, word, ids in zip(places, words, self._encode_words(words)):
+                packed[place] = ids
+                if len(word) <= _LONGEST_REMEMBERED:
+                    self._known[word] = ids
         return packed
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode many words as one text, which is quicker, and cut it at a divider.
+
+        If a word holds the divider's token too, they are encoded one by one.
+        """
+        ids, offsets = self._encode_each([f" {_DIVIDER} ".join(words), _DIVIDER])
+        dividers = np.isin(ids, ids[offsets[1] :])
+        if offsets[2] - offsets[1] == 1 and dividers.sum() == len(words):
+            ends = np.flatnonzero(dividers) - np.arange(len(words))
+            ids, offsets = ids[~dividers], np.append(0, ends)
+        else:
+            ids, offsets = self._encode_each(words)
+        data = ids.tobytes()
+        return [data[start:end] for start, end in pairwise((offsets * ids.itemsize).tolist())]
+
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
