@@ -20,11 +20,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltrail.functions.json_oversize import reread
 from voltrail.functions.numbers import is_true
 
 _MARK = "'"
 _END = "end"
-_STRING = r'"((?:[^"\\]++|\\.)*+")'
+# A string that is cut off matches too. Failing would restart the search at every escaped quote.
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
 
 # Values that need no parser, by column type: text without escapes or commas, numbers, booleans.
@@ -73,6 +75,20 @@ def object_tokens(parsed: Column) -> Column:
     return F.when(parsed["fault"].isNull() & ended, F.get(elements, 0))
 
 
+def parse_oversize(text: Column, tokens: Column) -> Column:
+    """Give a long text without ``tokens`` a second reading. Not null if it is one JSON value."""
+    return reread(text, tokens.isNull(), _MARK)
+
+
+def oversize_tokens(parsed: Column, names: Sequence[str] | None = None) -> Column:
+    """What ``object_tokens`` would have given, from ``parse_oversize``."""
+    fields = parsed["fields"]
+    if names is None:
+        return fields
+    wanted = [*(_MARK + name for name in names), _END]
+    return F.when(fields.isNotNull(), F.struct(*[fields[name].alias(name) for name in wanted]))
+
+
 def parse_value(text: Column) -> Column:
     """Parse ``text`` for ``is_one_value``."""
     return _parse(text, "string", f'"{_END}"')

@@ -108,7 +108,7 @@ def _with_fault(fields: Sequence[str], content_fault: Column) -> Column:
     fault = (
         F.when(F.isnotnull("plain") | F.isnotnull("fields"), content_fault)
         .when(F.isnull("text"), "not_utf8")
-        .when(json.is_one_value(F.col("other_value")), "not_object")
+        .when(json.is_one_value(F.col("other_value")) | F.isnotnull("oversize"), "not_object")
         .otherwise("not_json")
     )
     # No filter passes a generator. Without one, each later filter would get its own copy of the
@@ -148,4 +148,6 @@ def _opened(messages: DataFrame, names: Sequence[str] | None) -> DataFrame:
         .withColumn("text", F.when(F.isnull("plain"), F.try_validate_utf8(raw)))
         .withColumns(parses)
         .withColumn("fields", json.object_tokens(F.col("parsed")))
+        .withColumn("oversize", json.parse_oversize(text, F.col("fields")))
+        .withColumn("fields", F.coalesce("fields", json.oversize_tokens(F.col("oversize"), names)))
     )
