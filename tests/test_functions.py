@@ -26,6 +26,11 @@ def test_halves_round_away_from_zero_even_if_floating_point_just_misses_them(spa
     assert_maps(spark, lambda value: rounded(value, 2), cases)
 
 
+def test_large_values_round_alike_and_never_overflow(spark):
+    cases = {33554432.125: 33554432.13, -33554432.125: -33554432.13, 1e307: 1e307, None: None}
+    assert_maps(spark, lambda value: rounded(value.cast("double"), 2), cases)
+
+
 def test_only_finite_numbers_stay(spark):
     assert_maps(spark, finite, {math.nan: None, math.inf: None, -math.inf: None, -1e308: -1e308})
 

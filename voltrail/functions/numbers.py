@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 HALF_TOLERANCE = 1e-9
 
+# From here on a double has no fraction left to round.
+_WHOLE_FROM = 2.0**52
+
 
 def finite(value: Column) -> Column:
     """``value``, or null for NaN and the infinities. Spark orders NaN above infinity."""
@@ -22,8 +25,10 @@ def rounded(value: Column, digits: int) -> Column:
     the order in which a cluster happened to add up the terms.
     """
     scale = 10.0**digits
+    scaled = (F.abs(value) + HALF_TOLERANCE) * scale
     # Adding zero turns -0.0 into 0.0.
-    return F.rint((value + F.signum(value) * HALF_TOLERANCE) * scale) / scale + 0.0
+    nearest = F.signum(value) * F.floor(scaled + 0.5) / scale + 0.0
+    return F.when(scaled < _WHOLE_FROM, nearest).otherwise(value)
 
 
 def sum_or_zero(value: Column | str) -> Column:

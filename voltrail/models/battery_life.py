@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,41 +23,49 @@ END_OF_LIFE_RATIO = 0.8
 
 # A ratio outside this range points to a wrong rating in the registry, not to wear.
 _CREDIBLE_RATIOS = (0.5, 1.1)
-# A line through today's fleet says nothing about dates further off than this.
-_HORIZON_YEARS = 50
-_PENALTY = 1e-6
+# The ridge penalty, in packs. It holds back the slopes that only a handful of packs suggest.
+_PENALTY = 0.01
 
 
 @dataclass(frozen=True)
 class DegradationCurve:
-    """The share of rated capacity left: ``when_new`` plus a slope for each stress."""
+    """The share of rated capacity left: ``when_new`` plus a slope for each stress.
 
-    when_new: float
+    ``packs`` is the number of measured packs behind it. Without any, ``when_new`` is unknown.
+    """
+
+    when_new: float | None
     slopes: Mapping[str, float]
     typical: Mapping[str, float]
+    packs: int
 
     @classmethod
     def fit(cls, profiles: DataFrame) -> DegradationCurve:
-        """Fit to the wear profiles with a credible capacity. Too few of them give a flat curve."""
-        measured = profiles.withColumn("label", _measured_ratio()).dropna(subset="label")
-        averages = [F.avg(name) for name in ("label", *STRESSES)]
+        """Ridge regression on the wear profiles with a credible capacity, however few they are.
+
+        Spark gathers the means and covariances, which leaves three equations to solve.
+        """
+        measured = profiles.withColumn("ratio", _measured_ratio()).dropna(subset="ratio")
+        averages = [F.avg(name) for name in ("ratio", *STRESSES)]
         packs, mean_ratio, *means = measured.agg(F.count("*"), *averages).first()
         typical = {name: mean or 0.0 for name, mean in zip(STRESSES, means)}
-        flat = cls(mean_ratio or 1.0, dict.fromkeys(STRESSES, 0.0), typical)
-        if packs <= len(STRESSES) + 1:
-            return flat
-        stresses = array_to_vector(F.array(*[flat.stress(name) for name in STRESSES]))
-        regression = LinearRegression(solver="normal", regParam=_PENALTY)
-        fitted = regression.fit(measured.select(stresses.alias("features"), "label"))
-        slopes = dict(zip(STRESSES, fitted.coefficients.toArray().tolist()))
-        return cls(fitted.intercept, slopes, typical)
+
+        pairs = [(one, other) for one in STRESSES for other in (*STRESSES, "ratio")]
+        found = measured.fillna(typical).agg(*[F.zeroifnull(F.covar_pop(*pair)) for pair in pairs])
+        moments = np.reshape(found.first(), (len(STRESSES), -1))
+        among, with_ratio = moments[:, :-1], moments[:, -1]
+        ridge = np.diag(np.diag(among)) * _PENALTY / max(packs, 1)
+        slopes = np.linalg.lstsq(among + ridge, with_ratio, rcond=None)[0]
+        when_new = float(mean_ratio - slopes @ list(typical.values())) if packs else None
+        return cls(when_new, dict(zip(STRESSES, slopes.tolist())), typical, packs)
 
     def stress(self, name: str) -> Column:
         """A pack's value of one stress, or the fleet's mean where it isn't known."""
         return F.coalesce(name, F.lit(self.typical[name]))
 
     def expected_ratio(self) -> Column:
-        return self.when_new + sum(slope * self.stress(name) for name, slope in self.slopes.items())
+        wear = sum(slope * self.stress(name) for name, slope in self.slopes.items())
+        return F.lit(self.when_new) + wear
 
     def loss_per(self, name: str) -> float:
         """The capacity lost per unit of a stress. Packs don't heal, whatever a noisy fit says."""
@@ -69,13 +77,15 @@ def forecast(
 ) -> DataFrame:
     """Each pack's state of health, yearly fade and remaining life; null where it doesn't fade.
 
-    ``basis`` tells whether the state of health was measured or read off the curve.
+    ``basis`` tells whether the state of health was measured or read off the curve, and
+    ``curve_packs`` how many packs the curve rests on. ``end_of_life`` is given up to the year 9999.
     """
     health, fade, years = F.col("state_of_health"), F.col("fade_per_year"), F.col("remaining_years")
     pace = curve.stress("lifetime_cycles") / F.greatest(curve.stress("age_years"), F.lit(1.0))
     margin = health - end_of_life
     remaining = F.when(margin <= 0, 0.0).otherwise(F.try_divide(margin, fade))
-    last_day = F.date_add("as_of", F.ceil(years * YEAR_DAYS).cast("int"))
+    days = F.ceil(years * YEAR_DAYS)
+    is_a_date = days <= F.date_diff(F.lit(str(date.max)), "as_of")
     return (
         profiles.withColumns(
             {
@@ -87,7 +97,8 @@ def forecast(
         )
         .withColumn("remaining_years", remaining)
         .withColumn("remaining_cycles", years * pace)
-        .withColumn("end_of_life", F.when(years <= _HORIZON_YEARS, last_day))
+        .withColumn("end_of_life", F.date_add("as_of", F.when(is_a_date, days).cast("int")))
+        .withColumn("curve_packs", F.lit(curve.packs).cast("long"))
         .drop("capacity_ratio")
     )
 

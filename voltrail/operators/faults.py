@@ -14,11 +14,11 @@ from voltrail.operators.timeline import greatest_timeline, with_neighbour
 _POSITION = ["latitude", "longitude"]
 
 
-def dead_sensors(fact: DataFrame, min_readings: int = 10) -> DataFrame:
+def dead_sensors(fact: DataFrame) -> DataFrame:
     """Runs of a vehicle's reporting days on which one sensor gave no value at all.
 
-    Days without readings don't end a run. With fewer than ``min_readings`` it could be chance and
-    is left out. It is ``ongoing`` if it includes the vehicle's latest day.
+    Days without readings don't end a run. It is ``ongoing`` if it includes the vehicle's latest
+    day. Every run is listed; one with only a few ``readings`` could be chance.
     """
     sensors = schemas.READING_VALUES
     silent = F.array_compact(F.array(*[F.when(F.count(name) == 0, name) for name in sensors]))
@@ -41,7 +41,6 @@ def dead_sensors(fact: DataFrame, min_readings: int = 10) -> DataFrame:
             F.sum("readings").alias("readings"),
             (F.min("days_back") == 1).alias("ongoing"),
         )
-        .filter(F.col("readings") >= min_readings)
         .drop("run")
     )
 

@@ -27,6 +27,8 @@ MIN_WATCHED_KM = 20.0
 _CREDIBLE_RESIDUAL_VOLTS = 50.0
 # The reported charge of a resting pack wanders by up to this much.
 _SOC_NOISE_PCT = 1.0
+# No parked vehicle loses more, not even with its air conditioning on.
+_MAX_DRAIN_PCT_PER_HOUR = 3.0
 
 
 def battery_cycles(fact: DataFrame, deep_soc: float = DEFAULT_LIMITS.low_soc) -> DataFrame:
@@ -67,26 +69,28 @@ def standstill_drain(fact: DataFrame, interval_seconds: int = INTERVAL_SECONDS)
     """The charge that each vehicle loses per day while it stands unplugged.
 
     It is ``idle`` while it keeps reporting, and ``asleep`` in longer silences. A step in which the
-    charge rose by more than sensor noise hides a charging session and is left out.
+    charge rose by more than sensor noise, or fell faster than it can at rest, is a sensor glitch or
+    hides a charging session. Such steps only count as ``rejected_steps``.
     """
     seconds = clock.seconds_between("previous.timestamp", "timestamp")
+    hours, loss = seconds / clock.HOUR_SECONDS, 0.0 - _gain()
     stood = (
         (F.col("odometer") == F.col("previous.odometer"))
         & (F.col("speed") == 0)
         & ~(F.col("charging_status") | F.col("previous.charging_status"))
-        & (_gain() <= _SOC_NOISE_PCT)
     )
+    plausible = loss.between(-_SOC_NOISE_PCT, _SOC_NOISE_PCT + _MAX_DRAIN_PCT_PER_HOUR * hours)
     modes = {"idle": seconds <= interval_seconds, "asleep": seconds > interval_seconds}
-    amounts = {"hours": seconds / clock.HOUR_SECONDS, "loss": 0.0 - _gain()}
     totals = {
-        f"{mode}_{name}": Total(F.sum, F.when(stood & applies, amount).otherwise(0.0))
+        f"{mode}_{name}": Total(F.sum, F.when(stood & plausible & applies, amount).otherwise(0.0))
         for mode, applies in modes.items()
-        for name, amount in amounts.items()
+        for name, amount in {"hours": hours, "loss": loss}.items()
     }
+    totals["rejected_steps"] = Total(F.sum, is_true(stood & ~plausible).cast("long"))
     rates = {f"{m}_pct_per_day": 24 * F.try_divide(f"{m}_loss", f"{m}_hours") for m in modes}
     return (
         _pack_totals(fact, totals, "speed", "odometer")
-        .filter(F.col("idle_hours") + F.col("asleep_hours") > 0)
+        .filter(F.col("idle_hours") + F.col("asleep_hours") + F.col("rejected_steps") > 0)
         .withColumns(rates)
         .drop("idle_loss", "asleep_loss")
     )

@@ -12,4 +12,4 @@ numbered AS (
 SELECT vehicle_id, sensor, min(event_date) AS first_day, max(event_date) AS last_day,
        sum(readings)::BIGINT AS readings, later_working_days = 0 AS ongoing
 FROM numbered WHERE known = 0
-GROUP BY vehicle_id, sensor, later_working_days HAVING sum(numbered.readings) >= 10
+GROUP BY vehicle_id, sensor, later_working_days
