@@ -16,6 +16,7 @@ from voltrail.llm.boilerplate import drop_boilerplate
 from voltrail.llm.credentials import find_secrets
 from voltrail.llm.mixing import Mix, mix_sources, repeating_weights
 from voltrail.llm.simhash import near_duplicate_groups
+from voltrail.llm.spotsigs import near_duplicate_classes
 from voltrail.llm.substrings import drop_repeated_passages
 from voltrail.llm.token_files import read_tokens, write_tokens
 from voltrail.llm.top_k import quantised, top_k
@@ -125,3 +126,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes from each document, beside its source's target."""
     allocation = standard_mix(read_table(spark, data_dir)).allocation()
     return allocation.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the least id among its near duplicates by spot signatures."""
+    return near_duplicate_classes(read_table(spark, data_dir))
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        quality_scores,
+        spot_signature_classes,
+        bpe_round_trip,
+        token_shards,
+        simhash_groups,
+        boilerplate_lines,
+        repeated_passages,
+        nearest_vectors,
+        secret_spans,
+        source_mix,
+    )
+}
