@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes a session, the documents that the stage before has kept, and the data folder. All
-but the last return the columns of the documents.
+but the last return the columns of the documents, whatever their names. A stage treats nulls, empty
+texts and repeated rows as its operator says; no documents in give none out.
 """
 
 from __future__ import annotations
@@ -30,10 +31,16 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each source's boilerplate lines, and the documents that had nothing else."""
+    """Drop each source's boilerplate lines, and the documents that had nothing else.
+
+    A column ``n_chars`` is brought up to date where a text has changed.
+    """
     cleaned = drop_boilerplate(_with_row(docs, "doc_id", "text", "source"), host="source")
-    kept = cleaned.filter((F.col("n_removed") == 0) | F.col("text").rlike(WORD))
-    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    unchanged, row = F.col("n_removed") == 0, F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    kept = cleaned.filter(unchanged | F.col("text").rlike(WORD))
+    return kept.select(F.when(unchanged, F.col("row")).otherwise(row).alias("row")).select("row.*")
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
