@@ -94,6 +94,8 @@ def awkward_tables(seed: int = 1, size: int = 1_500) -> dict[str, list[Record]]:
             {"station_id": 10**9 - n, "station_name": "Depot", "latitude": lat, "longitude": lon}
             for n, (lat, lon) in enumerate(STATIONS)
         ],
+        "battery_packs": [_pack(dice, 10**9 + n) for n in range(200)],
+        "battery_tests": [_pack_test(dice, 10**9 + n) for n in range(3_000)],
     }
 
 
@@ -176,3 +178,28 @@ def _record(dice: random.Random, record_id: int) -> Record:
         "retired": dice.choice([False, False, None, True]),
         "updated_at": at(dice.choice([-DAY, 0]) + dice.randrange(-12, 18) * 300),
     }
+
+
+def _pack(dice: random.Random, pack_id: int) -> Record:
+    instants = [None, *map(at, [-180 * DAY, -90 * DAY, -90 * DAY + 1e-6, 0, DAY, 2 * DAY])]
+    return {
+        "pack_id": pack_id,
+        "vehicle_id": dice.choice(VEHICLES),
+        "rated_kwh": dice.choice([*[50.0] * 8, 0.0, -50.0, None, math.nan, math.inf]),
+        "installed_at": dice.choice(instants),
+        "removed_at": dice.choice([None, *instants]),
+        "removal_reason": dice.choice(["worn", "fault", "damage", "Worn", None]),
+    }
+
+
+def _pack_test(dice: random.Random, test_id: int) -> Record:
+    volts = dice.choices([49.9, 50.0, 50.25, 0.0, None, math.nan], k=dice.randrange(5))
+    return {
+        "test_id": test_id,
+        "pack_id": dice.choice([None, *[10**9 + dice.randrange(210)] * 9]),
+        "tested_at": dice.choice([None, at(-90 * DAY), at(-1e-6), at(0), at(DAY)]),
+        "capacity_kwh": dice.choice([24.99, 25.0, 41.0, 47.5, 55.0, 55.01, -40.0, None, math.nan]),
+        "cycle_count": dice.choice([0, 310, 65_535, None]),
+        "battery_temperature": 25.0,
+        "module_voltages": dice.choice([volts, volts, None]),
+    }

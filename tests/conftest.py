@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import INPUT_SCHEMAS, read_input, write_inputs
+from tests.support import INPUT_SCHEMAS, ROWS_PER_TASK, read_input, write_inputs
+from voltrail.operators.skew import ROWS_PER_TASK_SETTING
 from voltrail.session import SHARED_FOLDER_SETTING, get_session
 from voltrail.sources.lake import Lake
 from voltrail.sources.warehouse import Warehouse
@@ -20,6 +21,8 @@ from voltrail.sources.warehouse import Warehouse
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
+        # So few that the busy vehicles of small inputs are divided among tasks.
+        ROWS_PER_TASK_SETTING: str(ROWS_PER_TASK),
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs gain more from quick compilation than from thorough compilation.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",

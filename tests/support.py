@@ -9,6 +9,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta, timezone
 from io import StringIO
+from itertools import count
 from pathlib import Path
 from typing import Any
 
@@ -22,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from voltrail import schemas
 from voltrail.operators.readings import to_fact
+from voltrail.sources.files import Location
 from voltrail.sources.tables import Table
 
 Record = dict[str, Any]
@@ -29,6 +31,7 @@ Record = dict[str, Any]
 MIDNIGHT = datetime(2025, 6, 4, tzinfo=timezone.utc)
 TODAY, YESTERDAY = date(2025, 6, 4), date(2025, 6, 3)
 HOUR, DAY = 3_600, 86_400
+ROWS_PER_TASK = 300
 
 INPUT_SCHEMAS = {
     "telemetry": schemas.READING,
@@ -36,6 +39,8 @@ INPUT_SCHEMAS = {
     "telemetry_messages": schemas.MESSAGE,
     "vehicle_registry": schemas.REGISTRY_RECORD,
     "charging_stations": schemas.STATION,
+    "battery_packs": schemas.PACK,
+    "battery_tests": schemas.PACK_TEST,
 }
 
 
@@ -123,6 +128,38 @@ def data_files(table: Table, day: date | None = None) -> list[Path]:
     return sorted(Path(folder.path).rglob("part-*"))
 
 
+def stored_rows(folder: str) -> dict[Path, int]:
+    """The data files of all tables below ``folder``, with their numbers of rows."""
+    files = (file for file in Path(folder).rglob("part-*") if "_changes" not in file.parts)
+    return {file: pq.read_metadata(file).num_rows for file in files}
+
+
+class Stopped(BaseException):
+    """Stands for the end of the process: no handler gets to tidy up."""
+
+
+def finishes_within(allowed_steps: int, job: Callable[[], Any]) -> bool:
+    """Run ``job``, but stop it once it has marked or moved ``allowed_steps`` files."""
+    steps = count()
+
+    def limited(action):
+        def step(*arguments):
+            if next(steps) == allowed_steps:
+                raise Stopped
+            action(*arguments)
+
+        return step
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("touch", "move_to"):
+            patch.setattr(Location, name, limited(getattr(Location, name)))
+        try:
+            job()
+        except Stopped:
+            return False
+    return True
+
+
 def run_ahead(
     request: pytest.FixtureRequest, parameter: str, job: Callable[[Any], Any]
 ) -> Iterator[dict[Any, Future]]:
@@ -139,8 +176,8 @@ def run_ahead(
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for file in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(file)).create_view(file.stem)
         return database.sql(statement).to_arrow_table()
 
 

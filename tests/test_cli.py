@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, run_ahead, run_sql, values
 from voltrail.cli import parse_arguments
 from voltrail.plans.reports import REPORTS
 from voltrail.queries.definitions import defined_queries, definition
+from voltrail.queries.workspace import read_fact
 from voltrail.sources.lake import Lake
 from voltrail.sources.warehouse import Warehouse
 
@@ -97,6 +98,23 @@ def test_the_nightly_steps_and_late_uploads_as_single_commands(site, sample_dir)
     assert stored.enriched.days_in(sound) == ["2025-06-04"]
 
 
+def test_training_predicting_and_exporting_need_no_lake(site, sample_dir):
+    stored = site.warehouse
+    stored.fact.replace(read_fact(site.spark, sample_dir))
+    places = "--features {root}/tables/ml_features --model {root}/model"
+    site.run(
+        "features {warehouse}",
+        "train {warehouse}",
+        "predict {warehouse}",
+        f"train-days {places} --last 2025-06-02",
+        f"predict-days {places} --first 2025-06-03 --table {{root}}/tables/backtest_scores",
+        "export predictions {warehouse} --format json --path {root}/out --option compression gzip",
+    )
+    assert stored.backtest_scores.days() == ["2025-06-03", "2025-06-04"]
+    exported = site.spark.read.json(f"{site.root}/out", pathGlobFilter="*.gz")
+    assert exported.count() == stored.predictions.read().count()
+
+
 def test_looking_after_the_lake(site, sample_dir):
     site.run(
         "ingest {readings} {lake}",
@@ -104,7 +122,9 @@ def test_looking_after_the_lake(site, sample_dir):
         "compact {lake} --first 2025-06-01",
         "check-lake {lake} --output {root}/findings",
         "stream-lake {lake} {warehouse}",
+        "expire {lake} {warehouse} --date 2025-06-04 --keep-days 2",
     )
+    assert site.lake.readings.days()[0] == "2025-06-03"
     assert set(values(site.spark.read.parquet(f"{site.root}/findings"), "problem")) == {None}
     expected = run_sql(definition("stream_lake_load"), sample_dir)
     assert_same_rows(site.warehouse.fact.read(), expected)
@@ -117,8 +137,11 @@ def test_a_trial_through_the_topic(site):
         " --table {root}/tables/telemetry_enriched --progress {root}/progress",
         "stream fleet-alerts --topic {root}/topic {warehouse} --motor-max -999",
         "quarantine --topic {root}/topic {warehouse}",
+        "drain --topic {root}/topic {warehouse} --progress {root}/progress",
+        "fold {warehouse}",
     )
     stored = site.warehouse
+    assert values(stored.drains.read(), "deliveries") == [0]
     enriched = stored.enriched.read()
     assert enriched.count() + stored.rejected_messages.read().count() == 50
     assert stored.alerts.read().count() >= enriched.dropna(subset="motor_temperature").count() > 0

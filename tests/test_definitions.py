@@ -19,6 +19,8 @@ NEED_A_MODEL = {
     "predictions_refresh",
     "high_risk_count",
     "stream_risk_scores",
+    "anomaly_model_backtest",
+    "late_data_restatement",
 }
 RUN_TIMES = {"processed_at", "ingest_time", "refreshed_at"}
 

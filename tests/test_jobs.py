@@ -14,6 +14,7 @@ from tests.support import (
     at,
     data_files,
     fact_of,
+    finishes_within,
     frame,
     reading,
     records,
@@ -21,15 +22,17 @@ from tests.support import (
     values,
 )
 from voltrail import schemas
-from voltrail.models.logistic import SingleClassError
+from voltrail.models.logistic import LogisticModel, SingleClassError
 from voltrail.operators.health import battery_health
 from voltrail.operators.registry import in_service
-from voltrail.plans import enrichment, health, late
+from voltrail.plans import enrichment, health, late, scoring
 from voltrail.plans.lake import ingest
 from voltrail.plans.nightly import STEPS, NightlyRun
+from voltrail.plans.restatement import restate
 from voltrail.plans.warehouse import curate, load_registry, refresh
 from voltrail.sources.inputs import Inputs
 from voltrail.sources.tables import Table
+from voltrail.sources.warehouse import Warehouse
 
 
 def uploads(spark, upload_id: int, *readings):
@@ -88,6 +91,71 @@ def test_health_from_batches_equals_health_from_all_rows(spark, warehouse):
     assert_same_rows(warehouse.health.read(), battery_health(fact_of(spark, history + later)))
 
 
+def test_an_update_after_a_full_refresh_equals_one_pass_over_all_rows(spark, lake, warehouse):
+    history, later = [reading(seconds=n) for n in range(5)], [reading(power_consumption=60.0)]
+    ingest(frame(spark, history), lake)
+    health.refresh_health(lake, warehouse.health)
+    health.add_uploads(uploads(spark, 1, *later), warehouse)
+    assert tuples(warehouse.health.read(), "total_readings", "total_energy_kwh") == [(6, 10.0)]
+
+
+def test_an_update_of_health_without_totals_is_refused(spark, warehouse):
+    warehouse.health.replace(battery_health(fact_of(spark, [reading()] * 5)))
+    with pytest.raises(health.MissingTotals):
+        health.add_batch(frame(spark, [reading()]), "batch", warehouse)
+    assert values(warehouse.health.read(), "total_readings") == [5]
+
+
+def test_two_uploads_of_one_day_both_count_once_wherever_a_run_stops(spark, warehouse):
+    first = uploads(spark, 1, reading())
+    both = first.union(first.withColumn("upload_id", first.upload_id + 1))
+    health.add_uploads(first, warehouse)
+    for allowed_steps in (5, 7):
+        assert not finishes_within(allowed_steps, lambda: health.add_uploads(both, warehouse))
+    health.add_uploads(both, warehouse)
+    assert values(warehouse.health.read(), "total_readings") == [2]
+
+
+def scored_warehouse(spark, root: str, readings: list) -> Warehouse:
+    """With a model that gives 0.5 at 40 degrees, and more when it is hotter."""
+    stored = Warehouse(spark, root)
+    stored.fact.replace(fact_of(spark, readings))
+    enrichment.enrich_history(stored.fact.read(), stored.enriched, keep_unknown=True)
+    scoring.refresh_features(scoring.summarise_days(stored.fact.read()), stored)
+    LogisticModel({"max_batt_temp": 1.0}, {"max_batt_temp": 0.0}, -40.0).save(stored.anomaly_model)
+    scoring.refresh_predictions(stored)
+    return stored
+
+
+def test_a_restatement_equals_a_rebuild_and_reports_the_same_after_a_stop(spark, tmp_path):
+    def at_degrees(vehicle: str, degrees: float, seconds: float = 0):
+        return reading(vehicle, seconds, battery_temperature=degrees)
+
+    kept = [at_degrees("earlier", 39.0, -DAY), at_degrees("same", 40.0)]
+    sent = [at_degrees("cooled", 30.0), at_degrees("heated", 42.0), at_degrees("new", 41.0)]
+    stored = [*kept, *[at_degrees("cooled", 60.0)] * 2, at_degrees("heated", 30.0)]
+    warehouse = scored_warehouse(spark, f"{tmp_path}/restated", stored)
+    by_day = warehouse.fact, warehouse.enriched, warehouse.predictions
+    untouched = [data_files(table, YESTERDAY) for table in by_day]
+
+    late_rows = uploads(spark, 1, *sent)
+    assert not finishes_within(17, lambda: restate(late_rows, warehouse))
+    for _ in range(2):
+        restate(late_rows, warehouse)
+        assert tuples(warehouse.restatement.read()) == [
+            ("cooled", TODAY, True, 1, 2, 0, 30.0, 1.0, 0.0, "withdrawn"),
+            ("earlier", YESTERDAY, False, 1, 1, 1, 39.0, 0.2689, 0.2689, None),
+            ("heated", TODAY, True, 1, 0, 1, 42.0, 0.0, 0.8808, "raised"),
+            ("new", TODAY, True, 1, 0, 1, 41.0, None, 0.7311, "raised"),
+            ("same", TODAY, False, 1, 1, 1, 40.0, 0.5, 0.5, None),
+        ]
+    assert [data_files(table, YESTERDAY) for table in by_day] == untouched
+    rebuilt = scored_warehouse(spark, f"{tmp_path}/rebuilt", kept + sent)
+    for name in ("enriched", "features", "predictions"):
+        expected = getattr(rebuilt, name).read().drop("processed_at", "refreshed_at")
+        assert_same_rows(getattr(warehouse, name).read(), expected)
+
+
 def test_the_latest_upload_wins_in_whatever_order_uploads_are_merged(spark, warehouse):
     warehouse.fact.replace(fact_of(spark, [reading(seconds=-DAY), reading(), reading()]))
     other_files = data_files(warehouse.fact, YESTERDAY)

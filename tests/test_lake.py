@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,10 +12,13 @@ import pytest
 
 from tests.support import (
     DAY,
+    ROWS_PER_TASK,
     TODAY,
     YESTERDAY,
     arrow_table,
     data_files,
+    fact_of,
+    finishes_within,
     frame,
     reading,
     tuples,
@@ -22,7 +26,10 @@ from tests.support import (
 )
 from voltrail import schemas
 from voltrail.plans import lake as jobs
-from voltrail.sources.tables import SchemaMismatch
+from voltrail.plans.warehouse import refresh
+from voltrail.sources.lake import Lake
+from voltrail.sources.tables import SchemaMismatch, Table
+from voltrail.sources.warehouse import Warehouse
 
 READINGS = [reading(seconds=-1e-6), reading("", 0, speed=math.nan), *[reading(None, 1)] * 2]
 UNDATED = [reading(seconds=None)] * 2
@@ -49,6 +56,14 @@ def test_ingesting_again_adds_only_what_is_new(spark, lake):
     assert (lake.readings.read().count(), lake.undated.read().count()) == (7, 2)
 
 
+@pytest.mark.parametrize("copies", [3, 3 * ROWS_PER_TASK + 2])
+def test_an_input_that_has_grown_by_repeats_adds_just_those(spark, lake, copies):
+    for rows in ([reading("r")], [*[reading("r")] * copies, reading("s")]):
+        jobs.ingest(frame(spark, rows + [{**row, "timestamp": None} for row in rows]), lake)
+    for table in (lake.readings, lake.undated):
+        assert values(table.read(), "vehicle_id") == [*["r"] * copies, "s"]
+
+
 def test_input_with_other_columns_is_refused(spark, lake):
     rows = frame(spark, READINGS)
     for drifted in (rows.drop("odometer"), rows.withColumn("speed", rows.speed.cast("float"))):
@@ -114,3 +129,56 @@ def test_one_drifted_file_among_sound_ones_is_found(lake):
         pq.write_table(drifted, folder / "b c.parquet")
     found = tuples(jobs.check_schemas(lake))
     assert [row[1:] for row in found] == [(2, *finding) for finding in drifts]
+
+
+def test_files_are_judged_by_their_parquet_types_and_a_broken_one_is_reported(lake):
+    sound = arrow_table([reading()], schemas.READING)
+    folders = [Path(lake.readings.day_folder(f"2025-06-0{day}").path) for day in (1, 2, 3)]
+    for folder in folders:
+        folder.mkdir(parents=True)
+        wide = sound.set_column(0, "vehicle_id", sound["vehicle_id"].cast(pa.large_string()))
+        pq.write_table(wide, folder / "a.parquet", use_deprecated_int96_timestamps=True)
+    (folders[1] / "b.parquet").write_bytes(b"spoiled for the test")
+    pq.write_table(sound.set_column(8, "speed", pa.array([[1.0]])), folders[2] / "b.parquet")
+    assert [row[1:] for row in tuples(jobs.check_schemas(lake))] == [
+        (1, None, None),
+        (1, "unreadable_file", None),
+        (2, "wrong_type", "speed"),
+    ]
+
+
+OLD = [*[reading(None, -DAY, speed=None)] * 3, reading("only in the lake", -2 * DAY)]
+
+
+def test_expiry_saves_each_reading_once_wherever_its_first_run_stops(spark, tmp_path):
+    for steps in count(2, 2):
+        root = f"{tmp_path}/{steps}"
+        lake, fact = Lake(spark, root), Warehouse(spark, root).fact
+        jobs.ingest(frame(spark, [*OLD, reading("recent")]), lake)
+        fact.replace(fact_of(spark, OLD[:1]))
+        finished = finishes_within(steps, lambda: jobs.expire(lake, fact, TODAY, 1))
+        jobs.expire(lake, fact, TODAY, 1)
+        assert values(lake.readings.read(), "vehicle_id") == ["recent"]
+        assert tuples(fact.read()) == tuples(fact_of(spark, OLD), *schemas.FACT.names)
+        if finished:
+            break
+
+
+def test_a_day_stays_in_the_lake_if_its_readings_werent_saved(spark, lake, warehouse, monkeypatch):
+    jobs.ingest(frame(spark, OLD), lake)
+    monkeypatch.setattr(Table, "append", lambda *given: 0)
+    with pytest.raises(RuntimeError, match="still lacks"):
+        jobs.expire(lake, warehouse.fact, TODAY, 1)
+    assert lake.readings.read().count() == len(OLD)
+
+
+def test_a_refresh_keeps_expired_days_and_adds_their_stragglers(spark, lake, warehouse):
+    jobs.ingest(frame(spark, [*OLD, reading("recent")]), lake)
+    warehouse.fact.replace(fact_of(spark, [reading("gone", DAY)]))
+    assert jobs.expire(lake, warehouse.fact, TODAY, 1) == {"2025-06-02": 1, "2025-06-03": 3}
+    jobs.ingest(frame(spark, [reading("straggler", -DAY)]), lake)
+    for _ in range(2):
+        refresh(lake, warehouse)
+    named = ["only in the lake", "recent", "straggler"]
+    assert values(warehouse.fact.read(), "vehicle_id") == [None] * 3 + named
+    assert values(warehouse.vehicles.read(), "vehicle_id") == [None, *named]

@@ -9,6 +9,7 @@ import json
 import math
 import random
 import re
+import time
 from collections import Counter
 from datetime import datetime, timezone
 
@@ -55,6 +56,8 @@ WRAPPINGS = [
     *[" %s\r\n", "%s x", "%s%%s", "%s,{}", "[%s]", "%s]", "\ufeff%s", "%s // c", "%s\0"],
     *['%s, {"end": 0}]}', '%s], "elements": [{}', '%s], "fault": ['],
 ]
+# Each is beyond one of the limits of Spark's JSON parser.
+OVERSIZE = [f'"{"n" * 60_000}": 1', f'"deep": {"[" * 1_100}{"]" * 1_100}', f'"long": {"7" * 1_100}']
 
 
 def payloads() -> list[bytes]:
@@ -76,7 +79,11 @@ def payloads() -> list[bytes]:
         start = dice.randrange(len(usual) + 1)
         inserted = bytes(dice.choices(b'"\'\\,:{}[] \n0-.e9Z\xff\xc3\xa9', k=dice.randrange(3)))
         mangled.append(usual[:start] + inserted + usual[start + dice.choice([0, 1, 1, 20]) :])
-    return [text.encode() for text in texts] + mangled
+    usual_size = [text.encode() for text in texts] + mangled
+    # The same again, with a field that only the second reader can take.
+    enlarged = [sent.replace(b"{", b"{%b, " % OVERSIZE[2].encode(), 1) for sent in usual_size]
+    others = [*(f"{{{HEAD}, {field}}}" for field in OVERSIZE), "[" * 1_100 + "]" * 1_100]
+    return usual_size + enlarged + [text.encode() for text in others]
 
 
 def parse(payload: bytes) -> dict | str:
@@ -129,6 +136,22 @@ def test_decoding_agrees_with_a_strict_parser(sent):
     assert len(faults) == 6
 
 
+def test_no_size_of_an_unknown_or_mistyped_field_makes_a_message_invalid(spark):
+    fields = [*OVERSIZE, f'"speed": {"[" * 30_000}{"]" * 30_000}', f'"speed": 1.{"0" * 2_000}']
+    sent = [message(n, f"{{{HEAD}, {field}}}") for n, field in enumerate(fields)]
+    kept = messages.valid_readings(frame(spark, sent, schemas.MESSAGE))
+    assert tuples(kept, "message_id", "speed") == [*((n, None) for n in range(4)), (4, 1.0)]
+
+
+def test_a_payload_that_is_cut_off_among_escaped_quotes_takes_linear_time(spark):
+    # In quadratic time the longer one would take about an hour.
+    cut_off = [f'{{{HEAD}, "note": "' + '\\"' * quotes for quotes in (30_000, 300_000)]
+    sent = frame(spark, [message(*numbered) for numbered in enumerate(cut_off)], schemas.MESSAGE)
+    started = time.monotonic()
+    assert values(messages.decode(sent), "fault") == ["not_json"] * 2
+    assert time.monotonic() - started < 20
+
+
 def test_a_message_fits_the_raw_table_unless_a_field_has_the_wrong_type(sent):
     for row in records(messages.fit_to_columns(sent)):
         expected = fields = parse(row["payload"])
@@ -188,6 +211,18 @@ def test_a_trial_publishes_the_first_readings_by_vehicle_and_time(spark, tmp_pat
     ]
 
 
+@pytest.mark.parametrize("limit", [1_234, 5_000])
+def test_a_limit_too_large_for_one_task_still_takes_the_first_readings(spark, tmp_path, limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    topic = Topic(session, str(tmp_path / "topic"))
+    rows = [reading(seconds=n) for n in random.Random(1).sample(range(3_000), 3_000)]
+    assert publish(frame(session, rows), topic, limit) == min(limit, 3_000)
+    sent = tuples(messages.valid_readings(topic.read()), "message_id", "timestamp")
+    assert [instant for _, instant in sent] == [at(n) for n in range(min(limit, 3_000))]
+    assert len(topic.read().inputFiles()) > 1
+
+
 def test_quarantine_keeps_payloads_and_takes_a_rerun(spark, warehouse):
     broken = message(1, b"\xff{")
     deliveries = frame(spark, [broken, broken, message(2, reading())], schemas.MESSAGE)

@@ -10,7 +10,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, TODAY, fact_of, reading, records, tuples, values, write_inputs
+from tests.support import (
+    DAY,
+    TODAY,
+    at,
+    fact_of,
+    read_input,
+    reading,
+    records,
+    tuples,
+    values,
+    write_inputs,
+)
 from voltrail.models import anomaly, evaluation
 from voltrail.models.battery_life import DegradationCurve, forecast
 from voltrail.models.logistic import LogisticModel
@@ -224,3 +235,49 @@ def test_every_reporting_vehicle_gets_a_forecast(spark, awkward_dir):
     assert sorted(row["vehicle_id"] for row in found) == sorted(reporting)
     assert all(math.isfinite(row["state_of_health"]) for row in found)
     assert all((row["remaining_years"] or 0) >= 0 for row in found)
+
+
+PROFILE = (
+    "as_of date, age_years double, lifetime_cycles double, voltage_scatter double, "
+    "capacity_ratio double"
+)
+
+
+def test_two_packs_give_a_curve_and_a_slow_fade_still_gets_its_date(spark):
+    packs = [(TODAY, 1.0, None, None, 0.999), (TODAY, 3.0, None, None, 0.997)]
+    profiles = small_table(spark, packs, PROFILE)
+    found = forecast(profiles, DegradationCurve.fit(profiles))
+    assert values(found, "remaining_years") == pytest.approx([197, 199], rel=0.01)
+    assert [day.year // 10 for day in values(found, "end_of_life")] == [222, 222]
+    assert values(found, "curve_packs") == [2, 2]
+
+
+def test_without_a_measured_pack_nothing_is_forecast(spark):
+    profiles = small_table(spark, [(TODAY, 1.0, 50.0, None, None)], PROFILE)
+    found = forecast(profiles, DegradationCurve.fit(profiles))
+    assert tuples(found, "state_of_health", "end_of_life", "curve_packs") == [(None, None, 0)]
+
+
+def test_no_band_dominates_among_scores_near_zero_or_one(spark):
+    scores = [0.0, 1.0, *(abs(end - n * 4e-6) for n in range(1, 1_000) for end in (0, 1))]
+    rows = small_table(spark, [(score,) for score in scores], "p double")
+    banded = tuples(rows.select("p", evaluation.probability_band(rows.p)))
+    bands = [band for _, band in banded]
+    assert bands == sorted(bands) and max(Counter(bands).values()) <= 5
+
+
+def test_a_backtest_scores_well_and_never_looks_ahead(spark, sample_dir, tmp_path):
+    found = records(risk.anomaly_model_backtest(spark, sample_dir))
+    scored = [{**row, "probability": row["anomaly_probability"]} for row in found]
+    assert len({row["event_date"] for row in found}) == 4 and roc_auc(scored, "is_anomaly") >= 0.84
+
+    # The last day is heated on purpose, for all vehicles but one.
+    witness = next(row for row in found if row["event_date"] == TODAY)
+    readings = read_input(sample_dir, "telemetry")
+    for row in readings:
+        if (row["timestamp"] or at(0)) >= at(0) and row["vehicle_id"] != witness["vehicle_id"]:
+            row["battery_temperature"] = 99.0
+    heated = write_inputs(tmp_path, {"telemetry": readings})
+    again = records(risk.anomaly_model_backtest(spark, heated, first=TODAY))
+    probability = pytest.approx(witness["anomaly_probability"], abs=1e-3)
+    assert {**witness, "anomaly_probability": probability} in again

@@ -7,7 +7,9 @@ import re
 import pytest
 
 from tests.support import plan_of
+from voltrail import session as sessions
 from voltrail.operators.messages import fit_to_columns
+from voltrail.operators.skew import ROWS_PER_TASK_SETTING
 from voltrail.queries.catalogue import QUERIES
 from voltrail.sources.inputs import Inputs
 
@@ -51,16 +53,43 @@ def test_a_fleet_report_reads_only_its_columns_and_shuffles_only_totals(at_scale
     assert plan.count("hashpartitioning") == 1 and "partial_sum" in plan
 
 
+@pytest.mark.parametrize("rows_per_task", ["10", "1000000"])
 @pytest.mark.parametrize("name", ALONG_TIME)
-def test_walks_along_time_shuffle_by_slice_and_broadcast_only_widths(at_scale, sample_dir, name):
-    rows = QUERIES[name](at_scale, sample_dir)
+def test_walks_along_time_shuffle_by_slice_and_force_no_broadcast(
+    at_scale, sample_dir, name, rows_per_task
+):
+    with sessions.configured(at_scale, ROWS_PER_TASK_SETTING, rows_per_task):
+        rows = QUERIES[name](at_scale, sample_dir)
     plan = plan_of(rows, "simple")
     assert len(re.findall(r"hashpartitioning\(vehicle_id#\d+, slice#\w+, \d", plan)) == 1
-    assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["day_key", "day_key"]
+    assert "Broadcast" not in plan and ("vehicle_key" in plan) == (rows_per_task == "10")
     assert not re.search("Cartesian|NestedLoop|Python", plan)
     assert largest_method(rows) <= LARGEST_COMPILED_METHOD
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("label_balance", 1),
+        ("temperature_distribution", 1),
+        ("feature_drift", 1),
+        ("abnormal_temperature_vehicles", 2),
+    ],
+)
+def test_percentiles_scan_the_readings_no_more_than_they_must(
+    at_scale, sample_dir, monkeypatch, name, scans
+):
+    plans, store = [], sessions._write_and_read
+
+    def note_and_store(rows, path):
+        plans.append(plan_of(rows))
+        return store(rows, path)
+
+    monkeypatch.setattr(sessions, "_write_and_read", note_and_store)
+    plans.append(plan_of(QUERIES[name](at_scale, sample_dir)))
+    assert "".join(plans).count("telemetry.parquet") == scans
+
+
 def test_decoding_parses_once_in_code_that_the_jvm_compiles(at_scale, sample_dir):
     landing = fit_to_columns(Inputs(at_scale, sample_dir).topic().read())
     for rows in (landing, QUERIES["parse_messages"](at_scale, sample_dir)):

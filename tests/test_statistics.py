@@ -12,7 +12,7 @@ from fractions import Fraction
 import pytest
 
 from tests.support import DAY, fact_of, frame, reading, records, tuples, write_inputs
-from voltrail.operators.distribution import percentile
+from voltrail.operators.distribution import percentile, value_counts
 from voltrail.operators.places import charging_areas
 from voltrail.operators.trimming import robust_temperature_limits
 from voltrail.queries.batteries import running_temperature_percentiles
@@ -30,7 +30,8 @@ def test_percentiles_are_exact(spark, size):
     speeds = [float(speed) for speed in dice.choices(choices, k=size)]
     rows = frame(spark, [reading(speed=speed) for speed in [*speeds, None, None]])
     percents = [0.1, 50, 95, 100]
-    found = spark.range(1).select([percentile(rows, "speed", p) for p in percents]).first()
+    counts = value_counts(rows, "speed")
+    found = spark.range(1).select([percentile(counts, p) for p in percents]).first()
     assert list(found) == [nearest_rank(speeds, p) for p in percents]
 
 

@@ -24,6 +24,7 @@ from tests.support import (
     reading,
     run_ahead,
     run_sql,
+    stored_rows,
     tuples,
     values,
 )
@@ -33,17 +34,18 @@ from voltrail.models.logistic import LogisticModel
 from voltrail.operators import features
 from voltrail.operators.messages import valid_readings
 from voltrail.operators.presence import join_periods
-from voltrail.plans.lake import append_upload
+from voltrail.plans.lake import append_upload, compact
 from voltrail.plans.messages import publish
-from voltrail.plans.warehouse import load_registry
+from voltrail.plans.warehouse import fold_counts, load_registry
 from voltrail.queries.definitions import definition
 from voltrail.queries.workspace import empty_warehouse, warehouse_with_model
 from voltrail.sources.files import Location
 from voltrail.sources.inputs import Inputs
-from voltrail.sources.tables import SchemaMismatch
+from voltrail.sources.tables import SchemaMismatch, Table
 from voltrail.sources.topic import Topic
 from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming import charging, loading, monitoring, risk
+from voltrail.streaming.backlog import drain_backlog
 from voltrail.streaming.subscription import Subscription
 
 
@@ -176,6 +178,95 @@ def test_live_scores_equal_those_of_one_batch(spark, awkward_dir, instalments):
     scored = anomaly.score(inputs, LogisticModel.load(warehouse.anomaly_model))
     expected = scored.select(*schemas.VEHICLE_DAY, "anomaly_probability")
     assert_same_rows(warehouse.live_scores.read(), expected)
+    verdicts = tuples(warehouse.live_scores.read(), "anomaly_probability", "high_risk")
+    assert {(score > 0.6, high) for score, high in verdicts} == {(True, True), (False, False)}
+
+
+@pytest.fixture(scope="module")
+def cost_of_one_message(request, spark):
+    """For a stream with a full day behind it: rows stored, then read and written for one more."""
+    low = {"battery_soc": 10.0}
+    day = [
+        reading(f"EV-{vehicle}", slot * 1_200, **low, charging_status=slot % 4 == 3)
+        for vehicle in range(128)
+        for slot in range(36)
+    ]
+    opened, scan = [], Table._scan
+
+    def noting_scan(*arguments, **options):
+        rows = scan(*arguments, **options)
+        opened.extend(Path(file.removeprefix("file://")) for file in rows.inputFiles())
+        return rows
+
+    def measure(name: str):
+        warehouse = empty_warehouse(spark)
+        LogisticModel.certain(False).save(warehouse.anomaly_model)
+        consumer = Consumer(STREAMS.get(name, [risk.start_risk_scores])[0], warehouse)
+        consumer.deliver([message(*numbered) for numbered in enumerate(day)])
+        before, earlier = stored_rows(warehouse.root), len(opened)
+        consumer.deliver([message(len(day), reading("EV-7", 20_000, **low), published=DAY)])
+        after = stored_rows(warehouse.root)
+        read = sum(before.get(file, 0) for file in set(opened[earlier:]))
+        stored = sum(rows for file, rows in before.items() if "seen_messages" not in file.parts)
+        return stored, read, sum(rows for file, rows in after.items() if file not in before)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_scan", noting_scan)
+        yield from run_ahead(request, "name", measure)
+
+
+@pytest.mark.parametrize(
+    "name", sorted({*STREAMS, "stream_risk_scores"} - {"stream_delivery_health"})
+)
+def test_one_message_reads_and_writes_a_small_part_of_a_stored_day(name, cost_of_one_message):
+    stored, read, written = cost_of_one_message[name].result()
+    assert read < stored / 8 and 0 < written < stored / 8
+
+
+def test_folding_appended_counts_changes_no_result(warehouse):
+    consumer = Consumer(monitoring.start_anomaly_windows, warehouse)
+    for number in range(2):
+        consumer.deliver([message(number, reading(seconds=number))])
+    table = warehouse.anomaly_windows
+    before = tuples(table.read())
+    fold_counts(warehouse)
+    assert tuples(table.read()) == before and values(table.read(), "messages") == [2] * 4
+    assert sum(stored_rows(table.path).values()) == 4
+
+
+def test_a_drain_that_is_stopped_goes_on_under_its_number(spark, warehouse, monkeypatch):
+    topic = Topic(spark, f"{warehouse.root}/topic", options={"maxFilesPerTrigger": "1"})
+    for waiting in ([message(1, reading(), -DAY)] * 2, [message(2, "junk", 1e-6)]):
+        topic.files.append(frame(spark, waiting, schemas.MESSAGE).coalesce(1))
+    warehouse.enriched.create()
+    job = Subscription(topic, f"{warehouse.root}/progress"), warehouse.enriched, warehouse.drains
+
+    appends, append = iter(range(3, -1, -1)), Table.append
+
+    def fail_the_fourth(*arguments, **options):
+        if not next(appends, True):
+            raise OSError("Failure made up for the test")
+        return append(*arguments, **options)
+
+    monkeypatch.setattr(Table, "append", fail_the_fourth)
+    with pytest.raises(StreamingQueryException, match="made up"):
+        drain_backlog(*job)
+    for _ in range(2):
+        drain_backlog(*job)
+    assert warehouse.enriched.read().count() == 2
+    assert tuples(warehouse.drains.read()) == [
+        (1, 3, 2, 1, at(-DAY), at(1e-6), False, True),
+        (2, 0, 0, 0, None, None, False, False),
+    ]
+
+
+def test_a_new_consumer_of_a_broker_starts_at_the_oldest_message_unless_told_otherwise(spark):
+    assert Topic(spark, "live", "kafka").stream_options() == {
+        "startingOffsets": "earliest",
+        "subscribe": "live",
+    }
+    chosen = Topic(spark, "live", "kafka", {"startingOffsets": "latest"})
+    assert chosen.stream_options()["startingOffsets"] == "latest"
 
 
 def test_late_readings_move_and_withdraw_charge_starts_on_other_days(warehouse):
@@ -226,3 +317,20 @@ def test_a_running_load_picks_up_files_of_new_and_old_days(spark, lake, warehous
         load.stop()
     loading.start_lake_load(lake, warehouse).awaitTermination()
     assert values(warehouse.fact.read(), "event_date") == [YESTERDAY, TODAY, TODAY]
+
+
+def test_compaction_between_loads_neither_doubles_nor_loses_a_row(spark, lake, warehouse):
+    def upload(name: str, *vehicles: str) -> None:
+        append_upload(frame(spark, map(reading, vehicles)), lake, name)
+
+    upload("loaded", "r", "s")
+    loading.start_lake_load(lake, warehouse).awaitTermination()
+    compact(lake)
+    loading.start_lake_load(lake, warehouse).awaitTermination()
+    assert values(warehouse.fact.read(), "vehicle_id") == ["r", "s"]
+
+    upload("compacted-before-loading", "r", "t")
+    compact(lake)
+    upload("after-compaction", "r")
+    loading.start_lake_load(lake, warehouse).awaitTermination()
+    assert values(warehouse.fact.read(), "vehicle_id") == ["r", "r", "r", "s", "t"]

@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
+import dataclasses
+import os
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
-from tests.support import DAY, TODAY, YESTERDAY, data_files, fact_of, reading, tuples, values
+from tests.support import (
+    DAY,
+    TODAY,
+    YESTERDAY,
+    data_files,
+    fact_of,
+    finishes_within,
+    reading,
+    tuples,
+    values,
+)
 from voltrail import schemas
 from voltrail.schemas import READING_KEY, VEHICLE_DAY
-from voltrail.sources.files import Location
+from voltrail.sources import lease
 from voltrail.sources.tables import SchemaMismatch, Table
 
 STORED = [reading("kept", -DAY), reading("kept", 0), reading(None, 0, speed=1.0)]
 CHANGES = [reading(None, 0, speed=2.0), reading("new", DAY)]
 
 
-class Stopped(BaseException):
-    """Stands for the end of the process: no handler gets to tidy up."""
-
-
 @pytest.fixture
 def table(spark, warehouse):
     warehouse.fact.replace(fact_of(spark, STORED))
@@ -94,9 +104,9 @@ def test_a_table_can_have_another_format(spark, tmp_path):
     assert tuples(table.read()) == tuples(fact_of(spark, STORED))
 
 
-@pytest.mark.parametrize("day_column", ["event_date", None])
+@pytest.mark.parametrize("day, buckets", [("event_date", None), ("event_date", 3), (None, None)])
 @pytest.mark.parametrize("merging", [False, True])
-def test_a_load_arrives_once_wherever_its_first_run_stops(spark, tmp_path, day_column, merging):
+def test_a_load_arrives_once_wherever_its_first_run_stops(spark, tmp_path, day, buckets, merging):
     def load(table: Table) -> None:
         if merging:
             table.merge(fact_of(spark, CHANGES), lambda old, new: old.unionByName(new), "load")
@@ -104,7 +114,7 @@ def test_a_load_arrives_once_wherever_its_first_run_stops(spark, tmp_path, day_c
             table.append(fact_of(spark, CHANGES), "load")
 
     for allowed_steps in count():
-        table = Table(spark, str(tmp_path / f"table-{allowed_steps}"), schemas.RAW, day_column)
+        table = Table(spark, f"{tmp_path}/table-{allowed_steps}", schemas.RAW, day, buckets=buckets)
         table.replace(fact_of(spark, STORED))
         finished = finishes_within(allowed_steps, lambda: load(table))
         load(table)
@@ -114,23 +124,47 @@ def test_a_load_arrives_once_wherever_its_first_run_stops(spark, tmp_path, day_c
     assert allowed_steps >= 3
 
 
-def finishes_within(allowed_steps: int, job) -> bool:
-    """Run ``job``, but stop it once it has marked or moved ``allowed_steps`` files."""
-    steps = count()
+def test_a_merge_writes_its_rows_once_and_retires_the_old_files(spark, table, monkeypatch):
+    old, writes, overwrite = data_files(table, TODAY), [], Table._overwrite
+    monkeypatch.setattr(Table, "_overwrite", lambda *given: writes.append(overwrite(*given)))
+    table.upsert(fact_of(spark, CHANGES), READING_KEY)
+    retired = Path(table.path).parent.glob("_changes/*/retired/*/*/part-*")
+    assert len(writes) == 1 and [file.name for file in retired] == [file.name for file in old]
+
+
+def test_a_second_live_writer_is_refused(spark, table, monkeypatch):
+    monkeypatch.setattr(lease, "PULSE_SECONDS", 0.2)
+    with ThreadPoolExecutor(1) as other:
+        with table.turn(), pytest.raises(lease.TableBusy):
+            other.submit(table.replace_day, fact_of(spark, []), TODAY).result()
+        assert table.read().count() == len(STORED)
+        other.submit(table.append, fact_of(spark, CHANGES)).result()
+
 
-    def limited(action):
-        def step(*arguments):
-            if next(steps) == allowed_steps:
-                raise Stopped
-            action(*arguments)
+def test_the_lease_of_a_dead_writer_runs_out(spark, table):
+    pulse = Path(table.path).parent / "_changes/fact_telemetry/writers/writer.dead/pulse"
+    pulse.parent.mkdir()
+    pulse.touch()
+    os.utime(pulse, (0, pulse.stat().st_mtime - lease.STALE_SECONDS))
+    assert table.append(fact_of(spark, CHANGES)) == 2
+
+
+def test_another_number_of_buckets_is_refused(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "raw"), schemas.RAW, "event_date", buckets=4)
+    table.append(fact_of(spark, STORED))
+    with pytest.raises(SchemaMismatch, match="buckets"):
+        dataclasses.replace(table, buckets=5).upsert(fact_of(spark, CHANGES), READING_KEY)
+
+
+def test_options_reach_the_writer_and_the_reader(spark, tmp_path):
+    options = {"sep": "|", "header": "true", "compression": "gzip"}
+    table = Table(spark, str(tmp_path / "raw"), schemas.RAW, format="csv", options=options)
+    table.replace(fact_of(spark, STORED))
+    assert {file.suffix for file in data_files(table)} == {".gz"}
+    assert tuples(table.read()) == tuples(fact_of(spark, STORED))
 
-        return step
 
-    with pytest.MonkeyPatch.context() as patch:
-        for name in ("touch", "move_to"):
-            patch.setattr(Location, name, limited(getattr(Location, name)))
-        try:
-            job()
-        except Stopped:
-            return False
-    return True
+def test_writing_leaves_the_sessions_settings_as_they_were(spark, tmp_path):
+    session, setting = spark.newSession(), "spark.sql.parquet.outputTimestampType"
+    Table(session, str(tmp_path / "raw"), schemas.RAW).replace(fact_of(session, STORED))
+    assert session.conf.get(setting) == "INT96"

@@ -10,7 +10,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import STUCK
-from tests.support import DAY, HOUR, TODAY, Record, at, fact_of, frame, reading, tuples, values
+from tests.support import (
+    DAY,
+    HOUR,
+    ROWS_PER_TASK,
+    TODAY,
+    Record,
+    at,
+    fact_of,
+    frame,
+    reading,
+    tuples,
+    values,
+)
 from voltrail.operators import charging, slices, timeline
 from voltrail.operators.timeline import Total
 from voltrail.queries.workspace import read_fact
@@ -55,17 +67,16 @@ def test_only_crowded_days_are_cut_into_slices(readings):
         .agg(F.sum("count").alias("rows"), F.count("*").alias("slices"), F.max("count"))
     )
     for _, _, rows, pieces, largest in tuples(days):
-        assert largest < rows / 10 if rows > slices.CROWDED_ROWS else pieces == 1
-    assert max(values(days, "slices")) > 30
+        assert largest <= 1.1 * ROWS_PER_TASK and (pieces > 1) == (rows > ROWS_PER_TASK)
+    assert max(values(days, "slices")) > 5
 
 
-def test_days_beyond_the_bound_on_crowded_ones_stay_whole_and_lose_no_row(spark, monkeypatch):
-    monkeypatch.setattr(slices, "MAX_CROWDED_DAYS", 1)
-    sizes = {"a": 1_100, "b": 1_100, "c": 1_100, "d": 2_000}
-    rows = frame(spark, [reading(name, n * 40) for name in sizes for n in range(sizes[name])])
-    sliced = slices.sliced(rows, lambda crowd: crowd.distinct()).select("vehicle_id", "slice")
-    assert Counter(values(sliced, "vehicle_id")) == sizes
-    assert Counter(values(sliced.distinct(), "vehicle_id")) == {"a": 1, "b": 1, "c": 1, "d": 42}
+def test_every_crowded_day_is_cut_by_its_rows_even_within_a_burst(spark):
+    steady = [reading(f"EV-{v}", n * 40) for v in range(30) for n in range(ROWS_PER_TASK + 50)]
+    burst = [reading("burst", n * 1e-6 if n % 50 else n * 10) for n in range(20 * ROWS_PER_TASK)]
+    sliced = slices.sliced(frame(spark, steady + burst), lambda crowd: crowd.limit(0))
+    sizes = values(sliced.groupBy("vehicle_id", "slice").count(), "count")
+    assert sum(sizes) == len(steady + burst) and max(sizes) <= 1.1 * ROWS_PER_TASK
 
 
 def test_only_the_day_of_a_stuck_clock_is_thinned(spark, awkward_dir):

@@ -14,16 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from voltrail import schemas
 from voltrail.functions.clock import INTERVAL_SECONDS
 from voltrail.functions.rules import DEFAULT_LIMITS, Limits
-from voltrail.plans import enrichment, health, lake, late, messages, reports, scoring, summaries
+from voltrail.plans import (
+    backtest,
+    enrichment,
+    health,
+    lake,
+    late,
+    messages,
+    reports,
+    restatement,
+    scoring,
+    summaries,
+)
+from voltrail.plans import export as exports
 from voltrail.plans import warehouse as loads
 from voltrail.plans.nightly import STEPS, NightlyRun
 from voltrail.queries.catalogue import QUERIES, run_query
 from voltrail.session import get_session
 from voltrail.sources.lake import Lake
+from voltrail.sources.sinks import Sink
 from voltrail.sources.tables import Table
 from voltrail.sources.topic import Topic
-from voltrail.sources.warehouse import Warehouse
-from voltrail.streaming import charging, loading, monitoring, risk
+from voltrail.sources.warehouse import DEFAULT_BUCKETS, Warehouse
+from voltrail.streaming import backlog, charging, loading, monitoring, risk
 from voltrail.streaming.subscription import Subscription
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -43,22 +56,27 @@ _STREAMS_WITH_LIMITS = {
     "anomaly-windows": monitoring.start_anomaly_windows,
     "low-charge-followup": charging.start_low_charge_followup,
 }
+_EXPORTS = ["fact", "vehicles", "health", "enriched", "features", "predictions"]
 
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "query": dict(choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s"),
     "report": dict(choices=reports.REPORTS, metavar="NAME", help="one of: %(choices)s"),
     "job": dict(choices=[*_STREAMS, *_STREAMS_WITH_LIMITS]),
+    "stored": dict(choices=_EXPORTS),
     "--input": dict(required=True, help="Parquet file or folder to load"),
     "--data": dict(required=True, help="folder with one Parquet export for each raw table"),
     "--lake": dict(required=True, help="root folder of the lake"),
     "--warehouse": dict(required=True, help="root folder of the warehouse"),
     "--topic": dict(required=True, help="folder of messages, or the name of a Kafka topic"),
     "--table": dict(required=True, help="path of the table to write"),
+    "--features": dict(required=True, help="path of the feature table"),
+    "--model": dict(required=True, help="path of the saved model"),
+    "--path": dict(help="folder to replace, unless the options name the destination"),
     "--progress": dict(required=True, help="folder in which the stream keeps its place"),
     "--create": dict(action="store_true", help="create the table if it is missing"),
     "--output": dict(help="new folder for the result; without it the first rows are shown"),
     "--format": dict(default="parquet", help="Spark data source (default: %(default)s)"),
-    "--option": dict(nargs=2, action="append", metavar=("KEY", "VALUE"), help="for the source"),
+    "--option": dict(nargs=2, action="append", metavar=("KEY", "VALUE"), help="for the format"),
     "--set": dict(nargs=2, action="append", metavar=("KEY", "VALUE"), help="such as run_date"),
     "--every": dict(help="keep running, with a batch at this interval, such as '1 minute'"),
     "--limit": dict(type=int, help="at most this many messages"),
@@ -67,6 +85,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--first": dict(type=date.fromisoformat, help="first UTC day to include"),
     "--last": dict(type=date.fromisoformat, help="last UTC day to include"),
     "--resume-at": dict(choices=STEPS, default=STEPS[0], help="first step to do"),
+    "--keep-days": dict(type=int, default=lake.RETENTION_DAYS, help="age at which a day expires"),
+    "--buckets": dict(type=int, default=DEFAULT_BUCKETS, help="of vehicles; fixed once written"),
     "--keep-gaps": dict(action="store_true", help="leave unknown lifetime health null"),
     "--interval": dict(type=int, default=INTERVAL_SECONDS, help="seconds between readings"),
     "--battery-max": dict(type=float, default=DEFAULT_LIMITS.battery_temperature, help="Celsius"),
@@ -138,6 +158,13 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     lake.compact(Lake(spark, args.lake), args.first, args.last)
 
 
+@_command("--lake", "--warehouse", "--date", "--keep-days")
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Take old days out of the lake, once the fact table has all their readings."""
+    fact = Warehouse(spark, args.warehouse).fact
+    lake.expire(Lake(spark, args.lake), fact, _run_date(args), args.keep_days)
+
+
 @_command("--lake", "--output", "--format")
 def check_lake(spark: SparkSession, args: Namespace) -> None:
     """Tell for each lake day whether its files have the declared columns."""
@@ -163,16 +190,16 @@ def enrich_history(spark: SparkSession, args: Namespace) -> None:
     enrichment.enrich_history(warehouse.fact.read(), warehouse.enriched, _limits(args))
 
 
-@_command("--lake", "--table", "--format", "--interval")
+@_command("--lake", "--table", "--format", "--option", "--interval")
 def battery_health(spark: SparkSession, args: Namespace) -> None:
     """Replace the health table from the whole lake."""
-    table = Table(spark, args.table, schemas.HEALTH, format=args.format)
+    table = Table(spark, args.table, schemas.HEALTH, format=args.format, options=_options(args))
     health.refresh_health(Lake(spark, args.lake), table, args.interval)
 
 
 @_command("--input", "--warehouse", "--upload", "--interval")
 def update_health(spark: SparkSession, args: Namespace) -> None:
-    """Count one named batch of readings, or late uploads by day, into the health table."""
+    """Count one named batch of readings, or the new ones of some uploads, into the health table."""
     readings, warehouse = spark.read.parquet(args.input), Warehouse(spark, args.warehouse)
     if args.upload:
         health.add_batch(readings, args.upload, warehouse, args.interval)
@@ -188,6 +215,47 @@ def features(spark: SparkSession, args: Namespace) -> None:
     scoring.refresh_features(days, warehouse, not args.keep_gaps, args.interval)
 
 
+@_command("--warehouse")
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Replace the warehouse's anomaly model from its feature table."""
+    scoring.train_anomaly_model(Warehouse(spark, args.warehouse))
+
+
+@_command("--warehouse")
+def predict(spark: SparkSession, args: Namespace) -> None:
+    """Replace the warehouse's predictions by its saved model's."""
+    scoring.refresh_predictions(Warehouse(spark, args.warehouse))
+
+
+@_command("--features", *_DAYS, "--model")
+def train_days(spark: SparkSession, args: Namespace) -> None:
+    """Save a model that has seen only some days of a feature table."""
+    rows, model = _features_and_model(spark, args)
+    backtest.train_on_days(rows, args.first, args.last, model)
+
+
+@_command("--model", "--features", *_DAYS, "--table")
+def predict_days(spark: SparkSession, args: Namespace) -> None:
+    """Score some days of a feature table by a model from train-days."""
+    rows, model = _features_and_model(spark, args)
+    scores = Table(spark, args.table, schemas.BACKTEST_SCORE, "event_date")
+    backtest.predict_days(model, rows, args.first, args.last, scores)
+
+
+@_command("stored", "--warehouse", "--format", "--path", "--option")
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Replace an outside destination with a stored table, and count what arrived."""
+    table = getattr(Warehouse(spark, args.warehouse), args.stored)
+    exports.export(table, Sink(spark, args.format, args.path, _options(args)))
+
+
+@_command("--input", "--warehouse", "--interval", *_LIMITS)
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Carry late uploads through facts, flags, features and scores, and report the changes."""
+    uploads, warehouse = spark.read.parquet(args.input), Warehouse(spark, args.warehouse)
+    restatement.restate(uploads, warehouse, _limits(args), args.interval)
+
+
 @_command("--input", "--warehouse")
 def merge_late(spark: SparkSession, args: Namespace) -> None:
     """Upsert late uploads into the fact table, and bring the daily measures up to date."""
@@ -248,15 +316,31 @@ def stream_enrich(spark: SparkSession, args: Namespace) -> None:
     loading.start_enrichment(subscription, table, _limits(args)).awaitTermination()
 
 
-@_command("job", *_TOPIC, "--warehouse", "--every", *_LIMITS)
+@_command(*_TOPIC, "--warehouse", "--create", "--progress", *_LIMITS)
+def drain(spark: SparkSession, args: Namespace) -> None:
+    """Enrich all waiting messages, and log the size and age of that backlog."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.create:
+        warehouse.enriched.create()
+    subscription = Subscription(_topic(spark, args), args.progress)
+    backlog.drain_backlog(subscription, warehouse.enriched, warehouse.drains, _limits(args))
+
+
+@_command("job", *_TOPIC, "--warehouse", "--buckets", "--every", *_LIMITS)
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep one of the warehouse's live tables current from the topic."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse, args.buckets)
     start = _STREAMS.get(args.job) or partial(_STREAMS_WITH_LIMITS[args.job], limits=_limits(args))
     progress = warehouse.progress_folder(args.job)
     start(Subscription(_topic(spark, args), progress, args.every), warehouse).awaitTermination()
 
 
+@_command("--warehouse", *_DAYS)
+def fold(spark: SparkSession, args: Namespace) -> None:
+    """Sum up the partial counts that streams have appended."""
+    loads.fold_counts(Warehouse(spark, args.warehouse), args.first, args.last)
+
+
 @_command("--lake", "--warehouse", "--every")
 def stream_lake(spark: SparkSession, args: Namespace) -> None:
     """Append new lake files to the fact table."""
@@ -286,7 +370,16 @@ def _limits(args: Namespace) -> Limits:
 
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
-    return Topic(spark, args.topic, args.format, dict(args.option or ()))
+    return Topic(spark, args.topic, args.format, _options(args))
+
+
+def _options(args: Namespace) -> dict[str, str]:
+    return dict(args.option or ())
+
+
+def _features_and_model(spark: SparkSession, args: Namespace) -> tuple[Table, Table]:
+    rows = Table(spark, args.features, schemas.FEATURES)
+    return rows, Table(spark, args.model, schemas.MODEL_TERM)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

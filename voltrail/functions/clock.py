@@ -49,6 +49,11 @@ def utc_hour(instant: Column | str) -> Column:
     return F.pmod(slot_number(instant, HOUR_SECONDS), F.lit(24)).cast("int")
 
 
+def day_and_hour(instant: Column | str) -> dict[str, Column]:
+    """The columns by which a table that is divided into hours files ``instant``."""
+    return {"event_date": utc_day(instant), "hour": utc_hour(instant)}
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / SECOND_MICROS
 

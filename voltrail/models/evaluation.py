@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from datetime import date
 from itertools import product
@@ -13,9 +14,10 @@ from voltrail import schemas
 from voltrail.functions.numbers import sum_or_zero
 from voltrail.operators.distribution import with_running_totals
 from voltrail.operators.features import LABEL, is_held_out
-from voltrail.session import small_table
+from voltrail.session import cut_lineage, small_table
 
 _SMALLEST_PROBABILITY = 1e-15
+_BANDS_PER_LOGIT = 256
 _CONFUSION = ["true_positives", "false_positives", "false_negatives", "true_negatives"]
 
 
@@ -33,9 +35,8 @@ def evaluate(scored: DataFrame) -> DataFrame:
         .groupBy("scope", "probability")
         .agg(F.count_if(label).alias("positives"), F.count_if(~label).alias("negatives"))
     )
-    # Most probabilities are tiny, so bands of equal width would put them all in the first.
-    band = F.floor(F.log(probability) * 256)
-    ranked = with_running_totals(tally, "probability", ["negatives"], ["scope"], band)
+    band = probability_band(probability)
+    ranked = with_running_totals(cut_lineage(tally), "probability", ["negatives"], ["scope"], band)
 
     alerted = probability > 0.5
     cells = product((alerted, ~alerted), (positives, negatives))
@@ -66,6 +67,12 @@ def evaluate(scored: DataFrame) -> DataFrame:
     )
 
 
+def probability_band(probability: Column) -> Column:
+    """Bands of equal width in the logit. A good model's scores crowd near 0 and near 1."""
+    above, below = (F.greatest(p, F.lit(sys.float_info.min)) for p in (probability, 1 - probability))
+    return F.floor((F.log(above) - F.log(below)) * _BANDS_PER_LOGIT)
+
+
 def threshold_curve(scored: DataFrame, cutoffs_pct: Sequence[int] = range(5, 100, 5)) -> DataFrame:
     """Hits, false alarms and misses at each cut-off of the rounded probability, in one pass."""
     label = F.col(LABEL)
@@ -104,7 +111,7 @@ def feature_drift(daily: DataFrame, run_date: date) -> DataFrame:
         F.try_divide(F.col(f"{side}_below") + F.col(side), f"{side}_total") for side in sides
     )
     drift = (
-        with_running_totals(tally, "value", sides, ["feature"])
+        with_running_totals(cut_lineage(tally), "value", sides, ["feature"])
         .groupBy("feature")
         .agg(
             *[sum_or_zero(side).alias(f"{side}_rows") for side in sides],

@@ -99,14 +99,11 @@ def window_counts(readings: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataF
         )
     )
     hour = F.window("quarter", _WINDOW_LENGTH, _WINDOW_STEP)
-    return _sum_windows(quarters.withColumn("window_start", hour.start))
+    return sum_windows(quarters.withColumn("window_start", hour.start))
 
 
-def add_window_counts(one: DataFrame, other: DataFrame) -> DataFrame:
-    return _sum_windows(one.unionByName(other))
-
-
-def _sum_windows(counts: DataFrame) -> DataFrame:
+def sum_windows(counts: DataFrame) -> DataFrame:
+    """Add up the ``window_counts`` of several batches."""
     windows = counts.groupBy("vehicle_id", "window_start").agg(
         F.sum("messages").alias("messages"),
         F.sum("anomalies").alias("anomalies"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voltrail import schemas
 from voltrail.operators.readings import greatest_per_key
+from voltrail.operators.skew import salted_join
 
 _PRECEDENCE = ["received_at", "upload_id", *schemas.READING_VALUES]
 
@@ -28,5 +29,6 @@ def apply_corrections(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """
     uploaded = F.isnotnull("upload_id")
     winners = latest_uploads(stored.filter(uploaded).unionByName(latest))
-    untouched = stored.filter(~uploaded).join(latest, schemas.READING_KEY, "anti")
+    key, values = schemas.READING_KEY, schemas.READING_VALUES
+    untouched = salted_join(stored.filter(~uploaded), latest.select(key), key, values, "anti")
     return untouched.unionByName(winners)

@@ -14,6 +14,7 @@ from voltrail.functions.clock import utc_day
 from voltrail.functions.numbers import is_true
 from voltrail.functions.rules import names_of_true, plausibility_violations
 from voltrail.operators.readings import greatest_per_key, identified, with_finite_measures
+from voltrail.operators.skew import salted_join
 from voltrail.schemas import READING_KEY
 from voltrail.session import cut_lineage
 
@@ -69,5 +70,8 @@ def _split_by_rivalry(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     keyed = rows.withColumn("key", F.xxhash64(*READING_KEY))
     contested = cut_lineage(keyed.groupBy("key").count().filter(F.col("count") > 1).select("key"))
-    rivals, others = (keyed.join(contested, "key", how).drop("key") for how in ("semi", "anti"))
+    rivals, others = (
+        salted_join(keyed, contested, ["key"], rows.columns, how).drop("key")
+        for how in ("semi", "anti")
+    )
     return rivals, others

@@ -35,10 +35,11 @@ def hourly_counts(messages: DataFrame) -> DataFrame:
     )
 
 
-def add_counts(one: DataFrame, other: DataFrame) -> DataFrame:
+def sum_hours(counts: DataFrame) -> DataFrame:
+    """Add up the ``hourly_counts`` of several batches."""
     sums = [F.sum(name).alias(name) for name in _COUNTS]
     longest = F.max("max_lag_seconds").alias("max_lag_seconds")
-    return one.unionByName(other).groupBy(_HOUR).agg(*sums, longest)
+    return counts.groupBy(_HOUR).agg(*sums, longest)
 
 
 def consumer_counts(landed: DataFrame, enriched: DataFrame) -> DataFrame:

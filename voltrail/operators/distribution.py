@@ -49,13 +49,17 @@ def with_running_totals(
     return placed.withColumns(below).drop("band", "group_band")
 
 
-def ranked_values(rows: DataFrame, column: str) -> DataFrame:
-    """Each non-null ``value`` of a column with its ``count`` and that count's running totals.
+def value_counts(rows: DataFrame, column: str) -> DataFrame:
+    """Each non-null ``value`` of a column with its ``count``.
 
     Sensors report few distinct values, so counting them first leaves almost nothing to shuffle.
     """
-    tally = rows.groupBy(F.col(column).alias("value")).count().filter(F.isnotnull("value"))
-    return with_running_totals(tally, "value", ["count"])
+    return rows.groupBy(F.col(column).alias("value")).count().filter(F.isnotnull("value"))
+
+
+def ranked_values(counts: DataFrame) -> DataFrame:
+    """``value_counts`` with their running totals. They are read twice, so store costly ones."""
+    return with_running_totals(counts, "value", ["count"])
 
 
 def nearest_rank(percent: float) -> Column:
@@ -65,9 +69,19 @@ def nearest_rank(percent: float) -> Column:
     return F.min(F.when(reached, F.col("value")))
 
 
-def percentile(rows: DataFrame, column: str, percent: float) -> Column:
-    """The nearest-rank percentile of the non-null values, as a scalar subquery.
+def interpolated(percent: float) -> Column:
+    """An aggregate over ``ranked_values``: their exact percentile, interpolated linearly."""
+    place = (F.col("count_total") - 1) * (percent / 100)
+    lower, upper = (
+        F.max(F.when(F.col("count_below") <= whole(place), F.col("value")))
+        for whole in (F.floor, F.ceil)
+    )
+    return lower + (upper - lower) * F.max(place - F.floor(place))
+
+
+def percentile(counts: DataFrame, percent: float) -> Column:
+    """The nearest-rank percentile of ``value_counts``, as a scalar subquery.
 
     Unlike a sketch this gives the same answer in every run, which labels made from it rely on.
     """
-    return ranked_values(rows, column).agg(nearest_rank(percent)).scalar()
+    return ranked_values(counts).agg(nearest_rank(percent)).scalar()

@@ -9,7 +9,7 @@ from voltrail import schemas
 from voltrail.functions.battery import FULL_HEALTH, times_interval
 from voltrail.functions.clock import INTERVAL_SECONDS
 from voltrail.functions.numbers import rounded
-from voltrail.operators.distribution import percentile
+from voltrail.operators.distribution import percentile, value_counts
 from voltrail.operators.totals import known_energy_kwh, mean, summarise
 
 LABEL = "is_anomaly"
@@ -74,9 +74,11 @@ def with_lifetime_health(
 def with_label(daily: DataFrame, percent: float = LABEL_PERCENTILE) -> DataFrame:
     """Label the days whose peak is above ``threshold``, a percentile of all daily peaks.
 
-    A fixed limit might never be reached, which would leave nothing to learn from.
+    A fixed limit might never be reached, which would leave nothing to learn from. ``daily`` is read
+    three times, so it should be stored.
     """
-    limited = daily.withColumn("threshold", percentile(daily, "max_batt_temp", percent))
+    threshold = percentile(value_counts(daily, "max_batt_temp"), percent)
+    limited = daily.withColumn("threshold", threshold)
     return limited.withColumn(LABEL, F.col("max_batt_temp") > F.col("threshold"))
 
 

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from voltrail import schemas
 from voltrail.functions import clock, geo
@@ -184,15 +183,19 @@ def reconcile(lake: DataFrame, stream: DataFrame) -> DataFrame:
 
 
 def schema_drift(footers: DataFrame, declared: T.StructType = schemas.READING) -> DataFrame:
-    """Per day of ``Lake.footers``, the gravest way in which a file differs from ``declared``."""
+    """Per day of ``Lake.footers``, the gravest way in which a file differs from ``declared``.
+
+    The gravest of all is an ``unreadable_file``, whose rows can't be counted either.
+    """
     names, types = F.col("names"), F.col("types")
     wanted_names = F.lit(declared.names)
-    wanted_types = F.lit([str(kind) for kind in to_arrow_schema(declared).types])
+    wanted_types = F.lit([field.dataType.simpleString() for field in declared])
 
     def mistyped(name: Column, position: Column) -> Column:
         return F.get(types, F.array_position(names, name) - 1) != F.get(wanted_types, position)
 
     concerned = {
+        "unreadable_file": F.when(names.isNull(), F.array(F.lit(None).cast("string"))),
         "missing_column": F.array_except(wanted_names, names),
         "extra_column": F.array_except(names, wanted_names),
         "wrong_type": F.filter(wanted_names, mistyped),
@@ -212,6 +215,9 @@ def schema_drift(footers: DataFrame, declared: T.StructType = schemas.READING) -
     ]
     return (
         footers.groupBy(F.col("date").alias("event_date"))
-        .agg(F.sum("row_count").alias("row_count"), F.min(F.coalesce(*findings)).alias("worst"))
+        .agg(
+            sum_or_zero("row_count").alias("row_count"),
+            F.min(F.coalesce(*findings)).alias("worst"),
+        )
         .select("event_date", "row_count", "worst.problem", "worst.column_name")
     )

@@ -1,4 +1,4 @@
-"""Joins that stay even when one key holds a large part of all rows."""
+"""Joins, differences and limits that stay even when one key holds a large part of all rows."""
 
 from __future__ import annotations
 
@@ -7,13 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltrail.session import cut_lineage
+
+# The session setting for the most rows of one group that are left to a single task.
+ROWS_PER_TASK_SETTING = "spark.voltrail.rowsPerTask"
+_ROWS_PER_TASK = 1_000_000
+
 _SALT = "_salt"
 
+# Spark's increasing ids hold the partition above this many bits of row number.
+_ROW_NUMBER_BITS = 33
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -23,12 +36,48 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with a ``table`` that has few rows for each key.
 
-    The rows of a key are dealt to salts by the hash of ``spread_by``, and the table's rows are
-    copied only to the salts that occur. A rare key thus costs one copy, a hot one reaches every
-    task, and no list of hot keys is needed. ``how`` is inner, left, left_semi or left_anti.
-    ``rows`` is read twice, so it should be stored or cheap to compute.
+    A table that Spark knows to be within its broadcast threshold is simply joined. Otherwise the
+    rows of a key are dealt to salts by the hash of ``spread_by``, and the table's rows are copied
+    only to the salts that occur. A rare key thus costs one copy, a hot one reaches every task, and
+    no list of hot keys is needed. ``rows`` is then read twice, so it should be stored or cheap to
+    compute. ``how`` is inner, left, semi or anti.
     """
+    if _will_be_broadcast(table):
+        return rows.join(table, list(keys), how)
     salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     copies = salted.select(*keys, _SALT).distinct().join(table, list(keys))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def surplus(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Each row as often as ``rows`` has it more than ``others``; null equals null.
+
+    That is ``exceptAll``, but the copies of a row that is repeated very often are made by many tasks.
+    """
+    share = rows_per_task(rows.sparkSession)
+    signed = rows.withColumn("_n", F.lit(1)).unionByName(others.withColumn("_n", F.lit(-1)))
+    counted = signed.groupBy(rows.columns).agg(F.sum("_n").alias("_n")).filter(F.col("_n") > 0)
+    shares = counted.withColumn("_n", F.explode(F.sequence("_n", F.lit(1), F.lit(-share))))
+    copies = F.explode(F.sequence(F.lit(1), F.least("_n", F.lit(share))))
+    dealt = shares.repartition(shuffle_partitions(rows.sparkSession), *shares.columns)
+    return dealt.withColumn("_n", copies).drop("_n")
+
+
+def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
+    """The first ``limit`` rows by ``order``. More than fit one task are left in sorted ranges."""
+    if limit <= rows_per_task(rows.sparkSession):
+        return rows.orderBy(*order).limit(limit)
+    numbered = cut_lineage(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    ranges = numbered.groupBy(F.shiftright("_id", _ROW_NUMBER_BITS)).count()
+    for number, size in sorted(ranges.collect()):
+        if limit <= size:
+            numbered = numbered.filter(F.col("_id") < (number << _ROW_NUMBER_BITS) + limit)
+            break
+        limit -= size
+    return numbered.orderBy("_id").drop("_id")

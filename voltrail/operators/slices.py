@@ -2,61 +2,67 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from voltrail.functions.clock import DAY_SECONDS, SECOND_MICROS
 from voltrail.functions.numbers import is_true
+from voltrail.operators.skew import rows_per_task
+from voltrail.session import cached, cut_lineage
 
 INSTANT_KEY = ["vehicle_id", "slice", "timestamp"]
 
-# A vehicle's day is crowded if it has more than ``CROWDED_ROWS`` rows and is one of the
-# ``MAX_CROWDED_DAYS`` fullest. Any other day therefore holds at most 0.01 percent of a large table.
-CROWDED_ROWS = 1_000
-MAX_CROWDED_DAYS = 10_000
-
 _DAY_MICROS = DAY_SECONDS * SECOND_MICROS
-_MAX_STEP = 1_024
+
+# Each cut is placed to within this fraction of a slice.
+_CUT_ACCURACY = 20
 
 
 def sliced(rows: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add ``slice``, the start of the stretch of time in which a row is handled.
 
-    As a rule that is its whole UTC day. A crowded day of n rows is cut into the square root of n
-    slices, which keeps both the slices and the number of their edges small. No cut in time divides
-    the rows of a stuck clock, so days that have one also pass through ``thin``: an aggregate that
-    leaves one or a few rows per ``INSTANT_KEY``, from which the caller gets the same result. If no
-    clock is stuck, Spark drops that branch without running it.
+    As a rule that is its whole UTC day. A vehicle's day with more than ``rows_per_task`` rows is
+    cut at quantiles of its instants, so that a burst is divided like any other stretch. No cut in
+    time divides the rows of a stuck clock, so days that have one also pass through ``thin``: an
+    aggregate that leaves one or a few rows per ``INSTANT_KEY``, from which the caller gets the same
+    result. The rows are counted at once, and scanned for cuts only if some day needs them.
     """
-    micros = F.unix_micros("timestamp")
-    into_day = F.pmod(micros, F.lit(_DAY_MICROS))
-    start = micros - into_day % F.coalesce("width", F.lit(_DAY_MICROS))
-    # Days whose hashes collide are merely treated alike.
-    keyed = rows.withColumn("day_key", F.xxhash64("vehicle_id", micros - into_day))
-    # Three values for each of at most MAX_CROWDED_DAYS days: under 1 MB for any input.
-    days = keyed.join(F.broadcast(_crowded_days(keyed)), "day_key", "left")
-    columns = [*rows.columns, start.alias("slice")]
-    running = days.filter(~is_true(F.col("stuck"))).select(columns)
-    return running.unionByName(thin(days.filter("stuck").select(columns)))
-
-
-def _crowded_days(keyed: DataFrame) -> DataFrame:
-    # Each instant stands for a pseudo-random step in the plane. A walk of n steps ends near the
-    # square root of n from its start, unless one step is repeated far more often than that
-    # (Alon, Matias and Szegedy, 1996). Whole numbers give the same sum in any order.
-    walk = [F.sum(F.xxhash64("timestamp", F.lit(axis)) % _MAX_STEP) for axis in (0, 1)]
-    root = F.sqrt("rows")
+    micros, most = F.unix_micros("timestamp"), rows_per_task(rows.sparkSession)
+    by_day = rows.withColumn("slice", micros - F.pmod(micros, F.lit(_DAY_MICROS)))
+    # Vehicles whose hashes collide are merely cut alike.
+    keyed, day = by_day.withColumn("vehicle_key", F.xxhash64("vehicle_id")), ["vehicle_key", "slice"]
+    with cached(keyed.groupBy(day).count().filter(F.col("count") > most)) as crowded:
+        (fullest,) = crowded.agg(F.max("count")).first()
+        if fullest is None:
+            return by_day
+        pieces = math.ceil(fullest / most)
+        instants = keyed.select(*day, "timestamp").join(crowded, day)
+        cuts = cut_lineage(_cuts(instants.groupBy(*day, "count"), pieces, fullest))
+
+    # A binary search, step by step, for the number of cuts up to the row's instant.
+    searched = keyed.join(cuts, day, "left").withColumn("passed", F.lit(0))
+    for bit in reversed(range(pieces.bit_length())):
+        further = F.col("passed") + (1 << bit)
+        passed = F.when(F.get("cuts", further - 1) <= micros, further).otherwise(F.col("passed"))
+        searched = searched.withColumn("passed", passed)
+    columns = [*rows.columns, F.coalesce(F.get("cuts", F.col("passed") - 1), "slice").alias("slice")]
+    running = searched.filter(~is_true(F.col("stuck"))).select(columns)
+    return running.unionByName(thin(searched.filter("stuck").select(columns)))
+
+
+def _cuts(days: GroupedData, pieces: int, fullest: int) -> DataFrame:
+    """Each day's ascending ``cuts``. Its clock is ``stuck`` if one instant fills a whole slice."""
+    shares = F.expr(f"array({', '.join(f'{n / pieces}D' for n in range(pieces + 1))})")
+    quantiles = F.percentile_approx(F.unix_micros("timestamp"), shares, _CUT_ACCURACY * pieces)
+    # A smaller day than the fullest needs only some of the quantiles.
+    stride = F.floor(fullest / F.col("count"))
+    edges = F.filter("quantiles", lambda _, place: (place % stride == 0) | (place == pieces))
     return (
-        keyed.groupBy("day_key")
-        .agg(F.count("*").alias("rows"), F.hypot(*walk).alias("distance"))
-        .filter(F.col("rows") > CROWDED_ROWS)
-        .orderBy(F.desc("rows"), "day_key")
-        .limit(MAX_CROWDED_DAYS)
-        .select(
-            "day_key",
-            F.ceil(_DAY_MICROS / root).alias("width"),
-            (F.col("distance") > 4 * _MAX_STEP * root).alias("stuck"),
-        )
+        days.agg(quantiles.alias("quantiles"))
+        .withColumn("stuck", F.size(F.array_distinct(edges)) < F.size(edges))
+        .withColumn("cuts", F.array_distinct(F.slice(edges, 2, F.size(edges) - 2)))
+        .drop("count", "quantiles")
     )

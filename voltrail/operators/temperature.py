@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voltrail import schemas
 from voltrail.functions.numbers import rounded, sum_or_zero
-from voltrail.operators.distribution import nearest_rank, percentile, ranked_values
+from voltrail.operators.distribution import nearest_rank, percentile, ranked_values, value_counts
 from voltrail.operators.readings import identified
 from voltrail.session import cut_lineage
 
@@ -18,7 +18,7 @@ TEMPERATURE = "battery_temperature"
 
 def temperature_distribution(fact: DataFrame) -> DataFrame:
     """One row with the count, extremes, mean and 95th percentile of all battery temperatures."""
-    return ranked_values(fact, TEMPERATURE).agg(
+    return ranked_values(_temperature_counts(fact)).agg(
         sum_or_zero("count").alias("readings"),
         F.min("value").alias("min_temp"),
         (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("avg_temp"),
@@ -30,7 +30,7 @@ def temperature_distribution(fact: DataFrame) -> DataFrame:
 def abnormal_temperature_vehicles(fact: DataFrame, limit: int = 5) -> DataFrame:
     """The vehicles with the most readings above the fleet's 95th percentile."""
     return (
-        fact.withColumn("p95", percentile(fact, TEMPERATURE, 95))
+        fact.withColumn("p95", percentile(_temperature_counts(fact), 95))
         .groupBy("vehicle_id")
         .agg(
             F.count_if(F.col(TEMPERATURE) > F.col("p95")).alias("readings_above_p95"),
@@ -76,9 +76,8 @@ def hot_day_streaks(fact: DataFrame, percent: float = 95, min_days: int = 2) ->
     """Consecutive days on which a vehicle's peak was above a percentile of all daily peaks."""
     days = identified(fact).groupBy(schemas.VEHICLE_DAY)
     peaks = cut_lineage(days.agg(F.max(TEMPERATURE).alias("peak")))
-    hot = peaks.withColumn("threshold", percentile(peaks, "peak", percent)).filter(
-        F.col("peak") > F.col("threshold")
-    )
+    threshold = percentile(value_counts(peaks, "peak"), percent)
+    hot = peaks.withColumn("threshold", threshold).filter(F.col("peak") > F.col("threshold"))
     # A vehicle has one row per day here. Along a streak, day and row number rise in step.
     number = F.row_number().over(Window.partitionBy("vehicle_id").orderBy("event_date"))
     return (
@@ -94,3 +93,7 @@ def hot_day_streaks(fact: DataFrame, percent: float = 95, min_days: int = 2) ->
         .filter(F.col("hot_days") >= min_days)
         .drop("streak")
     )
+
+
+def _temperature_counts(fact: DataFrame) -> DataFrame:
+    return cut_lineage(value_counts(fact, TEMPERATURE))

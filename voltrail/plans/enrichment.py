@@ -26,6 +26,8 @@ def replace_day(
     enriched.replace_day(with_flags(readings, limits, keep_unknown=True), run_date)
 
 
-def enrich_history(fact: DataFrame, enriched: Table, limits: Limits = DEFAULT_LIMITS) -> None:
-    """Replace the enriched table with the flags that the stream would give under ``limits``."""
-    enriched.replace(with_flags(fact, limits), regroup=False)
+def enrich_history(
+    fact: DataFrame, enriched: Table, limits: Limits = DEFAULT_LIMITS, keep_unknown: bool = False
+) -> None:
+    """Replace the enriched table with the stream's flags, or with ``keep_unknown`` the nightly."""
+    enriched.replace(with_flags(fact, limits, keep_unknown), regroup=False)

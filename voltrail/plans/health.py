@@ -1,27 +1,35 @@
-"""Keeping the battery health table current, from the whole lake or batch by batch."""
+"""Keeping the battery health table current, from the whole lake or batch by batch.
+
+Both ways store each vehicle's unrounded totals beside the table, so either can follow the other.
+"""
 
 from __future__ import annotations
 
 import logging
+import uuid
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from voltrail import schemas
 from voltrail.functions.clock import INTERVAL_SECONDS, during_day, utc_day
 from voltrail.functions.numbers import sum_or_zero
 from voltrail.operators import totals
-from voltrail.operators.health import battery_health, health_from_totals
+from voltrail.operators.health import health_from_totals
 from voltrail.operators.readings import to_fact
+from voltrail.operators.skew import salted_join
 from voltrail.plans.lake import read_as_fact
-from voltrail.session import cached
+from voltrail.session import written
 from voltrail.sources.lake import Lake
 from voltrail.sources.tables import Table
-from voltrail.sources.warehouse import Warehouse
+from voltrail.sources.warehouse import Warehouse, totals_beside
 
 log = logging.getLogger(__name__)
 
 _VEHICLE = ["vehicle_id"]
+_UPLOAD = schemas.UPLOAD.names
 
 
 class HealthReport(NamedTuple):
@@ -29,15 +37,20 @@ class HealthReport(NamedTuple):
     rows_written: int
 
 
+class MissingTotals(RuntimeError):
+    """The health table has no totals that further readings could be added to."""
+
+
 def refresh_health(
     lake: Lake, health: Table, interval_seconds: int = INTERVAL_SECONDS
 ) -> HealthReport:
-    """Replace ``health`` from all days of the lake. Rows are counted as they pass, in one scan."""
-    counts = Observation()
-    rows = battery_health(read_as_fact(lake), interval_seconds).observe(
-        counts, sum_or_zero("total_readings").alias("rows_read"), F.count("*").alias("rows_written")
-    )
-    health.replace(rows)
+    """Replace ``health`` and its totals from one scan of all days of the lake."""
+    state, counts = totals_beside(health), Observation()
+    with state.turn():
+        state.replace(totals.summarise(read_as_fact(lake), _VEHICLE))
+        rows = health_from_totals(state.read(), interval_seconds)
+        read = sum_or_zero("total_readings").alias("rows_read")
+        health.replace(rows.observe(counts, read, F.count("*").alias("rows_written")))
     report = HealthReport(**counts.get)
     log.info("Read %d readings and wrote %d vehicles to %s", *report, health.path)
     return report
@@ -48,25 +61,47 @@ def add_batch(
 ) -> None:
     """Count further readings into the health table, reading only them and the stored totals.
 
-    The totals remember each ``batch`` name, so none is counted twice. The health rows are derived
-    anew even for a known batch, because the run that added it may have stopped before doing so.
+    The totals remember each ``batch`` name, so none is counted twice.
     """
-    state = warehouse.health_totals
-
-    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return totals.roll_up(stored.unionByName(new), _VEHICLE)
-
-    summary = totals.summarise(to_fact(readings), _VEHICLE).select(state.schema.names)
-    with cached(summary) as added:
-        state.merge(added, add, batch)
-        changed = state.read_matching(added.select(_VEHICLE))
-        warehouse.health.upsert(health_from_totals(changed, interval_seconds), _VEHICLE)
+    with warehouse.health_totals.turn():
+        _add_totals(readings, batch, warehouse)
+        _derive_health(readings, warehouse, interval_seconds)
 
 
 def add_uploads(
     late: DataFrame, warehouse: Warehouse, interval_seconds: int = INTERVAL_SECONDS
 ) -> None:
-    """Add late uploads as one batch per UTC day of receipt. Offer only days that are over."""
-    for (day,) in sorted(late.select(utc_day("received_at")).distinct().collect()):
-        received = late.filter(during_day("received_at", day))
-        add_batch(received, f"received-{day}", warehouse, interval_seconds)
+    """Add the uploads that haven't been counted yet, as one batch per UTC day of receipt."""
+    with warehouse.health_totals.turn():
+        for (day,) in sorted(late.select(utc_day("received_at")).distinct().collect()):
+            _add_new_uploads(late.filter(during_day("received_at", day)), day, warehouse)
+        _derive_health(late, warehouse, interval_seconds)
+
+
+def _add_new_uploads(received: DataFrame, day: date, warehouse: Warehouse) -> None:
+    """List the new uploads under a batch's name, and then add it. Only then does the list count."""
+    ledger, state = warehouse.health_uploads, warehouse.health_totals
+    listed = ledger.read_days([day])
+    added = [name for (name,) in listed.select("batch").distinct().collect() if state.has_load(name)]
+    counted = listed.filter(F.col("batch").isin(added))
+    with written(received.select(_UPLOAD).distinct().join(counted, _UPLOAD, "anti")) as new:
+        if new.isEmpty():
+            return
+        batch = f"received-{day}-{uuid.uuid4().hex}"
+        ledger.append(new.withColumns({"batch": F.lit(batch), "received_date": F.lit(day)}))
+        readings = salted_join(received, new, _UPLOAD, schemas.READING_KEY, "semi")
+        _add_totals(readings, batch, warehouse)
+
+
+def _add_totals(readings: DataFrame, batch: str, warehouse: Warehouse) -> None:
+    state = warehouse.health_totals
+    if state.is_empty() and not warehouse.health.read_or_empty().isEmpty():
+        raise MissingTotals(f"{warehouse.health.path} has no totals; refresh it from the lake first")
+    summary = totals.summarise(to_fact(readings), _VEHICLE).select(state.schema.names)
+    state.merge(summary, lambda stored, new: totals.roll_up(stored.union(new), _VEHICLE), batch)
+
+
+def _derive_health(readings: DataFrame, warehouse: Warehouse, interval_seconds: int) -> None:
+    """Done for known batches too, because the run that added one may have stopped before this."""
+    changed = warehouse.health_totals.read_matching(readings.select(_VEHICLE))
+    warehouse.health.upsert(health_from_totals(changed, interval_seconds), _VEHICLE)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 import math
 from collections.abc import Mapping
+from datetime import date, timedelta
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -14,15 +16,17 @@ from pyspark.sql import functions as F
 from voltrail import schemas
 from voltrail.operators.quality import schema_drift
 from voltrail.operators.readings import to_fact, with_finite_measures
-from voltrail.session import concurrently
-from voltrail.sources.lake import Lake
-from voltrail.sources.tables import Day, require_schema
+from voltrail.session import concurrently, written
+from voltrail.sources.lake import COMPACTED_PREFIX, Lake
+from voltrail.sources.tables import Day, Table, require_schema
 
 log = logging.getLogger(__name__)
 
 # Below the size of a Parquet row group, so that each compacted file is read by one task.
 TARGET_FILE_BYTES = 96 * 2**20
 
+RETENTION_DAYS = 365
+
 
 class CompactedDay(NamedTuple):
     day: str
@@ -33,14 +37,15 @@ class CompactedDay(NamedTuple):
 def ingest(readings: DataFrame, lake: Lake) -> int:
     """Write raw readings to the lake, by UTC day, and return the number of new files.
 
-    Readings that the lake already holds are skipped, so an input can be offered again and a few
-    stragglers never displace an earlier day. Those without a timestamp go to ``lake.undated``.
+    The lake ends up with each row at least as often as the input has it. An input can thus be
+    offered again, also after it has grown, and a few stragglers never displace an earlier day.
+    Readings without a timestamp go to ``lake.undated``.
     """
     require_schema(readings.schema, schemas.READING, "The input")
     files, _ = concurrently(
         lake.spark,
-        lambda: lake.readings.insert_missing(_dated(readings), schemas.LAKE.names),
-        lambda: lake.undated.insert_missing(_undated(readings), schemas.READING.names),
+        lambda: lake.readings.insert_surplus(_dated(readings)),
+        lambda: lake.undated.insert_surplus(_undated(readings)),
     )
     log.info("Wrote %d files to %s", files, lake.readings.path)
     return files
@@ -85,29 +90,69 @@ def compact(
 ) -> list[CompactedDay]:
     """Rewrite each day from ``first`` to ``last`` into few files, sorted by vehicle and time.
 
-    The old files go only after the new ones are complete and hold as many rows for every day.
+    A day's folder is swapped only after the new files are complete and hold as many rows.
+    """
+    naming = {"mapreduce.output.basename": COMPACTED_PREFIX}
+    table = dataclasses.replace(lake.readings, options=naming)
+    with table.turn():
+        before = _files_and_bytes(table, table.days(first, last))
+        if not before:
+            return []
+        wanted = {day: min(n, math.ceil(size / target_bytes)) for day, (n, size) in before.items()}
+        stored = table.read_days(before)
+
+        def check_counts(rewritten: DataFrame) -> None:
+            old, new = _rows_per_day(stored), _rows_per_day(rewritten)
+            if old != new:
+                raise RuntimeError(f"Compaction would change the rows per day from {old} to {new}")
+
+        table.rewrite(_spread_over_files(stored, wanted), regroup=False, check=check_counts)
+        after = _files_and_bytes(table, list(before))
+    days = [CompactedDay(day, files, after.get(day, (0, 0))[0]) for day, (files, _) in before.items()]
+    log.info("Compacted %d days into %d files", len(days), sum(day.files_after for day in days))
+    return days
+
+
+def expire(
+    lake: Lake, fact: Table, check_day: date, retention_days: int = RETENTION_DAYS
+) -> dict[str, int]:
+    """Take the days that are ``retention_days`` old or older out of the lake.
+
+    First the fact table gets those of their readings that it lacks; the result counts them by day.
+    A day goes only once the stored table has been seen to hold all its rows. Its folder is retired,
+    not destroyed: that is left to the store's own lifecycle rule.
     """
-    table = lake.readings
-    table.recover()
-    days = table.days(first, last)
-    before = {day: files for day in days if (files := table.day_folder(day).entries())}
-    if not before:
-        return []
-    wanted = {
-        day: min(len(files), math.ceil(sum(file.size for file in files) / target_bytes))
-        for day, files in before.items()
-    }
-    stored = table.read_days(before)
-
-    def check_counts(rewritten: DataFrame) -> None:
-        old, new = (dict(rows.groupBy("date").count().collect()) for rows in (stored, rewritten))
-        if old != new:
-            raise RuntimeError(f"Compaction would change the rows per day from {old} to {new}")
-
-    table.rewrite_checked(_spread_over_files(stored, wanted), check_counts)
-    after = {day: len(table.day_folder(day).entries()) for day in before}
-    log.info("Compacted %d files into %d", sum(map(len, before.values())), sum(after.values()))
-    return [CompactedDay(day, len(files), after[day]) for day, files in before.items()]
+    last = check_day - timedelta(days=retention_days)
+    with lake.readings.turn(), fact.turn():
+        days = lake.readings.days(last=last)
+        if not days:
+            return {}
+        readings = read_as_fact(lake, last=last)
+        with written(fact.lacking(readings)) as lacking:
+            saved = _rows_per_day(lacking, "event_date")
+            fact.append(lacking)
+        if saved and not fact.lacking(readings).isEmpty():
+            raise RuntimeError(f"{fact.path} still lacks readings of the days up to {last}")
+        for day in days:
+            (lake.expired / day).touch()
+        lake.readings.retire_days(days)
+    log.info("Expired %d days after saving %d readings", len(days), sum(saved.values()))
+    return {day: saved.get(day, 0) for day in days}
+
+
+def _rows_per_day(rows: DataFrame, day_column: str = "date") -> dict[str, int]:
+    counts = rows.groupBy(day_column).count()
+    return dict(counts.withColumn(day_column, F.col(day_column).cast("string")).collect())
+
+
+def _files_and_bytes(table: Table, days: list[str]) -> dict[str, tuple[int, int]]:
+    """For those of ``days`` that have data files, their number and size, from Spark's listing."""
+    if not days:
+        return {}
+    files = table.spark.read.load([table.day_folder(day).path for day in days], "binaryFile")
+    day = F.regexp_extract("path", r"/date=([^/]+)/[^/]+\z", 1)
+    totals = files.groupBy(day).agg(F.count("*"), F.sum("length"))
+    return {day: (count, size) for day, count, size in sorted(totals.collect())}
 
 
 def _spread_over_files(stored: DataFrame, files_per_day: Mapping[str, int]) -> DataFrame:

@@ -19,7 +19,7 @@ def merge_late_readings(late: DataFrame, warehouse: Warehouse) -> None:
     latest, _ = concurrently(
         warehouse.spark,
         lambda: cut_lineage(latest_uploads(to_fact(late.filter(has_key())))),
-        lambda: warehouse.keyless_uploads.insert_missing(keyless, schemas.LATE_READING.names),
+        lambda: warehouse.keyless_uploads.insert_surplus(keyless),
     )
     warehouse.corrected_fact.merge(latest, apply_corrections)
 
@@ -30,12 +30,16 @@ def rebuild_daily_measures(warehouse: Warehouse) -> None:
     warehouse.daily.replace(daily.withColumn("recomputed", F.lit(False)))
 
 
+def touched_vehicle_days(late: DataFrame) -> DataFrame:
+    return to_fact(late.filter(has_key())).select(schemas.VEHICLE_DAY).distinct()
+
+
 def recompute_touched_days(late: DataFrame, warehouse: Warehouse) -> None:
     """Upsert the measures of the vehicle-days that ``late`` touches, once it has been merged.
 
     They are recomputed from the readings, not adjusted, because a correction can lower a maximum.
     """
-    touched = cut_lineage(to_fact(late.filter(has_key())).select(schemas.VEHICLE_DAY).distinct())
+    touched = cut_lineage(touched_vehicle_days(late))
     readings = warehouse.fact.read_matching(touched)
     daily = daily_measures(readings).withColumn("recomputed", F.lit(True))
     warehouse.daily.replace_groups(touched, daily)

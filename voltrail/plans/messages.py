@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from voltrail.operators.messages import rejects, with_payload
 from voltrail.operators.readings import to_fact
+from voltrail.operators.skew import first_rows
 from voltrail.sources.tables import Table
 from voltrail.sources.topic import Topic
 
@@ -22,7 +23,7 @@ def publish(readings: DataFrame, topic: Topic, limit: int | None = None) -> int:
     """
     chosen = to_fact(readings)
     if limit is not None:
-        chosen = chosen.orderBy(F.asc_nulls_last("vehicle_id"), "timestamp").limit(limit)
+        chosen = first_rows(chosen, [F.asc_nulls_last("vehicle_id"), "timestamp"], limit)
     sent = Observation()
     topic.send(with_payload(chosen).observe(sent, F.count("*").alias("messages")))
     log.info("Published %d messages to %s", sent.get["messages"], topic.location)

@@ -9,16 +9,22 @@ from voltrail.operators.vehicles import vehicle_dimension
 from voltrail.plans.lake import read_as_fact
 from voltrail.session import concurrently
 from voltrail.sources.lake import Lake
+from voltrail.sources.tables import Day, Table
 from voltrail.sources.warehouse import Warehouse
 
 
 def refresh(lake: Lake, warehouse: Warehouse) -> None:
     """Rebuild the raw table from the lake, then the fact table and vehicle dimension from that.
 
-    Each source is already laid out by day, so no reading is shuffled.
+    Each source is already laid out by day, so no reading is shuffled. Days that have expired from
+    the lake stay in the fact table, which has their only copy.
     """
     warehouse.raw.replace(read_as_fact(lake), regroup=False)
-    raw = warehouse.raw.read()
+    raw, expired = warehouse.raw.read(), lake.expired.names()
+    if expired:
+        _replace_all_but(expired, warehouse.fact, warehouse.raw)
+        warehouse.vehicles.replace(vehicle_dimension(warehouse.fact.read()))
+        return
     concurrently(
         warehouse.spark,
         lambda: warehouse.fact.replace(raw, regroup=False),
@@ -26,6 +32,22 @@ def refresh(lake: Lake, warehouse: Warehouse) -> None:
     )
 
 
+def _replace_all_but(expired: list[str], fact: Table, raw: Table) -> None:
+    """Readings that reach the lake after their day has expired are added to that day."""
+    with fact.turn():
+        fact.replace_days(raw.read_days(set(raw.days()).difference(expired)), regroup=False)
+        fact.insert_surplus(raw.read_days(expired))
+        fact.retire_days(set(fact.days()).difference(raw.days(), expired))
+
+
+def fold_counts(warehouse: Warehouse, first: Day | None = None, last: Day | None = None) -> None:
+    """Store the partial counts that streams have appended as their sums, which are quicker read."""
+    for table in (warehouse.anomaly_windows, warehouse.online_periods, warehouse.delivery_health):
+        with table.turn():
+            if days := table.days(first, last):
+                table.rewrite(table.read_days(days))
+
+
 def curate(readings: DataFrame, warehouse: Warehouse) -> None:
     """Replace the clean table and its quarantine, which together hold every one of ``readings``."""
     clean, rejected = curation.split_readings(readings)

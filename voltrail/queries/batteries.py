@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voltrail.models.battery_life import DegradationCurve, forecast
-from voltrail.operators import anomalies, health, sketches, temperature, trimming, wear
+from voltrail.operators import anomalies, health, packs, sketches, temperature, trimming, wear
 from voltrail.plans.health import add_batch, add_uploads, refresh_health
 from voltrail.plans.summaries import summarise_temperatures
 from voltrail.queries.workspace import empty_warehouse, filled_lake, read_fact
@@ -60,6 +62,20 @@ def battery_life_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast(profiles, DegradationCurve.fit(profiles))
 
 
+def battery_degradation_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each model's packs lose capacity with age, with their spread, cycles and imbalance."""
+    inputs = Inputs(spark, data_dir)
+    return packs.degradation_curves(inputs.pack_tests(), inputs.packs(), inputs.registry())
+
+
+def pack_survival(
+    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 6, 5)
+) -> DataFrame:
+    """The share of each model's packs that last to each age, allowing for those in service."""
+    inputs = Inputs(spark, data_dir)
+    return packs.survival(inputs.packs(), inputs.registry(), as_of)
+
+
 def temperature_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extremes, mean and 95th percentile of the fleet's battery temperatures."""
     return temperature.temperature_distribution(read_fact(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltrail.models import anomaly, evaluation
 from voltrail.operators import features
-from voltrail.plans import scoring
+from voltrail.plans import backtest, scoring
 from voltrail.queries.workspace import (
     RUN_DATE,
     empty_warehouse,
@@ -16,6 +16,7 @@ from voltrail.queries.workspace import (
     warehouse_with_features,
     warehouse_with_model,
 )
+from voltrail.session import cut_lineage
 
 
 def ml_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -32,7 +33,8 @@ def ml_features_nullable(
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle-days per label, with the class weights and the threshold behind the label."""
-    return features.label_balance(features.with_label(_daily(spark, data_dir)))
+    peaks = cut_lineage(_daily(spark, data_dir).select("max_batt_temp"))
+    return features.label_balance(features.with_label(peaks))
 
 
 def train_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,17 @@ def anomaly_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate(_scored(spark, data_dir))
 
 
+def anomaly_model_backtest(
+    spark: SparkSession, data_dir: str, first: date = date(2025, 6, 1), last: date = RUN_DATE
+) -> DataFrame:
+    """Each run day's scores by a model that has seen only the days before it."""
+    warehouse = empty_warehouse(spark)
+    scoring.refresh_features(scoring.summarise_days(read_fact(spark, data_dir)), warehouse)
+    scores = warehouse.backtest_scores
+    backtest.replay(warehouse.features, first, last, warehouse.backtest_models, scores)
+    return scores.read_or_empty()
+
+
 def alert_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missed anomalies against false alarms at cut-offs from 5 to 95 percent."""
     return evaluation.threshold_curve(_scored(spark, data_dir))

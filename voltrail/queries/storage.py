@@ -3,21 +3,30 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltrail import schemas
+from voltrail.operators.health import battery_health
 from voltrail.operators.quality import table_size
+from voltrail.operators.skew import salted_join
 from voltrail.operators.vehicles import vehicle_dimension
 from voltrail.plans import enrichment, late
-from voltrail.plans.lake import append_upload, compact, read_as_fact
+from voltrail.plans.export import export
+from voltrail.plans.lake import RETENTION_DAYS, append_upload, compact, expire, read_as_fact
 from voltrail.plans.nightly import NightlyRun
+from voltrail.plans.restatement import restate
 from voltrail.plans.warehouse import curate, refresh
 from voltrail.queries import workspace
 from voltrail.queries.workspace import RUN_DATE
-from voltrail.session import small_table
+from voltrail.session import concurrently, cut_lineage, scratch_path, small_table
 from voltrail.sources.inputs import Inputs
+from voltrail.sources.sinks import Sink
+from voltrail.sources.tables import Table
+
+_CSV_OPTIONS = {"compression": "gzip", "encoding": "UTF-8", "header": "true", "sep": ";"}
 
 
 def nightly_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -58,6 +67,25 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.join(files, F.col("event_date") == F.col("day").cast("date")).drop("day")
 
 
+def lake_retention(
+    spark: SparkSession,
+    data_dir: str,
+    check_day: date = date(2026, 6, 2),
+    retention_days: int = RETENTION_DAYS,
+) -> DataFrame:
+    """Each day's rows after expiring old days of a lake whose uploads the fact table lacked."""
+    lake = workspace.filled_lake(spark, data_dir)
+    append_upload(Inputs(spark, data_dir).late_readings(), lake, "late")
+    fact, days = workspace.warehouse_with_fact(spark, data_dir).fact, lake.readings.days()
+    saved = expire(lake, fact, check_day, retention_days)
+    outcomes = [(date.fromisoformat(day), day in saved, saved.get(day, 0)) for day in days]
+    report = small_table(spark, outcomes, "event_date date, expired boolean, saved_rows long")
+    for name, rows in {"lake_rows": read_as_fact(lake), "fact_rows": fact.read()}.items():
+        counts = rows.groupBy("event_date").agg(F.count("*").alias(name))
+        report = report.join(counts, "event_date", "left").fillna(0, name)
+    return report
+
+
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after rebuilding the star schema from the lake."""
     warehouse = workspace.empty_warehouse(spark)
@@ -65,6 +93,25 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.fact.read()
 
 
+def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings with model and health score, as read from CSV exports of the three tables."""
+    warehouse = workspace.warehouse_with_fact(spark, data_dir)
+    warehouse.vehicles.replace(vehicle_dimension(warehouse.fact.read()))
+    warehouse.health.replace(battery_health(warehouse.fact.read()))
+
+    def exported(table: Table) -> DataFrame:
+        sink = Sink(spark, "csv", scratch_path(spark, "export"), _CSV_OPTIONS)
+        export(table, sink)
+        # Inside a struct the null id matches itself.
+        return sink.read(table.schema).withColumn("vehicle", F.struct("vehicle_id"))
+
+    tables = warehouse.fact, warehouse.vehicles, warehouse.health
+    fact, vehicles, health = concurrently(spark, *[partial(exported, table) for table in tables])
+    known = vehicles.join(health, "vehicle").select("vehicle", "model", "health_score")
+    joined = salted_join(fact, cut_lineage(known), ["vehicle"], ["timestamp"], "left")
+    return joined.drop("vehicle")
+
+
 def warehouse_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows and days the stored fact table holds."""
     return table_size(workspace.warehouse_with_fact(spark, data_dir).fact.read())
@@ -114,3 +161,12 @@ def daily_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     late.merge_late_readings(uploads, warehouse)
     late.recompute_touched_days(uploads, warehouse)
     return warehouse.daily.read()
+
+
+def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What late uploads change in each vehicle-day's flags, score and alert after a nightly run."""
+    inputs, warehouse = Inputs(spark, data_dir), workspace.empty_warehouse(spark)
+    NightlyRun(inputs.readings_as_stored(), workspace.empty_lake(spark), warehouse, RUN_DATE).run()
+    enrichment.enrich_history(warehouse.fact.read(), warehouse.enriched, keep_unknown=True)
+    restate(inputs.late_readings(), warehouse)
+    return warehouse.restatement.read()

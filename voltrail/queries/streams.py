@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltrail import schemas
+from voltrail.functions.clock import instant_literal
 from voltrail.operators.delivery import consumer_counts
 from voltrail.operators.presence import join_periods
 from voltrail.plans.enrichment import replace_day
@@ -21,6 +22,7 @@ from voltrail.sources.inputs import Inputs
 from voltrail.sources.topic import Topic
 from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming import charging, loading, monitoring, risk
+from voltrail.streaming.backlog import drain_backlog
 from voltrail.streaming.subscription import Subscription
 
 
@@ -64,6 +66,22 @@ def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer_counts(warehouse.landed.read_or_empty(), warehouse.enriched.read())
 
 
+def stream_backlog_drain(
+    spark: SparkSession, data_dir: str, first_start: datetime = datetime(2025, 6, 4, 6)
+) -> DataFrame:
+    """The log of three drains: of what waited at the first start, of the rest, and of nothing."""
+    warehouse, deliveries = workspace.empty_warehouse(spark), Inputs(spark, data_dir).topic().read()
+    topic = Topic(spark, f"{warehouse.root}/topic")
+    subscription = Subscription(topic, warehouse.progress_folder("enrich"))
+    warehouse.enriched.create()
+    waiting = F.col("publish_time") < instant_literal(first_start)
+    for arrived in (waiting, ~waiting):
+        topic.files.append(deliveries.filter(arrived))
+        drain_backlog(subscription, warehouse.enriched, warehouse.drains)
+    drain_backlog(subscription, warehouse.enriched, warehouse.drains)
+    return warehouse.drains.read()
+
+
 def stream_lake_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after streaming in the lake's files and, after a restart, the late ones."""
     lake, warehouse = workspace.filled_lake(spark, data_dir), workspace.empty_warehouse(spark)
@@ -76,7 +94,7 @@ def stream_lake_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first published reading of each vehicle and instant."""
     table = _drained(spark, data_dir, loading.start_deduplication).unique_readings
-    return table.read_or_empty().drop("event_date")
+    return table.read_or_empty().drop("event_date", "hour")
 
 
 def stream_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,13 +131,13 @@ def stream_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_charge_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The starts of charging sessions, as detected from live messages."""
     starts = _drained(spark, data_dir, charging.start_charge_starts).charge_starts
-    return starts.read_or_empty().drop("event_date")
+    return starts.read_or_empty().drop("event_date", "hour")
 
 
 def stream_low_charge_followup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each low-charge warning, and when the vehicle was charging within the next hour."""
     followups = _drained(spark, data_dir, charging.start_low_charge_followup).followups
-    return followups.read_or_empty().drop("event_date")
+    return followups.read_or_empty().drop("event_date", "hour")
 
 
 def stream_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,8 @@ READING = _struct(
 )
 READING_KEY = ["vehicle_id", "timestamp"]
 VEHICLE_DAY = ["vehicle_id", "event_date"]
+HOUR = "hour"
+VEHICLE_HOUR = [*VEHICLE_DAY, HOUR]
 READING_VALUES = [name for name in READING.names if name not in READING_KEY]
 MEASURES = [field.name for field in READING if field.dataType == NUMBER]
 
@@ -58,6 +60,24 @@ REGISTRY_RECORD = _struct(VEHICLE, retired=FLAG, updated_at=INSTANT, record_id=L
 
 STATION = _struct(station_id=LONG, station_name=TEXT, latitude=NUMBER, longitude=NUMBER)
 
+PACK = _struct(
+    pack_id=LONG,
+    vehicle_id=TEXT,
+    rated_kwh=NUMBER,
+    installed_at=INSTANT,
+    removed_at=INSTANT,  # null while in service
+    removal_reason=TEXT,  # worn, fault or damage
+)
+PACK_TEST = _struct(
+    test_id=LONG,
+    pack_id=LONG,
+    tested_at=INSTANT,
+    capacity_kwh=NUMBER,
+    cycle_count=LONG,
+    battery_temperature=NUMBER,
+    module_voltages=T.ArrayType(NUMBER),
+)
+
 # Readings at rest
 
 LAKE = _struct(READING, date=DAY)
@@ -120,6 +140,7 @@ TOTALS = _struct(
 )
 DAILY_TOTALS = _struct(TOTALS, voltage_squares=NUMBER)
 HEALTH_TOTALS = _struct(_pick(RAW, "vehicle_id"), TOTALS)
+HEALTH_UPLOAD = _struct(UPLOAD, batch=TEXT, received_date=DAY)
 HEALTH = _struct(
     vehicle_id=TEXT,
     avg_soc_pct=NUMBER,
@@ -168,6 +189,31 @@ PREDICTION = _struct(
     refreshed_at=INSTANT,
 )
 
+MODEL_HISTORY = _struct(history_rows=LONG, threshold=NUMBER)
+BACKTEST_SCORE = _struct(
+    vehicle_id=TEXT,
+    event_date=DAY,
+    history_rows=LONG,
+    max_batt_temp=NUMBER,
+    threshold=NUMBER,
+    is_anomaly=FLAG,
+    anomaly_probability=NUMBER,
+)
+
+DAY_OUTCOME = _struct(_pick(RAW, *VEHICLE_DAY), flagged=LONG, anomaly_probability=NUMBER)
+RESTATED_DAY = _struct(
+    vehicle_id=TEXT,
+    event_date=DAY,
+    touched=FLAG,
+    readings=LONG,
+    flagged_before=LONG,
+    flagged_after=LONG,
+    max_batt_temp=NUMBER,
+    probability_before=NUMBER,
+    probability_after=NUMBER,
+    alert_change=TEXT,
+)
+
 TEMPERATURE_SKETCH = _struct(event_date=DAY, readings=LONG, sketch=BYTES)
 ACTIVITY_SKETCH = _struct(cell_lat=INT, cell_lon=INT, event_date=DAY, readings=LONG, sketch=BYTES)
 
@@ -176,9 +222,17 @@ ACTIVITY_SKETCH = _struct(cell_lat=INT, cell_lon=INT, event_date=DAY, readings=L
 REJECTED_MESSAGE = _struct(MESSAGE, reason=TEXT, deliveries=LONG, publish_date=DAY)
 UNLANDED_MESSAGE = _struct(MESSAGE, reason=TEXT, publish_date=DAY)
 SEEN_MESSAGE = _struct(message_id=LONG, publish_date=DAY)
+BACKLOG = _struct(
+    deliveries=LONG,
+    enriched_rows=LONG,
+    dropped_rows=LONG,
+    oldest_published=INSTANT,
+    newest_published=INSTANT,
+)
+DRAIN = _struct(_struct(drain=INT), BACKLOG, backlog_high=FLAG, beyond_retention=FLAG)
 
 LANDED = _struct(READING, ingest_time=INSTANT, event_date=DAY)
-UNIQUE_READING = _struct(READING, message_id=LONG, publish_time=INSTANT, event_date=DAY)
+UNIQUE_READING = _struct(READING, message_id=LONG, publish_time=INSTANT, event_date=DAY, hour=INT)
 VEHICLE_STATE = _struct(
     vehicle_id=TEXT,
     timestamp=INSTANT,
@@ -236,9 +290,17 @@ RISK_SCORE = _struct(
 )
 LIVE_SCORE = _struct(RISK_SCORE, DAILY_TOTALS)
 
-CHARGE_START = _pick(RAW, "vehicle_id", "timestamp", "battery_soc", "event_date")
+_CHARGE = _pick(RAW, "vehicle_id", "timestamp", "battery_soc", "event_date")
+CHARGE_START = _struct(_CHARGE, hour=INT)
 PLUG_READING = _struct(CHARGE_START, charging_status=FLAG, message_id=LONG)
-CHARGE_EVENT = _struct(CHARGE_START, charging_status=FLAG)
+CALENDAR = _struct(vehicle_id=TEXT, days=T.ArrayType(DAY))
+CHARGE_EVENT = _struct(_CHARGE, charging_status=FLAG)
+LOGGED_CHARGE_EVENT = _struct(CHARGE_EVENT, hour=INT)
 LOW_CHARGE_FOLLOWUP = _struct(
-    vehicle_id=TEXT, warned_at=INSTANT, battery_soc=NUMBER, charging_at=INSTANT, event_date=DAY
+    vehicle_id=TEXT,
+    warned_at=INSTANT,
+    battery_soc=NUMBER,
+    charging_at=INSTANT,
+    event_date=DAY,
+    hour=INT,
 )

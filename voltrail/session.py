@@ -6,6 +6,7 @@ import atexit
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
@@ -33,6 +34,11 @@ _DEFAULT_SETTINGS = {
 _own_folders: dict[str, WorkFolder] = {}
 _own_folders_lock = threading.Lock()
 
+# For each session and setting that is overridden: by how many threads, and what it was before.
+_overriders: Counter[tuple[int, str]] = Counter()
+_overridden: dict[tuple[int, str], str] = {}
+_overriders_lock = threading.Lock()
+
 
 def get_session(
     name: str = "voltrail", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,6 +49,24 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Override a setting of the session until the last thread that needs this is done."""
+    key = spark._jsparkSession.hashCode(), setting
+    with _overriders_lock:
+        _overridden.setdefault(key, spark.conf.get(setting))
+        _overriders[key] += 1
+        spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        with _overriders_lock:
+            _overriders[key] -= 1
+            if not _overriders[key]:
+                del _overriders[key]
+                spark.conf.set(setting, _overridden.pop(key))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path that all executors can reach, for data that needn't outlive this process."""
     return f"{_own_folder(spark).path}/{label}-{uuid.uuid4().hex}"

@@ -4,29 +4,29 @@ from __future__ import annotations
 
 import uuid
 from functools import cached_property
-from typing import NamedTuple
+from posixpath import dirname
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    name: str
-    size: int
-
-
 class Location:
-    """The path of a file or folder. Only names and sizes pass through it, never rows."""
+    """The path of a file or folder. Only names and times pass through it, never rows."""
 
-    def __init__(self, spark: SparkSession, path: str, parent: Location | None = None):
+    def __init__(self, spark: SparkSession, path: str, relative: Location | None = None):
         self.path = path.rstrip("/")
         self.name = self.path.rsplit("/", 1)[-1]
         self._spark = spark
-        self._parent = parent
+        self._relative = relative
 
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}", self)
 
+    @property
+    def parent(self) -> Location:
+        return Location(self._spark, dirname(self.path) or ".", self)
+
     def uri(self) -> str:
         """The path with its scheme, so that it means the same to any client on any machine."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
@@ -34,13 +34,29 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def entries(self) -> list[Entry]:
-        """What the folder holds, less the names that Spark hides; nothing if it is missing."""
+    def names(self, depth: int = 1) -> list[str]:
+        """The paths ``depth`` levels below, less those that Spark hides; none if this is missing.
+
+        They cross over from the JVM as one text, however many there are.
+        """
         if not self.exists():
             return []
-        listing = self._system.listStatus(self._path)
-        entries = (Entry(status.getPath().getName(), status.getLen()) for status in listing)
-        return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
+        paths = self._path
+        for _ in range(depth):
+            statuses = self._system.listStatus(paths)
+            paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("scala.collection.mutable.ArraySeq").make(paths).mkString("\n")
+        tails = (path.split("/")[-depth:] for path in listing.splitlines())
+        return sorted("/".join(tail) for tail in tails if not any(n[0] in "_." for n in tail))
+
+    def modified(self) -> float | None:
+        """When the file was last written, in seconds by its store's clock; none if it is missing."""
+        try:
+            return self._system.getFileStatus(self._path).getModificationTime() / 1_000
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
+                raise
+            return None
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -49,17 +65,22 @@ class Location:
         self._system.create(self._path, True).close()
 
     def move_to(self, target: Location) -> None:
+        if not target.parent.exists():
+            target.parent.make_folder()
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
+    def _java(self, name: str) -> JavaObject:
+        return getattr(self._spark._jvm, name)
+
     @cached_property
     def _path(self) -> JavaObject:
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _system(self) -> JavaObject:
-        if self._parent:
-            return self._parent._system
+        if self._relative:
+            return self._relative._system
         return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
 

@@ -37,6 +37,14 @@ class Inputs:
     def stations(self) -> DataFrame:
         return self._read("charging_stations", schemas.STATION)
 
+    def packs(self) -> DataFrame:
+        """Every battery pack that the vehicles have had."""
+        return self._read("battery_packs", schemas.PACK)
+
+    def pack_tests(self) -> DataFrame:
+        """The packs' capacity tests."""
+        return self._read("battery_tests", schemas.PACK_TEST)
+
     def topic(self) -> Topic:
         """The recorded deliveries of the live topic."""
         return Topic(self.spark, self.path("telemetry_messages"))

@@ -9,12 +9,29 @@ import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from voltrail import schemas
+from voltrail.sources.files import Location
 from voltrail.sources.tables import Table
 
 _FOOTER = "date date, row_count long, names array<string>, types array<string>"
 
+# The column type that each pair of a physical and a logical Parquet type stands for.
+_COLUMN_TYPES = {
+    ("BYTE_ARRAY", "STRING"): "string",
+    ("INT64", "TIMESTAMP"): "timestamp",
+    ("INT96", "NONE"): "timestamp",
+    ("DOUBLE", "NONE"): "double",
+    ("BOOLEAN", "NONE"): "boolean",
+}
+# Timestamps that are no instants, or that Spark can't read.
+_OTHER_TIMESTAMPS = ("isAdjustedToUTC=false", "nanoseconds")
+
+# How the files that compaction writes are named, so that a stream can tell them from new readings.
+COMPACTED_PREFIX = "part-compacted"
+
 
 class Lake:
     def __init__(
@@ -23,27 +40,40 @@ class Lake:
         self.spark = spark
         self.readings = Table(spark, f"{root}/{zone}/{dataset}", schemas.LAKE, "date")
         self.undated = Table(spark, f"{root}/rejected/{dataset}", schemas.READING)
+        # One empty file for each day whose readings have left the lake for the fact table.
+        self.expired = Location(spark, f"{root}/expired/{dataset}")
 
     def footers(self) -> DataFrame:
         """One row per data file: its day, its row count and its columns' names and types.
 
         Spark merges the schemas of a table's files or picks one, which hides a drifted file.
-        So tasks open the footers themselves; they read no rows.
+        So tasks open the footers themselves; they read no rows. A file that isn't sound Parquet has
+        only its day.
         """
+        schema = to_arrow_schema(T.StructType.fromDDL(_FOOTER))
+
+        def column_type(column: pq.ColumnSchema) -> str:
+            logical = column.logical_type
+            nested = column.path != column.name or column.max_repetition_level > 0
+            if nested or any(sign in str(logical) for sign in _OTHER_TIMESTAMPS):
+                return "other"
+            return _COLUMN_TYPES.get((column.physical_type, logical.type), "other")
+
+        def describe(uri: str) -> dict:
+            system, path = FileSystem.from_uri(uri)
+            try:
+                footer = pq.read_metadata(path, filesystem=system)
+            except (OSError, pa.ArrowException):
+                return {}
+            types = {column.path: column_type(column) for column in footer.schema}
+            names = footer.schema.to_arrow_schema().names
+            kinds = [types.get(name, "other") for name in names]
+            return {"row_count": footer.num_rows, "names": names, "types": kinds}
 
         def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for file in batch.to_pylist():
-                    system, path = FileSystem.from_uri(file["uri"])
-                    footer = pq.read_metadata(path, filesystem=system)
-                    columns = footer.schema.to_arrow_schema()
-                    row = {
-                        "date": file["date"],
-                        "row_count": footer.num_rows,
-                        "names": columns.names,
-                        "types": [str(kind) for kind in columns.types],
-                    }
-                    yield pa.RecordBatch.from_pylist([row])
+                rows = [{**file, **describe(file["uri"])} for file in batch.to_pylist()]
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
         listing = self.spark.read.format("binaryFile").load(self.readings.path)
         # Hadoop and Arrow have different names for the same store.

@@ -1,41 +1,36 @@
-"""Tables as plain folders of files, optionally with one subfolder per day.
+"""Tables as plain folders of files, optionally divided by day, hour and bucket of vehicles.
 
-Replacing a table or a day needs no care beyond Spark's overwrite: a rerun computes the same rows.
-Appending and merging do. A rerun could double what was half appended, and a stop in the middle of
-an overwrite would lose the stored rows that the merge was reading. Both therefore write their rows
-to ``_changes/<table>`` beside the table first and mark them complete; whoever writes next finishes
-a marked change. The names of applied loads are kept there too. A table takes one writer at a time.
+The innermost folders are a table's *parts*. A change reads and rewrites only the parts that it
+touches, and writes each row once. Replacing a table or a day needs no care beyond Spark's
+overwrite, since a rerun computes the same rows; appending and merging go through ``Changes``.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import logging
-import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 from functools import cached_property
-from posixpath import dirname, join
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltrail.functions.numbers import is_true
-from voltrail.schemas import READING_KEY
-from voltrail.session import cached, written
-from voltrail.sources.files import Location, WorkFolder
-
-log = logging.getLogger(__name__)
+from voltrail.operators.skew import salted_join, surplus
+from voltrail.schemas import HOUR, READING_KEY
+from voltrail.session import cached, configured, written
+from voltrail.sources.changes import APPEND, REWRITE, Changes
+from voltrail.sources.files import Location
 
 Day = date | str
 
-# The marks of a complete staged change, named for what is to be done with its rows.
-_APPEND, _REWRITE, _PUBLISHED = "_APPEND", "_REWRITE", "_PUBLISHED"
-_LOAD_PREFIX = "load-"
+# Enough for parts to rarely share a partition. Spark then merges and splits those by their size.
+_PARTITIONS = 200
 
-# Enough for days to rarely share a bucket. Spark then merges and splits the buckets by their size.
-_DAY_BUCKETS = 200
+# The default encoding of timestamps has no statistics, and other engines misread its zone.
+_TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"
 
 # Positions and odometers hardly repeat, so a dictionary would only make their files larger.
 _PARQUET_OPTIONS = {
@@ -47,7 +42,7 @@ _PARQUET_OPTIONS = {
 
 
 class SchemaMismatch(ValueError):
-    """Data doesn't have the declared columns, in order and with their types."""
+    """Data doesn't have the declared columns, in order and with their types, or the layout."""
 
 
 def require_schema(found: T.StructType, declared: T.StructType, what: str) -> None:
@@ -57,22 +52,27 @@ def require_schema(found: T.StructType, declared: T.StructType, what: str) -> No
 
 @dataclasses.dataclass(frozen=True)
 class Table:
-    """A stored table. Files in day folders are sorted by vehicle and time, so scans can skip."""
+    """A stored table. Files in parts are sorted by vehicle and time, so scans can skip.
+
+    With ``by_hour`` each day is divided by the column ``hour``, and with ``buckets`` further by a
+    hash of the vehicle. ``options`` go to Spark's reader and writer. A table with a ``fold`` holds
+    partial results, which reading combines; they are simply appended, at no cost for what is there.
+    """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     day_column: str | None = None
     format: str = "parquet"
+    options: Mapping[str, str] = dataclasses.field(default_factory=dict)
+    by_hour: bool = False
+    buckets: int | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     @cached_property
     def folder(self) -> Location:
         return Location(self.spark, self.path)
 
-    @cached_property
-    def _changes(self) -> Location:
-        return Location(self.spark, join(dirname(self.folder.path), "_changes", self.folder.name))
-
     def at(self, path: str) -> Table:
         """A table of the same shape in another place."""
         return dataclasses.replace(self, path=path)
@@ -85,8 +85,7 @@ class Table:
     def days(self, first: Day | None = None, last: Day | None = None) -> list[str]:
         """The days that have a folder, as ISO text; either end of their range may be left open."""
         prefix = f"{self.day_column}="
-        names = [entry.name for entry in self.folder.entries()]
-        days = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        days = [n.removeprefix(prefix) for n in self.folder.names() if n.startswith(prefix)]
         return [day for day in days if str(first or day) <= day <= str(last or day)]
 
     def days_in(self, rows: DataFrame) -> list[str]:
@@ -95,7 +94,7 @@ class Table:
         return sorted(day for (day,) in days.select(days[0].cast("string")).collect())
 
     def is_empty(self) -> bool:
-        return not self.folder.entries()
+        return not self.folder.names()
 
     def read(self) -> DataFrame:
         """All rows; fails if the table doesn't exist."""
@@ -106,8 +105,8 @@ class Table:
 
     def read_days(self, days: Iterable[Day]) -> DataFrame:
         """The rows of ``days``. The folders of other days aren't even listed."""
-        paths = [self.day_folder(day).path for day in self._stored_among(days)]
-        return self._scan(paths, basePath=self.path) if paths else self._no_rows()
+        stored = sorted({str(day) for day in days}.intersection(self.days()))
+        return self._read_folders([self.day_folder(day).name for day in stored])
 
     def read_between(self, first: Day | None, last: Day | None) -> DataFrame:
         """The rows from day ``first`` to day ``last``; either end may be left open."""
@@ -116,8 +115,8 @@ class Table:
         return self.read_days(self.days(first, last))
 
     def read_matching(self, groups: DataFrame) -> DataFrame:
-        """The rows that match a row of ``groups`` in all its columns, which include any day."""
-        return _match(self._read_days_of(groups), groups, groups.columns, "semi")
+        """The rows that match a row of ``groups`` in all its columns, which must name their part."""
+        return _match(self._read_parts_of(groups), groups, groups.columns, "semi")
 
     # Creating and replacing
 
@@ -130,51 +129,71 @@ class Table:
         if not self.folder.exists():
             raise FileNotFoundError(f"Table {self.path} doesn't exist")
         if not self.is_empty():
-            found = self.spark.read.format(self.format).load(self.path).schema
-            require_schema(found, self.schema, f"Table {self.path}")
+            found = self.spark.read.load(self.path, self.format, **self.options)
+            require_schema(found.drop(self._bucket).schema, self.schema, f"Table {self.path}")
+
+    def turn(self) -> AbstractContextManager[None]:
+        """Keep other writers out for a while. Each change takes a turn anyway."""
+        return self._changes.turn()
 
     def replace(self, rows: DataFrame, *, regroup: bool = True) -> None:
         """Replace the whole table.
 
-        Rows are shuffled together by day, large days split, so that files come out few and even.
+        Rows are shuffled together by part, large parts split, so that files come out few and even.
         Pass ``regroup=False`` for rows that come straight from a scan in rough order of time.
         """
-        self.recover()
-        self._overwrite(rows, regroup)
+        with self.turn():
+            self._overwrite(rows, regroup)
 
-    def replace_days(self, rows: DataFrame) -> None:
+    def replace_days(self, rows: DataFrame, *, regroup: bool = True) -> None:
         """Replace the days that occur in ``rows`` and leave the others alone."""
-        self.recover()
-        self._overwrite(rows, regroup=True, scope="dynamic")
+        self._require_whole_days()
+        with self.turn():
+            self._overwrite(rows, regroup, scope="dynamic")
 
     def replace_day(self, rows: DataFrame, day: Day) -> None:
         """Replace one day by its part of ``rows``. Without any, the day ends up empty."""
-        self.recover()
-        own = rows.filter(F.col(self.day_column) == F.lit(str(day)).cast("date"))
-        self._overwrite(own, day=day)
+        self._require_whole_days()
+        with self.turn():
+            own = rows.filter(F.col(self.day_column) == F.lit(str(day)).cast("date"))
+            self._overwrite(own, day=day)
+
+    def retire_days(self, days: Iterable[Day]) -> None:
+        """Move the folders of stored ``days`` out of the table, to its retired ones."""
+        with self.turn():
+            self._changes.retire([self.day_folder(day).name for day in days])
 
     # Changing
 
     def append(self, rows: DataFrame, load: str | None = None, *, regroup: bool = True) -> int:
         """Add ``rows`` and return the number of new files. A named load is only ever added once."""
-        if self.has_load(load):
-            return 0
-        return self._change(_APPEND, rows, load, regroup=regroup)
+        with self.turn():
+            if self._changes.has_load(load):
+                return 0
+            return self._change(APPEND, rows, load, regroup=regroup)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> int:
-        """Add the rows whose ``keys``, which include any day, aren't stored; count the new files.
+        """Add the rows whose ``keys``, which name their part, aren't stored; count the new files."""
+        with self.turn(), written(rows) as new:
+            return self._change(APPEND, _without(new, self.read_matching(new.select(*keys)), keys))
 
-        Only rows of stored days are checked. If they are few, those days are scanned, not shuffled.
-        """
-        self.recover()
+    def insert_surplus(self, rows: DataFrame) -> int:
+        """Add rows until each is stored as often as ``rows`` has it; count the new files."""
+        with self.turn():
+            return self._change(APPEND, self.lacking(rows))
+
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """What ``insert_surplus`` would add. Only rows of days that are stored are compared."""
+        rows = rows.select(self.schema.names)
         if self.is_empty():
-            return self._change(_APPEND, rows)
-        of_stored_day = F.lit(True)
-        if self.day_column:
-            of_stored_day = is_true(F.col(self.day_column).cast("string").isin(self.days()))
-        with written(rows.filter(of_stored_day)) as doubtful:
-            missing = _without(doubtful, self.read_matching(doubtful.select(*keys)), keys)
-            return self._change(_APPEND, rows.filter(~of_stored_day).union(missing))
+            return rows
+        if self.day_column is None:
+            return surplus(rows, self.read())
+        common = set(self.days_in(rows)).intersection(self.days())
+        if not common:
+            return rows
+        doubtful = is_true(F.col(self.day_column).cast("string").isin(*common))
+        return rows.filter(~doubtful).union(surplus(rows.filter(doubtful), self.read_days(common)))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Let ``rows`` take the place of the stored rows with the same ``keys``."""
@@ -191,146 +210,142 @@ class Table:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         load: str | None = None,
     ) -> None:
-        """Rewrite the days that ``changes`` touch as ``combine(their stored rows, changes)``.
+        """Rewrite the parts that ``changes`` touch as ``combine(their stored rows, changes)``.
 
-        A table without days is rewritten whole. A named load is only ever merged once.
+        An undivided table is rewritten whole. A named load is only ever merged once.
         """
-        if self.has_load(load):
-            return
-        if self.is_empty():
-            self._change(_APPEND, combine(self._no_rows(), changes), load)
-        elif self.day_column is None:
-            self._change(_REWRITE, combine(self.read(), changes), load)
-        else:
-            with cached(changes):
-                days = self._stored_among(self.days_in(changes))
-                merged = combine(self.read_days(days), changes)
-                self._change(_REWRITE if days else _APPEND, merged, load, days)
-
-    def rewrite_checked(self, rows: DataFrame, check: Callable[[DataFrame], None]) -> None:
-        """Rewrite the days of ``rows`` as partitioned, once ``check`` has passed the new files."""
-        self._change(_REWRITE, rows, regroup=False, check=check)
+        with self.turn():
+            if self._changes.has_load(load):
+                return
+            if self.is_empty():
+                self._change(APPEND, combine(self._no_rows(), changes), load)
+            elif not self._levels:
+                self._change(REWRITE, combine(self.read(), changes), load)
+            else:
+                with cached(changes):
+                    parts = self._stored_parts_of(changes)
+                    self._change(REWRITE, combine(self._read_folders(parts), changes), load, parts)
+
+    def rewrite(
+        self,
+        rows: DataFrame,
+        *,
+        regroup: bool = True,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Swap in the parts of ``rows``, which may come from this table, if ``check`` passes them."""
+        with self.turn():
+            self._change(REWRITE, rows, regroup=regroup, check=check)
 
     def has_load(self, load: str | None) -> bool:
         """Whether the load of this name is in the table, once interrupted changes are finished."""
         self.recover()
-        return load is not None and self._receipt(load).exists()
+        return self._changes.has_load(load)
 
     def recover(self) -> None:
         """Finish a change that an earlier run staged completely but didn't get to publish."""
-        staging = self._changes / "staged"
-        for entry in staging.entries():
-            for mark in (_APPEND, _REWRITE):
-                if (staging / f"{entry.name}/{mark}").exists():
-                    log.warning("Finishing the interrupted change %s of %s", entry.name, self.path)
-                    self._publish(staging / entry.name, mark)
+        self._changes.recover()
 
     # Helpers
 
-    def _receipt(self, load: str) -> Location:
-        if not re.fullmatch(r"\w[\w.-]*", load):
-            raise ValueError(f"{load!r} can't name a load: use letters, digits, '.', '-' and '_'")
-        return self._changes / f"applied/{load}"
+    @cached_property
+    def _changes(self) -> Changes:
+        return Changes(self.folder, len(self._levels))
 
-    def _scan(self, paths: str | list[str], **options: str) -> DataFrame:
-        reader = self.spark.read.format(self.format).schema(self.schema).options(**options)
-        return reader.load(paths).select(self.schema.names)
+    @property
+    def _bucket(self) -> str:
+        return f"bucket_of_{self.buckets}"
+
+    @property
+    def _levels(self) -> list[str]:
+        """The columns that name a part's folders."""
+        levels = self.day_column, self.by_hour and HOUR, self.buckets and self._bucket
+        return [level for level in levels if level]
+
+    def _require_whole_days(self) -> None:
+        if self._levels != [self.day_column]:
+            raise ValueError(f"Table {self.path} isn't divided by day alone")
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        if not self.buckets:
+            return rows
+        return rows.withColumn(self._bucket, F.pmod(F.xxhash64("vehicle_id"), F.lit(self.buckets)))
+
+    def _stored_parts_of(self, rows: DataFrame) -> list[str]:
+        """The existing parts to which ``rows`` belong; calendar and layout bound their number."""
+        folders = [F.concat(F.lit(f"{level}="), level) for level in self._levels]
+        parts = self._with_bucket(rows).select(self._levels).distinct()
+        wanted = {part for (part,) in parts.select(F.concat_ws("/", *folders)).collect()}
+        stored = self.folder.names()
+        if below := len(self._levels) - 1:
+            tops = {part.partition("/")[0] for part in wanted}.intersection(stored)
+            stored = [f"{top}/{rest}" for top in tops for rest in (self.folder / top).names(below)]
+        if self.buckets and not all(f"{self._bucket}=" in part for part in stored):
+            raise SchemaMismatch(f"Table {self.path} wasn't written with {self.buckets} buckets")
+        return sorted(wanted.intersection(stored))
+
+    def _read_parts_of(self, rows: DataFrame) -> DataFrame:
+        if self._levels and not self.is_empty():
+            return self._read_folders(self._stored_parts_of(rows))
+        return self.read_or_empty()
+
+    def _read_folders(self, names: Sequence[str]) -> DataFrame:
+        paths = [(self.folder / name).path for name in names]
+        return self._scan(paths, basePath=self.path) if paths else self._no_rows()
 
-    def _read_days_of(self, rows: DataFrame) -> DataFrame:
-        return self.read_days(self.days_in(rows)) if self.day_column else self.read()
+    def _scan(self, paths: str | list[str], **options: str) -> DataFrame:
+        rows = self.spark.read.load(paths, self.format, self.schema, **self.options, **options)
+        return (self.fold(rows) if self.fold else rows).select(self.schema.names)
 
     def _no_rows(self) -> DataFrame:
         nulls = [f"cast(null as {f.dataType.simpleString()}) as `{f.name}`" for f in self.schema]
         return self.spark.range(1).selectExpr(nulls).limit(0)
 
-    def _stored_among(self, days: Iterable[Day]) -> list[str]:
-        return sorted({str(day) for day in days}.intersection(self.days()))
-
     def _lay_out(self, rows: DataFrame, regroup: bool) -> DataFrame:
         rows = rows.select(self.schema.names)
         require_schema(rows.schema, self.schema, f"The data for {self.path}")
-        if self.day_column is None:
+        if not self._levels:
             return rows
+        rows = self._with_bucket(rows)
         if regroup:
-            rows = rows.hint("rebalance", _DAY_BUCKETS, self.day_column)
+            rows = rows.hint("rebalance", _PARTITIONS, *self._levels)
         clustering = [name for name in READING_KEY if name in self.schema.names]
-        return rows.sortWithinPartitions(self.day_column, *clustering)
+        return rows.sortWithinPartitions(*self._levels, *clustering)
 
     def _overwrite(
         self, rows: DataFrame, regroup: bool = False, scope: str = "static", day: Day | None = None
     ) -> None:
-        # The default encoding of timestamps has no statistics, and other engines misread its zone.
-        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        options = {"format": self.format, "mode": "overwrite", "partitionOverwriteMode": scope}
-        if self.format == "parquet":
-            options.update(_PARQUET_OPTIONS)
+        defaults = _PARQUET_OPTIONS if self.format == "parquet" else {}
+        options = {**defaults, **self.options, "partitionOverwriteMode": scope}
         rows = self._lay_out(rows, regroup)
         if day is None:
-            rows.write.save(self.path, partitionBy=self.day_column, **options)
+            writer, path = rows.write.partitionBy(self._levels), self.path
         else:
-            rows.drop(self.day_column).write.save(self.day_folder(day).path, **options)
+            writer, path = rows.drop(self.day_column).write, self.day_folder(day).path
+        with configured(rows.sparkSession, *_TIMESTAMP_SETTING):
+            writer.options(**options).save(path, self.format, "overwrite")
 
     def _change(
         self,
         mark: str,
         rows: DataFrame,
         load: str | None = None,
-        days: Sequence[str] = (),
+        parts: Sequence[str] = (),
         regroup: bool = True,
         check: Callable[[DataFrame], None] | None = None,
     ) -> int:
-        stage = WorkFolder(self._changes / "staged", _LOAD_PREFIX + load if load else "change")
-        staged = self.at(stage.path)
-        try:
+        """Stage ``rows`` and publish them. Those of ``parts`` that get no rows end up empty."""
+
+        def write(stage: Location) -> None:
+            staged = self.at(stage.path)
             staged._overwrite(rows, regroup)
-            for emptied in set(days).difference(staged.days()):
-                staged.day_folder(emptied).make_folder()
+            if parts:
+                for emptied in set(parts).difference(stage.names(len(self._levels))):
+                    (stage / emptied).make_folder()
             if check:
                 check(staged.read())
-        except Exception:
-            stage.discard()
-            raise
-        (stage / mark).touch()
-        files = self._publish(stage, mark)
-        stage.discard()
-        return files
-
-    def _publish(self, stage: Location, mark: str) -> int:
-        """Apply a staged change. This can be repeated until its last step takes the mark away."""
-        staged = self.at(stage.path)
-        files = 0
-        if mark == _APPEND:
-            files = self._adopt_files(staged)
-        else:
-            self._copy_rows(staged)
-        if stage.name.startswith(_LOAD_PREFIX):
-            self._receipt(stage.name.removeprefix(_LOAD_PREFIX).rpartition(".")[0]).touch()
-        (stage / mark).move_to(stage / _PUBLISHED)
-        return files
-
-    def _adopt_files(self, staged: Table) -> int:
-        self.create()
-        if self.day_column is None:
-            return _move_files(staged.folder, self.folder)
-        days = staged.days()
-        return sum(_move_files(staged.day_folder(day), self.day_folder(day)) for day in days)
-
-    def _copy_rows(self, staged: Table) -> None:
-        self._overwrite(staged.read(), scope="dynamic")
-        for day in staged.days():
-            if not staged.day_folder(day).entries():
-                self._overwrite(self._no_rows(), day=day)
-
 
-def _move_files(source: Location, target: Location) -> int:
-    """Move a folder's files and count them. A new day moves as one, and so appears whole."""
-    files = source.entries()
-    if target.exists():
-        for file in files:
-            (source / file.name).move_to(target / file.name)
-    else:
-        source.move_to(target)
-    return len(files)
+        return self._changes.apply(mark, write, load)
 
 
 def _without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -338,6 +353,7 @@ def _without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join in which null matches null. Spark's skew handling splits a large key."""
-    found = others.select([F.col(key).alias(f"other_{key}") for key in keys]).distinct()
-    return rows.join(found, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys], how)
+    """A semi or anti join in which null matches null, and which spreads a large key over tasks."""
+    key = F.struct(*keys).alias("_key")
+    wanted = others.select(key).distinct()
+    return salted_join(rows.select("*", key), wanted, ["_key"], rows.columns, how).drop("_key")

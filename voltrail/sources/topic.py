@@ -45,14 +45,20 @@ class Topic:
             return from_kafka(reader.format(KAFKA).load())
         return self.files.read()
 
+    def stream_options(self) -> dict[str, str]:
+        """What the source is told. Unless asked otherwise, a new consumer gets all that waits."""
+        if self.format == KAFKA:
+            return {"startingOffsets": "earliest", **self.options, "subscribe": self.location}
+        return {"maxFileAge": ANY_FILE_AGE, **self.options}
+
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.format(self.format).options(**self.options)
+        reader = self.spark.readStream.format(self.format).options(**self.stream_options())
         if self.format == KAFKA:
-            return from_kafka(reader.option("subscribe", self.location).load())
+            return from_kafka(reader.load())
         # A pattern, because the file source takes no plain path of a single file.
         parent, name = split(self.location.rstrip("/"))
         pattern = join(parent, f"{{{name}}}")
-        return reader.load(pattern, schema=schemas.MESSAGE, maxFileAge=ANY_FILE_AGE)
+        return reader.load(pattern, schema=schemas.MESSAGE)
 
     def send(self, rows: DataFrame) -> None:
         """Deliver the ``payload`` of each row as a new message."""

@@ -2,17 +2,42 @@
 
 from __future__ import annotations
 
+from functools import partial
+from typing import Any
+
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from voltrail import schemas
+from voltrail.operators.anomalies import sum_windows
+from voltrail.operators.delivery import sum_hours
+from voltrail.operators.presence import join_periods
 from voltrail.sources.tables import Table
 
+DEFAULT_BUCKETS = 16
+
+# Hours already divide a day, so tables that have them need only a fraction of the buckets.
+_BUCKETS_PER_HOURLY_BUCKET = 4
+
+
+def totals_beside(health: Table) -> Table:
+    """The unrounded totals from which a health table was derived."""
+    return Table(health.spark, f"{health.folder.path}_totals", schemas.HEALTH_TOTALS)
+
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables that streams update divide the vehicles into ``buckets``.
+
+    More buckets make a late reading cheaper and files smaller; about one for each ten thousand
+    vehicles is right. The number is fixed once a table has been written.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root
+        self.bucketed = bucketed = {"buckets": buckets}
+        fewer = max(1, buckets // _BUCKETS_PER_HOURLY_BUCKET)
+        self.hourly = hourly = {"by_hour": True, "buckets": fewer}
 
         # The star schema. Both fact views share their files; only late rows name an upload.
         self.raw = self._by_day("telemetry", schemas.RAW)
@@ -32,12 +57,16 @@ class Warehouse:
 
         # Health, features, models and scores
         self.health = self._table("battery_health", schemas.HEALTH)
-        self.health_totals = self._table("battery_health_totals", schemas.HEALTH_TOTALS)
+        self.health_totals = totals_beside(self.health)
+        self.health_uploads = self._table("health_uploads", schemas.HEALTH_UPLOAD, "received_date")
         self.daily = self._by_day("daily_measures", schemas.CORRECTED_DAILY)
         self.features = self._table("ml_features", schemas.FEATURES)
         self.anomaly_model = self._table("anomaly_model", schemas.MODEL_TERM)
         self.next_day_model = self._table("next_day_model", schemas.MODEL_TERM)
         self.predictions = self._by_day("predictions", schemas.PREDICTION)
+        self.backtest_models = self._table("backtest_models", schemas.MODEL_TERM)
+        self.backtest_scores = self._by_day("backtest_scores", schemas.BACKTEST_SCORE)
+        self.restatement = self._by_day("restatement", schemas.RESTATED_DAY)
 
         # Mergeable daily summaries
         self.temperature_sketches = self._by_day("temperature_sketches", schemas.TEMPERATURE_SKETCH)
@@ -45,30 +74,45 @@ class Warehouse:
 
         # Readings from the topic, and what the streams derive from them
         self.landed = self._by_day("telemetry_stream", schemas.LANDED)
-        self.unique_readings = self._by_day("unique_readings", schemas.UNIQUE_READING)
-        self.vehicle_state = self._table("vehicle_state", schemas.VEHICLE_STATE)
-        self.alerts = self._by_day("fleet_alerts", schemas.ALERT)
-        self.anomaly_windows = self._by_day("anomaly_windows", schemas.ANOMALY_WINDOW)
-        self.online_periods = self._by_day("online_periods", schemas.ONLINE_PERIOD)
-        self.live_daily = self._by_day("live_daily_measures", schemas.LIVE_DAILY)
-        self.live_scores = self._by_day("live_risk_scores", schemas.LIVE_SCORE)
-        self.charge_starts = self._by_day("charge_starts", schemas.CHARGE_START)
-        self.followups = self._by_day("low_charge_followups", schemas.LOW_CHARGE_FOLLOWUP)
+        self.unique_readings = self._by_day("unique_readings", schemas.UNIQUE_READING, **hourly)
+        self.vehicle_state = self._table("vehicle_state", schemas.VEHICLE_STATE, **bucketed)
+        self.alerts = self._by_day("fleet_alerts", schemas.ALERT, **bucketed)
+        self.live_daily = self._by_day("live_daily_measures", schemas.LIVE_DAILY, **bucketed)
+        self.live_scores = self._by_day("live_risk_scores", schemas.LIVE_SCORE, **bucketed)
+        self.charge_starts = self._by_day("charge_starts", schemas.CHARGE_START, **bucketed)
+        self.followups = self._by_day("low_charge_followups", schemas.LOW_CHARGE_FOLLOWUP, **hourly)
+        self.anomaly_windows = self._by_day(
+            "anomaly_windows", schemas.ANOMALY_WINDOW, fold=sum_windows
+        )
+        self.online_periods = self._by_day(
+            "online_periods",
+            schemas.ONLINE_PERIOD,
+            fold=partial(join_periods, keys=schemas.VEHICLE_DAY),
+        )
 
         # The topic's own condition, by day of publication
         self.rejected_messages = self._by_publish_day("rejected_messages", schemas.REJECTED_MESSAGE)
         self.unlanded_messages = self._by_publish_day("unlanded_messages", schemas.UNLANDED_MESSAGE)
-        self.delivery_health = self._by_publish_day("delivery_health", schemas.DELIVERY_HEALTH)
+        self.delivery_health = self._by_publish_day(
+            "delivery_health", schemas.DELIVERY_HEALTH, fold=sum_hours
+        )
+        self.drains = self._table("backlog_drains", schemas.DRAIN)
+
+    def restatement_baseline(self, uploads: str) -> Table:
+        """Flags and scores as they were before the set of uploads with this name was merged."""
+        return self._table(f"restatement_baselines/{uploads}", schemas.DAY_OUTCOME)
 
     def progress_folder(self, consumer: str) -> str:
         """Where the stream called ``consumer`` keeps its checkpoint and private state."""
         return f"{self.root}/progress/{consumer}"
 
-    def _table(self, name: str, schema: T.StructType, day_column: str | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, day_column)
+    def _table(
+        self, name: str, schema: T.StructType, day_column: str | None = None, **layout: Any
+    ) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", schema, day_column, **layout)
 
-    def _by_day(self, name: str, schema: T.StructType) -> Table:
-        return self._table(name, schema, "event_date")
+    def _by_day(self, name: str, schema: T.StructType, **layout: Any) -> Table:
+        return self._table(name, schema, "event_date", **layout)
 
-    def _by_publish_day(self, name: str, schema: T.StructType) -> Table:
-        return self._table(name, schema, "publish_date")
+    def _by_publish_day(self, name: str, schema: T.StructType, **layout: Any) -> Table:
+        return self._table(name, schema, "publish_date", **layout)

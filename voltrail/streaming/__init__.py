@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
 Vehicles upload readings hours or days late and none may be lost, so no job sets a watermark.
-State that would then stay in a state store for ever is kept in day-partitioned tables instead: a
-micro-batch reads and rewrites only the days it touches, and old days cost nothing.
+State that would then stay in a state store for ever is kept in tables instead. Counts that add up
+are appended and folded when read. Other state is divided by day, bucket of vehicles and, where rows
+have an instant, by hour; a micro-batch reads and rewrites only the parts that it touches.
 """

@@ -1,7 +1,7 @@
 """Streams about charging, whose results a late reading can overturn.
 
 Each logs the few columns that it needs, without a batch's copies. A batch then applies the batch
-operator anew to the vehicle-days that it can have changed, and replaces just their results.
+operator anew to the vehicle-hours that it can have changed, and replaces just their results.
 """
 
 from __future__ import annotations
@@ -11,65 +11,80 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltrail import schemas
-from voltrail.functions.clock import plus_seconds, utc_day
+from voltrail.functions.clock import day_and_hour, plus_seconds
 from voltrail.functions.numbers import is_true
 from voltrail.functions.rules import DEFAULT_LIMITS, Limits
 from voltrail.operators import charging
 from voltrail.operators.readings import greatest_per_key
 from voltrail.operators.timeline import greatest_timeline
-from voltrail.schemas import READING_KEY, VEHICLE_DAY
+from voltrail.schemas import READING_KEY, VEHICLE_DAY, VEHICLE_HOUR
 from voltrail.session import concurrently, written
 from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming.subscription import Subscription
 
 
 def start_charge_starts(subscription: Subscription, warehouse: Warehouse) -> StreamingQuery:
-    """Keep the starts of charging sessions current. Per instant the highest message id counts."""
-    log = subscription.state("readings", schemas.PLUG_READING)
-    closings = subscription.state("closing_readings", schemas.PLUG_READING)
+    """Keep the starts of charging sessions current. Per instant the highest message id counts.
 
-    def close_days(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return _closing_readings(stored.unionByName(new))
+    Beside the log it keeps each vehicle's reporting days and the last reading of each hour. They
+    lead to the neighbours of an hour, however far off, without a search through other days.
+    """
+    log = subscription.state("readings", schemas.PLUG_READING, **warehouse.hourly)
+    closings = subscription.state("closing_readings", schemas.PLUG_READING, **warehouse.bucketed)
+    calendar = subscription.state("calendar", schemas.CALENDAR, None, **warehouse.bucketed)
+
+    def close_hours(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return greatest_per_key(stored.unionByName(new), VEHICLE_HOUR, ["timestamp", "message_id"])
+
+    def add_days(stored: DataFrame, new: DataFrame) -> DataFrame:
+        days = new.union(stored.select("vehicle_id", F.explode("days")))
+        return days.groupBy("vehicle_id").agg(F.collect_set("event_date").alias("days"))
 
     def detect_anew(questioned: DataFrame) -> None:
-        days = questioned.select(VEHICLE_DAY)
+        hours = questioned.select(VEHICLE_HOUR)
         lead_ins = questioned.dropna(subset="lead_in").select("lead_in.*")
-        history = log.read_matching(days).unionByName(lead_ins)
-        starts = charging.plug_ins(greatest_timeline(history, ["message_id"]))
-        warehouse.charge_starts.replace_groups(days, starts.join(days, VEHICLE_DAY, "semi"))
+        with written(log.read_matching(hours).unionByName(lead_ins)) as history:
+            starts = charging.plug_ins(greatest_timeline(history, ["message_id"]))
+            warehouse.charge_starts.replace_groups(hours, starts.join(hours, VEHICLE_HOUR, "semi"))
 
     def update(batch: DataFrame, load: str) -> None:
         with written(greatest_per_key(batch, READING_KEY, ["message_id"])) as readings:
+            days = readings.select(VEHICLE_DAY).distinct()
             concurrently(
                 batch.sparkSession,
                 lambda: log.append(readings, load),
-                lambda: closings.merge(_closing_readings(readings), close_days, load),
+                lambda: closings.merge(readings, close_hours, load),
+                lambda: calendar.merge(days, add_days, load),
             )
-            touched = readings.select(VEHICLE_DAY).distinct()
-            with written(_days_in_question(closings.read(), touched)) as questioned:
+            nearby = _with_neighbour_days(days, calendar.read_matching(days.select("vehicle_id")))
+            touched = readings.select(VEHICLE_HOUR).distinct()
+            with written(_hours_in_question(closings.read_matching(nearby), touched)) as questioned:
                 detect_anew(questioned)
 
     return subscription.start(subscription.readings(*log.schema.names), update)
 
 
-def _closing_readings(readings: DataFrame) -> DataFrame:
-    return greatest_per_key(readings, VEHICLE_DAY, ["timestamp", "message_id"])
+def _with_neighbour_days(days: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Some vehicle-days, and the vehicle's reporting days just before and after each."""
+    day = F.col("event_date")
+    before = F.array_max(F.filter("days", lambda other: other < day))
+    after = F.array_min(F.filter("days", lambda other: other > day))
+    three = F.explode(F.array_compact(F.array(before, day, after))).alias("event_date")
+    return days.join(calendar, "vehicle_id").select("vehicle_id", three)
 
 
-def _days_in_question(closings: DataFrame, touched: DataFrame) -> DataFrame:
-    """The touched vehicle-days and each one's next day with readings, however much later.
+def _hours_in_question(closings: DataFrame, touched: DataFrame) -> DataFrame:
+    """The touched vehicle-hours and each one's next hour with readings.
 
-    ``lead_in`` is the last reading before the day: all that its starts need to know of the past.
+    ``lead_in`` is the last reading before the hour: all that its starts need to know of the past.
     """
-    flags = touched.select(*VEHICLE_DAY, F.lit(True).alias("touched"))
-    days = Window.partitionBy("vehicle_id").orderBy("event_date")
+    hours = Window.partitionBy("vehicle_id").orderBy("timestamp")
     return (
-        closings.join(flags.select("vehicle_id"), "vehicle_id", "semi")
-        .join(flags, VEHICLE_DAY, "left")
-        .withColumn("lead_in", F.lag(F.struct(*closings.columns)).over(days))
-        .withColumn("questioned", is_true(F.col("touched") | F.lag("touched").over(days)))
+        closings.join(touched.withColumn("touched", F.lit(True)), VEHICLE_HOUR, "left")
+        .withColumn("lead_in", F.lag(F.struct(*closings.columns)).over(hours))
+        .withColumn("questioned", is_true(F.col("touched") | F.lag("touched").over(hours)))
         .filter("questioned")
-        .select(*VEHICLE_DAY, "lead_in")
+        .select(*VEHICLE_HOUR, "lead_in")
     )
 
 
@@ -77,19 +92,26 @@ def start_low_charge_followup(
     subscription: Subscription, warehouse: Warehouse, limits: Limits = DEFAULT_LIMITS
 ) -> StreamingQuery:
     """Keep, for each low-charge warning, when the vehicle was next charging within the hour."""
-    log = subscription.state("events", schemas.CHARGE_EVENT)
-    answerable_from = utc_day(plus_seconds("timestamp", -charging.FOLLOWUP_SECONDS))
-
-    def own_and(rows: DataFrame, other_day: Column) -> DataFrame:
-        both = F.explode(F.array("event_date", other_day)).alias("event_date")
-        return rows.select("vehicle_id", both).distinct()
+    log = subscription.state("events", schemas.LOGGED_CHARGE_EVENT, **warehouse.hourly)
+    reach = charging.FOLLOWUP_SECONDS
 
     def update(batch: DataFrame, load: str) -> None:
-        with written(batch.distinct()) as new, written(own_and(new, answerable_from)) as days:
+        with written(batch.distinct()) as new:
             log.append(new, load)
-            with written(log.read_matching(own_and(days, F.date_add("event_date", 1)))) as events:
-                found = charging.followups(events).withColumn("event_date", utc_day("warned_at"))
-                warehouse.followups.replace_groups(days, found.join(days, VEHICLE_DAY, "semi"))
+            with written(log.read_matching(_hours_at(new, -reach, 0, reach))) as events:
+                found = charging.followups(events).withColumns(day_and_hour("warned_at"))
+                hours = _hours_at(new, -reach, 0)
+                warehouse.followups.replace_groups(hours, found.join(hours, VEHICLE_HOUR, "semi"))
+
+    events = charging.charge_events(subscription.readings(*log.schema.names, "speed"), limits)
+    return subscription.start(events.withColumns(day_and_hour("timestamp")), update)
+
+
+def _hours_at(events: DataFrame, *offsets: int) -> DataFrame:
+    """The vehicle-hours that lie one of some ``offsets``, in seconds, from an event."""
+
+    def hour(offset: int) -> Column:
+        parts = day_and_hour(plus_seconds("timestamp", offset))
+        return F.struct(*[part.alias(name) for name, part in parts.items()])
 
-    readings = subscription.readings(*log.schema.names, "speed")
-    return subscription.start(charging.charge_events(readings, limits), update)
+    return events.select("vehicle_id", F.inline(F.array(*map(hour, offsets)))).distinct()

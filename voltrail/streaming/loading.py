@@ -15,7 +15,7 @@ from voltrail.operators.anomalies import with_flags
 from voltrail.operators.messages import fit_to_columns
 from voltrail.operators.readings import least_per_key
 from voltrail.session import cached, concurrently, written
-from voltrail.sources.lake import Lake
+from voltrail.sources.lake import COMPACTED_PREFIX, Lake
 from voltrail.sources.tables import Table
 from voltrail.sources.topic import ANY_FILE_AGE
 from voltrail.sources.warehouse import Warehouse
@@ -44,7 +44,7 @@ def start_landing(subscription: Subscription, warehouse: Warehouse) -> Streaming
     )
 
     def land(batch: DataFrame, load: str) -> None:
-        with written(batch) as decoded:
+        with cached(batch) as decoded:
             landed = decoded.filter(fits).withColumn("event_date", utc_day("timestamp"))
             apart = decoded.filter(~fits).withColumn("publish_date", utc_day("publish_time"))
             concurrently(
@@ -59,8 +59,8 @@ def start_landing(subscription: Subscription, warehouse: Warehouse) -> Streaming
 def start_deduplication(subscription: Subscription, warehouse: Warehouse) -> StreamingQuery:
     """Keep the first published reading of each vehicle and instant.
 
-    New instants are appended. A day is rewritten only in the rare case that a message arrives after
-    a rival that was published later.
+    New instants are appended. A part is rewritten only in the rare case that a message arrives
+    after a rival that was published later.
     """
     table, key = warehouse.unique_readings, schemas.READING_KEY
     order = F.struct(*_FIRST_PUBLISHED)
@@ -72,11 +72,13 @@ def start_deduplication(subscription: Subscription, warehouse: Warehouse) -> Str
             table.append(firsts, load)
             return
         with written(firsts) as new:
-            stored = table.read_matching(new.select(*key, "event_date"))
+            stored = table.read_matching(new.select(*key, "event_date", schemas.HOUR))
             rivals = stored.select(*key, order.alias("rival"))
             with cached(new.join(rivals, key, "left")) as compared:
                 table.append(compared.filter(F.col("rival").isNull()), load)
-                table.upsert(compared.filter(order < F.col("rival")).drop("rival"), key)
+                earlier = compared.filter(order < F.col("rival")).drop("rival")
+                if not earlier.isEmpty():
+                    table.upsert(earlier, key)
 
     return subscription.start(subscription.readings(*table.schema.names), keep_first)
 
@@ -84,16 +86,18 @@ def start_deduplication(subscription: Subscription, warehouse: Warehouse) -> Str
 def start_lake_load(lake: Lake, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each new lake file to the fact table, once, whichever day's folder it lands in.
 
-    A compacted file is a new file: don't compact a lake that this stream follows.
+    Compacted files hold readings again that may have been loaded before. They appear a whole day
+    at a time, and add only the rows that the fact table lacks.
     """
-    files = (
-        lake.spark.readStream.schema(schemas.LAKE)
-        .option("maxFileAge", ANY_FILE_AGE)
-        .parquet(lake.readings.path)
-    )
-    return start_batches(
-        files.withColumnRenamed("date", "event_date"),
-        partial(warehouse.fact.append, regroup=False),
-        warehouse.progress_folder("lake-load"),
-        every,
-    )
+    compacted = F.col("_metadata.file_name").startswith(COMPACTED_PREFIX)
+    # The rows of a file that compaction has taken away come back in the compacted one.
+    reader = lake.spark.readStream.options(maxFileAge=ANY_FILE_AGE, ignoreMissingFiles=True)
+    files = reader.schema(schemas.LAKE).parquet(lake.readings.path)
+    readings = files.withColumn("compacted", compacted).withColumnRenamed("date", "event_date")
+
+    def add(batch: DataFrame, load: str) -> None:
+        if not batch.filter("compacted").isEmpty():
+            warehouse.fact.insert_surplus(batch.filter("compacted"))
+        warehouse.fact.append(batch.filter("NOT compacted"), load, regroup=False)
+
+    return start_batches(readings, add, warehouse.progress_folder("lake-load"), every)

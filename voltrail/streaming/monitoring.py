@@ -10,7 +10,6 @@ from voltrail import schemas
 from voltrail.functions.rules import DEFAULT_LIMITS, RULE_INPUTS, Limits, operating_state
 from voltrail.operators import anomalies, delivery, presence
 from voltrail.operators.readings import greatest_per_key
-from voltrail.session import cached
 from voltrail.sources.warehouse import Warehouse
 from voltrail.streaming.subscription import Subscription
 
@@ -23,7 +22,7 @@ def start_vehicle_state(subscription: Subscription, warehouse: Warehouse) -> Str
         return greatest_per_key(states, ["vehicle_id"], ["timestamp", "message_id"])
 
     def update(batch: DataFrame, load: str) -> None:
-        table.merge(batch, lambda stored, new: latest(stored.unionByName(new)), load)
+        table.merge(latest(batch), lambda stored, new: latest(stored.unionByName(new)), load)
 
     reported = [name for name in table.schema.names if name != "state"]
     readings = subscription.readings(*reported, "speed", "charging_status")
@@ -41,8 +40,7 @@ def start_fleet_alerts(
             "vehicle_id", "fleet", "region", F.lit(True).alias("registered")
         )
         alerts = batch.distinct().join(owners, "vehicle_id", "left").fillna(False, "registered")
-        with cached(alerts):
-            warehouse.alerts.insert_missing(alerts, ["message_id", "event_date"])
+        warehouse.alerts.insert_missing(alerts, ["message_id", *schemas.VEHICLE_DAY])
 
     origin = ["message_id", *schemas.READING_KEY, "event_date"]
     flagged = anomalies.with_flags(subscription.readings(*origin, *RULE_INPUTS), limits)
@@ -58,8 +56,7 @@ def start_anomaly_windows(
     """
 
     def count(readings: DataFrame, load: str) -> None:
-        counts = anomalies.window_counts(readings, limits)
-        warehouse.anomaly_windows.merge(counts, anomalies.add_window_counts, load)
+        warehouse.anomaly_windows.append(anomalies.window_counts(readings, limits), load)
 
     return subscription.start_on_new_readings(RULE_INPUTS, count)
 
@@ -70,11 +67,9 @@ def start_online_periods(subscription: Subscription, warehouse: Warehouse) -> St
     Periods are stored cut at midnight, so that a late message only ever changes its own day.
     """
 
-    def extend(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return presence.join_periods(stored.unionByName(new), schemas.VEHICLE_DAY)
-
     def track(readings: DataFrame, load: str) -> None:
-        warehouse.online_periods.merge(presence.short_periods(readings), extend, load)
+        periods = presence.join_periods(presence.short_periods(readings), schemas.VEHICLE_DAY)
+        warehouse.online_periods.append(periods, load)
 
     return subscription.start_on_new_readings(["battery_soc"], track)
 
@@ -83,6 +78,6 @@ def start_delivery_health(subscription: Subscription, warehouse: Warehouse) -> S
     """Count redelivered, invalid, late and early messages for each hour of publication."""
 
     def count(messages: DataFrame, load: str) -> None:
-        warehouse.delivery_health.merge(delivery.hourly_counts(messages), delivery.add_counts, load)
+        warehouse.delivery_health.append(delivery.hourly_counts(messages), load)
 
     return subscription.start_per_message(count)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from voltrail import schemas
-from voltrail.functions.clock import utc_day
+from voltrail.functions.clock import utc_day, utc_hour
 from voltrail.operators.messages import valid_readings
 from voltrail.sources.tables import Table
 from voltrail.sources.topic import Topic
@@ -49,11 +50,14 @@ class Subscription:
     def readings(self, *columns: str) -> DataFrame:
         """The stream of valid readings, one per delivery, with just ``columns``."""
         values = [name for name in columns if name in schemas.READING_VALUES]
-        return valid_readings(self.topic.stream(), values).select(*columns)
+        readings = valid_readings(self.topic.stream(), values)
+        return readings.withColumn(schemas.HOUR, utc_hour("timestamp")).select(*columns)
 
-    def state(self, name: str, schema: T.StructType, day_column: str = "event_date") -> Table:
+    def state(
+        self, name: str, schema: T.StructType, day_column: str | None = "event_date", **layout: Any
+    ) -> Table:
         """A table that only this consumer uses."""
-        return Table(self.topic.spark, f"{self.folder}/{name}", schema, day_column)
+        return Table(self.topic.spark, f"{self.folder}/{name}", schema, day_column, **layout)
 
     def start(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         return start_batches(stream, handle, self.folder, self.every)
