@@ -57,6 +57,12 @@ def test_every_start_of_the_mix_holds_the_sources_in_their_shares(mix):
     assert Counter(row.doc_id for row in stream) == copies
 
 
+def test_a_source_of_short_texts_doesnt_fill_what_long_ones_leave_of_the_budget(spark):
+    rows = [(n, "word " * 1_000, "a") for n in range(2)] + [(n, "word", "b") for n in range(2, 702)]
+    taken = mixed(spark, rows).allocation().groupBy("source", "target").sum("taken")
+    assert {row.source: row[2] for row in taken.collect()} == {"a": 1_000, "b": 772}
+
+
 def test_only_the_seed_changes_the_mix(spark, mix):
     assert bag(mixed(spark, ROWS[::-1], partitions=7).allocation()) == bag(mix.allocation())
     assert bag(mixed(spark, ROWS, seed=1).allocation()) != bag(mix.allocation())
@@ -65,7 +71,8 @@ def test_only_the_seed_changes_the_mix(spark, mix):
 def test_every_odd_row_is_a_document(spark):
     odd = mixed(spark, odd_rows(), share=4)
     sizes = [(row[0], len(words(row[1]))) for row in odd_rows()]
-    assert bag(odd.allocation(), "doc_id", "size", "taken") == Counter((*s, 3 * s[1]) for s in sizes)
+    thrice = Counter((doc_id, size, 3 * size) for doc_id, size in sizes)
+    assert bag(odd.allocation(), "doc_id", "size", "taken") == thrice
     worded = [row for row in odd_rows() if words(row[1])]
     assert bag(odd.documents(), "doc_id", "text", "source") == Counter(3 * worded)
     assert odd.documents().columns == documents(spark, []).columns

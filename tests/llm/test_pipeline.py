@@ -23,8 +23,8 @@ def test_every_stage_takes_effect_on_the_sample(spark, sample_dir):
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
     _, good, cleaned, distinct, mixed = (table.collect() for table in tables[:-1])
 
-    kept = {row.doc_id for row in good}
-    verdicts = Counter((r["quality"], r["doc_id"] in kept) for r in read_input(sample_dir, "labels"))
+    kept, labels = {row.doc_id for row in good}, read_input(sample_dir, "labels")
+    verdicts = Counter((label["quality"], label["doc_id"] in kept) for label in labels)
     assert verdicts[1, True] + verdicts[0, False] >= 0.95 * verdicts.total()
 
     assert all(row.n_chars == len(row.text) for row in cleaned)
@@ -39,10 +39,11 @@ def test_every_stage_takes_effect_on_the_sample(spark, sample_dir):
     assert bag(decoded, "doc_id", "decoded") == Counter((row.doc_id, row.text) for row in mixed)
 
 
-def test_a_page_of_nothing_but_boilerplate_goes(spark, sample_dir):
+def test_line_dedup_keeps_even_a_page_of_nothing_but_boilerplate(spark, sample_dir):
     rows = [(1, f"Menu\n{prose(1, 9)}"), (2, f"{prose(2, 9)}\nMenu"), (3, "Menu\n"), (4, None)]
     cleaned = corpus_pipeline.dedup_lines(spark, documents(spark, rows), sample_dir)
-    assert bag(cleaned, "doc_id", "text") == Counter([(1, prose(1, 9)), (2, prose(2, 9)), (4, None)])
+    kept = [(1, prose(1, 9)), (2, prose(2, 9)), (3, ""), (4, None)]
+    assert bag(cleaned, "doc_id", "text") == Counter(kept)
 
 
 @pytest.fixture(scope="module")

@@ -13,10 +13,11 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import bag, plan
+from tests.llm.corpus import bag, documents, plan
 from tests.support import assert_same_rows, read_input, run_ahead
 from voltrail.llm import queries, statements
 from voltrail.llm.__main__ import run_command
+from voltrail.llm.queries import QUERIES
 
 TABLES = "documents", "labels", "embeddings"
 STATEMENTS = {
@@ -33,7 +34,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="module")
 def on_no_rows(request, spark, no_corpus_dir):
-    yield from run_ahead(request, "name", lambda n: queries.QUERIES[n](spark, no_corpus_dir).count())
+    yield from run_ahead(request, "name", lambda name: QUERIES[name](spark, no_corpus_dir).count())
 
 
 def library_ids(name: str, docs: list[dict]) -> list[list[int]]:
@@ -51,10 +52,10 @@ def test_query_matches_its_statement(spark, sample_dir, name):
         for table in TABLES:
             database.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
         expected = database.sql(STATEMENTS[name]).to_arrow_table()
-    assert_same_rows(queries.QUERIES[name](spark, sample_dir), expected)
+    assert_same_rows(QUERIES[name](spark, sample_dir), expected)
 
 
-@pytest.mark.parametrize("name", queries.QUERIES)
+@pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(on_no_rows, name):
     assert on_no_rows[name].result() == 0
 
@@ -95,7 +96,7 @@ def test_shard_checksums_are_those_of_the_library(spark, small_dir):
 def test_secrets_are_counted_listed_and_digested_without_python(spark, tmp_path):
     # The credentials are made up for the test.
     texts = [(1, f"é token={'ab' * 16} user=ann"), (2, None)]
-    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     found, telling = queries.secret_spans(spark, str(tmp_path)), "assign:2:40,hex:8:40"
     assert sorted(found.collect()) == [
         (1, 1, 0, 1, sha256(telling), f"{telling},user:41:49"),

@@ -66,7 +66,8 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, page_size):
     rng, values = random.Random(distance), [0, -1, -(2**63)]
     for _ in range(900):
         flips = sum(1 << bit for bit in rng.sample(range(64), distance + rng.randrange(2)))
-        values.append(signed(rng.choice(values) ^ flips if rng.random() < 0.8 else rng.getrandbits(64)))
+        origin = rng.choice(values) if rng.random() < 0.8 else rng.getrandbits(64)
+        values.append(signed(origin ^ flips))
     values = sorted({*values, *(signed(values[-1] ^ crowd << 20) for crowd in range(256))})
 
     table = small_table(spark, [(value,) for value in values], "fingerprint long")

@@ -47,8 +47,12 @@ def test_factors_are_the_maximal_matches(references, text):
 
 
 def test_a_passage_goes_from_fifty_words_on_and_only_from_later_documents(spark):
-    fifty, short = (" ".join(f"{name}{n}" for n in range(size)) for name, size in [("p", 50), ("q", 49)])
-    rows = [(5, f"x {fifty} y {short} z {fifty}"), (3, f"{fifty} u {fifty} {short}"), (9, fifty.upper())]
+    fifty, short = " ".join(f"p{n}" for n in range(50)), " ".join(f"q{n}" for n in range(49))
+    rows = [
+        (5, f"x {fifty} y {short} z {fifty}"),
+        (3, f"{fifty} u {fifty} {short}"),
+        (9, fifty.upper()),
+    ]
     found = {row.doc_id: row for row in drop_repeated_passages(documents(spark, rows)).collect()}
     assert [found[doc_id].n_removed for doc_id in (3, 5, 9)] == [0, 100, 0]
     assert found[5].text == f"x y {short} z"
@@ -71,7 +75,8 @@ def test_copies_edits_and_a_common_passage(spark, block_segments):
 @pytest.mark.parametrize(("window", "block_segments"), [(1, 9), (5, 256), (11, 256), (13, 4)])
 def test_matches_that_overlap_in_every_way(spark, window, block_segments):
     rng = random.Random(window)
-    rows = [(rng.randrange(50), " ".join(rng.choices("ab", k=rng.randrange(60)))) for _ in range(80)]
+    texts = [" ".join(rng.choices("ab", k=rng.randrange(60))) for _ in range(80)]
+    rows = [(rng.randrange(50), text) for text in texts]
     found = drop_repeated_passages(documents(spark, rows), window, block_segments)
     assert bag(found, *COLUMNS) == by_all_windows(rows, window)
 

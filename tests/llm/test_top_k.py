@@ -14,7 +14,8 @@ from voltrail.session import small_table
 
 def table(spark, rows: list[tuple]):
     vectors = small_table(spark, rows, "vec_id long, vector array<long>")
-    return vectors.selectExpr("*", *(f"'x' AS {name}" for name in ("count", "row", "score", "rank")))
+    clashing = [f"'x' AS {name}" for name in ("count", "row", "score", "rank")]
+    return vectors.selectExpr("*", *clashing)
 
 
 def by_all_pairs(queries: list[tuple], candidates: list[tuple], k: int) -> Counter:

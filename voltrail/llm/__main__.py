@@ -15,7 +15,7 @@ def run_command(spark: SparkSession | None = None, argv: Sequence[str] | None =
     parser = ArgumentParser(prog="python -m voltrail.llm", description=__doc__)
     parser.add_argument("query", choices=list(QUERIES))
     parser.add_argument("--data", required=True, help="folder with documents, labels, embeddings")
-    parser.add_argument("--output", help="new folder for the result; without it some rows are shown")
+    parser.add_argument("--output", help="new folder for the result; else some rows are shown")
     args = parser.parse_args(argv)
 
     result = QUERIES[args.query](spark or get_session(f"voltrail {args.query}"), args.data)

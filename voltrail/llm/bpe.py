@@ -67,7 +67,7 @@ class BytePairCodec:
         self._bytes = np.frombuffer("".join(in_order).encode("latin-1"), np.uint8)
         self._offsets = offsets_of([*self._lengths, 0])
 
-    def _read_merges(self, merges: list, vocabulary: dict[str, int], tokens: dict[int, str]) -> None:
+    def _read_merges(self, merges: list, vocabulary: dict, tokens: dict[int, str]) -> None:
         """Note when each token is made and from what. Merges that can never apply are left out."""
         self._ranks = {token: -1 for token, text in tokens.items() if len(text) == 1}
         self._halves: dict[int, tuple[int, int]] = {}

@@ -19,7 +19,7 @@ def whole_text(column: Column | str = "text") -> Column:
 
 
 def document_key(*more: Column | str) -> Column:
-    """What rows are joined by. Unlike an id it is never null and tells two texts of one id apart."""
+    """What rows are joined by. It is never null, and tells two texts of one id apart."""
     return F.struct("doc_id", F.xxhash64("text", *more).alias("version"))
 
 

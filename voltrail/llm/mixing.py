@@ -67,8 +67,9 @@ def mix_sources(
 
     The sources share that budget by weight. No target is above ``max_epochs`` times its source's
     size; the excess goes to the others by weight. Documents are taken whole, at most once in each
-    epoch, and the mix stops before the first one that would exceed the budget. The same rows and
-    ``seed`` give the same mix, however they are partitioned.
+    epoch, and the mix stops before the first one that would exceed the budget. Each source so ends
+    within one of its documents of its target. The same rows and ``seed`` give the same mix, however
+    they are partitioned.
 
     Null is a source like any other. A source without a positive weight gets nothing, and several
     weights for one source add up. Texts without words are never taken. Every row is a document,
@@ -118,8 +119,10 @@ def _schedule(rows: DataFrame, budget: float, max_epochs: int, seed: int) -> Dat
 
     # All queues are laid end to end, so a large one spans many tasks.
     order = ["queue", "epoch", "lot", "number"]
-    queued = with_total_before(offered, order, F.col("size"), "before").filter(F.col("target") > 0)
+    queued = with_total_before(offered, order, F.col("size"), "before")
     given = F.col("before") - F.col("ahead") + F.col("size")
+    # A queue ends with the document that reaches its target.
+    queued = queued.filter(given - F.col("size") < F.col("target"))
     timed = queued.select("number", "size", "lot", (given / F.col("target")).alias("finish"))
     served = with_total_before(timed, ["finish", "lot", "number"], F.col("size"), "position")
     return served.filter(F.col("position") + F.col("size") <= budget).select("number", "position")

@@ -27,6 +27,9 @@ _SHAPES = (
     (r"[^aA0.,]+", "#"),
 )
 
+# With so many more candidates, chance leaves not even a tiny sample short.
+_SPARE_EXAMPLES = 100
+
 
 @dataclass(frozen=True)
 class Features:
@@ -154,15 +157,22 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int, features: Features
         lists = [lists_of(part, offsets) for part in parts]
         return pa.StructArray.from_arrays(lists, ["columns", "values"])
 
-    known = labels.select("doc_id", F.col("label").cast("double")).dropna()
-    sample = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
-    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(_sample(labels, limit)), "doc_id")
     vector = batch_function(vectors, "columns array<int>, values array<float>")(whole_text())
     order = F.xxhash64("text", "doc_id").alias("order")
     return labelled.select(order, "label", F.inline(F.array(vector)))
 
 
+def _sample(labels: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` ids with their labels. Only about twice as many are shuffled for them."""
+    known = labels.select("doc_id", F.col("label").cast("double")).dropna()
+    (count,) = known.agg(F.approx_count_distinct("doc_id")).first()
+    lot = F.xxhash64("doc_id")
+    likely = known.filter((lot / 2.0**64 + 0.5) * count <= 2 * limit + _SPARE_EXAMPLES)
+    averaged = likely.groupBy("doc_id").agg(F.avg("label").alias("label"))
+    return averaged.orderBy(lot, "doc_id").limit(limit)
+
+
 def score(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """``docs`` with ``score``, the probability of label 1, and ``predicted``, 1 from ``threshold``.
 

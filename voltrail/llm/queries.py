@@ -45,7 +45,7 @@ def held_out() -> Column:
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """A model of the folder's quality labels, less those that are held out."""
     labels = read_table(spark, data_dir, "labels").filter(~held_out())
-    return quality.train(read_table(spark, data_dir), labels.selectExpr("doc_id", "quality AS label"))
+    return quality.train(read_table(spark, data_dir), labels.withColumn("label", F.col("quality")))
 
 
 def standard_mix(docs: DataFrame) -> Mix:
@@ -59,10 +59,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of them and of their decoding."""
-    coded = bpe.round_trip(read_table(spark, data_dir), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
-    return coded.select(
+    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    return bpe.round_trip(read_table(spark, data_dir), tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -93,7 +95,8 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document loses to earlier ones, and a digest of those that it keeps."""
     cleaned = drop_repeated_passages(read_table(spark, data_dir))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

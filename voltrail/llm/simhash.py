@@ -76,7 +76,7 @@ def drop_near_duplicates(
 def _fingerprints_and_leaders(
     docs: DataFrame, shingle_words: int, max_distance: int, page_size: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``key`` and ``fingerprint``, and for each fingerprint the key of its ``leader``."""
+    """Each row's ``key`` and ``fingerprint``, and each fingerprint's ``leader``, a key."""
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     prints = cut_lineage(docs.select(document_key().alias("key"), fingerprint))
 

@@ -20,11 +20,13 @@ from voltrail.operators.skew import salted_join
 from voltrail.session import cut_lineage
 
 # Articles, auxiliaries, prepositions and conjunctions of English, German, French and Spanish.
-COMMON_WORDS = (
-    *"a an and are as at be by for from has have in is it of on or that the this to was with".split(),
-    *"als auf das dem den der die ein eine für im ist mit nicht sich sind und von war zu".split(),
-    *"au dans de des du en est et la le les par pas pour que qui sont sur un une".split(),
-    *"al con del el es las lo los no para por se su una y".split(),
+COMMON_WORDS = tuple(
+    """
+    a an and are as at be by for from has have in is it of on or that the this to was with
+    als auf das dem den der die ein eine für im ist mit nicht sich sind und von war zu
+    au dans de des du en est et la le les par pas pour que qui sont sur un une
+    al con del el es las lo los no para por se su una y
+    """.split()
 )
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -53,9 +55,10 @@ class SpotSigs:
         """
 
         def from_words(words: Column) -> Column:
-            places = F.transform(words, lambda word, place: F.when(~word.isin(*self.anchors), place))
+            places = F.transform(words, lambda word, at: F.when(~word.isin(*self.anchors), at))
             spots = once(F.array_compact(places), lambda content: self._spots(words, content))
-            plain = F.transform(words, lambda _, i: F.xxhash64(F.slice(words, i + 1, self.chain + 1)))
+            length = self.chain + 1
+            plain = F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, length)))
             return once(spots, lambda found: F.when(F.size(found) > 0, found).otherwise(plain))
 
         words = F.regexp_extract_all(F.lower(whole_text(text)), F.lit(_WORD), 0)

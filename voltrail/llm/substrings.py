@@ -87,7 +87,8 @@ def _segments(words: Words, window: int) -> _Segments:
     starts = np.flatnonzero(words.owners[: len(anchors)] == words.owners[window - 1 :])
     anchors, owners, numbers = anchors[starts], words.owners[starts], np.arange(len(starts))
     opens = (np.diff(anchors, prepend=0) != 0) | (np.diff(owners, prepend=-1) != 0)
-    firsts = np.flatnonzero((numbers - np.maximum.accumulate(numbers * opens)) % _SEGMENT_WINDOWS == 0)
+    into_run = numbers - np.maximum.accumulate(numbers * opens)
+    firsts = np.flatnonzero(into_run % _SEGMENT_WINDOWS == 0)
     ends = starts[firsts] + np.diff(firsts, append=len(starts)) + window - 1
     return _Segments(owners[firsts], starts[firsts], ends, anchors[firsts])
 

@@ -64,7 +64,7 @@ class _Encoder:
     """
 
     def __init__(self, definition: str):
-        # A task has one core, and the library would otherwise start a thread for each of the host's.
+        # A task has one core, but the library would start a thread for each of the host's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
@@ -125,11 +125,12 @@ def _treats_words_alone(tokenizer: dict) -> bool:
         return part.get(members, [part]) if part else []
 
     first, *later = steps(tokenizer["pre_tokenizer"], "pretokenizers") or [None]
+    added = [token["content"] for token in tokenizer["added_tokens"]]
     return (
         all(step in _WITHIN_WORDS for step in steps(tokenizer["normalizer"], "normalizers"))
         and first in _DROPPING_SPACES
         and all(step["type"] == "ByteLevel" for step in later)
-        and not any(sign.isspace() for added in tokenizer["added_tokens"] for sign in added["content"])
+        and not any(sign.isspace() for token in added for sign in token)
         and not tokenizer["model"].get("dropout")
     )
 
@@ -177,8 +178,9 @@ def write_tokens(
     order = F.col("doc_id").asc_nulls_last()
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     in_order = texts.repartitionByRange(order).sortWithinPartitions(order, "text")
-    frames = in_order.mapInArrow(write_range, "doc_id long, shard string, frame long, n_tokens long")
-    index = with_total_before(cut_lineage(frames), ["shard", "frame"], F.col("n_tokens"), "start")
+    schema = "doc_id long, shard string, frame long, n_tokens long"
+    frames = cut_lineage(in_order.mapInArrow(write_range, schema))
+    index = with_total_before(frames, ["shard", "frame"], F.col("n_tokens"), "start")
     index.write.parquet(f"{folder.path}/index")
 
 
@@ -236,4 +238,5 @@ def read_tokens(
     # The index is tiny beside its shards, so its size mustn't decide how many tasks read them.
     tasks = max(1, index.select("shard").distinct().count())
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
-    return index.repartitionByRange(tasks, "shard").groupBy("shard").applyInArrow(read_shard, schema)
+    by_shard = index.repartitionByRange(tasks, "shard").groupBy("shard")
+    return by_shard.applyInArrow(read_shard, schema)
