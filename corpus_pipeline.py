@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from voltrail.llm import bpe, quality
 from voltrail.llm.boilerplate import drop_boilerplate
-from voltrail.llm.documents import WORD
 from voltrail.llm.queries import (
     BYTE_TOKENIZER,
     quality_model,
@@ -31,16 +30,17 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each source's boilerplate lines, and the documents that had nothing else.
+    """Drop each source's boilerplate lines. Every document stays, if need be with no text left.
 
     A column ``n_chars`` is brought up to date where a text has changed.
     """
     cleaned = drop_boilerplate(_with_row(docs, "doc_id", "text", "source"), host="source")
-    unchanged, row = F.col("n_removed") == 0, F.col("row").withField("text", F.col("text"))
+    changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    kept = cleaned.filter(unchanged | F.col("text").rlike(WORD))
-    return kept.select(F.when(unchanged, F.col("row")).otherwise(row).alias("row")).select("row.*")
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        changed = changed.withField("n_chars", length)
+    row = F.when(F.col("n_removed") > 0, changed).otherwise(F.col("row"))
+    return cleaned.select(F.inline(F.array(row)))
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
