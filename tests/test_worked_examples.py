@@ -80,7 +80,7 @@ def remaining_range() -> Example:
         reading("no charge", battery_soc=None),
     ]
     capacities = [("a", 80.0), ("a", 50.0), ("parked", 50.0), ("unrated", 0.0)]
-    records = [record(n, name, battery_capacity_kwh=kwh) for n, (name, kwh) in enumerate(capacities)]
+    records = [record(n, v, battery_capacity_kwh=kwh) for n, (v, kwh) in enumerate(capacities)]
     return Example(
         {"telemetry": readings, "vehicle_registry": records},
         "vehicle_id timestamp stored_kwh kwh_per_km range_km",
@@ -134,8 +134,8 @@ def dq_vehicle_ids() -> Example:
 
 def dq_bounds() -> Example:
     readings = [
-        plugged("edge", battery_soc=0.0, speed=0.0, battery_temperature=-40.0, power_consumption=0.0),
-        reading("edge", battery_soc=100.0, odometer=0.0, battery_temperature=120.0),
+        plugged("a", battery_soc=0.0, speed=0.0, battery_temperature=-40.0, power_consumption=0.0),
+        reading("b", battery_soc=100.0, odometer=0.0, battery_temperature=120.0),
         *[plugged("beyond", None, battery_soc=100.5, speed=-0.5, odometer=None)] * 2,
         reading(None, battery_soc=-0.5, speed=math.nan, battery_temperature=math.inf),
     ]
@@ -216,7 +216,7 @@ def resample_five_minutes() -> Example:
 
 
 def efficiency_ranking() -> Example:
-    powers = [("a", 12.0), ("b", 12.001), ("c", 12.0), ("c", -3.0), ("c", None), ("unlisted", 0.002)]
+    powers = [("a", 12.0), ("b", 12.001), ("c", 12.0), ("c", -3.0), ("c", None), ("new", 0.002)]
     return Example(
         {
             "telemetry": [plugged("d"), *(reading(v, power_consumption=kw) for v, kw in powers)],
@@ -227,7 +227,7 @@ def efficiency_ranking() -> Example:
             ("a", "Van", 40 / 12, 30.0, 1),
             ("b", "Van", 40 / 12, 30.0, 1),
             ("c", "Van", 80 / 12, 15.0, 3),
-            ("unlisted", None, 40 / 12, 0.01, 1),
+            ("new", None, 40 / 12, 0.01, 1),
         ],
     )
 
@@ -256,7 +256,7 @@ def fleet_rollup() -> Example:
 
 
 def feature_drift() -> Example:
-    baseline = [reading(f"EV-{n}", -DAY, speed=speed) for n, speed in enumerate([1.0, 2.0, 2.0, 3.0])]
+    baseline = [reading(f"EV-{n}", -DAY, speed=kmh) for n, kmh in enumerate([1.0, 2.0, 2.0, 3.0])]
     current = [
         reading(f"EV-{n}", speed=speed, motor_temperature=None)
         for n, speed in enumerate([2.0, 5.0, None])

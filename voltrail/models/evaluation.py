@@ -69,7 +69,8 @@ def evaluate(scored: DataFrame) -> DataFrame:
 
 def probability_band(probability: Column) -> Column:
     """Bands of equal width in the logit. A good model's scores crowd near 0 and near 1."""
-    above, below = (F.greatest(p, F.lit(sys.float_info.min)) for p in (probability, 1 - probability))
+    least = F.lit(sys.float_info.min)
+    above, below = F.greatest(probability, least), F.greatest(1 - probability, least)
     return F.floor((F.log(above) - F.log(below)) * _BANDS_PER_LOGIT)
 
 

@@ -113,29 +113,18 @@ def resample(
     clock.slots_per_day(interval_seconds)
     carried = ["battery_soc", "battery_temperature", "power_consumption", "charging_status"]
     slot = clock.slot_number("timestamp", interval_seconds).alias("slot")
+    latest = [F.max_by(name, "timestamp").alias(name) for name in ("timestamp", *carried)]
     pieces = (
         reading_timeline(fact)
         .groupBy("vehicle_id", "slice", slot)
-        .agg(
-            F.count("*").alias("readings"),
-            F.max("timestamp").alias("source_time"),
-            *[F.max_by(name, "timestamp").alias(name) for name in carried],
-        )
-    )
-    # However often a vehicle reports, it has one row here for each slot, or for each slice of one.
-    along = Window.partitionBy("vehicle_id").orderBy("slot", "source_time")
-    whole_slot = along.orderBy("slot").rangeBetween(Window.currentRow, Window.currentRow)
-    empty_slots_after = F.lead("slot").over(along) - F.col("slot") - 1
-    spread = (
-        pieces.withColumn("reach", F.least(empty_slots_after, F.lit(bridged_slots)))
-        .withColumn("readings", F.sum("readings").over(whole_slot))
-        .filter(F.col("reach") >= 0)
-        .withColumn("age", F.explode(F.sequence(F.lit(0), "reach")))
+        .agg(F.count("*").alias("readings"), *latest)
     )
-    return spread.select(
-        "vehicle_id",
-        F.timestamp_seconds((F.col("slot") + F.col("age")) * interval_seconds).alias("slot_start"),
-        F.when(F.col("age") == 0, F.col("readings")).otherwise(0).alias("readings"),
-        "source_time",
-        *carried,
+    # Each piece of a slot also stands for the slots that it may bridge, and the latest one wins.
+    age = F.col("age")
+    start = F.timestamp_seconds((F.col("slot") + age) * interval_seconds).alias("slot_start")
+    return (
+        pieces.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(bridged_slots))))
+        .groupBy("vehicle_id", start)
+        .agg(F.sum(F.when(age == 0, F.col("readings")).otherwise(0)).alias("readings"), *latest)
+        .withColumnRenamed("timestamp", "source_time")
     )

@@ -56,7 +56,8 @@ def degradation_curves(
     A pack counts once, with the median of its tests in the period, however often it was tested.
     """
     period = _whole_spans("installed_at", "tested_at", period_days).alias("age_period")
-    averaged = {"cycles": F.col("cycle_count").cast("double"), "voltage_variance": module_variance()}
+    cycles = F.col("cycle_count").cast("double")
+    averaged = {"cycles": cycles, "voltage_variance": module_variance()}
     per_pack = (
         credible_tests(tests, packs)
         .withColumns(averaged)

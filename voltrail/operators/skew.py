@@ -58,7 +58,7 @@ def _will_be_broadcast(table: DataFrame) -> bool:
 def surplus(rows: DataFrame, others: DataFrame) -> DataFrame:
     """Each row as often as ``rows`` has it more than ``others``; null equals null.
 
-    That is ``exceptAll``, but the copies of a row that is repeated very often are made by many tasks.
+    That is ``exceptAll``, but many tasks share the copies of a row that is repeated very often.
     """
     share = rows_per_task(rows.sparkSession)
     signed = rows.withColumn("_n", F.lit(1)).unionByName(others.withColumn("_n", F.lit(-1)))

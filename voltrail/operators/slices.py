@@ -33,7 +33,8 @@ def sliced(rows: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> DataFrame
     micros, most = F.unix_micros("timestamp"), rows_per_task(rows.sparkSession)
     by_day = rows.withColumn("slice", micros - F.pmod(micros, F.lit(_DAY_MICROS)))
     # Vehicles whose hashes collide are merely cut alike.
-    keyed, day = by_day.withColumn("vehicle_key", F.xxhash64("vehicle_id")), ["vehicle_key", "slice"]
+    keyed = by_day.withColumn("vehicle_key", F.xxhash64("vehicle_id"))
+    day = ["vehicle_key", "slice"]
     with cached(keyed.groupBy(day).count().filter(F.col("count") > most)) as crowded:
         (fullest,) = crowded.agg(F.max("count")).first()
         if fullest is None:
@@ -48,7 +49,8 @@ def sliced(rows: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> DataFrame
         further = F.col("passed") + (1 << bit)
         passed = F.when(F.get("cuts", further - 1) <= micros, further).otherwise(F.col("passed"))
         searched = searched.withColumn("passed", passed)
-    columns = [*rows.columns, F.coalesce(F.get("cuts", F.col("passed") - 1), "slice").alias("slice")]
+    start = F.coalesce(F.get("cuts", F.col("passed") - 1), "slice")
+    columns = [*rows.columns, start.alias("slice")]
     running = searched.filter(~is_true(F.col("stuck"))).select(columns)
     return running.unionByName(thin(searched.filter("stuck").select(columns)))
 

@@ -36,7 +36,8 @@ def predict_days(
     """Replace those days of ``scores`` by a saved model's scores, labelled by its threshold."""
     history = _history_of(model).read().first().asDict()
     rows = identified(_between(features, first, last))
-    rows = rows.withColumns({n: F.lit(v).cast(scores.schema[n].dataType) for n, v in history.items()})
+    rows = rows.withColumns({name: F.lit(value) for name, value in history.items()})
+    rows = rows.withColumn("history_rows", F.col("history_rows").cast("long"))
     labelled = rows.withColumn(LABEL, F.col("max_batt_temp") > F.col("threshold"))
     scores.replace_days(anomaly.score(labelled, LogisticModel.load(model)))
 
@@ -51,7 +52,8 @@ def replay(features: Table, first: date, last: date, models: Table, scores: Tabl
 
 
 def _between(features: Table, first: date | None, last: date | None) -> DataFrame:
-    return features.read().filter(F.col("event_date").between(str(first or date.min), str(last or date.max)))
+    wanted = F.col("event_date").between(str(first or date.min), str(last or date.max))
+    return features.read().filter(wanted)
 
 
 def _history_of(model: Table) -> Table:

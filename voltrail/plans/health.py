@@ -82,8 +82,8 @@ def _add_new_uploads(received: DataFrame, day: date, warehouse: Warehouse) -> No
     """List the new uploads under a batch's name, and then add it. Only then does the list count."""
     ledger, state = warehouse.health_uploads, warehouse.health_totals
     listed = ledger.read_days([day])
-    added = [name for (name,) in listed.select("batch").distinct().collect() if state.has_load(name)]
-    counted = listed.filter(F.col("batch").isin(added))
+    batches = [name for (name,) in listed.select("batch").distinct().collect()]
+    counted = listed.filter(F.col("batch").isin(list(filter(state.has_load, batches))))
     with written(received.select(_UPLOAD).distinct().join(counted, _UPLOAD, "anti")) as new:
         if new.isEmpty():
             return
@@ -96,7 +96,7 @@ def _add_new_uploads(received: DataFrame, day: date, warehouse: Warehouse) -> No
 def _add_totals(readings: DataFrame, batch: str, warehouse: Warehouse) -> None:
     state = warehouse.health_totals
     if state.is_empty() and not warehouse.health.read_or_empty().isEmpty():
-        raise MissingTotals(f"{warehouse.health.path} has no totals; refresh it from the lake first")
+        raise MissingTotals(f"{warehouse.health.path} has no totals; refresh it from the lake")
     summary = totals.summarise(to_fact(readings), _VEHICLE).select(state.schema.names)
     state.merge(summary, lambda stored, new: totals.roll_up(stored.union(new), _VEHICLE), batch)
 

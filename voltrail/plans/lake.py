@@ -107,8 +107,8 @@ def compact(
                 raise RuntimeError(f"Compaction would change the rows per day from {old} to {new}")
 
         table.rewrite(_spread_over_files(stored, wanted), regroup=False, check=check_counts)
-        after = _files_and_bytes(table, list(before))
-    days = [CompactedDay(day, files, after.get(day, (0, 0))[0]) for day, (files, _) in before.items()]
+        after = {day: files for day, (files, _) in _files_and_bytes(table, list(before)).items()}
+    days = [CompactedDay(day, files, after.get(day, 0)) for day, (files, _) in before.items()]
     log.info("Compacted %d days into %d files", len(days), sum(day.files_after for day in days))
     return days
 

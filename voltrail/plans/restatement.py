@@ -1,4 +1,4 @@
-"""Carrying late and corrected readings through all that the nightly run derived from the old ones."""
+"""Carrying late and corrected readings through all that the nightly run has derived."""
 
 from __future__ import annotations
 

@@ -50,7 +50,7 @@ class Location:
         return sorted("/".join(tail) for tail in tails if not any(n[0] in "_." for n in tail))
 
     def modified(self) -> float | None:
-        """When the file was last written, in seconds by its store's clock; none if it is missing."""
+        """When the file was last written, in seconds by its store's clock, if it exists."""
         try:
             return self._system.getFileStatus(self._path).getModificationTime() / 1_000
         except Py4JJavaError as error:

@@ -1,4 +1,4 @@
-"""Destinations outside the warehouse: files of any format, or whatever a Spark connector reaches."""
+"""Destinations outside the warehouse: files of any format, or what a Spark connector reaches."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ class Sink:
 
     def read(self, schema: T.StructType) -> DataFrame:
         """What the destination holds. Files are read with ``schema``; a connector knows its own."""
-        # If empty text were the spelling of null, the reader would turn quoted empty text into null.
+        # With empty text as the spelling of null, the reader would take quoted empty text for null.
         options = self._options(nullValue=uuid.uuid4().hex)
         reader = self.spark.read.options(**options)
         return reader.load(self.path, self.format, schema if self.path else None)

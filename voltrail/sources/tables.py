@@ -115,7 +115,7 @@ class Table:
         return self.read_days(self.days(first, last))
 
     def read_matching(self, groups: DataFrame) -> DataFrame:
-        """The rows that match a row of ``groups`` in all its columns, which must name their part."""
+        """The rows that match a row of ``groups`` in all its columns; they name the part."""
         return _match(self._read_parts_of(groups), groups, groups.columns, "semi")
 
     # Creating and replacing
@@ -173,7 +173,7 @@ class Table:
             return self._change(APPEND, rows, load, regroup=regroup)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> int:
-        """Add the rows whose ``keys``, which name their part, aren't stored; count the new files."""
+        """Add the rows whose ``keys``, which name the part, aren't stored; count new files."""
         with self.turn(), written(rows) as new:
             return self._change(APPEND, _without(new, self.read_matching(new.select(*keys)), keys))
 
@@ -233,7 +233,7 @@ class Table:
         regroup: bool = True,
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Swap in the parts of ``rows``, which may come from this table, if ``check`` passes them."""
+        """Swap in the parts of ``rows``, which may be read from here, if ``check`` passes them."""
         with self.turn():
             self._change(REWRITE, rows, regroup=regroup, check=check)
 

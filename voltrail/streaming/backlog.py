@@ -55,9 +55,10 @@ def drain_backlog(
 
 def _summary(batches: DataFrame, number: int) -> DataFrame:
     oldest, newest = F.min("oldest_published"), F.max("newest_published")
+    counts = "deliveries", "enriched_rows", "dropped_rows"
     return batches.agg(
         F.lit(number).alias("drain"),
-        *[sum_or_zero(name).alias(name) for name in ("deliveries", "enriched_rows", "dropped_rows")],
+        *[sum_or_zero(name).alias(name) for name in counts],
         oldest.alias("oldest_published"),
         newest.alias("newest_published"),
         (sum_or_zero("deliveries") > HIGH_BACKLOG).alias("backlog_high"),
