@@ -34,6 +34,9 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Bounds are widened by this much, so that rounding never prunes a pair right at the threshold.
 _ROUNDING = 1e-9
 
+# What a bucket knows of a set: its length, and how many signatures it has from the bucket's on.
+_POSTED = ("node", "length", "rest")
+
 
 @dataclass(frozen=True)
 class SpotSigs:
@@ -114,8 +117,8 @@ def near_duplicate_classes(
 
     Two documents match if their likeness is at least ``threshold``, and no match is missed. Equal
     sets are compared as one. Others meet only if they share one of their rarest signatures within a
-    length partition. Such a bucket first compares its members with one of them, which joins a crowd
-    of near copies in linear work, and then only those members that are still in different classes.
+    length partition. Such a bucket first compares its members with the most typical of them, which
+    joins a crowd of near copies in linear work, and then only those still in different classes.
 
     Texts without words form one class. Rows without an id match too, but name no class.
     """
@@ -125,7 +128,7 @@ def near_duplicate_classes(
     sets = cut_lineage(signed.select("node", "signatures").dropDuplicates(["node"]))
     postings = cut_lineage(_postings(sets, threshold))
 
-    hubs = postings.groupBy("bucket").agg(F.min("node").alias("target"))
+    hubs = postings.groupBy("bucket").agg(F.max(F.struct("typicality", *_POSTED)).alias("other"))
     stars = _matching(salted_join(postings, hubs, ["bucket"], ["node"]), sets, threshold)
     roots = smallest_linked(stars)
     further = _matching(_across_classes(postings, roots), sets, threshold)
@@ -145,9 +148,19 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     length = F.size("ranked")
     rarest = F.slice("ranked", 1, (length - F.ceil(length * threshold - _ROUNDING) + 1).cast("int"))
     own = length_partition(length, threshold)
-    prefixes = ranked.select("node", F.array(own, own + 1).alias("partitions"), F.inline(rarest))
-    placed = prefixes.dropna().withColumn("partition", F.explode("partitions"))
-    return placed.select("node", F.xxhash64("partition", "signature").alias("bucket"))
+    logs = F.transform("ranked.count", lambda count: F.log(F.coalesce(count, F.lit(1))))
+    prefixes = ranked.select(
+        "node",
+        length.alias("length"),
+        (F.aggregate(logs, F.lit(0.0), lambda a, b: a + b) / length).alias("typicality"),
+        F.array(own, own + 1).alias("partitions"),
+        rarest.alias("rarest"),
+    )
+    entries = prefixes.select("*", F.posexplode("rarest").alias("place", "entry"))
+    shared = entries.filter("entry.count > 1").withColumn("partition", F.explode("partitions"))
+    bucket = F.xxhash64("partition", "entry.signature").alias("bucket")
+    posted = shared.withColumn("rest", F.col("length") - F.col("place"))
+    return posted.select(bucket, "typicality", *_POSTED)
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, spread_by: str) -> DataFrame:
@@ -161,15 +174,21 @@ def _across_classes(postings: DataFrame, roots: DataFrame) -> DataFrame:
     sizes = rooted.groupBy("bucket", "root").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
     others = salted_join(rooted, largest, ["bucket", "root"], ["node"], "left_anti")
-    others = others.selectExpr("bucket", "node AS target", "root AS other_root")
-    return salted_join(rooted, others, ["bucket"], ["node"]).filter("root != other_root")
+    others = others.select("bucket", F.struct("root", *_POSTED).alias("other"))
+    return salted_join(rooted, others, ["bucket"], ["node"]).filter("root != other.root")
 
 
 def _matching(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Those of some pairs of ``node`` and ``target`` that match, with the smaller as the target."""
-    ends = F.greatest("node", "target").alias("node"), F.least("node", "target").alias("target")
-    distinct = pairs.filter("node != target").select(*ends).distinct()
-    left = salted_join(cut_lineage(distinct), sets.toDF("node", "left"), ["node"], ["target"])
+    """Links to the smaller of each posted set and its ``other``, where they match.
+
+    Two sets that match do so with their signatures from the rarest shared one on. A pair with too
+    few of them left is pruned before any set is fetched.
+    """
+    needed = (F.col("length") + F.col("other.length")) * threshold / (1 + threshold) - _ROUNDING
+    hopeful = pairs.filter(F.least("rest", "other.rest") >= needed).filter("node != other.node")
+    ends = hopeful.select(F.greatest("node", "other.node"), F.least("node", "other.node"))
+    distinct = cut_lineage(ends.toDF("node", "target").distinct())
+    left = salted_join(distinct, sets.toDF("node", "left"), ["node"], ["target"])
     both = salted_join(left, sets.toDF("target", "right"), ["target"], ["node"])
     matches = both.filter(likeness(F.col("left"), F.col("right"), threshold) > 0)
     return matches.select("node", "target")
