@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import bag, documents, odd_rows, prose
-from voltrail.llm.quality import Ftrl, score, train
+from voltrail.llm.quality import Ftrl, QualityModel, score, train
 from voltrail.session import small_table
 
 # Texts are spoiled on purpose, in the ways in which junk is.
@@ -58,6 +58,12 @@ def test_repeats_nulls_and_partitioning_dont_change_the_model(spark, model):
     assert np.array_equal(train(docs, labels(spark, odd_labels)).weights, model.weights)
 
 
+def test_a_saved_model_comes_back_the_same(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    loaded = QualityModel.load(spark, f"{tmp_path}/model")
+    assert loaded.features == model.features and np.array_equal(loaded.weights, model.weights)
+
+
 def test_every_row_is_scored_by_its_text_alone(spark, model):
     docs = documents(spark, odd_rows())
     scored = score(docs, model)

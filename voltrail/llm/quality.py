@@ -6,12 +6,12 @@ The updates are those of McMahan et al., "Ad Click Prediction: a View from the T
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltrail.llm.batches import Words, batch_function, gram_hashes, hashes_of, lists_of
@@ -103,6 +103,17 @@ class QualityModel:
     features: Features
     weights: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as one row of Parquet."""
+        row = {**asdict(self.features), "weights": self.weights}
+        spark.createDataFrame(pa.Table.from_pylist([row])).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        (row,) = spark.read.parquet(path).toArrow().to_pylist()
+        weights = np.array(row.pop("weights"), np.float32)
+        return cls(Features(**row), weights)
+
 
 def train(
     docs: DataFrame,

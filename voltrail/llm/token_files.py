@@ -29,6 +29,7 @@ from voltrail.llm.batches import PerWorker, Words, expand, lists_of, offsets_of,
 from voltrail.llm.documents import whole_text
 from voltrail.llm.ordering import with_total_before
 from voltrail.llm.seekable import FrameReader, FrameWriter
+from voltrail.operators.skew import shuffle_partitions
 from voltrail.session import cut_lineage
 from voltrail.sources.files import Location
 
@@ -236,7 +237,6 @@ def read_tokens(
     if wanted is not None:
         index = index.join(wanted.select("doc_id"), "doc_id", "left_semi")
     # The index is tiny beside its shards, so its size mustn't decide how many tasks read them.
-    tasks = max(1, index.select("shard").distinct().count())
+    by_shard = index.repartitionByRange(shuffle_partitions(spark), "shard").groupBy("shard")
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
-    by_shard = index.repartitionByRange(tasks, "shard").groupBy("shard")
     return by_shard.applyInArrow(read_shard, schema)
