@@ -54,9 +54,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row of the mix into byte-level BPE ids."""
-    encoded = bpe.encode(docs, tokenizer_file(BYTE_TOKENIZER))
-    return encoded.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """Turn each row of the mix into byte-level BPE ``ids``, and tell if they decode to its text."""
+    return bpe.round_trip(docs, tokenizer_file(BYTE_TOKENIZER)).select(
+        "doc_id",
+        "source",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"),
+    )
 
 
 STAGES = [
