@@ -37,6 +37,7 @@ def test_every_stage_takes_effect_on_the_sample(spark, sample_dir):
 
     decoded = bpe.decode(tables[-1], tokenizer_file(BYTE_TOKENIZER))
     assert bag(decoded, "doc_id", "decoded") == Counter((row.doc_id, row.text) for row in mixed)
+    assert set(bag(tables[-1], "lossless")) == {(True,)}
 
 
 def test_line_dedup_keeps_even_a_page_of_nothing_but_boilerplate(spark, sample_dir):
