@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import Counter
 
@@ -23,7 +24,7 @@ from tests.support import (
     write_inputs,
 )
 from voltrail.models import anomaly, evaluation
-from voltrail.models.battery_life import DegradationCurve, forecast
+from voltrail.models.battery_life import degradation_curve, forecast
 from voltrail.models.logistic import LogisticModel
 from voltrail.models.segments import TRAITS
 from voltrail.operators.features import is_held_out, train_holdout_split
@@ -223,7 +224,7 @@ def test_the_forecast_recovers_a_known_fade_also_for_unmeasured_packs(spark):
         "pack int, as_of date, age_years double, lifetime_cycles double, "
         "voltage_scatter double, capacity_ratio double",
     )
-    found = forecast(profiles, DegradationCurve.fit(profiles))
+    found = forecast(profiles, degradation_curve(profiles))
     years = [row[1] for row in tuples(found, "pack", "remaining_years")]
     assert years == pytest.approx(truth, abs=0.3)
     assert Counter(values(found, "basis")) == {"measured": 240, "fleet_curve": 60}
@@ -246,7 +247,7 @@ PROFILE = (
 def test_two_packs_give_a_curve_and_a_slow_fade_still_gets_its_date(spark):
     packs = [(TODAY, 1.0, None, None, 0.999), (TODAY, 3.0, None, None, 0.997)]
     profiles = small_table(spark, packs, PROFILE)
-    found = forecast(profiles, DegradationCurve.fit(profiles))
+    found = forecast(profiles, degradation_curve(profiles))
     assert values(found, "remaining_years") == pytest.approx([197, 199], rel=0.01)
     assert [day.year // 10 for day in values(found, "end_of_life")] == [222, 222]
     assert values(found, "curve_packs") == [2, 2]
@@ -254,7 +255,7 @@ def test_two_packs_give_a_curve_and_a_slow_fade_still_gets_its_date(spark):
 
 def test_without_a_measured_pack_nothing_is_forecast(spark):
     profiles = small_table(spark, [(TODAY, 1.0, 50.0, None, None)], PROFILE)
-    found = forecast(profiles, DegradationCurve.fit(profiles))
+    found = forecast(profiles, degradation_curve(profiles))
     assert tuples(found, "state_of_health", "end_of_life", "curve_packs") == [(None, None, 0)]
 
 
@@ -281,3 +282,35 @@ def test_a_backtest_scores_well_and_never_looks_ahead(spark, sample_dir, tmp_pat
     again = records(risk.anomaly_model_backtest(spark, heated, first=TODAY))
     probability = pytest.approx(witness["anomaly_probability"], abs=1e-3)
     assert {**witness, "anomaly_probability": probability} in again
+
+
+def test_a_forecast_from_past_tests_meets_the_days_on_which_packs_wore_out(spark):
+    folder, then = f"{os.environ['TEST_DATA_DIR']}/sf0.1", at(-3 * 365 * DAY)
+    rows = records(batteries.pack_life_forecast(spark, folder, then))
+    found = {row["pack_id"]: row for row in rows}
+    worn = [row for row in read_input(folder, "battery_packs") if row["removal_reason"] == "worn"]
+    lived, forecast_years = np.transpose(
+        [
+            ((pack["removed_at"] - then).days / 365.25, found[pack["pack_id"]]["remaining_years"])
+            for pack in worn
+            if pack["removed_at"] and pack["pack_id"] in found
+        ]
+    )
+    error, without_a_model = (np.median(abs(lived - y)) for y in (forecast_years, np.median(lived)))
+    assert len(lived) > 100 and error < 0.6 * without_a_model
+
+
+def test_packs_that_fade_alike_give_an_untested_one_their_rate(spark, tmp_path):
+    year = 365.25 * DAY
+    ages = {1: 3, 2: 2, 3: 1, 4: 6}
+    packs = [{"pack_id": n, "rated_kwh": 100.0, "installed_at": at(-ages[n] * year)} for n in ages]
+    packs[-1]["removed_at"] = at(-DAY)
+    tests = [
+        {"test_id": 100 * n + q, "pack_id": n, "tested_at": at((q / 4 - ages[n]) * year)}
+        | {"capacity_kwh": 100 - 4 * q / 4}
+        for n in (1, 2)
+        for q in range(4 * ages[n] + 3)
+    ]
+    folder = write_inputs(tmp_path, {"battery_packs": packs, "battery_tests": tests})
+    found = tuples(batteries.pack_life_forecast(spark, folder, at(0)), "tests", "remaining_years")
+    assert found == [(0, pytest.approx(4)), (8, pytest.approx(3)), (12, pytest.approx(2))]

@@ -86,7 +86,12 @@ def oversize_tokens(parsed: Column, names: Sequence[str] | None = None) -> Colum
     if names is None:
         return fields
     wanted = [*(_MARK + name for name in names), _END]
-    return F.when(fields.isNotNull(), F.struct(*[fields[name].alias(name) for name in wanted]))
+
+    def pick(found: Column) -> Column:
+        return F.struct(*[found[name].alias(name) for name in wanted])
+
+    # An array function keeps this rare case out of the generated code, which would get too long.
+    return F.when(fields.isNotNull(), F.transform(F.array(fields), pick)[0])
 
 
 def parse_value(text: Column) -> Column:

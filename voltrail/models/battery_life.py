@@ -8,14 +8,12 @@ at its own pace of cycling.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
 from datetime import date
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltrail.models.linear import LinearModel
 from voltrail.operators.wear import YEAR_DAYS
 
 STRESSES = ("age_years", "lifetime_cycles", "voltage_scatter")
@@ -23,57 +21,15 @@ END_OF_LIFE_RATIO = 0.8
 
 # A ratio outside this range points to a wrong rating in the registry, not to wear.
 _CREDIBLE_RATIOS = (0.5, 1.1)
-# The ridge penalty, in packs. It holds back the slopes that only a handful of packs suggest.
-_PENALTY = 0.01
 
 
-@dataclass(frozen=True)
-class DegradationCurve:
-    """The share of rated capacity left: ``when_new`` plus a slope for each stress.
-
-    ``packs`` is the number of measured packs behind it. Without any, ``when_new`` is unknown.
-    """
-
-    when_new: float | None
-    slopes: Mapping[str, float]
-    typical: Mapping[str, float]
-    packs: int
-
-    @classmethod
-    def fit(cls, profiles: DataFrame) -> DegradationCurve:
-        """Ridge regression on the wear profiles with a credible capacity, however few they are.
-
-        Spark gathers the means and covariances, which leaves three equations to solve.
-        """
-        measured = profiles.withColumn("ratio", _measured_ratio()).dropna(subset="ratio")
-        averages = [F.avg(name) for name in ("ratio", *STRESSES)]
-        packs, mean_ratio, *means = measured.agg(F.count("*"), *averages).first()
-        typical = {name: mean or 0.0 for name, mean in zip(STRESSES, means)}
-
-        pairs = [(one, other) for one in STRESSES for other in (*STRESSES, "ratio")]
-        found = measured.fillna(typical).agg(*[F.zeroifnull(F.covar_pop(*pair)) for pair in pairs])
-        moments = np.reshape(found.first(), (len(STRESSES), -1))
-        among, with_ratio = moments[:, :-1], moments[:, -1]
-        ridge = np.diag(np.diag(among)) * _PENALTY / max(packs, 1)
-        slopes = np.linalg.lstsq(among + ridge, with_ratio, rcond=None)[0]
-        when_new = float(mean_ratio - slopes @ list(typical.values())) if packs else None
-        return cls(when_new, dict(zip(STRESSES, slopes.tolist())), typical, packs)
-
-    def stress(self, name: str) -> Column:
-        """A pack's value of one stress, or the fleet's mean where it isn't known."""
-        return F.coalesce(name, F.lit(self.typical[name]))
-
-    def expected_ratio(self) -> Column:
-        wear = sum(slope * self.stress(name) for name, slope in self.slopes.items())
-        return F.lit(self.when_new) + wear
-
-    def loss_per(self, name: str) -> float:
-        """The capacity lost per unit of a stress. Packs don't heal, whatever a noisy fit says."""
-        return max(0.0, -self.slopes[name])
+def degradation_curve(profiles: DataFrame) -> LinearModel:
+    """The share of rated capacity left under each stress, from the credibly measured packs."""
+    return LinearModel.fit(profiles, STRESSES, _measured_ratio())
 
 
 def forecast(
-    profiles: DataFrame, curve: DegradationCurve, end_of_life: float = END_OF_LIFE_RATIO
+    profiles: DataFrame, curve: LinearModel, end_of_life: float = END_OF_LIFE_RATIO
 ) -> DataFrame:
     """Each pack's state of health, yearly fade and remaining life; null where it doesn't fade.
 
@@ -81,28 +37,33 @@ def forecast(
     ``curve_packs`` how many packs the curve rests on. ``end_of_life`` is given up to the year 9999.
     """
     health, fade, years = F.col("state_of_health"), F.col("fade_per_year"), F.col("remaining_years")
-    pace = curve.stress("lifetime_cycles") / F.greatest(curve.stress("age_years"), F.lit(1.0))
+    pace = curve.filled("lifetime_cycles") / F.greatest(curve.filled("age_years"), F.lit(1.0))
     margin = health - end_of_life
     remaining = F.when(margin <= 0, 0.0).otherwise(F.try_divide(margin, fade))
-    days = F.ceil(years * YEAR_DAYS)
-    is_a_date = days <= F.date_diff(F.lit(str(date.max)), "as_of")
+    # Packs don't heal, whatever a noisy fit says.
+    loss = {name: max(0.0, -slope) for name, slope in curve.slopes.items()}
     return (
         profiles.withColumns(
             {
                 "basis": F.when(_measured_ratio().isNull(), "fleet_curve").otherwise("measured"),
-                "state_of_health": F.coalesce(_measured_ratio(), curve.expected_ratio()),
-                "fade_per_year": curve.loss_per("age_years")
-                + curve.loss_per("lifetime_cycles") * pace,
+                "state_of_health": F.coalesce(_measured_ratio(), curve.estimate()),
+                "fade_per_year": loss["age_years"] + loss["lifetime_cycles"] * pace,
             }
         )
         .withColumn("remaining_years", remaining)
         .withColumn("remaining_cycles", years * pace)
-        .withColumn("end_of_life", F.date_add("as_of", F.when(is_a_date, days).cast("int")))
-        .withColumn("curve_packs", F.lit(curve.packs).cast("long"))
+        .withColumn("end_of_life", years_after(F.col("as_of"), years))
+        .withColumn("curve_packs", F.lit(curve.rows).cast("long"))
         .drop("capacity_ratio")
     )
 
 
+def years_after(day: Column, years: Column) -> Column:
+    """The date so many ``years`` later, or null if that is beyond the year 9999."""
+    days = F.ceil(years * YEAR_DAYS)
+    return F.date_add(day, F.when(days <= F.date_diff(F.lit(str(date.max)), day), days).cast("int"))
+
+
 def _measured_ratio() -> Column:
     ratio = F.col("capacity_ratio")
     return F.when(ratio.between(*_CREDIBLE_RATIOS), ratio)

@@ -6,7 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.models.battery_life import DegradationCurve, forecast
+from voltrail.models import pack_life
+from voltrail.models.battery_life import degradation_curve, forecast
 from voltrail.operators import anomalies, health, packs, sketches, temperature, trimming, wear
 from voltrail.plans.health import add_batch, add_uploads, refresh_health
 from voltrail.plans.summaries import summarise_temperatures
@@ -59,7 +60,15 @@ def battery_life_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years and cycles until each pack is down to 80 percent of its rated capacity."""
     records = Inputs(spark, data_dir).registry()
     profiles = cut_lineage(wear.wear_profiles(read_fact(spark, data_dir), records))
-    return forecast(profiles, DegradationCurve.fit(profiles))
+    return forecast(profiles, degradation_curve(profiles))
+
+
+def pack_life_forecast(
+    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 6, 5)
+) -> DataFrame:
+    """When each pack in service will be worn out, by its own capacity tests and the fleet's."""
+    inputs = Inputs(spark, data_dir)
+    return pack_life.forecast(inputs.pack_tests(), inputs.packs(), as_of)
 
 
 def battery_degradation_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -74,7 +75,7 @@ class Changes:
 
     def retire(self, folders: Sequence[str]) -> None:
         """Take some subfolders out of the table."""
-        retired = WorkFolder(self._folder / "retired", "removal")
+        retired = self._folder / "retired" / f"removal.{uuid.uuid4().hex}"
         _each(lambda name: (self._table / name).move_to(retired / name), folders)
 
     def _marked(self) -> list[tuple[Location, str]]:
