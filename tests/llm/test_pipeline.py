@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import bag, documents, odd_rows, prose, words
-from tests.support import read_input, run_ahead
+from tests.support import plan_of, read_input, run_ahead
 from voltrail.llm import bpe
 from voltrail.llm.queries import BYTE_TOKENIZER, read_table, tokenizer_file
 from voltrail.session import cut_lineage
@@ -64,5 +65,13 @@ def test_odd_rows_and_clashing_columns_pass_through_unharmed(spark, on_odd_rows,
         assert rows and set(rows) <= set(documents(spark, odd_rows()).collect())
 
 
+@pytest.mark.parametrize("name", ["line_dedup", "simhash_near_dedup", "source_mixing"])
+def test_a_stage_shuffles_the_texts_once(spark, sample_dir, name):
+    at_scale = spark.newSession()
+    at_scale.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    steps = plan_of(STAGES[name](at_scale, read_table(at_scale, sample_dir), sample_dir))
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:text|first)#", steps)) == 1
+
+
 def test_no_documents_give_no_tokens(spark, no_corpus_dir):
     assert corpus_pipeline.run(spark, no_corpus_dir).isEmpty()

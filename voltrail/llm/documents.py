@@ -20,7 +20,8 @@ def whole_text(column: Column | str = "text") -> Column:
 
 def document_key(*more: Column | str) -> Column:
     """What rows are joined by. It is never null, and tells two texts of one id apart."""
-    return F.struct("doc_id", F.xxhash64("text", *more).alias("version"))
+    # Stored fields are nullable. If this one weren't, a join would cast it and shuffle once more.
+    return F.struct("doc_id", F.nullifzero(F.xxhash64("text", *more)).alias("version"))
 
 
 def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
