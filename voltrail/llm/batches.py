@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # A batch is worked on in slices of about so many bytes or list items, which bounds the arrays that
 # a task holds at once. A longer value is a slice of its own.
-SLICE_SIZE = 1 << 21
+SLICE_SIZE = 1 << 20
 
 # 2^64 divided by the golden ratio, the usual odd multiplier for mixing hashes.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)

@@ -34,7 +34,7 @@ _PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 # A worker remembers so many encoded pieces, and as many compatible pairs, and then starts afresh.
-_REMEMBERED = 600_000
+_REMEMBERED = 250_000
 _LONGEST_REMEMBERED = 64
 
 
