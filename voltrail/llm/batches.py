@@ -21,10 +21,10 @@ SLICE_SIZE = 1 << 20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut an array of texts or lists into runs of about ``SLICE_SIZE``."""
+def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
+    """Cut an array of texts or lists into runs of about ``size``."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    runs = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_SIZE
+    runs = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64) // size
     cuts = [*np.flatnonzero(np.diff(runs, prepend=-1)).tolist(), len(values)]
     return (slice(start, end) for start, end in pairwise(cuts))
 

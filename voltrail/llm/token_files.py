@@ -54,6 +54,9 @@ _DROPPING_SPACES = (
 _REMEMBERED = 1_000_000
 _LONGEST_REMEMBERED = 64
 
+# Each distinct word of a slice is looked up once, so large slices save time.
+_SLICE_SIZE = 1 << 21
+
 _WORDS_PER_CALL = 500
 _DIVIDER = "\x7f"
 
@@ -164,7 +167,7 @@ def write_tokens(
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], _SLICE_SIZE):
                 ids, offsets = encoder.get().encode(batch["text"][part])
                 ended = np.insert(ids.astype(f"<u{bits // 8}"), offsets[1:], end_id)
                 cuts = offsets + np.arange(len(offsets))
