@@ -10,8 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, documents, edited, odd_rows, plan, prose, words
+from voltrail.llm import substrings
 from voltrail.llm.rlz import ReferenceBlock
 from voltrail.llm.substrings import drop_repeated_passages
+from voltrail.operators.skew import shuffle_partitions
 
 COLUMNS = "doc_id", "n_words", "n_removed", "text"
 
@@ -81,6 +83,21 @@ def test_matches_that_overlap_in_every_way(spark, window, block_segments):
     assert bag(found, *COLUMNS) == by_all_windows(rows, window)
 
 
+def test_the_reports_of_a_common_window_shrink_to_one_per_salt_before_they_meet(spark, monkeypatch):
+    inputs, settle = [], substrings._settle
+
+    def note_and_settle(spans, group):
+        inputs.append(spans)
+        return settle(spans, group)
+
+    monkeypatch.setattr(substrings, "_settle", note_and_settle)
+    rows = [(n, prose(7, 50)) for n in range(400)]
+    found = drop_repeated_passages(documents(spark, rows), block_segments=2)
+    assert bag(found, *COLUMNS) == by_all_windows(rows, 50)
+    reported, meeting = (spans.filter("digest IS NOT NULL").count() for spans in inputs)
+    assert reported > 100 and meeting <= shuffle_partitions(spark)
+
+
 def test_the_texts_are_shuffled_once(spark, sample_dir):
     found = drop_repeated_passages(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     found.collect()

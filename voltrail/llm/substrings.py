@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltrail.llm.batches import Words, gram_hashes, hashes_of, lists_of, offsets_of, slices
@@ -190,13 +190,22 @@ def _factor_block(segments: Iterable[tuple], window: int, split: bool) -> Iterat
 def _settle_between_parts(spans: DataFrame) -> DataFrame:
     """Keep the factors, and the open windows that an earlier document has in another part.
 
-    A part reports a window for its first document only, which keeps these groups small. Factors
-    pass through as groups of their own, since a second branch would have them factored twice.
+    Each part of a block may report the same window, and a common passage has very many parts. So
+    the reports are first dealt to salts, and only the earliest of each salt then meet.
     """
-    is_factor = F.col("digest").isNull()
-    equal = Window.partitionBy("digest", F.when(is_factor, F.xxhash64(*_KEY)))
-    judged = spans.withColumn("first", F.min("doc_id").over(equal))
-    return judged.filter(is_factor | (F.col("first") < F.col("doc_id")))
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_partitions(spans.sparkSession)))
+    return _settle(_settle(spans, salt), F.lit(0)).filter(F.col("digest").isNull())
+
+
+def _settle(spans: DataFrame, group: Column) -> DataFrame:
+    """Turn an open window into a factor if an earlier document of its ``group`` has it too.
+
+    Factors pass through by their document, since a second branch would have them factored twice.
+    """
+    digest = F.col("digest")
+    equal = Window.partitionBy(digest, F.when(digest.isNull(), F.xxhash64(*_KEY)).otherwise(group))
+    earliest = F.col("doc_id") == F.min("doc_id").over(equal)
+    return spans.withColumn("digest", F.when(earliest, digest))
 
 
 def _without_spans(texts: DataFrame) -> DataFrame:
