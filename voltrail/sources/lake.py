@@ -6,7 +6,6 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from voltrail import schemas
 from voltrail.sources.files import Location
+from voltrail.sources.stores import Store
 from voltrail.sources.tables import Table
 
 _FOOTER = "date date, row_count long, names array<string>, types array<string>"
@@ -51,6 +51,7 @@ class Lake:
         only its day.
         """
         schema = to_arrow_schema(T.StructType.fromDDL(_FOOTER))
+        store = Store.of(self.spark, self.readings.folder)
 
         def column_type(column: pq.ColumnSchema) -> str:
             logical = column.logical_type
@@ -60,7 +61,7 @@ class Lake:
             return _COLUMN_TYPES.get((column.physical_type, logical.type), "other")
 
         def describe(uri: str) -> dict:
-            system, path = FileSystem.from_uri(uri)
+            system, path = store.system, store.path(uri)
             try:
                 footer = pq.read_metadata(path, filesystem=system)
             except (OSError, pa.ArrowException):
@@ -76,8 +77,7 @@ class Lake:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
         listing = self.spark.read.format("binaryFile").load(self.readings.path)
-        # Hadoop and Arrow have different names for the same store.
-        uri = F.regexp_replace("_metadata.file_path", "^s3a:", "s3:")
+        uri = F.col("_metadata.file_path")
         day = F.regexp_extract(uri, r"/date=([^/]+)/[^/]+\z", 1).try_cast("date")
         files = listing.select(uri.alias("uri"), day.alias("date")).dropna()
         return files.mapInArrow(read_footers, _FOOTER)
