@@ -6,7 +6,7 @@ A dataset is a folder with two parts::
     index/                        Parquet: doc_id, shard, frame, start, n_tokens
 
 The shards' names sort in the order of their documents, and say whether ids have 16 or 32 bits.
-Tasks reach them through ``pyarrow.fs``, which takes its credentials from the environment.
+Tasks write and read them directly, by way of a ``Store``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +31,7 @@ from voltrail.llm.seekable import FrameReader, FrameWriter
 from voltrail.operators.skew import shuffle_partitions
 from voltrail.session import cut_lineage
 from voltrail.sources.files import Location
+from voltrail.sources.stores import Store
 
 # Steps of a tokenizer that never look across white space, and those that split at it and drop it.
 _WITHIN_WORDS = (
@@ -60,6 +60,9 @@ _SLICE_SIZE = 1 << 21
 _WORDS_PER_CALL = 500
 _DIVIDER = "\x7f"
 
+# A document's id and its token ids.
+_Document = tuple[int | None, np.ndarray]
+
 
 class _Encoder:
     """A tokenizer of the ``tokenizers`` library, without truncation or padding.
@@ -163,9 +166,9 @@ def write_tokens(
     bits = 16 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 2**16 else 32
     encoder, shards = PerWorker(spark, _Encoder, definition), folder / "shards"
     shards.make_folder()
-    uri = shards.uri()
+    store = Store.of(spark, shards)
 
-    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[_Document]:
         for batch in batches:
             for part in slices(batch["text"], _SLICE_SIZE):
                 ids, offsets = encoder.get().encode(batch["text"][part])
@@ -177,7 +180,7 @@ def write_tokens(
         remaining = documents(batches)
         for number, first in zip(count(), remaining):
             name = f"{TaskContext.get().partitionId():07d}-{number:05d}.u{bits}.zst"
-            yield _write_shard(chain([first], remaining), uri, name, shard_tokens, level)
+            yield _write_shard(chain([first], remaining), store, name, shard_tokens, level)
 
     order = F.col("doc_id").asc_nulls_last()
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -189,7 +192,7 @@ def write_tokens(
 
 
 def _write_shard(
-    documents: Iterator[tuple[int | None, np.ndarray]], uri: str, name: str, room: int, level: int
+    documents: Iterator[_Document], store: Store, name: str, room: int, level: int
 ) -> pa.RecordBatch:
     """Write as many of ``documents`` as fill one shard, and return their rows of the index."""
     writer, doc_ids, sizes = FrameWriter(level), [], []
@@ -200,7 +203,7 @@ def _write_shard(
         room -= len(ids)
         if room <= 0:
             break
-    system, folder = FileSystem.from_uri(uri)
+    system, folder = store.system, store.path()
     draft = f"{folder}/.{name}.{TaskContext.get().taskAttemptId()}"
     with system.open_output_stream(draft, compression=None) as file:
         file.write(writer.finish())
@@ -219,12 +222,11 @@ def read_tokens(
     these documents are fetched and decompressed. One that fails its checksum fails the job.
     """
     folder = Location(spark, path)
-    uri = (folder / "shards").uri()
+    store = Store.of(spark, folder / "shards")
 
     def read_shard(index: pa.Table) -> pa.Table:
         index, name = index.sort_by("frame"), index["shard"][0].as_py()
-        system, shards = FileSystem.from_uri(uri)
-        with system.open_input_file(f"{shards}/{name}") as file:
+        with store.system.open_input_file(f"{store.path()}/{name}") as file:
             frames = FrameReader(file, name).read(index["frame"].to_numpy())
         stored = np.dtype("<u2" if ".u16." in name else "<u4")
         sizes = np.array([len(frame) // stored.itemsize for frame in frames])
