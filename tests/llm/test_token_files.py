@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import io
 import struct
+from functools import cache
 from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark import TaskContext
 from tokenizers import Tokenizer
 
@@ -26,6 +30,19 @@ ROWS = [
     *odd_rows(),
 ]
 
+# Pieces of text at whose borders case, composition, splitting or special tokens could go wrong.
+PIECES = [
+    *"the Word J s 's 'LL ' . , ... ! 7 _ é İ Σ ß K <|endoftext|> <|ENDOFTEXT|>".split(),
+    *" \n\x7f\x00\x85\xa0\u0301\u030c",
+]
+
+
+@cache
+def encoder_and_library(added: tuple[str, ...]) -> tuple[token_files._Encoder, Tokenizer]:
+    library = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    library.add_tokens(list(added))
+    return token_files._Encoder(library.to_str()), library
+
 
 def expected_rows(name: str = WORD_TOKENIZER, end_id: int = 2) -> list[tuple]:
     library = Tokenizer.from_file(tokenizer_file(name))
@@ -53,6 +70,16 @@ def test_documents_come_back_with_the_librarys_ids(spark, dataset):
     assert stored_rows(spark, dataset) == expected_rows()
 
 
+@pytest.mark.parametrize("added", [(), ("or",), ("s.",)])
+@settings(max_examples=500, deadline=None, database=None)
+@given(texts=st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1))
+def test_encoding_word_by_word_changes_no_id(added, texts):
+    encoder, library = encoder_and_library(added)
+    ids, offsets = encoder.encode(pa.array(texts))
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_a_tokenizer_that_keeps_white_space_and_wide_ids_work_too(spark, tmp_path):
     path = write(spark, tmp_path / "wide", BYTE_TOKENIZER, 70_000)
     assert stored_rows(spark, path) == expected_rows(BYTE_TOKENIZER, 70_000)

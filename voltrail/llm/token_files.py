@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from itertools import chain, count, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,8 @@ from voltrail.session import cut_lineage
 from voltrail.sources.files import Location
 from voltrail.sources.stores import Store
 
-# Steps of a tokenizer that never look across white space, and those that split at it and drop it.
+# Steps of a tokenizer that never look across white space, and those that drop it and split there
+# and between a letter and punctuation.
 _WITHIN_WORDS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -41,7 +44,6 @@ _WITHIN_WORDS = (
 )
 _DROPPING_SPACES = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -68,6 +70,7 @@ class _Encoder:
     """A tokenizer of the ``tokenizers`` library, without truncation or padding.
 
     One that is known to treat each word on its own is asked about each distinct word only once.
+    Words of ASCII letters then go straight to its model, as its other steps can't split them.
     """
 
     def __init__(self, definition: str):
@@ -77,13 +80,17 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _treats_words_alone(json.loads(definition))
+        normalizer = self._tokenizer.normalizer
+        self._lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self._tokenize = self._tokenizer.model.tokenize
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where those of each text start."""
         if not self._by_word:
             return self._encode_each(texts.to_pylist())
-        words = Words(texts)
+        # The tokenizer splits here anyway, and a word that ends a clause is then no new one.
+        words = Words(pc.replace_substring_regex(texts, "([A-Za-z])([.,])", r"\1 \2"))
         vocabulary, places = words.vocabulary()
         packed = self._look_up(vocabulary)
         table = np.frombuffer(b"".join(packed), np.uint32)
@@ -97,15 +104,26 @@ class _Encoder:
             self._known.clear()
         packed = list(map(self._known.get, vocabulary))
         missing = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            words = [vocabulary[place] for place in places]
-            for place, word, ids in zip(places, words, self._encode_words(words)):
-                packed[place] = ids
-                if len(word) <= _LONGEST_REMEMBERED:
-                    self._known[word] = ids
+        for place, ids in self._encode_new(vocabulary, missing):
+            packed[place] = ids
+            if len(word := vocabulary[place]) <= _LONGEST_REMEMBERED:
+                self._known[word] = ids
         return packed
 
+    def _encode_new(self, vocabulary: list[str], places: list[int]) -> Iterator[tuple[int, bytes]]:
+        """Each of ``places`` with the packed ids of its word."""
+        others = []
+        for place in places:
+            word = vocabulary[place]
+            if word.isascii() and word.isalpha():
+                tokens = self._tokenize(word.lower() if self._lowers else word)
+                yield place, array("I", [token.id for token in tokens]).tobytes()
+            else:
+                others.append(place)
+        for first in range(0, len(others), _WORDS_PER_CALL):
+            some = others[first : first + _WORDS_PER_CALL]
+            yield from zip(some, self._encode_words([vocabulary[place] for place in some]))
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Encode many words as one text, which is quicker, and cut it at a divider.
 
@@ -136,8 +154,9 @@ def _treats_words_alone(tokenizer: dict) -> bool:
     return (
         all(step in _WITHIN_WORDS for step in steps(tokenizer["normalizer"], "normalizers"))
         and first in _DROPPING_SPACES
-        and all(step["type"] == "ByteLevel" for step in later)
-        and not any(sign.isspace() for token in added for sign in token)
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later)
+        and not any(sign.isspace() or sign in ".," for token in added for sign in token)
+        and not any(token.isalpha() for token in added)
         and not tokenizer["model"].get("dropout")
     )
 
