@@ -38,6 +38,13 @@ def test_results_are_those_of_all_pairs(spark, largest, width, k, block):
     assert bag(found) == by_all_pairs(rows[::20], rows, k)
 
 
+def test_a_block_of_queries_that_reads_the_lists_in_several_turns(spark):
+    rng = random.Random(0)
+    rows = [(n, [rng.randint(-9, 9) for _ in range(6)]) for n in range(600)]
+    found = top_k(table(spark, rows), table(spark, rows[::4]), 3)
+    assert bag(found) == by_all_pairs(rows, rows[::4], 3)
+
+
 def test_odd_rows(spark):
     usable = [(1, [1, 2]), (2, [3]), (2, [3]), (3, []), (4, [-1, -1, 7])]
     unusable = [(5, None), (6, [1, None]), (None, [9, 9]), (7, [2**62, 1])]

@@ -24,6 +24,9 @@ _MAX_SQUARED_LENGTH = 2.0**62
 # Integers below this are exact as doubles, whose matrix products are by far the quickest.
 _EXACT_IN_DOUBLES = 2**53
 
+# So many queries read a block's lists together, which bounds the score bounds held at once.
+_QUERIES_AT_ONCE = 256
+
 
 def quantised(vector: Column | str, scale: int = 256) -> Column:
     """Each component x as the long floor(``scale`` * x); null if x is null, not finite or huge."""
@@ -39,14 +42,15 @@ def top_k(
     queries: DataFrame,
     candidates: DataFrame,
     k: int = 5,
-    query_block: int = 256,
+    query_block: int = 4096,
     candidate_block: int = 4096,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables hold ``vec_id`` and an integer ``vector``. Candidates with the query's own id are
     left out, ties go to the smaller id, and a query with fewer than ``k`` candidates gets them all.
-    Every block of queries meets every block of candidates in one bounded piece of work.
+    Every block of queries meets every block of candidates in one bounded piece of work. A vector is
+    shuffled once for each block of the other side, so blocks of equal size move the least.
 
     A row takes no part if its id, its vector or a component is null, or if its scores could exceed
     a long. Shorter vectors are padded with zeros. A repeated candidate counts each time, while a
@@ -81,7 +85,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _search_block(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     query_ids, ids = asked["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
     queries, candidates = _matrices(asked["vector"], offered["vector"])
-    rows, columns = _winners(queries, candidates, query_ids[:, None] != ids, k)
+    lists = np.argsort(-np.abs(candidates), axis=0)
+    turns = np.array_split(np.arange(len(queries)), len(queries) // _QUERIES_AT_ONCE + 1)
+    won = [_winners(queries[t], candidates, lists, query_ids[t, None] != ids, k) for t in turns]
+    rows, columns = np.nonzero(np.vstack(won))
     scores = (queries[rows] * candidates[columns]).sum(axis=1).astype(np.int64)
     best = pa.table({"query_id": query_ids[rows], "vec_id": ids[columns], "score": scores})
     copies = np.minimum(offered["count"].to_numpy()[columns], k)
@@ -100,15 +107,15 @@ def _matrices(queries: pa.ChunkedArray, candidates: pa.ChunkedArray) -> list[np.
 
 
 def _winners(
-    queries: np.ndarray, candidates: np.ndarray, eligible: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The row of the query and the row of the candidate, for each query's best ``k``.
+    queries: np.ndarray, candidates: np.ndarray, lists: np.ndarray, eligible: np.ndarray, k: int
+) -> np.ndarray:
+    """For each query, which of the ``eligible`` candidates are its best ``k``.
 
     All queries read the lists together, half of what is left at a time, and each leaves when only
     ``k`` contenders remain. Scores are scaled and get a bonus for an early row, so none are equal.
     """
     count, width = candidates.shape
-    lists, dimensions = np.argsort(-np.abs(candidates), axis=0), np.arange(width)
+    dimensions = np.arange(width)
     seen, unseen = np.zeros_like(candidates), np.ones_like(candidates)
     scaled, bonus = queries * count, np.arange(count)[::-1]
 
@@ -124,4 +131,4 @@ def _winners(
         slack = (np.abs(scaled[undecided]) * frontier) @ unseen[alive].T
         lower = np.where(contenders[cells], partial - slack, -np.inf)
         contenders[cells] &= partial + slack >= np.partition(lower, -k, axis=1)[:, [-k]]
-    return np.nonzero(contenders)
+    return contenders
