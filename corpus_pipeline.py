@@ -21,6 +21,7 @@ from voltrail.llm.queries import (
 )
 from voltrail.llm.simhash import drop_near_duplicates
 from voltrail.session import cut_lineage
+from voltrail.sources.files import Location
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,6 +82,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, but the stages' results stay, in ``output/NUMBER-STAGE/attempt-N``.
+
+    A job that was stopped goes on after its last complete stage when it is given the same
+    ``output``, so other documents need another one. What a broken attempt wrote is never read.
+    """
+    docs = read_table(spark, sf_dir)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        attempts = Location(spark, output) / f"{number}-{name}"
+        count = len(attempts.names())
+        if not (attempts / f"attempt-{count}" / "_SUCCESS").exists():
+            count += 1
+            stage(spark, docs, sf_dir).write.parquet(f"{attempts.path}/attempt-{count}")
+        docs = spark.read.parquet(f"{attempts.path}/attempt-{count}")
+    return docs
+
+
 def _with_row(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, and the whole ``row``, where its results can't clash."""
     return docs.select(*needed, F.struct("*").alias("row"))

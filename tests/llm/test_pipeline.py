@@ -73,5 +73,25 @@ def test_a_stage_shuffles_the_texts_once(spark, sample_dir, name):
     assert len(re.findall(r"\) Exchange\nInput .*\b(?:text|first)#", steps)) == 1
 
 
+def test_a_stopped_job_goes_on_after_its_complete_stages(spark, sample_dir, tmp_path, monkeypatch):
+    started, values = [], iter(["raise_error('stopped')::long", "doc_id"])
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return docs.select("doc_id")
+
+    def second(spark, docs, sf_dir):
+        started.append("second")
+        return docs.selectExpr(f"{next(values)} AS doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(spark, sample_dir, str(tmp_path))
+    for _ in range(2):
+        finished = corpus_pipeline.run_into(spark, sample_dir, str(tmp_path))
+        assert bag(finished) == bag(read_table(spark, sample_dir), "doc_id")
+    assert started == ["first", "second", "second"]
+
+
 def test_no_documents_give_no_tokens(spark, no_corpus_dir):
     assert corpus_pipeline.run(spark, no_corpus_dir).isEmpty()
